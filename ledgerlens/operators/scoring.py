@@ -1,0 +1,127 @@
+"""Risk decisions for requests and customers, and reports on how the saved models behave."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerlens.functions.columns import named, small_table
+from ledgerlens.ml.models import CHAMPION, LinearModels, RiskModel
+from ledgerlens.ml.preprocessing import NULL_CATEGORY, category_cells
+from ledgerlens.operators.metrics import CONFUSION, METRICS, classification_metrics
+from ledgerlens.operators.profiles import monthly_profiles
+from ledgerlens.operators.requests import accepted_requests, decode_requests
+from ledgerlens.operators.rfm import at_month_ends
+from ledgerlens.operators.targets import labelled
+from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, RISK_THRESHOLD, TARGET
+from ledgerlens.sources.scratch import materialize
+
+DECISION = ("risk_probability", TARGET, "risk_label")
+RESPONSE = (CUSTOMER, *DECISION, "threshold", "model_name")
+
+
+def with_decision(profiles: DataFrame, model: RiskModel) -> DataFrame:
+    """Add ``probability`` and the ``DECISION`` columns. The class follows from the unrounded value."""
+    is_high = F.col("probability") >= model.threshold
+    return model.score(profiles).withColumns(
+        {
+            "risk_probability": F.round("probability", 6),
+            TARGET: is_high.cast("int"),
+            "risk_label": F.when(is_high, "high_risk").otherwise("lower_risk"),
+        }
+    )
+
+
+def answer_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """Add ``accepted``, ``violations``, ``probability`` and the ``RESPONSE``, which is null if rejected."""
+    decided = with_decision(decode_requests(requests), model).withColumns(
+        {"threshold": F.lit(model.threshold), "model_name": F.lit(model.name)}
+    )
+    answers = {name: f"if(accepted, {name}, NULL)" for name in ("probability", *RESPONSE)}
+    return decided.select(*requests.columns, "accepted", "violations", *named(answers))
+
+
+def as_logged(answers: DataFrame) -> DataFrame:
+    """Answers as they are stored: with a ``status`` to partition by, and the body only if it was rejected."""
+    return answers.drop("probability").withColumns(
+        {
+            "request_body": F.expr("if(accepted, NULL, request_body)"),
+            "status": F.expr("if(accepted, 'answered', 'rejected')"),
+        }
+    )
+
+
+def risk_by_segment(profiles: DataFrame, model: RiskModel) -> DataFrame:
+    """High-risk customers and their spend per dominant product category and channel."""
+    figures = {
+        "customers": "count(*)",
+        "high_risk_customers": f"sum({TARGET})",
+        "high_risk_share": f"avg({TARGET})",
+        "mean_probability": "avg(probability)",
+        "total_value": "sum(total_transaction_value)",
+        "high_risk_value": f"sum(if({TARGET} = 1, total_transaction_value, 0D))",
+    }
+    return with_decision(profiles, model).groupBy("dominant_product_category", "dominant_channel").agg(*named(figures))
+
+
+def score_history(payments: DataFrame, model: RiskModel) -> DataFrame:
+    """Each customer's score at every month's end, next to their class at the one before."""
+    scores = with_decision(monthly_profiles(payments), model)
+    figures = ("transaction_count", "risk_probability", TARGET)
+    previous = F.lag(TARGET).over(Window.partitionBy(CUSTOMER).orderBy("snapshot_date"))
+    return at_month_ends(scores.select(CUSTOMER, "month", *figures)).select(
+        CUSTOMER, "snapshot_date", *figures, previous.alias("previous_high_risk")
+    )
+
+
+def measure_models(table: DataFrame, models: LinearModels) -> DataFrame:
+    """Confusion counts and metrics of every model on the labelled rows of a modelling table."""
+    scored = materialize(models.score_each(labelled(table)).select("model_alias", TARGET, "probability"))
+    measured = classification_metrics(scored, ["model_alias"]).select("model_alias", *CONFUSION, *METRICS)
+    return _for_every_alias(measured, models.aliases).fillna(0, [*CONFUSION, "precision", "recall", "f1_score"])
+
+
+def measure_segments(table: DataFrame, model: RiskModel) -> DataFrame:
+    """A model's metrics within each value of each categorical predictor."""
+    scored = materialize(model.score(labelled(table)).select(*CATEGORICAL_PREDICTORS, TARGET, "probability"))
+    cells = category_cells(scored, keep=[TARGET, "probability"]).fillna({"category": NULL_CATEGORY})
+    return classification_metrics(cells, ["feature", "category"], model.threshold).selectExpr(
+        "feature", "category", "positives + negatives AS customers", "positives", "mean_probability", *METRICS
+    )
+
+
+def compare_with_champion(requests: DataFrame, models: LinearModels) -> DataFrame:
+    """Per other model: how its decisions on the valid requests differ from the champion's."""
+    valid = models.score_one(accepted_requests(requests), CHAMPION).withColumnRenamed("probability", "serving")
+    others = [alias for alias in models.aliases if alias != CHAMPION]
+    replayed = models.score_each(valid, others).selectExpr(
+        "model_alias",
+        f"serving >= {RISK_THRESHOLD}D AS was_high",
+        f"probability >= {RISK_THRESHOLD}D AS is_high",
+        "probability - serving AS difference",
+    )
+    counts = {
+        "requests": "count(*)",
+        "both_high": "count_if(was_high AND is_high)",
+        "both_lower": "count_if(NOT was_high AND NOT is_high)",
+        "newly_high": "count_if(NOT was_high AND is_high)",
+        "newly_lower": "count_if(was_high AND NOT is_high)",
+    }
+    differences = {"mean_difference": "avg(difference)", "largest_difference": "max(abs(difference))"}
+    compared = replayed.groupBy("model_alias").agg(*named({**counts, **differences}))
+    return _for_every_alias(compared, others).fillna(0, list(counts))
+
+
+def unseen_categories(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """The categories of valid requests that ``known`` lacks, and that a model therefore scores as neutral."""
+    figures = {"requests": "count(*)", "first_seen": "min(received_at)", "last_seen": "max(received_at)"}
+    cells = category_cells(accepted_requests(requests), keep=["received_at"])
+    counts = materialize(cells.groupBy("feature", "category").agg(*named(figures)))
+    accepted = counts.agg(F.sum("requests") / len(CATEGORICAL_PREDICTORS)).scalar()
+    return counts.join(known, ["feature", "category"], "left_anti").select(
+        "feature", "category", "requests", (F.col("requests") / accepted).alias("share"), "first_seen", "last_seen"
+    )
+
+
+def _for_every_alias(figures: DataFrame, aliases: list[str]) -> DataFrame:
+    """Give a model its row even when there was nothing to score."""
+    wanted = small_table(figures.sparkSession, [{"model_alias": alias} for alias in aliases], "model_alias string")
+    return wanted.join(figures, "model_alias", "left")

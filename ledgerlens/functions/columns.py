@@ -29,3 +29,14 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     filter through the generator that produces its input.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def row_per_variant(rows: DataFrame, variants: Sequence[Column]) -> DataFrame:
+    """Repeat each row with the fields of each of several large struct expressions.
+
+    Every variant gets a step of its own, because the JVM does not compile an oversized generated method.
+    """
+    wide, names = rows, [f"_variant_{place}" for place in range(len(variants))]
+    for name, variant in zip(names, variants):
+        wide = with_column_once(wide, name, variant)
+    return wide.select(*rows.columns, F.inline(F.array(*names)))

@@ -17,6 +17,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import row_per_variant
 from ledgerlens.functions.numbers import sigmoid
 from ledgerlens.ml.preprocessing import MODEL_INPUTS, SCOPE, per_scope
 from ledgerlens.operators.targets import balanced_weights
@@ -38,11 +39,15 @@ class LinearScorer(Model, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(weights=[[float(weight) for weight in scope] for scope in weights], inputs=list(inputs))
 
+    def contributions(self) -> list[str]:
+        """SQL for what each input adds to the log odds."""
+        by_input = zip(self.getOrDefault(self.inputs), zip(*self.getOrDefault(self.weights)))
+        return [f"{per_scope(weights)} * `{name}`" for name, weights in by_input]
+
     def probability(self) -> Column:
-        *coefficients, intercept = map(per_scope, zip(*self.getOrDefault(self.weights)))
-        terms = [f"{weight} * `{name}`" for weight, name in zip(coefficients, self.getOrDefault(self.inputs))]
+        intercept = per_scope([weights[-1] for weights in self.getOrDefault(self.weights)])
         # Inputs so extreme that terms overflow in both directions cancel out instead of giving NaN.
-        return sigmoid(F.expr(f"nanvl({' + '.join([intercept, *terms])}, 0D)"))
+        return sigmoid(F.expr(f"nanvl({' + '.join([intercept, *self.contributions()])}, 0D)"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("probability", self.probability())
@@ -72,7 +77,7 @@ class Logistic:
             F.struct(F.lit(number).alias("candidate"), scorer.probability().alias("probability"))
             for number, scorer in zip(candidates, scorers)
         ]
-        return materialize(design.select(SCOPE, "held_out", TARGET, F.inline(F.array(*scores))))
+        return materialize(row_per_variant(design, scores).drop(*MODEL_INPUTS))
 
 
 def fit_together(

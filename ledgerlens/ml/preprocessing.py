@@ -241,6 +241,12 @@ class EvidenceEncoder(Estimator):
         return EvidenceModel(self.evidence(dataset), self.columns, self.unknown_value, self.scopes)
 
 
+def information_value(evidence: DataFrame) -> DataFrame:
+    """How well each feature of ``EvidenceEncoder.evidence`` separates the classes; 0 means not at all."""
+    figures = {"categories": "count(*)", "information_value": "sum((non_event_share - event_share) * woe)"}
+    return evidence.groupBy("feature").agg(*named(figures))
+
+
 class EvidenceModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``woe_<column>`` from a table of ``scope, feature, category, takes_nulls, woe`` of any size."""
 

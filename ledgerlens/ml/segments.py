@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import named
+from ledgerlens.functions.columns import named, row_per_variant, with_column_once
 from ledgerlens.operators.rfm import COORDINATES
 from ledgerlens.schema import SEED
 
@@ -30,16 +30,14 @@ _MEANS = {name: f"round(avg({name}), 10)" for name in COORDINATES}
 
 def with_cluster(points: DataFrame, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Add ``rfm_cluster``, numbered from 0. ``points`` is read several times and should be stored."""
-    return points.withColumn("rfm_cluster", F.expr(_nearest(fit_centres(points, [clusters], seed)[clusters])))
+    nearest = _nearest(fit_centres(points, [clusters], seed)[clusters])
+    return with_column_once(points, "rfm_cluster", F.expr(f"{nearest}.cluster"))
 
 
 def with_each_clustering(points: DataFrame, cluster_counts: Sequence[int], seed: int = SEED) -> DataFrame:
     """A row per point and ``cluster_count``, with its ``rfm_cluster``."""
-    choices = ", ".join(
-        f"struct({count} AS cluster_count, {_nearest(centres)} AS rfm_cluster)"
-        for count, centres in fit_centres(points, cluster_counts, seed).items()
-    )
-    return points.selectExpr("*", f"inline(array({choices}))")
+    fitted = fit_centres(points, cluster_counts, seed)
+    return _row_per_count(points, {count: f"{_nearest(fitted[count])}.cluster AS rfm_cluster" for count in fitted})
 
 
 def fit_centres(points: DataFrame, cluster_counts: Sequence[int], seed: int = SEED) -> dict[int, np.ndarray]:
@@ -72,36 +70,35 @@ def fit_centres(points: DataFrame, cluster_counts: Sequence[int], seed: int = SE
 
 def _lloyd_pass(points: DataFrame, current: dict, previous: dict) -> dict[int, list]:
     """Per cluster count: its non-empty clusters' means, sizes, and newcomers since the previous centres."""
-    choices = ", ".join(
-        f"""struct({count} AS cluster_count, {_nearest(centres)} AS now,
-            {_nearest(previous[count]) if count in previous else -1} AS before)"""
-        for count, centres in current.items()
-    )
+    before = {count: f"{_nearest(centres)}.cluster" for count, centres in previous.items()}
+    choices = {count: f"{_nearest(current[count])}.cluster AS now, {before.get(count, -1)} AS was" for count in current}
     figures = {
         "varies": " OR ".join(f"max({name}) - min({name}) > 1e-9" for name in COORDINATES),
-        "moved": "count_if(now != before)",
+        "moved": "count_if(now != was)",
         "customers": "count(*)",
         **_MEANS,
     }
-    assigned = points.selectExpr(*COORDINATES, f"inline(array({choices}))")
+    assigned = _row_per_count(points.select(*COORDINATES), choices)
     clusters = sorted(assigned.groupBy("cluster_count", "now").agg(*named(figures)).collect())
     return {count: [row for row in clusters if row.cluster_count == count] for count in current}
 
 
-def _distances(centres: np.ndarray) -> str:
-    squares = (
-        " + ".join(f"pow({name} - double('{value!r}'), 2)" for name, value in zip(COORDINATES, centre))
-        for centre in centres.tolist()
-    )
-    return f"array({', '.join(squares)})"
+def _row_per_count(points: DataFrame, fields: dict[int, str]) -> DataFrame:
+    return row_per_variant(points, [F.expr(f"struct({count} AS cluster_count, {fields[count]})") for count in fields])
 
 
 def _nearest(centres: np.ndarray) -> str:
-    return f"int(array_position({_distances(centres)}, array_min({_distances(centres)}))) - 1"
+    """SQL for the squared ``distance`` to the nearest centre and the number of its ``cluster``."""
+
+    def option(cluster: int, centre: list[float]) -> str:
+        distance = " + ".join(f"pow({name} - double('{value!r}'), 2)" for name, value in zip(COORDINATES, centre))
+        return f"struct({distance} AS distance, {cluster} AS cluster)"
+
+    return f"array_min(array({', '.join(option(*numbered) for numbered in enumerate(centres.tolist()))}))"
 
 
 def _farthest_point(points: DataFrame, centres: np.ndarray) -> tuple:
-    by_distance = F.expr(f"array_min({_distances(centres)})").desc()
+    by_distance = F.expr(f"{_nearest(centres)}.distance").desc()
     return tuple(points.select(*COORDINATES).orderBy(by_distance, *COORDINATES).first())
 
 

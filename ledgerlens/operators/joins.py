@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from ledgerlens.session import shuffle_partitions
+from ledgerlens.sources import files
 from ledgerlens.sources.scratch import materialize
 
-BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 
 
@@ -51,8 +51,8 @@ def join_table(
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    # Counting a stored table reads only file footers; the bytes are measured only if the rows are few.
-    if table.count() > BROADCAST_ROWS:
+    # Small files can hold large rows, so a table that passes on disk is also measured unpacked.
+    if not files.is_smaller_than(table, BROADCAST_BYTES // 4):
         return False
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
     return (size or 0) <= BROADCAST_BYTES

@@ -39,7 +39,10 @@ class Lookup:
     def one(self, rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
         """Add a column per entry of ``keys``, holding the value of that key expression."""
         if self._maps is not None:
-            return rows.withColumns({name: self._inline(key) for name, key in keys.items()})
+            # Looking all keys up together puts one copy of the table into the plan.
+            found = self.each(rows, F.array(*keys.values()), "_values")
+            values = {name: F.expr(f"get(_values, {place})") for place, name in enumerate(keys)}
+            return found.withColumns(values).drop("_values")
         for name, key in keys.items():
             rows = join_table(rows.withColumn("_key", key), self.table.toDF("_key", name), ["_key"], "left")
         return rows.drop("_key")

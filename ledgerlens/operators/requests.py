@@ -1,11 +1,11 @@
 """Scoring requests: JSON objects that hold the 23 predictors, an optional customer id and nothing else."""
 
-import math
+import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import constant, named, with_column_once
+from ledgerlens.functions.columns import named, with_column_once
 from ledgerlens.functions.numbers import finite_sql
 from ledgerlens.functions.times import utc_date
 from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, NUMERIC_PREDICTORS, PREDICTOR_TYPES
@@ -14,9 +14,10 @@ from ledgerlens.sources.scratch import materialize
 MEMBER_TYPES = {CUSTOMER: "string", **PREDICTOR_TYPES}
 
 # The inclusive range of each numeric member.
-_UNBOUNDED = (-math.inf, math.inf)
+_LARGEST = sys.float_info.max
+_UNBOUNDED = (-_LARGEST, _LARGEST)
 RANGES = {
-    **dict.fromkeys(NUMERIC_PREDICTORS, (0.0, math.inf)),
+    **dict.fromkeys(NUMERIC_PREDICTORS, (0.0, _LARGEST)),
     "average_signed_amount": _UNBOUNDED,
     "minimum_signed_amount": _UNBOUNDED,
     "maximum_signed_amount": _UNBOUNDED,
@@ -28,72 +29,77 @@ RANGES = {
 
 _JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
+# Numbers are read as text, so that they may come as strings; strings are read as variants to see their type.
+_AS_SENT = ", ".join(f"{name} {'variant' if kind == 'string' else 'string'}" for name, kind in MEMBER_TYPES.items())
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_MEMBER_NAMES = ", ".join(f"'{name}'" for name in MEMBER_TYPES)
+
 # The JSON parser stops after one value and would overlook trailing text. So the body is parsed inside an
-# array, followed by an end mark made of its own hash, and counts only if the mark comes second and last.
+# array, followed by an end mark made of its own hash, and counts only if the mark comes second.
 _END_MARK = "string(xxhash64(request_body))"
-_PARSED = f"""try_cast(try_parse_json(concat('[', request_body, ',{{"', {_END_MARK}, '":0}}]'))
-    AS array<map<string, variant>>)"""
-_MEMBERS = f"if(size(_parsed) = 2 AND map_contains_key(get(_parsed, 1), {_END_MARK}), get(_parsed, 0), NULL)"
-
-_FIELDS = f"""transform(
-    transform(_rules, rule -> struct(rule, try_element_at(_members, rule.name) AS member)),
-    field -> struct(
-        field.rule AS rule,
-        try_cast(field.member AS string) AS text,
-        field.rule.kind = 'string' AND schema_of_variant(field.member) = 'STRING' AS is_string))"""
-_NUMBERS = f"""transform(_fields, field ->
-    if(field.rule.kind != 'string' AND field.text RLIKE r'{_JSON_NUMBER}', double(field.text), NULL))"""
-_FIELD_PROBLEM = f"""CASE
-    WHEN field.text IS NULL THEN if(field.rule.name = '{CUSTOMER}', NULL, 'missing')
-    WHEN field.is_string THEN NULL
-    WHEN number IS NULL OR abs(number) = double('inf') THEN 'wrong_type'
-    WHEN field.rule.kind = 'int' AND NOT try_cast(number AS int) <=> number THEN 'wrong_type'
-    WHEN number < field.rule.low OR number > field.rule.high THEN 'out_of_range' END"""
-_VIOLATIONS = f"""if(_members IS NULL, array(struct('' AS field_name, 'malformed' AS problem)), concat(
-    filter(
-        zip_with(_fields, _numbers, (field, number) ->
-            struct(field.rule.name AS field_name, {_FIELD_PROBLEM} AS problem)),
-        finding -> finding.problem IS NOT NULL),
-    transform(
-        filter(map_keys(_members), name -> name NOT IN ({", ".join(f"'{name}'" for name in MEMBER_TYPES)})),
-        name -> struct(name AS field_name, 'unknown' AS problem))))"""
+_PARSED = f"""from_json(concat('[', request_body, ',{{"end_mark":"', {_END_MARK}, '"}}]'),
+    'array<struct<{_AS_SENT}, end_mark string>>', {_STRICT_JSON})"""
+_UNKNOWN = f"""if(get(_parsed, 1).end_mark = {_END_MARK},
+    array_distinct(filter(json_object_keys(request_body), name -> name NOT IN ({_MEMBER_NAMES}))), NULL)"""
+_VIOLATIONS = f"""CASE
+    WHEN _unknown IS NULL THEN array(struct('' AS field_name, 'malformed' AS problem))
+    WHEN size(_unknown) = 0 AND concat_ws('', _problems) = '' THEN array()
+    ELSE concat(
+        filter(
+            zip_with(array({_MEMBER_NAMES}), _problems, (name, found) -> struct(name AS field_name, found AS problem)),
+            finding -> finding.problem IS NOT NULL),
+        transform(_unknown, name -> struct(name AS field_name, 'unknown' AS problem)))
+    END"""
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Add ``violations``, ``accepted`` and the typed members to rows that have a ``request_body``.
 
     ``violations`` lists every ``(field_name, problem)``. Members mean something only in accepted rows. A
-    number may come as a string, but a string may not come as a number. Each body is parsed once, nothing
-    is shuffled, and no body can raise an error, so this serves tables and streams alike.
+    number may come as a string, but a string may not come as a number. Nothing is shuffled and no body can
+    raise an error, so this serves tables and streams alike.
     """
-    rules = [
-        dict(zip(("name", "kind", "low", "high"), (name, kind, *RANGES.get(name, _UNBOUNDED))))
-        for name, kind in MEMBER_TYPES.items()
-    ]
-    parsed = (
-        requests.withColumn("_rules", constant(rules, "array<struct<name string, kind string, low double, high double>>"))
-        .selectExpr("*", f"{_PARSED} AS _parsed")
-        .selectExpr("*", f"{_MEMBERS} AS _members")
-        .selectExpr("*", f"{_FIELDS} AS _fields")
-        .selectExpr("*", f"{_NUMBERS} AS _numbers")
-    )
-    checked = with_column_once(
-        parsed, "_request", F.expr(f"struct({_VIOLATIONS} AS violations, _fields.text AS texts, _numbers AS numbers)")
+    given = [f"`{name}`" for name in requests.columns]
+    members = (
+        with_column_once(requests, "_parsed", F.expr(_PARSED))
+        .selectExpr(*given, "get(_parsed, 0) AS _sent", f"{_UNKNOWN} AS _unknown")
+        .selectExpr("*", *[f"{_member_value(name)} AS {name}" for name in MEMBER_TYPES])
+        .selectExpr("*", f"array({', '.join(map(_member_problem, MEMBER_TYPES))}) AS _problems")
     )
-    members = [
-        f"get(_request.texts, {place}) AS {name}"
-        if kind == "string"
-        else f"try_cast(get(_request.numbers, {place}) AS {kind}) AS {name}"
-        for place, (name, kind) in enumerate(MEMBER_TYPES.items())
-    ]
-    return checked.selectExpr(
-        *[f"`{name}`" for name in requests.columns],
-        "_request.violations",
-        "size(_request.violations) = 0 AS accepted",
-        *members,
+    return with_column_once(members, "violations", F.expr(_VIOLATIONS)).selectExpr(
+        *given,
+        "violations",
+        "size(violations) = 0 AS accepted",
+        *[f"try_cast({name} AS {kind}) AS {name}" for name, kind in MEMBER_TYPES.items()],
     )
 
 
+def _member_value(name: str) -> str:
+    """SQL for a member as a string or a double, or null if it was not sent as one."""
+    if MEMBER_TYPES[name] == "string":
+        return f"if(schema_of_variant(_sent.{name}) = 'STRING', string(_sent.{name}), NULL)"
+    return f"if(_sent.{name} RLIKE r'{_JSON_NUMBER}', try_cast(_sent.{name} AS double), NULL)"
+
+
+def _member_problem(name: str) -> str:
+    """SQL for what is wrong with a member, or null."""
+    absent, fault = f"_sent.{name} IS NULL", "'wrong_type'"
+    if MEMBER_TYPES[name] == "string":
+        absent += f" OR is_variant_null(_sent.{name})"
+    elif name in RANGES:
+        fault = f"if(abs({name}) < double('inf'), 'out_of_range', {fault})"
+    if_absent = "NULL" if name == CUSTOMER else "'missing'"
+    return f"if({_is_valid(name)}, NULL, if({absent}, {if_absent}, {fault}))"
+
+
+def _is_valid(name: str) -> str:
+    """SQL that is true only for a valid value of the member."""
+    if name in RANGES:
+        low, high = RANGES[name]
+        return f"{name} >= {low!r}D AND {name} <= {high!r}D"
+    return f"try_cast({name} AS int) = {name}" if MEMBER_TYPES[name] == "int" else f"{name} IS NOT NULL"
+
+
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """The valid requests with their typed members."""
     return decode_requests(requests).where("accepted").drop("violations", "accepted")
@@ -102,12 +108,10 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
 def encode_requests(profiles: DataFrame) -> DataFrame:
     """Each profile as a ``request_body``, and whether scoring would accept it."""
     numbers = [f"{finite_sql(name)} AS {name}" for name in NUMERIC_PREDICTORS]
-    rules = [f"{name} BETWEEN double('{low}') AND double('{high}')" for name, (low, high) in RANGES.items()]
-    rules += [f"{name} IS NOT NULL" for name in CATEGORICAL_PREDICTORS]
     return profiles.selectExpr(f"string({CUSTOMER}) AS {CUSTOMER}", *numbers, *CATEGORICAL_PREDICTORS).selectExpr(
         CUSTOMER,
         "to_json(struct(*), map('ignoreNullFields', 'false')) AS request_body",
-        f"coalesce({' AND '.join(rules)}, false) AS accepted",
+        f"coalesce({' AND '.join(map(_is_valid, PREDICTOR_TYPES))}, false) AS accepted",
     )
 
 

@@ -36,6 +36,12 @@ class ReviewScreen:
         """The invalid rows, unchanged, with the first ``reason`` that applies."""
         return self._screen(raw).where("reason IS NOT NULL").select(*raw.columns, "reason")
 
+    def rejections_by_app(self, raw: DataFrame) -> DataFrame:
+        """Each app's invalid rows per ``reason``, and their share of all its collected rows."""
+        counts = self._screen(raw).groupBy("app_id", "reason").agg(F.count("*").alias("rejected_rows"))
+        share = "rejected_rows / sum(rejected_rows) OVER (PARTITION BY app_id) AS share"
+        return counts.selectExpr("*", share).where("reason IS NOT NULL")
+
     def _screen(self, raw: DataFrame) -> DataFrame:
         known = self._bank_of_app.one(raw, {"bank_id": F.col("app_id")})
         reason = f"""CASE WHEN coalesce({_TRIMMED_TEXT}, '') = '' THEN 'empty_text'

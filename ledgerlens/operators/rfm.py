@@ -69,6 +69,12 @@ def with_proxy_label(clustered: DataFrame) -> DataFrame:
     return clustered.withColumn(TARGET, is_member.cast("int"))
 
 
+def describe_segments(labelled: DataFrame) -> DataFrame:
+    """Each cluster of ``with_proxy_label`` in plain units, to show whom the label marks."""
+    figures = {"customers": "count(*)", **{f"mean_{measure}": f"avg({measure})" for measure in SCALED}}
+    return labelled.groupBy("rfm_cluster", TARGET).agg(*named(figures))
+
+
 def compare_cluster_counts(assignments: DataFrame) -> DataFrame:
     """Per ``cluster_count``: how tight the clusters are and how many customers would be high risk."""
     figures = {

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import named, small_table
+from ledgerlens.ml.logistic import LinearScorer
 from ledgerlens.ml.models import CHAMPION, LinearModels, RiskModel
 from ledgerlens.ml.preprocessing import NULL_CATEGORY, category_cells
 from ledgerlens.operators.metrics import CONFUSION, METRICS, classification_metrics
@@ -11,7 +12,7 @@ from ledgerlens.operators.profiles import monthly_profiles
 from ledgerlens.operators.requests import accepted_requests, decode_requests
 from ledgerlens.operators.rfm import at_month_ends
 from ledgerlens.operators.targets import labelled
-from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, RISK_THRESHOLD, TARGET
+from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, NUMERIC_PREDICTORS, PREDICTORS, RISK_THRESHOLD, TARGET
 from ledgerlens.sources.scratch import materialize
 
 DECISION = ("risk_probability", TARGET, "risk_label")
@@ -62,6 +63,22 @@ def risk_by_segment(profiles: DataFrame, model: RiskModel) -> DataFrame:
     return with_decision(profiles, model).groupBy("dominant_product_category", "dominant_channel").agg(*named(figures))
 
 
+def risk_reasons(profiles: DataFrame, model: RiskModel, top: int = 3) -> DataFrame:
+    """Explain a linear model's high-risk decisions: the ``top`` predictors that add most to the log odds."""
+    scorer = model.stages.stages[-1]
+    if not isinstance(scorer, LinearScorer):
+        raise ValueError(f"Reasons need a linear model, not {model.family}.")
+    terms = ", ".join(
+        f"struct(-({added}) AS negated, '{name}' AS feature)" for name, added in zip(PREDICTORS, scorer.contributions())
+    )
+    strongest = f"slice(sort_array(filter(array({terms}), term -> term.negated < 0)), 1, {top})"
+    return (
+        model.stages.transform(profiles)
+        .selectExpr(CUSTOMER, f"posexplode(if(probability >= {model.threshold!r}D, {strongest}, NULL)) AS (place, term)")
+        .selectExpr(CUSTOMER, "place + 1 AS reason_rank", "term.feature", "-term.negated AS added_log_odds")
+    )
+
+
 def score_history(payments: DataFrame, model: RiskModel) -> DataFrame:
     """Each customer's score at every month's end, next to their class at the one before."""
     scores = with_decision(monthly_profiles(payments), model)
@@ -121,6 +138,14 @@ def unseen_categories(requests: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def predictor_drift(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """The mean and deviation of each scaled number in the valid requests; in training they were 0 and 1."""
+    cells = ", ".join(f"struct('{name}' AS feature, scaled_{name} AS value)" for name in NUMERIC_PREDICTORS)
+    figures = {"requests": "count(*)", "mean_shift": "avg(value)", "spread_ratio": "stddev_pop(value)"}
+    scaled = model.stages.transform(accepted_requests(requests)).selectExpr(f"inline(array({cells}))")
+    return scaled.groupBy("feature").agg(*named(figures))
+
+
 def _for_every_alias(figures: DataFrame, aliases: list[str]) -> DataFrame:
     """Give a model its row even when there was nothing to score."""
     wanted = small_table(figures.sparkSession, [{"model_alias": alias} for alias in aliases], "model_alias string")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import named
@@ -46,18 +46,17 @@ def check_target(rows: DataFrame, label: str = TARGET, strict: bool = False) ->
     return report
 
 
-def require_both_classes(rows: DataFrame, label: str = TARGET) -> dict[int, int]:
-    """Return the number of rows of each class, and fail if either has none."""
-    found = check_target(rows, label).first()
-    if not (found.negatives and found.positives):
-        raise ValueError(f"{label} needs both classes; found {found.negatives} of 0 and {found.positives} of 1.")
+def count_classes(rows: DataFrame) -> dict[int, int]:
+    """The number of rows labelled 0 and 1."""
+    found = check_target(rows).first()
     return {0: found.negatives, 1: found.positives}
 
 
 def model_frame(table: DataFrame) -> DataFrame:
     """The key, the predictors and the target of the labelled rows. No other column can reach a model."""
     require_columns(table, MODELLING_TYPES, "modelling")
-    require_both_classes(table)
+    if not all((class_rows := count_classes(table)).values()):
+        raise ValueError(f"{TARGET} needs both classes, but its rows per class are {class_rows}.")
     numbers = [f"{finite_sql(name)} AS {name}" for name in NUMERIC_PREDICTORS]
     return labelled(table).selectExpr(CUSTOMER, *numbers, *CATEGORICAL_PREDICTORS, f"int({TARGET}) AS {TARGET}")
 
@@ -68,8 +67,7 @@ def balanced_weights(class_rows: Mapping[int, int]) -> list[float]:
     return [total / (2 * class_rows[label]) if class_rows.get(label) else 0.0 for label in (0, 1)]
 
 
-def with_class_weight(rows: DataFrame, label: str = TARGET) -> DataFrame:
-    """The labelled rows with their balancing ``row_weight``."""
-    found = check_target(rows, label).first()
-    negative, positive = balanced_weights({0: found.negatives, 1: found.positives})
-    return labelled(rows, label).withColumn("row_weight", F.when(F.col(label) == 1, positive).otherwise(negative))
+def class_weight(class_rows: Mapping[int, int]) -> Column:
+    """A labelled row's balancing ``row_weight``."""
+    negative, positive = balanced_weights(class_rows)
+    return F.when(F.col(TARGET) == 1, positive).otherwise(negative).alias("row_weight")

@@ -52,6 +52,11 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_cluster(rfm_scaled(spark, data_dir))
 
 
+def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and mean recency, frequency and spend of each segment, and which one is high risk."""
+    return rfm.describe_segments(rfm.with_proxy_label(with_cluster(rfm.with_scaled(rfm_metrics(spark, data_dir)))))
+
+
 def rfm_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tight the segments are, and how many customers are high risk, for two to eight clusters."""
     payments = read_table(spark, data_dir, "payments")

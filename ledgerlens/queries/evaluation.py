@@ -44,6 +44,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_metrics(_logged_scores(spark, data_dir).distinct(), _MODEL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each logged model's probabilities can be taken at face value, in ten bands."""
+    return metrics.calibration(_logged_scores(spark, data_dir).distinct(), _MODEL)
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of each logged training in rank order, with its champion marked."""
     version = compare_logged_models(_logged_scores(spark, data_dir), scratch_folder(spark, "comparison"))

@@ -79,3 +79,9 @@ FROM (
 )
 WINDOW model AS (PARTITION BY {_MODEL}), downwards AS (PARTITION BY {_MODEL} ORDER BY probability DESC)
 """
+
+CALIBRATION_BANDS = f"""
+SELECT {_MODEL}, floor(least(greatest(probability * 10, 0), 9))::INT AS band, count(*) AS customers,
+    avg(probability) AS mean_probability, avg(is_high_risk) AS observed_rate
+FROM ({_DISTINCT}) GROUP BY 1, 2, 3
+"""

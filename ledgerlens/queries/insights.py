@@ -8,7 +8,7 @@ from ledgerlens.operators.reviews import with_polarity
 from ledgerlens.operators.themes import TopicMatcher, with_theme
 from ledgerlens.plans.reviews import publish_insights
 from ledgerlens.sources.scratch import scratch_folder
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import over_all_cores, read_table
 
 
 def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +49,22 @@ def monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_issue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's specific complaints from month to month, to spot a release that made things worse."""
-    return reports.monthly_issue_trend(_reviews(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
+    return reports.monthly_issue_trend(_texts(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
 
 
 def satisfaction_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each bank's pleased customers praise."""
-    return reports.satisfaction_drivers(_reviews(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir), "driver"))
+    return reports.satisfaction_drivers(_texts(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir), "driver"))
 
 
 def pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each bank's unhappy customers raise."""
-    return reports.pain_points(_reviews(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
+    return reports.pain_points(_texts(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
 
 
 def tfidf_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's twenty most telling words and phrases."""
-    return keywords.top_terms(read_table(spark, data_dir, "stored_reviews"), _lexicon(spark, data_dir))
+    return keywords.top_terms(_texts(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def negative_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,16 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_polarity(read_table(spark, data_dir, "stored_reviews"))
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_polarity(over_all_cores(read_table(spark, data_dir, "stored_reviews")))
+
+
 def _negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reviews(spark, data_dir).where("sentiment_label = 'negative'")
+    return _texts(spark, data_dir).where("sentiment_label = 'negative'")
 
 
 def _themed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_theme(_reviews(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
+    return with_theme(_texts(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerlens.ml.models import load_model
 from ledgerlens.operators import sampling, targets
 from ledgerlens.operators.targets import labelled
 from ledgerlens.plans import training
-from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, NUMERIC_PREDICTORS, TARGET
+from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, NUMERIC_PREDICTORS, PREDICTORS, TARGET
 from ledgerlens.sources.outputs import Output
 from ledgerlens.sources.scratch import scratch_folder
 from ledgerlens.sources.tables import read_table
@@ -31,8 +31,8 @@ def binary_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row weights under which both classes count equally."""
-    weighted = targets.with_class_weight(read_table(spark, data_dir, "past_profiles"))
-    return weighted.select(CUSTOMER, TARGET, "row_weight")
+    rows = labelled(read_table(spark, data_dir, "past_profiles"))
+    return rows.select(CUSTOMER, TARGET, targets.class_weight(targets.count_classes(rows)))
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,12 @@ def woe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.select("feature", "category", "event_rows", "non_event_rows", "woe")
 
 
+def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each categorical predictor says about the label, to judge which are worth keeping."""
+    evidence = preprocessing.EvidenceEncoder().evidence(labelled(read_table(spark, data_dir, "past_profiles")))
+    return preprocessing.information_value(evidence)
+
+
 def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's categories as their weights of evidence."""
     table = read_table(spark, data_dir, "past_profiles")
@@ -85,6 +91,13 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_folds(read_table(spark, data_dir, "past_profiles").select(CUSTOMER, TARGET))
 
 
+def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a training would work with: its labelled, training and test customers, predictors and target rate."""
+    return sampling.split_summary(sampling.with_split(model_frame(spark, data_dir))).selectExpr(
+        "training_rows + testing_rows AS customers", "*", f"{len(PREDICTORS)} AS feature_count"
+    )
+
+
 def out_of_fold_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled customer's model inputs as cross-validation sees them, learned without that customer."""
     folded = sampling.with_folds(model_frame(spark, data_dir))

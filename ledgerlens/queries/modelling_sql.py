@@ -29,6 +29,12 @@ FROM (
 )
 """
 
+SPLIT_SIZES = f"""
+SELECT count(*) AS customers, count(*) - ceil(count(*) / 5)::BIGINT AS training_rows,
+    ceil(count(*) / 5)::BIGINT AS testing_rows, avg(is_high_risk) AS target_rate, 23 AS feature_count
+FROM ({MODEL_FRAME})
+"""
+
 CLASS_WEIGHTS = f"""
 SELECT customer_id, is_high_risk, count(*) OVER () / (2 * count(*) OVER (PARTITION BY is_high_risk)) AS row_weight
 FROM ({MODEL_FRAME})
@@ -85,6 +91,11 @@ _EVIDENCE = f"WITH taught AS ({MODEL_FRAME}), evidence AS ({_evidence_of('taught
 
 EVIDENCE_WEIGHTS = f"{_EVIDENCE} SELECT feature, category, event_rows, non_event_rows, woe FROM evidence"
 
+INFORMATION_VALUES = f"""{_EVIDENCE}
+SELECT feature, count(*) AS categories, sum((non_event_share - event_share) * woe) AS information_value
+FROM evidence GROUP BY 1
+"""
+
 EVIDENCE_ENCODED = f"{_EVIDENCE} SELECT customer_id, {_each(_WOE, CATEGORICAL_PREDICTORS)} FROM past_profiles"
 
 _SCALED = "({0} - (SELECT avg({0}) FROM filled_taught)) / (SELECT " + _SPREAD + " FROM filled_taught) AS {0}"

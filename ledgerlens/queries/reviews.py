@@ -11,7 +11,7 @@ from ledgerlens.plans import review_store
 from ledgerlens.plans import reviews as jobs
 from ledgerlens.schema import RAW_REVIEW_SCHEMA
 from ledgerlens.sources.scratch import materialize, scratch_folder
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import over_all_cores, read_table
 
 
 def review_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,14 @@ def review_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return version.read_table("reviews")
 
 
+def review_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each app's collected rows cleaning rejects and why, to spot a broken collector."""
+    return ReviewScreen(read_table(spark, data_dir, "banks")).rejections_by_app(_collected(spark, data_dir))
+
+
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied word-weight model's verdict on every collected version of a review."""
-    verdicts = _supplied_model(spark, data_dir).classify(_collected(spark, data_dir))
+    verdicts = _supplied_model(spark, data_dir).classify(over_all_cores(_collected(spark, data_dir)))
     return verdicts.select("review_id", "collected_at", "words_read", "model_label", "sentiment_score").distinct()
 
 
@@ -51,7 +56,8 @@ def sentiment_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored review's theme, with its score and the keywords that matched."""
     themes = TopicMatcher(read_table(spark, data_dir, "review_lexicon"))
-    return with_theme(read_table(spark, data_dir, "stored_reviews"), themes).select("review_id", *THEME_COLUMNS)
+    stored = over_all_cores(read_table(spark, data_dir, "stored_reviews"))
+    return with_theme(stored, themes).select("review_id", *THEME_COLUMNS)
 
 
 def review_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

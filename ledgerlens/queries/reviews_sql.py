@@ -63,6 +63,17 @@ WHERE review_text != '' AND review_date IS NOT NULL AND rating BETWEEN 1 AND 5
 QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY collected_at DESC) = 1
 """
 
+REJECTIONS_BY_APP = f"""
+SELECT app_id, reason, count(*) AS rejected_rows, count(*) / sum(count(*)) OVER (PARTITION BY app_id) AS share
+FROM (
+    SELECT app_id, CASE WHEN NOT regexp_matches(coalesce(review_text, ''), '[^ \\t\\r\\n]') THEN 'empty_text'
+        WHEN {instant("review_time")} IS NULL THEN 'invalid_time'
+        WHEN rating IS NULL OR rating NOT BETWEEN 1 AND 5 THEN 'invalid_rating'
+        WHEN app_id NOT IN (SELECT app_id FROM banks) THEN 'unknown_app' END AS reason
+    FROM app_reviews
+) GROUP BY 1, 2 QUALIFY reason IS NOT NULL
+"""
+
 WORD_WEIGHT_VERDICTS = f"""
 SELECT review_id, timezone('UTC', collected_at) AS collected_at, words_read, model_label, sentiment_score
 FROM ({with_verdict("SELECT DISTINCT * FROM app_reviews")})

@@ -10,7 +10,7 @@ from ledgerlens.plans import scoring as jobs
 from ledgerlens.plans.risk_chain import run_risk_jobs
 from ledgerlens.schema import REQUEST_SCHEMA
 from ledgerlens.sources.scratch import scratch_folder
-from ledgerlens.sources.tables import read_table, table_path
+from ledgerlens.sources.tables import over_all_cores, read_table, table_path
 
 
 def request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,11 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.compare_with_champion(_requests(spark, data_dir), models)
 
 
+def predictor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric predictor of the live requests has moved from what the champion was fitted on."""
+    return scoring.predictor_drift(_requests(spark, data_dir), _champion(spark, data_dir))
+
+
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's score for every customer, straight from the payments."""
     profiles = customer_profiles(read_table(spark, data_dir, "payments"))
@@ -66,6 +71,12 @@ def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.risk_by_segment(profiles, _champion(spark, data_dir))
 
 
+def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three predictors that most raise each high-risk customer's champion score."""
+    profiles = customer_profiles(read_table(spark, data_dir, "payments"))
+    return scoring.risk_reasons(profiles, _champion(spark, data_dir))
+
+
 def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's champion score at every month's end, and their class a month before."""
     return scoring.score_history(read_table(spark, data_dir, "payments"), _champion(spark, data_dir))
@@ -78,7 +89,7 @@ def risk_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "score_requests", REQUEST_SCHEMA)
+    return over_all_cores(read_table(spark, data_dir, "score_requests", REQUEST_SCHEMA))
 
 
 def _champion(spark: SparkSession, data_dir: str) -> RiskModel:

@@ -13,18 +13,23 @@ def categories_of(rows: str) -> str:
     return f"SELECT *, unnest({list(CATEGORICAL_PREDICTORS)}) AS feature, unnest([{texts}]) AS category FROM ({rows})"
 
 
+_NUMBER = " ".join(f"WHEN '{name}' THEN {finite(f'{name}::DOUBLE')}" for name in NUMERIC_PREDICTORS)
+_TEXT = " ".join(f"WHEN '{name}' THEN {name}::VARCHAR" for name in CATEGORICAL_PREDICTORS)
+_TERMS = f"""list_concat(
+    list_transform(numeric_terms, lambda t: struct_pack(feature := t.feature, coefficient := t.coefficient,
+        value := (coalesce(CASE t.feature {_NUMBER} END, t.fill_value) - t.center) / t.spread)),
+    list_transform(category_terms, lambda t: struct_pack(feature := t.feature, coefficient := t.coefficient,
+        value := coalesce(list_filter(
+            t.woes, lambda w: w.category = coalesce(CASE t.feature {_TEXT} END, t.fill_value))[1].woe, 0))))"""
+
+
 def scored(profiles: str) -> str:
-    """A row per profile and saved model, with ``model_alias`` and ``probability``."""
-    number = " ".join(f"WHEN '{name}' THEN {finite(f'{name}::DOUBLE')}" for name in NUMERIC_PREDICTORS)
-    text = " ".join(f"WHEN '{name}' THEN {name}::VARCHAR" for name in CATEGORICAL_PREDICTORS)
+    """A row per profile and saved model, with ``model_alias``, its ``terms`` and ``probability``."""
     return f"""
-SELECT profile.*, model_alias, 1 / (1 + exp(least(709, -(intercept
-    + list_sum(list_transform(numeric_terms, lambda t:
-        t.coefficient * (coalesce(CASE t.feature {number} END, t.fill_value) - t.center) / t.spread))
-    + list_sum(list_transform(category_terms, lambda t: t.coefficient * coalesce(
-        list_filter(t.woes, lambda w: w.category = coalesce(CASE t.feature {text} END, t.fill_value))[1].woe, 0)))
-    )))) AS probability
-FROM ({profiles}) profile, saved_models
+SELECT *,
+    1 / (1 + exp(least(709, -intercept - list_sum(list_transform(terms, lambda t: t.coefficient * t.value)))))
+        AS probability
+FROM (SELECT profile.*, model_alias, intercept, {_TERMS} AS terms FROM ({profiles}) profile, saved_models)
 """
 
 
@@ -135,3 +140,19 @@ SELECT customer_id, snapshot_date, transaction_count, risk_probability, is_high_
     lag(is_high_risk) OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS previous_high_risk
 FROM ({decided(profiles_of(PAYMENTS_BEFORE_SNAPSHOTS, "customer_id, snapshot_date"))})
 """
+
+RISK_REASONS = f"""
+SELECT customer_id,
+    row_number() OVER (PARTITION BY customer_id ORDER BY added_log_odds DESC, feature)::INT AS reason_rank,
+    feature, added_log_odds
+FROM (
+    SELECT customer_id, term.feature, term.coefficient * term.value AS added_log_odds
+    FROM (SELECT customer_id, unnest(terms) AS term FROM ({decided(CUSTOMER_PROFILES)}) WHERE is_high_risk = 1)
+) WHERE added_log_odds > 0 QUALIFY reason_rank <= 3
+"""
+
+PREDICTOR_DRIFT = f"""
+SELECT term.feature, count(*) AS requests, avg(term.value) AS mean_shift, stddev_pop(term.value) AS spread_ratio
+FROM (SELECT unnest(terms) AS term FROM ({decided(VALID_REQUESTS)}))
+WHERE term.feature IN {NUMERIC_PREDICTORS} GROUP BY 1
+"""

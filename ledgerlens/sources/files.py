@@ -1,8 +1,10 @@
 """Small files and folder listings through Hadoop, so that paths mean what they mean to Spark."""
 
 import json
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_smaller_than(stored: DataFrame, limit: int) -> bool:
+    """Whether a table's files hold fewer than ``limit`` bytes together; stops looking once they do not."""
+    located = (_locate(stored.sparkSession, unquote(uri)) for uri in stored.inputFiles())
+    sizes = (system.getFileStatus(location).getLen() for system, location in located)
+    return all(total < limit for total in accumulate(sizes))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     system, location = _locate(spark, folder)

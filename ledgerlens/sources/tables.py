@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numbers import parse_whole
 from ledgerlens.functions.times import parse_time
 from ledgerlens.schema import require_columns
+from ledgerlens.sources import files
 from ledgerlens.sources.outputs import CSV_READ_OPTIONS, resolve
 from ledgerlens.sources.scratch import materialize
 
 ROW_POSITION = "row_position"
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -30,6 +32,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return read_parquet(spark, table_path(data_dir, name), schema)
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Prepare a scan for costly parsing: deal it over the cores if it is too small to be split among them.
+
+    A scan of any real size is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) < cores and files.is_smaller_than(scan, cores * _SMALLEST_SPLIT_BYTES):
+        return scan.repartition(cores)
+    return scan
+
+
 def with_row_position(scan: DataFrame) -> DataFrame:
     """Tell exact copies in a Parquet scan apart by where they are stored, which no task retry changes."""
     return scan.withColumn(

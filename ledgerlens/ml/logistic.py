@@ -25,7 +25,7 @@ from ledgerlens.schema import TARGET
 from ledgerlens.sources.scratch import materialize
 
 MAX_PASSES = 100
-_SMALL_STEP = 1e-3
+_SMALL_GAIN = 1e-6
 _ROUNDING = 1e-12
 
 
@@ -105,8 +105,8 @@ def fit_together(
             gradient = total[1 : size + 1] + trial[fit]
             step = -np.linalg.solve(total[size + 1 :].reshape(size, size) + np.eye(size), gradient)
             weights[fit], steps[fit], losses[fit] = trial[fit], step, loss
-            # Near the minimum the error after a step is about the square of the step.
-            if np.abs(step).max() < _SMALL_STEP or -gradient @ step < _ROUNDING * loss:
+            # The loss that the step promises to gain, unlike its length, does not depend on the inputs' scale.
+            if -gradient @ step < max(_SMALL_GAIN, _ROUNDING * loss):
                 unsettled.remove(fit)
         if not unsettled:
             return [LinearScorer((weights + steps)[:, place], inputs) for place in range(len(candidates))]

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.sources import files
 
+_COMMITS = "_commits"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -81,7 +82,7 @@ class Output:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        markers = (name.split("-", 1) for name in files.list_names(spark, f"{self.root}/_commits"))
+        markers = (name.split("-", 1) for name in files.list_names(spark, f"{self.root}/{_COMMITS}"))
         found = [Version(spark, self.root, int(number), unquote(label)) for number, label in markers]
         self.versions = sorted(found, key=lambda version: version.number)
 
@@ -101,7 +102,7 @@ class Output:
         while files.exists(self.spark, (version := Version(self.spark, self.root, number, label)).folder):
             number += 1
         yield version
-        files.write_bytes(self.spark, f"{self.root}/_commits/{number:06d}-{quote(label, safe='')}")
+        files.write_bytes(self.spark, f"{self.root}/{_COMMITS}/{number:06d}-{quote(label, safe='')}")
         self.versions.append(version)
 
 
@@ -122,6 +123,8 @@ class Run:
 def resolve(spark: SparkSession, path: str) -> str:
     """Check that an input exists; ``<output>/<table>`` names that table of a job's current version."""
     path = str(path).rstrip("/")
+    if files.exists(spark, f"{path}/{_COMMITS}"):
+        raise FileNotFoundError(f"{path} is the output folder of a job; name one of its tables, as {path}/<table>")
     if files.exists(spark, path):
         return path
     root, _, name = path.rpartition("/")

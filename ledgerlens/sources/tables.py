@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import parse_whole
@@ -19,7 +20,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A Parquet file or folder, under a declared schema if one is given."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(resolve(spark, path))
+    return _load(spark, reader.format("parquet"), path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,17 +53,11 @@ def with_row_position(scan: DataFrame) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """The given columns of a headered CSV table, bound by name. A value that does not parse is null."""
-    text = spark.read.options(**CSV_READ_OPTIONS, enforceSchema=False).csv(resolve(spark, path))
+    text = _load(spark, spark.read.format("csv").options(**CSV_READ_OPTIONS, enforceSchema=False), path)
     require_columns(text, types, "CSV")
     return text.select(*[_typed(name, kind).alias(name) for name, kind in types.items()])
 
 
-def _typed(name: str, kind: str) -> Column:
-    if kind in ("int", "bigint"):
-        return parse_whole(F.col(name), kind)
-    return parse_time(name) if kind == "timestamp" else F.expr(f"try_cast(`{name}` AS {kind})")
-
-
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scoring requests from JSON lines files; ``file_name`` and ``line_no`` identify each."""
     return read_lines(spark, path).withColumnRenamed("line_text", "request_body")
@@ -92,3 +87,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, ["file_name", "split_start"]).selectExpr(
         "file_name", "serial + shift AS line_no", "line_text"
     )
+
+
+def _load(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+    try:
+        return reader.load(resolve(spark, path))
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"No data files at {path}") from error
+        raise
+
+
+def _typed(name: str, kind: str) -> Column:
+    if kind in ("int", "bigint"):
+        return parse_whole(F.col(name), kind)
+    return parse_time(name) if kind == "timestamp" else F.expr(f"try_cast(`{name}` AS {kind})")

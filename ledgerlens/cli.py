@@ -30,6 +30,17 @@ from ledgerlens.streaming.runner import read_inbox
 
 SHOWN_ROWS = 50
 GRIDS = {"full": FULL_GRID, "logistic": LOGISTIC_GRID, "quick": ONE_PER_FAMILY}
+LIVE_TABLES = {
+    "update-profiles": ProfileStore,
+    "stream-transactions": TransactionIngest,
+    "stream-feed-quality": FeedQuality,
+    "stream-profiles": LiveProfiles,
+    "stream-risk": LiveRisk,
+    "stream-scoring": LiveScoring,
+    "stream-monitor": ScoringMonitor,
+    "stream-reviews": LiveReviews,
+    "stream-sentiment": LiveSentiment,
+}
 OPTIONS = {
     "alias": {"help": "which saved model to use"},
     "analysed": {"help": "the reviews table of analyse-reviews"},
@@ -44,6 +55,7 @@ OPTIONS = {
     "inbox": {"help": "folder in which Parquet files arrive"},
     "initial": {"help": "Parquet table of reviews that a new store starts from"},
     "input_format": {"help": "how the requests are stored", "choices": ("parquet", "jsonl")},
+    "job": {"help": "the command that keeps the table", "choices": LIVE_TABLES},
     "lexicon": {"help": "Parquet table of theme, driver and stop keywords"},
     "model": {"help": "output folder of train, or a Parquet table of linear models"},
     "name": {"help": "one of: %(choices)s", "choices": REPORTS, "metavar": "NAME"},
@@ -54,6 +66,7 @@ OPTIONS = {
     "reviews": {"help": "Parquet table of reviews"},
     "run_name": {"help": "name of this run; give it again to resume"},
     "sentiment": {"help": "Parquet table of word weights, or an .onnx file with tokenizer.json beside it"},
+    "source": {"help": "that command's output folder"},
     "table": {"help": "the modelling table, as headered CSV"},
 }
 COMMANDS: dict[str, Callable] = {}
@@ -223,13 +236,22 @@ def stream_sentiment(spark, *, inbox, banks, sentiment, output, every=None):
     return LiveSentiment(spark, output).start(raw, read_parquet(spark, banks), model, every)
 
 
+@command
+def snapshot(spark, *, job, source, output=None):
+    """Read the current table of an incremental or streaming job; show it, or publish it as plain Parquet."""
+    return _show_or_publish(LIVE_TABLES[job](spark, source).read(), "snapshot", output)
+
+
 @command
 def report(spark, *, name, data, output=None):
     """Run a ready-made report; show its first rows, or publish all of them as Parquet."""
-    rows = REPORTS[name](spark, data)
+    return _show_or_publish(REPORTS[name](spark, data), name, output)
+
+
+def _show_or_publish(rows: DataFrame, name: str, output: str | None) -> DataFrame | Version:
     if output is None:
         return rows
-    with Output(spark, output).publish() as version:
+    with Output(rows.sparkSession, output).publish() as version:
         version.write_table(name, rows)
     return version
 

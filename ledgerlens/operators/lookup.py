@@ -12,6 +12,7 @@ from ledgerlens.sources.scratch import materialize
 
 INLINE_ROWS = 20_000
 INLINE_BYTES = 2 << 20
+INLINE_ENTRY_BYTES = 4 << 10
 
 
 class Lookup:
@@ -23,9 +24,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self._value_type = dict(table.dtypes)["value"]
-        head = table.selectExpr("to_json(struct(key, value))").limit(INLINE_ROWS + 1).collect()
-        if len(head) <= INLINE_ROWS and sum(len(row[0]) for row in head) <= INLINE_BYTES:
-            entries = [json.loads(row[0]) for row in head]
+        if (entries := _entries_if_small(table)) is not None:
             self.table = small_table(table.sparkSession, entries, f"key string, value {self._value_type}")
             # Spark searches a map from its start, so the entries are dealt into many short maps.
             self._maps = [{} for _ in range(len(entries) // 2 + 1)]
@@ -65,3 +64,13 @@ class Lookup:
     def _inline(self, key: Column) -> Column:
         maps = constant(self._maps, f"array<map<string, {self._value_type}>>")
         return F.try_element_at(F.get(maps, (F.crc32(key.cast("binary")) % len(self._maps)).cast("int")), key)
+
+
+def _entries_if_small(table: DataFrame) -> list[dict] | None:
+    """All entries of a table that is within the limits. Even of a huge one, only a bounded part is fetched."""
+    as_json = table.selectExpr("to_json(struct(key, value)) AS entry")
+    short = as_json.selectExpr(f"if(octet_length(entry) <= {INLINE_ENTRY_BYTES}, entry, NULL)")
+    head = [entry for (entry,) in short.take(INLINE_ROWS + 1)]
+    if len(head) > INLINE_ROWS or None in head or sum(map(len, head)) > INLINE_BYTES:
+        return None
+    return [json.loads(entry) for entry in head]

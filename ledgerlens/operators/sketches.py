@@ -1,7 +1,6 @@
 """Cheap estimates from sketches of fixed size, for feeds too large to audit exactly every day."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import named
 from ledgerlens.functions.times import utc_month
@@ -17,12 +16,17 @@ def _distinct_sketch(name: str) -> str:
     return f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_REGISTER_BITS})"
 
 
+def _estimate(sketch: str) -> str:
+    # An unmerged sketch's estimate depends on the order of its values; a merged one's only on their set.
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
+
 def customer_variety(payments: DataFrame) -> DataFrame:
     """Each customer's exact transaction count and estimated distinct products and active days."""
     figures = {
         "transaction_count": "count(transaction_id)",
-        "unique_products": f"hll_sketch_estimate({_distinct_sketch('product_id')})",
-        "active_days": f"hll_sketch_estimate({_distinct_sketch('transaction_date')})",
+        "unique_products": _estimate(_distinct_sketch("product_id")),
+        "active_days": _estimate(_distinct_sketch("transaction_date")),
     }
     return usable_payments(payments).groupBy(CUSTOMER).agg(*named(figures))
 
@@ -32,14 +36,15 @@ def monthly_audit(payments: DataFrame) -> DataFrame:
     figures = {
         "row_count": "count(*)",
         "customer_sketch": _distinct_sketch(CUSTOMER),
-        "transaction_ids": f"hll_sketch_estimate({_distinct_sketch('transaction_id')})",
+        "transaction_ids": _estimate(_distinct_sketch("transaction_id")),
     }
     months = payments.groupBy(utc_month("received_at").alias("month_start")).agg(*named(figures))
     # The window sees one sketch per month, never the payments.
-    return months.select(
+    to_date = "hll_union_agg(customer_sketch) OVER (ORDER BY month_start) AS sketch_to_date"
+    return months.selectExpr("*", to_date).selectExpr(
         "month_start",
         "row_count",
-        F.hll_sketch_estimate("customer_sketch").alias("customers"),
+        f"{_estimate('customer_sketch')} AS customers",
         "transaction_ids",
-        F.expr("hll_sketch_estimate(hll_union_agg(customer_sketch) OVER (ORDER BY month_start)) AS customers_to_date"),
+        f"{_estimate('sketch_to_date')} AS customers_to_date",
     )

@@ -30,32 +30,36 @@ class ProfileStore:
         self._tallies = IncrementalTable(spark, f"{root}/tallies", merge_tallies, compact_every)
         self._profiles = IncrementalTable(spark, f"{root}/profiles", latest_per_customer, compact_every)
 
-    def apply(self, delivery: str, payments: DataFrame) -> DataFrame:
-        """Merge in a named delivery and return the profiles that it changed.
+    def apply(self, delivery: str, payments: DataFrame) -> None:
+        """Merge in a named delivery.
 
         Each of the three tables records the name with its rows, so a repeated delivery changes nothing and
         an interrupted one is completed by offering it again, before any other.
         """
         if self._profiles.has(delivery):
-            return self._profiles.increment(delivery)
+            return
         started = self._totals.names() | self._tallies.names()
         if unfinished := sorted(started - self._profiles.names() - {delivery}):
             raise RuntimeError(f"Offer the interrupted delivery again first: {', '.join(unfinished)}")
 
         usable = usable_payments(payments)
         new_totals = payment_totals(usable, deliveries="1L", last_received="max(received_at)")
-        stored_totals, _ = in_parallel(
+        in_parallel(
             payments.sparkSession,
             [
                 partial(self._totals.add, delivery, new_totals),
                 partial(self._tallies.add, delivery, value_tallies(usable)),
             ],
         )
-        touched = stored_totals.select(CUSTOMER)
+        touched = self._totals.increment(delivery).select(CUSTOMER)
         totals = _merge_totals(self._totals.unfolded().join(touched, CUSTOMER, "left_semi"))
         tallies = merge_tallies(self._tallies.unfolded().join(touched, CUSTOMER, "left_semi"))
-        return self._profiles.add(delivery, profiles_from(totals, tallies, DELIVERY_COLUMNS))
+        self._profiles.add(delivery, profiles_from(totals, tallies, DELIVERY_COLUMNS))
 
-    def profiles(self) -> DataFrame:
+    def changed_by(self, delivery: str) -> DataFrame:
+        """The profiles that an applied delivery touched, as it left them."""
+        return self._profiles.increment(delivery)
+
+    def read(self) -> DataFrame:
         """Every customer's current profile, followed by ``DELIVERY_COLUMNS``."""
         return self._profiles.read()

@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# No result depends on these, nor on the session's time zone.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 CONCURRENT_JOBS = 8
 _ROWS_PER_SPLIT = 1_000_000
 
 
 def build_session(name: str = "ledgerlens") -> SparkSession:
-    """Join the running session or start one; master and memory come from ``spark-submit``.
-
-    No result depends on a session setting: times are handled in UTC whatever the session's zone.
-    """
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    """Join the running session or start one; master and memory come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

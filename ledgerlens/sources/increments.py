@@ -43,15 +43,14 @@ class IncrementalTable:
         """The rows that were committed under ``name``."""
         return self._output.find(name).read_table("rows")
 
-    def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Commit ``rows`` all or nothing and return them as stored. A name seen before changes nothing."""
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Commit ``rows``, all or nothing. A name seen before changes nothing."""
         if self.has(name):
-            return self.increment(name)
+            return
         with self._output.publish(name) as version:
-            stored = version.write_table("rows", rows)
+            version.write_table("rows", rows)
         if self._fold and len(self._live_paths()) > self._compact_every:
             self.compact()
-        return stored
 
     def unfolded(self) -> DataFrame:
         """The increments as stored, for callers that filter before they fold."""

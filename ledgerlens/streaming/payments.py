@@ -75,7 +75,8 @@ class FeedQuality:
 
     def apply(self, batch: str, payments: DataFrame) -> None:
         dated = payments.withColumn("received_date", utc_date("received_at"))
-        new_ids = self._seen.add(batch, self._unseen(dated.select("received_date", "transaction_id")))
+        self._seen.add(batch, self._unseen(dated.select("received_date", "transaction_id")))
+        new_ids = self._seen.increment(batch)
         counts = {
             "row_count": "count(*)",
             "invalid_times": f"count_if({TIME} IS NULL)",
@@ -121,7 +122,7 @@ class LiveProfiles:
         return start_batches(payments, self._store.apply, self._output, every)
 
     def read(self) -> DataFrame:
-        return self._store.profiles().drop(*DELIVERY_COLUMNS)
+        return self._store.read().drop(*DELIVERY_COLUMNS)
 
 
 class LiveRisk:
@@ -136,8 +137,9 @@ class LiveRisk:
         return start_batches(payments, partial(self.apply, model=model), self._output, every)
 
     def apply(self, batch: str, payments: DataFrame, model: RiskModel) -> None:
-        changed = self._store.apply(batch, payments)
-        self._scores.add(batch, with_decision(changed, model).select(CUSTOMER, *DECISION, *DELIVERY_COLUMNS))
+        self._store.apply(batch, payments)
+        scores = with_decision(self._store.changed_by(batch), model)
+        self._scores.add(batch, scores.select(CUSTOMER, *DECISION, *DELIVERY_COLUMNS))
 
     def read(self) -> DataFrame:
         return self._scores.read().drop("deliveries")

@@ -82,8 +82,9 @@ class LiveSentiment:
         arrived = with_polarity(model.classify(screen.clean(raw))).selectExpr(
             "review_id", "collected_at", f"{verdict} AS verdict"
         )
+        self._verdicts.add(batch, self._superseding(arrived))
         changes = (
-            self._verdicts.add(batch, self._superseding(arrived))
+            self._verdicts.increment(batch)
             .selectExpr("stack(2, 1, verdict, -1, replaced) AS (sign, verdict)")
             .where("verdict IS NOT NULL")
             .select("sign", "verdict.*")

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import keywords
-from ledgerlens.operators.sketches import customer_variety
+from ledgerlens.operators.sketches import customer_variety, monthly_audit
 from ledgerlens.queries import (
     customers,
     customers_sql,
@@ -20,7 +21,7 @@ from ledgerlens.queries import (
 from ledgerlens.schema import NUMERIC_PREDICTORS
 from ledgerlens.sources.tables import read_table
 from tests.builders import payment, payments
-from tests.compare import by_key, run_sql
+from tests.compare import assert_same, by_key, run_sql
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -47,6 +48,15 @@ def test_variety_of_a_very_busy_account(spark):
     assert customer_variety(many.repartition(4)).first().unique_products == pytest.approx(100_000, rel=0.03)
 
 
+@pytest.mark.parametrize("estimate", [customer_variety, monthly_audit])
+@pytest.mark.parametrize("values", [1_000, 1_600, 30_000])
+def test_repeats_and_row_order_change_no_estimate(spark, estimate, values):
+    rows = payments(spark, payment()).withColumn("product_id", F.expr(f"explode(sequence(1, {values}))"))
+    rows = rows.withColumn("transaction_id", F.col("product_id"))
+    exact_counts = ("transaction_count", "row_count")
+    assert_same(estimate(rows.union(rows).repartition(5)).drop(*exact_counts), estimate(rows).drop(*exact_counts))
+
+
 def test_monthly_audit(spark, folder):
     exact = run_sql(transactions_sql.EXACT_MONTHLY_AUDIT, folder)
     for got, wanted in paired(transactions.transaction_audit_approx(spark, folder), exact, "month_start"):

@@ -50,7 +50,8 @@ def test_merged_deviations_keep_their_digits_around_a_large_mean(spark, tmp_path
     rows = [payment(amount=amount, time=f"2025-0{1 + place // 2}-05") for place, amount in enumerate(amounts)]
     store = ProfileStore(spark, str(tmp_path))
     store.apply("first", payments(spark, *rows[:1]))
-    merged = store.apply("second", payments(spark, *rows[1:])).first()
+    store.apply("second", payments(spark, *rows[1:]))
+    merged = store.read().first()
     to_date = by_key(monthly_profiles(payments(spark, *rows)), "month")[date(2025, 2, 1)]
     assert merged.std_signed_amount == pytest.approx(statistics.stdev(amounts), rel=1e-6)
     assert to_date["std_signed_amount"] == pytest.approx(statistics.stdev(amounts), rel=1e-6)
@@ -61,7 +62,7 @@ def test_deliveries_in_any_order_give_the_batch_profiles(spark, odd_dir, tmp_pat
     for part in (2, 0, 2, 1):
         delivery = feed.where(f"pmod(xxhash64(transaction_id), 3) = {part}")
         ProfileStore(spark, str(tmp_path), compact_every=1).apply(f"part {part}", delivery)
-    assert_same(ProfileStore(spark, str(tmp_path)).profiles().drop(*DELIVERY_COLUMNS), customer_profiles(feed))
+    assert_same(ProfileStore(spark, str(tmp_path)).read().drop(*DELIVERY_COLUMNS), customer_profiles(feed))
 
 
 def test_an_interrupted_delivery_counts_once_and_rewrites_only_its_customers(spark, tmp_path, monkeypatch):
@@ -74,8 +75,9 @@ def test_an_interrupted_delivery_counts_once_and_rewrites_only_its_customers(spa
     store = ProfileStore(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="second"):
         store.apply("third", second)
-    assert store.apply("second", second).select("customer_id", "transaction_count").collect() == [("a", 2)]
-    assert dict(store.profiles().select("customer_id", "deliveries").collect()) == {"a": 2, "b": 1}
+    store.apply("second", second)
+    assert store.changed_by("second").select("customer_id", "transaction_count").collect() == [("a", 2)]
+    assert dict(store.read().select("customer_id", "deliveries").collect()) == {"a": 2, "b": 1}
 
 
 def test_feature_job_ignores_a_resent_file_and_audits_its_output(spark, tmp_path):

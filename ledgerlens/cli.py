@@ -67,6 +67,7 @@ OPTIONS = {
     "run_name": {"help": "name of this run; give it again to resume"},
     "sentiment": {"help": "Parquet table of word weights, or an .onnx file with tokenizer.json beside it"},
     "source": {"help": "that command's output folder"},
+    "strict": {"help": "fail if any file is rejected", "action": "store_true"},
     "table": {"help": "the modelling table, as headered CSV"},
 }
 COMMANDS: dict[str, Callable] = {}
@@ -78,9 +79,9 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def load_transactions(spark, *, deliveries, output):
+def load_transactions(spark, *, deliveries, output, strict=False):
     """Load transaction CSV files into a typed table, rejecting each invalid file whole."""
-    return ingest.load_transactions(read_lines(spark, deliveries), output)
+    return ingest.load_transactions(read_lines(spark, deliveries), output, strict)
 
 
 @command
@@ -90,9 +91,9 @@ def quarantine_transactions(spark, *, payments, output):
 
 
 @command
-def build_features(spark, *, deliveries, output):
+def build_features(spark, *, deliveries, output, strict=False):
     """Validate transaction CSV files, write a profile per customer and audit the result."""
-    return features.build_features(read_lines(spark, deliveries), output)
+    return features.build_features(read_lines(spark, deliveries), output, strict)
 
 
 @command

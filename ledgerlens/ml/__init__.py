@@ -1 +1 @@
-"""Everything that is learned from data: preprocessing, segments, classifiers and their tuning."""
+"""Everything that is learned from data: preprocessing, segments, classifiers, their tuning and use."""

@@ -83,6 +83,10 @@ class RiskModel:
     def threshold(self) -> float:
         return self.manifest["threshold"]
 
+    @property
+    def classifier(self) -> Transformer:
+        return self.stages.stages[-1] if isinstance(self.stages, PipelineModel) else self.stages
+
     def score(self, profiles: DataFrame, output: str = "probability") -> DataFrame:
         """Add the chance of label 1. Missing predictors are filled and unseen categories are neutral."""
         require_columns(profiles, PREDICTORS, "profile")

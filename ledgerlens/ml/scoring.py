@@ -65,16 +65,15 @@ def risk_by_segment(profiles: DataFrame, model: RiskModel) -> DataFrame:
 
 def risk_reasons(profiles: DataFrame, model: RiskModel, top: int = 3) -> DataFrame:
     """Explain a linear model's high-risk decisions: the ``top`` predictors that add most to the log odds."""
-    scorer = model.stages.stages[-1]
-    if not isinstance(scorer, LinearScorer):
+    if not isinstance(model.classifier, LinearScorer):
         raise ValueError(f"Reasons need a linear model, not {model.family}.")
-    terms = ", ".join(
-        f"struct(-({added}) AS negated, '{name}' AS feature)" for name, added in zip(PREDICTORS, scorer.contributions())
-    )
+    contributions = zip(PREDICTORS, model.classifier.contributions())
+    terms = ", ".join(f"struct(-({added}) AS negated, '{name}' AS feature)" for name, added in contributions)
     strongest = f"slice(sort_array(filter(array({terms}), term -> term.negated < 0)), 1, {top})"
+    reasons = F.when(F.col("probability") >= model.threshold, F.expr(strongest))
     return (
         model.stages.transform(profiles)
-        .selectExpr(CUSTOMER, f"posexplode(if(probability >= {model.threshold!r}D, {strongest}, NULL)) AS (place, term)")
+        .select(CUSTOMER, F.posexplode(reasons).alias("place", "term"))
         .selectExpr(CUSTOMER, "place + 1 AS reason_rank", "term.feature", "-term.negated AS added_log_odds")
     )
 

@@ -33,7 +33,7 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
 
 
-def judge_files(lines: DataFrame) -> DataFrame:
+def validate_files(lines: DataFrame) -> DataFrame:
     """One row per file: ``REPORT_COLUMNS``, and the header that ``accepted_records`` needs.
 
     Columns are checked first, then times, then repeated ids; the first failure is the ``outcome``.
@@ -57,12 +57,12 @@ def judge_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(lines: DataFrame, judged: DataFrame) -> DataFrame:
-    """The typed records of the files that a stored result of ``judge_files`` accepts.
+def accepted_records(lines: DataFrame, checked: DataFrame) -> DataFrame:
+    """The typed records of the files that a stored result of ``validate_files`` accepts.
 
     Columns other than the required ones and the memo are kept in the map ``extra_columns``.
     """
-    return _records(lines, judged.where("outcome = 'accepted'"))
+    return _records(lines, checked.where("outcome = 'accepted'"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -127,11 +127,11 @@ def with_outcome(payments: DataFrame) -> DataFrame:
         )
         .where("_rows > 1")
     )
-    judged = join_table(rows, materialize(shared_ids), ["_id"], "left", key_rows="_rows", spread_by=[ROW_POSITION])
+    checked = join_table(rows, materialize(shared_ids), ["_id"], "left", key_rows="_rows", spread_by=[ROW_POSITION])
     outcome = (
         F.when(F.col("_fault").isNotNull(), F.col("_fault"))
         .when(F.col("_conflict"), "conflict")
         .when(F.col("_first") != arrival, "repeat")
         .otherwise("accepted")
     )
-    return judged.select(*payments.drop(ROW_POSITION).columns, TIME, outcome.alias("outcome"))
+    return checked.select(*payments.drop(ROW_POSITION).columns, TIME, outcome.alias("outcome"))

@@ -31,13 +31,14 @@ log = logging.getLogger(__name__)
 SWEPT_CLUSTER_COUNTS = tuple(range(2, 9))
 
 
-def build_features(lines: DataFrame, output: str) -> Version:
+def build_features(lines: DataFrame, output: str, strict: bool = False) -> Version:
     """Validate CSV deliveries and roll them up per customer. A file that was sent again changes nothing.
 
-    Publishes ``customer_features`` and ``rejected_files`` (CSV), and ``audit.json``.
+    Publishes ``customer_features`` and ``rejected_files`` (CSV), and ``audit.json``. With ``strict``, a
+    rejected file is an error and nothing is published.
     """
     with Output(lines.sparkSession, output).publish() as version:
-        records = materialize(accept_deliveries(lines, version).select(*TRANSACTION_COLUMNS).distinct())
+        records = materialize(accept_deliveries(lines, version, strict).select(*TRANSACTION_COLUMNS).distinct())
         written = version.write_csv("customer_features", customer_profiles(records))
         audit = audit_profiles(records, written).first().asDict()
         version.write_json("audit.json", audit)

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgerlens.operators.deliveries import REPORT_COLUMNS, accepted_records, judge_files
+from ledgerlens.operators.deliveries import REPORT_COLUMNS, accepted_records, validate_files
 from ledgerlens.operators.transactions import TIME, as_typed, with_outcome
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.outputs import Output, Version
@@ -14,23 +14,27 @@ from ledgerlens.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def load_transactions(lines: DataFrame, output: str) -> Version:
+def load_transactions(lines: DataFrame, output: str, strict: bool = False) -> Version:
     """Load CSV deliveries, given as numbered lines, rejecting each invalid file whole.
 
-    Publishes ``transactions`` (Parquet) and ``rejected_files`` (CSV).
+    Publishes ``transactions`` (Parquet) and ``rejected_files`` (CSV). With ``strict``, a rejected file is
+    an error and nothing is published.
     """
     with Output(lines.sparkSession, output).publish() as version:
-        version.write_table("transactions", accept_deliveries(lines, version))
+        version.write_table("transactions", accept_deliveries(lines, version, strict))
     return version
 
 
-def accept_deliveries(lines: DataFrame, version: Version) -> DataFrame:
+def accept_deliveries(lines: DataFrame, version: Version, strict: bool) -> DataFrame:
     """Write ``rejected_files`` with each file's reason, and return the records of the other files."""
-    judged = materialize(judge_files(lines))
-    rejected = judged.where("outcome != 'accepted'").select(*REPORT_COLUMNS)
+    checked = materialize(validate_files(lines))
+    rejected = checked.where("outcome != 'accepted'").select(*REPORT_COLUMNS)
     if count := version.write_csv("rejected_files", rejected).count():
-        log.warning("%d files were rejected; the reasons are in %s", count, version.path("rejected_files"))
-    return accepted_records(lines, judged)
+        message = f"{count} of the files failed validation; the reasons are in {version.path('rejected_files')}"
+        if strict:
+            raise ValueError(message)
+        log.warning(message)
+    return accepted_records(lines, checked)
 
 
 def quarantine_transactions(payments: DataFrame, output: str) -> Version:
@@ -38,10 +42,10 @@ def quarantine_transactions(payments: DataFrame, output: str) -> Version:
 
     Publishes ``transactions``, typed and with distinct ids, and ``quarantine``, unchanged but for ``outcome``.
     """
-    judged = with_outcome(payments)
+    checked = with_outcome(payments)
     tables = {
-        "transactions": as_typed(judged.where("outcome = 'accepted'")).drop("outcome"),
-        "quarantine": judged.where("outcome != 'accepted'").drop(TIME),
+        "transactions": as_typed(checked.where("outcome = 'accepted'")).drop("outcome"),
+        "quarantine": checked.where("outcome != 'accepted'").drop(TIME),
     }
     with Output(payments.sparkSession, output).publish() as version:
         in_parallel(payments.sparkSession, [partial(version.write_table, *table) for table in tables.items()])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.ml.models import RiskModel
+from ledgerlens.ml.scoring import DECISION, with_decision
 from ledgerlens.ml.tuning import FULL_GRID, Candidate
-from ledgerlens.operators.scoring import DECISION, with_decision
 from ledgerlens.plans.features import label_customers, profile_payments
 from ledgerlens.plans.training import read_modelling_table, train_and_select
 from ledgerlens.schema import CUSTOMER, TARGET

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from ledgerlens.ml.models import RiskModel
+from ledgerlens.ml.scoring import DECISION, answer_requests, as_logged, with_decision
 from ledgerlens.operators.requests import encode_requests
-from ledgerlens.operators.scoring import DECISION, answer_requests, as_logged, with_decision
 from ledgerlens.schema import CUSTOMER
 from ledgerlens.sources.outputs import Output, Version
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.ml import scoring
 from ledgerlens.ml.models import LinearModels, load_model
-from ledgerlens.operators import metrics, scoring
+from ledgerlens.operators import metrics
 from ledgerlens.plans.training import compare_logged_models
 from ledgerlens.sources.scratch import scratch_folder
 from ledgerlens.sources.tables import read_table, table_path

@@ -64,7 +64,7 @@ def woe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each categorical predictor says about the label, to judge which are worth keeping."""
+    """How much each categorical predictor says about the label, to tell which are worth keeping."""
     evidence = preprocessing.EvidenceEncoder().evidence(labelled(read_table(spark, data_dir, "past_profiles")))
     return preprocessing.information_value(evidence)
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.ml import scoring
 from ledgerlens.ml.models import CHAMPION, LinearModels, RiskModel, load_model
 from ledgerlens.ml.tuning import ONE_PER_FAMILY
-from ledgerlens.operators import requests, scoring
+from ledgerlens.operators import requests
 from ledgerlens.operators.profiles import customer_profiles
 from ledgerlens.plans import scoring as jobs
 from ledgerlens.plans.risk_chain import run_risk_jobs

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.sources import files
 
+SCHEMA_FILE = "_schema.json"
 _COMMITS = "_commits"
 _CSV_DIALECT = {
     "header": True,
@@ -70,10 +71,10 @@ class Version:
 
     def schema(self, name: str) -> StructType:
         """A table's schema, kept beside its data so that CSV and empty tables read back typed."""
-        return StructType.fromJson(self.read_json(f"{name}/_schema.json"))
+        return StructType.fromJson(self.read_json(f"{name}/{SCHEMA_FILE}"))
 
     def _store_schema(self, name: str, rows: DataFrame) -> None:
-        self.write_json(f"{name}/_schema.json", rows.schema.jsonValue())
+        self.write_json(f"{name}/{SCHEMA_FILE}", rows.schema.jsonValue())
 
 
 class Output:

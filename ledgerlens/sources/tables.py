@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import parse_whole
 from ledgerlens.functions.times import parse_time
-from ledgerlens.schema import require_columns
+from ledgerlens.schema import TRANSACTION_HEADERS, require_columns
 from ledgerlens.sources import files
-from ledgerlens.sources.outputs import CSV_READ_OPTIONS, resolve
+from ledgerlens.sources.outputs import CSV_READ_OPTIONS, SCHEMA_FILE, resolve
 from ledgerlens.sources.scratch import materialize
 
 ROW_POSITION = "row_position"
@@ -52,8 +52,15 @@ def with_row_position(scan: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """The given columns of a headered CSV table, bound by name. A value that does not parse is null."""
-    text = _load(spark, spark.read.format("csv").options(**CSV_READ_OPTIONS, enforceSchema=False), path)
+    """The given columns of a headered CSV table, bound by name. A value that does not parse is null.
+
+    Header names of deliveries, such as ``CustomerId``, are understood too. Only a table that a job wrote may
+    have line breaks inside fields: it comes in many files, whereas another may be one that must be split.
+    """
+    path = resolve(spark, path)
+    reader = spark.read.format("csv").options(**CSV_READ_OPTIONS, enforceSchema=False)
+    text = _load(spark, reader.option("multiLine", files.exists(spark, f"{path}/{SCHEMA_FILE}")), path)
+    text = text.withColumnsRenamed({header: name for name, header in TRANSACTION_HEADERS.items()})
     require_columns(text, types, "CSV")
     return text.select(*[_typed(name, kind).alias(name) for name, kind in types.items()])
 

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.columns import named
 from ledgerlens.functions.times import utc_date
 from ledgerlens.ml.models import RiskModel
+from ledgerlens.ml.scoring import DECISION, with_decision
 from ledgerlens.operators.joins import sum_per_key
-from ledgerlens.operators.scoring import DECISION, with_decision
 from ledgerlens.operators.transactions import TIME, as_typed, with_time
 from ledgerlens.plans.profile_store import DELIVERY_COLUMNS, ProfileStore, latest_per_customer
 from ledgerlens.schema import CUSTOMER, TRANSACTION_COLUMNS
@@ -38,13 +38,13 @@ class TransactionIngest:
 
     def apply(self, batch: str, payments: DataFrame) -> None:
         reason = f"CASE WHEN {TIME} IS NULL THEN 'invalid_time' WHEN transaction_id IS NULL THEN 'missing_id' END"
-        judged = with_time(payments).withColumn("reason", F.expr(reason))
-        valid = as_typed(judged.where("reason IS NULL"))
+        checked = with_time(payments).withColumn("reason", F.expr(reason))
+        valid = as_typed(checked.where("reason IS NULL"))
         in_parallel(
             payments.sparkSession,
             [
                 partial(self._transactions.add, batch, _first_arrivals(valid)),
-                partial(self._quarantine.add, batch, judged.where("reason IS NOT NULL").drop(TIME)),
+                partial(self._quarantine.add, batch, checked.where("reason IS NOT NULL").drop(TIME)),
             ],
         )
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.columns import named
 from ledgerlens.ml.models import RiskModel
+from ledgerlens.ml.scoring import answer_requests, as_logged
 from ledgerlens.operators.joins import latest_per_key
-from ledgerlens.operators.scoring import answer_requests, as_logged
 from ledgerlens.schema import REQUEST_SCHEMA, TARGET
 from ledgerlens.sources.increments import IncrementalTable
 from ledgerlens.streaming.runner import start, start_batches

@@ -84,7 +84,8 @@ def reviews(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def banks(spark: SparkSession) -> DataFrame:
-    return table(spark, BANK_SCHEMA, [(1, "One", "One Go", "app.one", at(), at()), (2, "Two", None, "app.two", at(), at())])
+    rows = [(1, "One", "One Go", "app.one", at(), at()), (2, "Two", None, "app.two", at(), at())]
+    return table(spark, BANK_SCHEMA, rows)
 
 
 def request_body(*without: str, **changes) -> str:

@@ -50,7 +50,8 @@ def test_other_forms_and_unreal_times_are_null(spark):
 
 def test_calendar_fields_are_in_utc_on_both_sides_of_1970(spark):
     instant = parse_time("text")
-    fields = F.struct(utc_date(instant).alias("day"), utc_month(instant).alias("month"), utc_hour(instant).alias("hour"))
+    parts = {"day": utc_date, "month": utc_month, "hour": utc_hour}
+    fields = F.struct(*[part(instant).alias(name) for name, part in parts.items()])
     assert evaluate(spark, ["2025-03-01T00:10:00Z", "1969-12-31T23:59:59.9Z"], fields) == {
         "2025-03-01T00:10:00Z": {"day": date(2025, 3, 1), "month": date(2025, 3, 1), "hour": 0},
         "1969-12-31T23:59:59.9Z": {"day": date(1969, 12, 31), "month": date(1969, 12, 1), "hour": 23},

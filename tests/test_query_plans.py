@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ledgerlens.operators.scoring import answer_requests
+from ledgerlens.ml.scoring import answer_requests
 from ledgerlens.operators.themes import TopicMatcher, with_theme
 from ledgerlens.queries import customers, evaluation, insights, modelling
 from ledgerlens.sources.tables import read_table

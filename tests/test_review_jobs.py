@@ -106,4 +106,5 @@ def test_the_chain_resumes_and_writes_every_report(spark, odd_dir, model, lexico
         "sentiment_distribution": insights_sql.SENTIMENT_SHARES,
     }.items():
         written = insights.read_csv(name)
-        assert_same(written, stated(f"FROM ({statement}) SEMI JOIN banks USING (bank_id)", store).select(written.columns))
+        of_known_banks = stated(f"FROM ({statement}) SEMI JOIN banks USING (bank_id)", store)
+        assert_same(written, of_known_banks.select(written.columns))

@@ -6,8 +6,8 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from ledgerlens.ml.models import LinearModels, RiskModel, UnusableModelError
+from ledgerlens.ml.scoring import RESPONSE, answer_requests
 from ledgerlens.operators.requests import MEMBER_TYPES, decode_requests
-from ledgerlens.operators.scoring import RESPONSE, answer_requests
 from ledgerlens.plans.scoring import export_requests, score_requests
 from ledgerlens.sources.tables import read_request_lines, read_table
 from tests.builders import request_body, table
@@ -48,7 +48,8 @@ def bodies(spark, *texts):
 
 
 def constant_model(probability: float) -> RiskModel:
-    return RiskModel.describe(SQLTransformer(statement=f"SELECT *, {probability}D AS probability FROM __THIS__"), "stub")
+    stub = SQLTransformer(statement=f"SELECT *, {probability}D AS probability FROM __THIS__")
+    return RiskModel.describe(stub, "constant")
 
 
 def test_every_violation_is_found(spark):
@@ -57,7 +58,9 @@ def test_every_violation_is_found(spark):
 
 
 def test_members_are_converted_and_text_is_left_alone(spark):
-    body = request_body(active_days="1.5", dominant_pricing_strategy=2.0, dominant_channel=' "É\n', debit_ratio=0.1 + 0.2)
+    body = request_body(
+        active_days="1.5", dominant_pricing_strategy=2.0, dominant_channel=' "É\n', debit_ratio=0.1 + 0.2
+    )
     row = decode_requests(bodies(spark, body)).first()
     found = (row.active_days, row.dominant_pricing_strategy, row.dominant_channel, row.debit_ratio)
     assert found == (1.5, 2, ' "É\n', 0.1 + 0.2)

@@ -46,7 +46,9 @@ def test_absent_inputs_are_named(spark, tmp_path):
             read(spark, f"{tmp_path}/nowhere")
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", " x ", "NA", 'a,"b"\\', '"', '""', "#c", "l1\r\nl2\rl3\n", "\r", "ü😡"]])
+@pytest.mark.parametrize(
+    "texts", [[], [None, "", " x ", "NA", 'a,"b"\\', '"', '""', "#c", "l1\r\nl2\rl3\n", "\r", "ü😡"]]
+)
 def test_csv_round_trip_loses_nothing(spark, tmp_path, texts):
     values = [(text, 0.1 + 0.2, 2**62 + 1, at(1e-6 / 3600), date(2024, 2, 29)) for text in texts]
     rows = table(spark, "text string, number double, big bigint, instant timestamp, day date", values).coalesce(1)
@@ -56,9 +58,9 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path, texts):
 
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
-    (tmp_path / "table.csv").write_bytes(b"extra,b,a\r\nx,2.0,1.5\r\ny,NA,oops\r\n")
-    rows = read_csv(spark, f"{tmp_path}/table.csv", {"a": "double", "b": "int"})
-    assert records(rows) == [{"a": 1.5, "b": 2}, {"a": None, "b": None}]
+    (tmp_path / "table.csv").write_bytes(b"extra,CustomerId,b,a\r\nx,c1,2.0,1.5\r\ny,c2,NA,oops\r\n")
+    rows = read_csv(spark, f"{tmp_path}/table.csv", {"a": "double", "b": "int", "customer_id": "string"})
+    assert rows.collect() == [(1.5, 2, "c1"), (None, None, "c2")]
     with pytest.raises(ValueError, match="columns: c, d$"):
         read_csv(spark, f"{tmp_path}/table.csv", {"d": "int", "a": "int", "c": "int"})
 

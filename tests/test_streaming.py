@@ -4,9 +4,9 @@ from datetime import date, timedelta
 
 import pytest
 
+from ledgerlens.ml.scoring import DECISION, answer_requests, as_logged, with_decision
 from ledgerlens.ml.sentiment import WordWeightModel
 from ledgerlens.operators.profiles import customer_profiles
-from ledgerlens.operators.scoring import DECISION, answer_requests, as_logged, with_decision
 from ledgerlens.schema import REQUEST_SCHEMA
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming.payments import FeedQuality, LiveProfiles, LiveRisk, TransactionIngest
@@ -56,7 +56,8 @@ def test_ingest_keeps_the_first_arrival_whichever_batch_brings_it(spark, stream)
 def test_quality_compares_ids_within_a_day_across_batches(spark, stream):
     just_late = at(1) + timedelta(microseconds=1)
     first = payments(spark, payment("a"), payment(None, None, received_at=at(1)))
-    second = payments(spark, payment("a", time=None), payment(None, received_at=just_late), payment("a", received_at=at(24)))
+    next_day = payment("a", received_at=at(24))
+    second = payments(spark, payment("a", time=None), payment(None, received_at=just_late), next_day)
     days = stream(FeedQuality, [first, second]).read().orderBy("received_date").collect()
     assert days == [(date(2025, 3, 1), 4, 1, 1, 2, 1, False), (date(2025, 3, 2), 1, 0, 0, 0, 1, True)]
 

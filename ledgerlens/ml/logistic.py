@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import row_per_variant
 from ledgerlens.functions.numbers import sigmoid
-from ledgerlens.ml.preprocessing import MODEL_INPUTS, SCOPE, per_scope
+from ledgerlens.ml.preprocessing import MODEL_INPUTS, SCOPE, per_scope, scope_of_row
 from ledgerlens.operators.targets import balanced_weights
 from ledgerlens.schema import TARGET
 from ledgerlens.sources.scratch import materialize
@@ -85,7 +85,7 @@ def fit_together(
 ) -> list[LinearScorer]:
     """Fit every candidate in every scope, in the same passes over ``design``."""
     rows = design.selectExpr(
-        f"{SCOPE if scopes > 1 else 0} AS {SCOPE}", TARGET, *[f"`{name}`" for name in inputs], "1D AS intercept"
+        f"{scope_of_row(scopes)} AS {SCOPE}", TARGET, *[f"`{name}`" for name in inputs], "1D AS intercept"
     )
     costs = _row_costs(rows, candidates, scopes)
     size = len(inputs) + 1

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
@@ -9,8 +11,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import constant
-from ledgerlens.ml.logistic import LinearScorer
+from ledgerlens.ml.logistic import LinearScorer, Logistic
 from ledgerlens.ml.preprocessing import SCOPE, EvidenceModel, MedianScalerModel
 from ledgerlens.schema import (
     CATEGORICAL_PREDICTORS,
@@ -22,15 +23,15 @@ from ledgerlens.schema import (
     TARGET,
     require_columns,
 )
+from ledgerlens.session import in_parallel
 from ledgerlens.sources.outputs import Output, Version
 from ledgerlens.sources.tables import read_parquet
 
 CHAMPION = "champion"
 MODEL_NAME = "customer-risk"
-MAX_LINEAR_MODELS = 1_000
+MAX_LINEAR_MODELS = 100
 
-# Among published models, an alias counts back from the newest version.
-_VERSIONS_BACK = {CHAMPION: 1, "previous": 2}
+Stage = TypeVar("Stage", bound=Transformer)
 
 
 class UnusableModelError(ValueError):
@@ -83,9 +84,12 @@ class RiskModel:
     def threshold(self) -> float:
         return self.manifest["threshold"]
 
-    @property
-    def classifier(self) -> Transformer:
-        return self.stages.stages[-1] if isinstance(self.stages, PipelineModel) else self.stages
+    def stage(self, kind: type[Stage]) -> Stage:
+        """The model's stage of the given class."""
+        for stage in getattr(self.stages, "stages", [self.stages]):
+            if isinstance(stage, kind):
+                return stage
+        raise ValueError(f"This {self.family} model has no {kind.__name__} stage.")
 
     def score(self, profiles: DataFrame, output: str = "probability") -> DataFrame:
         """Add the chance of label 1. Missing predictors are filled and unseen categories are neutral."""
@@ -97,64 +101,52 @@ class RiskModel:
 
 
 def load_model(spark: SparkSession, location: str, alias: str = CHAMPION) -> RiskModel:
-    """Load a model from the output folder of training, or from a Parquet table of linear models.
+    """Load one of the models that ``load_models`` finds at ``location``."""
+    return load_models(spark, location, [alias])[alias]
+
 
-    In an output folder, ``alias`` is ``champion``, ``previous`` or a version number.
+def load_models(spark: SparkSession, location: str, aliases: Sequence[str] | None = None) -> dict[str, RiskModel]:
+    """Load models by alias, by default all, from the output folder of training or a table of linear models.
+
+    In an output folder the aliases are ``champion`` and ``previous``, and a version number serves as one too.
     """
     versions = Output(spark, location).versions
     if not versions:
-        return LinearModels(read_parquet(spark, location), [alias]).model
-    by_alias = {str(version.number): version for version in versions}
-    by_alias |= {name: versions[-back] for name, back in _VERSIONS_BACK.items() if back <= len(versions)}
-    if alias not in by_alias:
-        raise UnusableModelError(f"No model '{alias}' has been published to {location}.")
-    return RiskModel.load(by_alias[alias])
+        return linear_models(read_parquet(spark, location), aliases)
+    named = dict(zip((CHAMPION, "previous"), reversed(versions)))
+    known = {**named, **{str(version.number): version for version in versions}}
+    if absent := sorted(set(aliases or ()) - set(known)):
+        raise UnusableModelError(f"No model has been published to {location} as: {', '.join(absent)}")
+    return {alias: RiskModel.load(known[alias]) for alias in aliases or named}
 
 
-class LinearModels:
-    """Linear models kept as rows of a table, one per ``model_alias``, with their preprocessing spelled out.
+def linear_models(saved: DataFrame, aliases: Sequence[str] | None = None) -> dict[str, RiskModel]:
+    """Models kept as rows of a table, one per ``model_alias``, with their preprocessing spelled out.
 
-    Loading fails unless every wanted model is there, has exactly one term per predictor, and has no null,
-    repeated category or spread of 0. By default all models are wanted.
+    Fails unless every wanted model is there, has exactly one term per predictor, and has no null, repeated
+    category or spread of 0.
     """
-
-    def __init__(self, saved: DataFrame, aliases: Sequence[str] | None = None):
-        if aliases is not None:
-            saved = saved.where(F.col("model_alias").isin(list(aliases)))
-        models = _checked_terms(saved, aliases or ())
-        self.aliases = [model.model_alias for model in models]
-        self._alias_array = constant(self.aliases, "array<string>")
-        self.evidence = (
-            saved.withColumn(SCOPE, F.array_position(self._alias_array, F.col("model_alias")) - 1)
-            .selectExpr(SCOPE, "inline(category_terms)")
-            .selectExpr(SCOPE, "feature", "fill_value", "inline(woes)")
-            .selectExpr(SCOPE, "feature", "category", "category = fill_value AS takes_nulls", "woe")
-        )
-        terms = [{term.feature: term.asDict() for term in model.numbers + model.categories} for model in models]
-        weights = [
-            [*(own[name]["coefficient"] for name in PREDICTORS), model.intercept] for own, model in zip(terms, models)
-        ]
-        stages = [
-            MedianScalerModel({name: [own[name] for own in terms] for name in NUMERIC_PREDICTORS}),
-            EvidenceModel(self.evidence, scopes=len(models)),
-            LinearScorer(weights),
-        ]
-        self.model = RiskModel.describe(PipelineModel(stages), "logistic_regression")
-
-    def score_one(self, profiles: DataFrame, alias: str) -> DataFrame:
-        """Add one model's ``probability``."""
-        return self.model.score(profiles.withColumn(SCOPE, F.lit(self._scope(alias)))).drop(SCOPE)
-
-    def score_each(self, profiles: DataFrame, aliases: Sequence[str] | None = None) -> DataFrame:
-        """A row per profile and model, with ``model_alias`` and ``probability``, from one scan."""
-        scopes = [self._scope(alias) for alias in (self.aliases if aliases is None else aliases)]
-        scored = self.model.score(profiles.withColumn(SCOPE, F.explode(constant(scopes, "array<int>"))))
-        return scored.withColumn("model_alias", F.get(self._alias_array, SCOPE)).drop(SCOPE)
-
-    def _scope(self, alias: str) -> int:
-        if alias not in self.aliases:
-            raise UnusableModelError(f"No model is saved as '{alias}'.")
-        return self.aliases.index(alias)
+    require_columns(saved, ("model_alias", "intercept", "numeric_terms", "category_terms"), "model")
+    wanted = saved.where(F.col("model_alias").isin(list(aliases))) if aliases else saved
+    rows = _checked_terms(wanted, aliases or ())
+    models = in_parallel(saved.sparkSession, [partial(_linear_model, saved, row) for row in rows])
+    return {row.model_alias: model for row, model in zip(rows, models)}
+
+
+def _linear_model(saved: DataFrame, row: Row) -> RiskModel:
+    terms = {term.feature: term.asDict() for term in row.numbers + row.categories}
+    evidence = (
+        saved.where(F.col("model_alias") == row.model_alias)
+        .selectExpr("inline(category_terms)")
+        .selectExpr("feature", "fill_value", "inline(woes)")
+        .selectExpr(f"0 AS {SCOPE}", "feature", "category", "category = fill_value AS takes_nulls", "woe")
+    )
+    stages = [
+        MedianScalerModel({name: [terms[name]] for name in NUMERIC_PREDICTORS}),
+        EvidenceModel(evidence),
+        LinearScorer([[*(terms[name]["coefficient"] for name in PREDICTORS), row.intercept]]),
+    ]
+    return RiskModel.describe(PipelineModel(stages), Logistic.family)
 
 
 def _checked_terms(saved: DataFrame, wanted: Sequence[str]) -> list[Row]:

@@ -5,7 +5,7 @@ sample deviation, and it has no weight of evidence.
 
 Every stage can hold several fits at once. With ``scopes=n``, rows carry a ``scope`` column from 0 to
 ``n - 1``; each scope is learned from its own rows and applied to its own rows. Cross-validation uses this to
-learn all folds in the same passes, and model comparison to apply several models in one scan.
+learn all folds in the same passes.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from ledgerlens.operators.lookup import Lookup
 from ledgerlens.operators.medians import exact_median
 from ledgerlens.operators.targets import check_target
 from ledgerlens.schema import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS, TARGET
-from ledgerlens.session import in_parallel
+from ledgerlens.session import in_parallel, over_tasks
 
 SCOPE = "scope"
 MODEL_INPUTS = (
@@ -36,9 +36,15 @@ NULL_CATEGORY = "__missing__"
 SMOOTHING = 0.5
 WOE_LIMIT = 20.0
 
+_ROWS_PER_TASK = 4_000
 _TERM_SCHEMA = "feature string, missing_rows bigint, fill_value double, center double, spread double"
 
 
+def scope_of_row(scopes: int) -> str:
+    """SQL for a row's scope; with a single scope, rows need no such column."""
+    return SCOPE if scopes > 1 else "0"
+
+
 def per_scope(values: Sequence[float]) -> str:
     """SQL for the one of ``values`` that belongs to a row's scope."""
     literals = [f"double('{float(value)!r}')" for value in values]
@@ -62,9 +68,9 @@ class MedianScaler(Estimator):
         self.columns, self.scopes = tuple(columns), scopes
 
     def _fit(self, dataset: DataFrame) -> "MedianScalerModel":
-        width = len(self.columns)
-        values = _numeric_cells(dataset, self.columns, SCOPE if self.scopes > 1 else "0")
-        median = exact_median(values, width * self.scopes, dataset.count())
+        width, rows = len(self.columns), dataset.count()
+        values = _numeric_cells(over_tasks(dataset, rows, _ROWS_PER_TASK), self.columns, self.scopes)
+        median = exact_median(values, width * self.scopes, rows)
         figures = {
             "present": "count(value)",
             "missing": "count_if(value IS NULL)",
@@ -134,7 +140,7 @@ class MedianScalerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 def approximate_medians(rows: DataFrame, columns: Sequence[str] = NUMERIC_PREDICTORS) -> DataFrame:
     """Fill values from a single pass, each within 0.01% of the rows of the exact median's rank."""
     slots = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "double(NULL)", "false")
-    cells = _numeric_cells(rows, columns, "0").withColumn("is_row", F.lit(True)).union(slots)
+    cells = _numeric_cells(rows, columns).withColumn("is_row", F.lit(True)).union(slots)
     figures = {
         "value_rows": "count(value)",
         "missing_rows": "count_if(is_row AND value IS NULL)",
@@ -144,12 +150,11 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str] = NUMERIC_PREDIC
     return cells.groupBy("slot").agg(*named(figures)).select(feature, *figures)
 
 
-def _numeric_cells(rows: DataFrame, columns: Sequence[str], scope: str) -> DataFrame:
+def _numeric_cells(rows: DataFrame, columns: Sequence[str], scopes: int = 1) -> DataFrame:
     """A ``(slot, value)`` row per row and column, so that one aggregation serves all columns and scopes."""
     numbers = ", ".join(f"double(`{name}`)" for name in columns)
-    return rows.selectExpr(f"{scope} AS scope", f"posexplode(array({numbers})) AS (place, value)").selectExpr(
-        f"scope * {len(columns)} + place AS slot", f"{finite_sql('value')} AS value"
-    )
+    cells = rows.selectExpr(f"{scope_of_row(scopes)} AS {SCOPE}", f"posexplode(array({numbers})) AS (place, value)")
+    return cells.selectExpr(f"{SCOPE} * {len(columns)} + place AS slot", f"{finite_sql('value')} AS value")
 
 
 def category_cells(
@@ -201,7 +206,7 @@ class EvidenceEncoder(Estimator):
     def evidence(self, dataset: DataFrame) -> DataFrame:
         """Per scope, feature and category: its rows of each label, their smoothed shares and its ``woe``."""
         check_target(dataset, self.label, strict=True)
-        scope = SCOPE if self.scopes > 1 else f"0 AS {SCOPE}"
+        scope = f"{scope_of_row(self.scopes)} AS {SCOPE}"
         cells = category_cells(dataset, self.columns, [scope, f"`{self.label}` AS label"])
         if not self.fill_nulls:
             cells = cells.fillna({"category": NULL_CATEGORY})
@@ -270,13 +275,17 @@ class EvidenceModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             )
             self.lookup = Lookup(entries.selectExpr(f"{_key(SCOPE, 'feature', 'category')} AS key", "woe AS value"))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def look_up(self, dataset: DataFrame) -> DataFrame:
+        """Like ``transform``, but a category that was never seen gets null."""
         if self.lookup is None:
             raise RuntimeError("No evidence has been learned; call EvidenceEncoder.fit first.")
-        scope = SCOPE if self.getOrDefault(self.scopes) > 1 else "0"
-        columns = self.getOrDefault(self.columns)
+        scope, columns = scope_of_row(self.getOrDefault(self.scopes)), self.getOrDefault(self.columns)
         keys = {f"woe_{name}": F.expr(_key(scope, f"'{name}'", f"`{name}`")) for name in columns}
-        return self.lookup.one(dataset, keys).fillna(self.getOrDefault(self.unknownValue), list(keys))
+        return self.lookup.one(dataset, keys)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        outputs = [f"woe_{name}" for name in self.getOrDefault(self.columns)]
+        return self.look_up(dataset).fillna(self.getOrDefault(self.unknownValue), outputs)
 
     def write(self) -> DefaultParamsWriter:
         return _EvidenceWriter(self)

@@ -1,18 +1,20 @@
 """Risk decisions for requests and customers, and reports on how the saved models behave."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import named, small_table
+from ledgerlens.functions.columns import named, small_table, with_column_once
 from ledgerlens.ml.logistic import LinearScorer
-from ledgerlens.ml.models import CHAMPION, LinearModels, RiskModel
-from ledgerlens.ml.preprocessing import NULL_CATEGORY, category_cells
+from ledgerlens.ml.models import CHAMPION, RiskModel, UnusableModelError
+from ledgerlens.ml.preprocessing import NULL_CATEGORY, EvidenceModel, category_cells
 from ledgerlens.operators.metrics import CONFUSION, METRICS, classification_metrics
 from ledgerlens.operators.profiles import monthly_profiles
 from ledgerlens.operators.requests import accepted_requests, decode_requests
 from ledgerlens.operators.rfm import at_month_ends
 from ledgerlens.operators.targets import labelled
-from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, NUMERIC_PREDICTORS, PREDICTORS, RISK_THRESHOLD, TARGET
+from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, NUMERIC_PREDICTORS, PREDICTORS, TARGET
 from ledgerlens.sources.scratch import materialize
 
 DECISION = ("risk_probability", TARGET, "risk_label")
@@ -65,9 +67,7 @@ def risk_by_segment(profiles: DataFrame, model: RiskModel) -> DataFrame:
 
 def risk_reasons(profiles: DataFrame, model: RiskModel, top: int = 3) -> DataFrame:
     """Explain a linear model's high-risk decisions: the ``top`` predictors that add most to the log odds."""
-    if not isinstance(model.classifier, LinearScorer):
-        raise ValueError(f"Reasons need a linear model, not {model.family}.")
-    contributions = zip(PREDICTORS, model.classifier.contributions())
+    contributions = zip(PREDICTORS, model.stage(LinearScorer).contributions())
     terms = ", ".join(f"struct(-({added}) AS negated, '{name}' AS feature)" for name, added in contributions)
     strongest = f"slice(sort_array(filter(array({terms}), term -> term.negated < 0)), 1, {top})"
     reasons = F.when(F.col("probability") >= model.threshold, F.expr(strongest))
@@ -88,11 +88,11 @@ def score_history(payments: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
-def measure_models(table: DataFrame, models: LinearModels) -> DataFrame:
+def measure_models(table: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
     """Confusion counts and metrics of every model on the labelled rows of a modelling table."""
-    scored = materialize(models.score_each(labelled(table)).select("model_alias", TARGET, "probability"))
-    measured = classification_metrics(scored, ["model_alias"]).select("model_alias", *CONFUSION, *METRICS)
-    return _for_every_alias(measured, models.aliases).fillna(0, [*CONFUSION, "precision", "recall", "f1_score"])
+    scored = _with_scores(labelled(table), models).selectExpr(TARGET, "inline(scores)").drop("is_high")
+    measured = classification_metrics(materialize(scored), ["model_alias"]).select("model_alias", *CONFUSION, *METRICS)
+    return _for_every_alias(measured, models).fillna(0, [*CONFUSION, "precision", "recall", "f1_score"])
 
 
 def measure_segments(table: DataFrame, model: RiskModel) -> DataFrame:
@@ -104,15 +104,14 @@ def measure_segments(table: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
-def compare_with_champion(requests: DataFrame, models: LinearModels) -> DataFrame:
+def compare_with_champion(requests: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
     """Per other model: how its decisions on the valid requests differ from the champion's."""
-    valid = models.score_one(accepted_requests(requests), CHAMPION).withColumnRenamed("probability", "serving")
-    others = [alias for alias in models.aliases if alias != CHAMPION]
-    replayed = models.score_each(valid, others).selectExpr(
-        "model_alias",
-        f"serving >= {RISK_THRESHOLD}D AS was_high",
-        f"probability >= {RISK_THRESHOLD}D AS is_high",
-        "probability - serving AS difference",
+    if CHAMPION not in models:
+        raise UnusableModelError(f"There is no {CHAMPION} to compare with.")
+    replayed = (
+        _with_scores(accepted_requests(requests), models)
+        .selectExpr(f"scores[{list(models).index(CHAMPION)}] AS serving", "inline(scores)")
+        .selectExpr("*", "serving.is_high AS was_high", "probability - serving.probability AS difference")
     )
     counts = {
         "requests": "count(*)",
@@ -123,16 +122,18 @@ def compare_with_champion(requests: DataFrame, models: LinearModels) -> DataFram
     }
     differences = {"mean_difference": "avg(difference)", "largest_difference": "max(abs(difference))"}
     compared = replayed.groupBy("model_alias").agg(*named({**counts, **differences}))
-    return _for_every_alias(compared, others).fillna(0, list(counts))
+    return _for_every_alias(compared, models.keys() - {CHAMPION}).fillna(0, list(counts))
 
 
-def unseen_categories(requests: DataFrame, known: DataFrame) -> DataFrame:
-    """The categories of valid requests that ``known`` lacks, and that a model therefore scores as neutral."""
+def unseen_categories(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """The categories of valid requests that the model never saw, and therefore scores as neutral."""
+    looked_up = model.stage(EvidenceModel).look_up(accepted_requests(requests))
+    unseen = {name: F.expr(f"if(woe_{name} IS NULL, {name}, NULL)") for name in CATEGORICAL_PREDICTORS}
+    cells = category_cells(looked_up.withColumns(unseen), keep=["received_at"])
     figures = {"requests": "count(*)", "first_seen": "min(received_at)", "last_seen": "max(received_at)"}
-    cells = category_cells(accepted_requests(requests), keep=["received_at"])
     counts = materialize(cells.groupBy("feature", "category").agg(*named(figures)))
     accepted = counts.agg(F.sum("requests") / len(CATEGORICAL_PREDICTORS)).scalar()
-    return counts.join(known, ["feature", "category"], "left_anti").select(
+    return counts.where("category IS NOT NULL").select(
         "feature", "category", "requests", (F.col("requests") / accepted).alias("share"), "first_seen", "last_seen"
     )
 
@@ -145,7 +146,17 @@ def predictor_drift(requests: DataFrame, model: RiskModel) -> DataFrame:
     return scaled.groupBy("feature").agg(*named(figures))
 
 
-def _for_every_alias(figures: DataFrame, aliases: list[str]) -> DataFrame:
+def _with_scores(profiles: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
+    """Add ``scores``, the array of every model's alias, probability and decision, in a single scan."""
+    scores = []
+    for place, (alias, model) in enumerate(models.items()):
+        profiles, chance = model.score(profiles, f"_chance_{place}"), F.col(f"_chance_{place}")
+        fields = {"model_alias": F.lit(alias), "probability": chance, "is_high": chance >= model.threshold}
+        scores.append(F.struct(*[value.alias(name) for name, value in fields.items()]))
+    return with_column_once(profiles, "scores", F.array(*scores))
+
+
+def _for_every_alias(figures: DataFrame, aliases: Iterable[str]) -> DataFrame:
     """Give a model its row even when there was nothing to score."""
     wanted = small_table(figures.sparkSession, [{"model_alias": alias} for alias in aliases], "model_alias string")
     return wanted.join(figures, "model_alias", "left")

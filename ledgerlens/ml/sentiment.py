@@ -12,6 +12,7 @@ from ledgerlens.functions.columns import named
 from ledgerlens.functions.numbers import finite, sigmoid
 from ledgerlens.functions.text import words
 from ledgerlens.operators.lookup import Lookup
+from ledgerlens.schema import require_columns
 from ledgerlens.sources.scratch import materialize
 
 MAX_WORDS = 512
@@ -32,6 +33,7 @@ class WordWeightModel:
     name = "word-weights"
 
     def __init__(self, weights: DataFrame, max_words: int | None = MAX_WORDS, bias: float = 0.0):
+        require_columns(weights, ("word", "weight"), "word weight")
         self.weights, self.max_words, self.bias = weights, max_words, bias
         self._lookup = Lookup(weights.select(F.col("word").alias("key"), finite("weight").alias("value")))
 

@@ -24,16 +24,24 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self._value_type = dict(table.dtypes)["value"]
+        self._spark = table.sparkSession
+        self._stored = self._maps = None
         if (entries := _entries_if_small(table)) is not None:
-            self.table = small_table(table.sparkSession, entries, f"key string, value {self._value_type}")
             # Spark searches a map from its start, so the entries are dealt into many short maps.
             self._maps = [{} for _ in range(len(entries) // 2 + 1)]
             for entry in entries:
                 key = entry["key"]
                 self._maps[zlib.crc32(key.encode()) % len(self._maps)][key] = entry.get("value")
         else:
-            self.table = materialize(table.select("key", "value"))
-            self._maps = None
+            self._stored = materialize(table.select("key", "value"))
+
+    @property
+    def table(self) -> DataFrame:
+        """The entries, without computing them again."""
+        if self._maps is None:
+            return self._stored
+        entries = [{"key": key, "value": value} for part in self._maps for key, value in part.items()]
+        return small_table(self._spark, entries, f"key string, value {self._value_type}")
 
     def one(self, rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
         """Add a column per entry of ``keys``, holding the value of that key expression."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import named, with_column_once
 from ledgerlens.functions.numbers import finite_sql
 from ledgerlens.functions.times import utc_date
-from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, NUMERIC_PREDICTORS, PREDICTOR_TYPES
+from ledgerlens.schema import CATEGORICAL_PREDICTORS, CUSTOMER, NUMERIC_PREDICTORS, PREDICTOR_TYPES, require_columns
 from ledgerlens.sources.scratch import materialize
 
 MEMBER_TYPES = {CUSTOMER: "string", **PREDICTOR_TYPES}
@@ -39,7 +39,7 @@ _MEMBER_NAMES = ", ".join(f"'{name}'" for name in MEMBER_TYPES)
 _END_MARK = "string(xxhash64(request_body))"
 _PARSED = f"""from_json(concat('[', request_body, ',{{"end_mark":"', {_END_MARK}, '"}}]'),
     'array<struct<{_AS_SENT}, end_mark string>>', {_STRICT_JSON})"""
-_UNKNOWN = f"""if(get(_parsed, 1).end_mark = {_END_MARK},
+_UNKNOWN = f"""if(_is_whole,
     array_distinct(filter(json_object_keys(request_body), name -> name NOT IN ({_MEMBER_NAMES}))), NULL)"""
 _VIOLATIONS = f"""CASE
     WHEN _unknown IS NULL THEN array(struct('' AS field_name, 'malformed' AS problem))
@@ -59,12 +59,14 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     number may come as a string, but a string may not come as a number. Nothing is shuffled and no body can
     raise an error, so this serves tables and streams alike.
     """
+    require_columns(requests, ["request_body"], "request")
     given = [f"`{name}`" for name in requests.columns]
+    problems = ", ".join(map(_member_problem, MEMBER_TYPES))
     members = (
         with_column_once(requests, "_parsed", F.expr(_PARSED))
-        .selectExpr(*given, "get(_parsed, 0) AS _sent", f"{_UNKNOWN} AS _unknown")
+        .selectExpr(*given, "get(_parsed, 0) AS _sent", f"get(_parsed, 1).end_mark = {_END_MARK} AS _is_whole")
         .selectExpr("*", *[f"{_member_value(name)} AS {name}" for name in MEMBER_TYPES])
-        .selectExpr("*", f"array({', '.join(map(_member_problem, MEMBER_TYPES))}) AS _problems")
+        .selectExpr("*", f"array({problems}) AS _problems", f"{_UNKNOWN} AS _unknown")
     )
     return with_column_once(members, "violations", F.expr(_VIOLATIONS)).selectExpr(
         *given,

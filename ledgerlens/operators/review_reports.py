@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import named
 from ledgerlens.operators.reviews import VALID_RATING
-from ledgerlens.operators.themes import GENERAL_THEME, TopicMatcher
+from ledgerlens.operators.themes import GENERAL_THEME, TopicMatcher, with_theme
 from ledgerlens.schema import BANK
 
 SENTIMENTS = ("positive", "neutral", "negative")
@@ -27,11 +27,15 @@ def sentiment_shares(reviews: DataFrame) -> DataFrame:
     counts = reviews.fillna({"sentiment_label": "unlabelled"}).groupBy(BANK, "sentiment_label").agg(*named(_REVIEWS))
     bank = f"OVER (PARTITION BY {BANK})"
     coverage = f"sum(if(sentiment_label = 'unlabelled', 0, reviews)) {bank} / sum(reviews) {bank} AS coverage"
-    return counts.select("*", _share_of_bank(), F.expr(coverage), *_overall("sentiment_label"))
+    return counts.select("*", _share_of_bank(), F.expr(coverage), *_overall(reviews, "sentiment_label"))
 
 
-def theme_shares(themed: DataFrame) -> DataFrame:
-    """Count, share and mean polarity of each ``identified_theme``, per bank and overall."""
+def theme_shares(reviews: DataFrame, themes: TopicMatcher | None = None) -> DataFrame:
+    """Count, share and mean polarity of each theme, per bank and overall.
+
+    ``themes`` is needed unless the reviews already have an ``identified_theme``.
+    """
+    themed = with_theme(reviews, themes) if themes else reviews
     figures = {**_REVIEWS, "polarity": "sum(sentiment_polarity)", "verdicts": "count(sentiment_polarity)"}
     theme = "OVER (PARTITION BY identified_theme)"
     return (
@@ -43,16 +47,17 @@ def theme_shares(themed: DataFrame) -> DataFrame:
             "reviews",
             _share_of_bank(),
             F.expr("try_divide(polarity, verdicts) AS mean_polarity"),
-            *_overall("identified_theme"),
+            *_overall(reviews, "identified_theme"),
             F.expr(f"try_divide(sum(polarity) {theme}, sum(verdicts) {theme}) AS overall_mean_polarity"),
         )
     )
 
 
-def leading_issue(themed: DataFrame) -> DataFrame:
+def leading_issue(reviews: DataFrame, themes: TopicMatcher) -> DataFrame:
     """Each bank's largest specific theme, with its share of all the bank's reviews."""
     return (
-        themed.groupBy(BANK, "identified_theme")
+        with_theme(reviews, themes)
+        .groupBy(BANK, "identified_theme")
         .agg(*named({**_REVIEWS, **_MEAN_POLARITY}))
         .select(BANK, "identified_theme", "reviews", _share_of_bank(), "mean_polarity")
         .where(F.col("identified_theme") != GENERAL_THEME)
@@ -162,10 +167,10 @@ def _rank_in_bank(name: str) -> Column:
     return F.row_number().over(Window.partitionBy(BANK).orderBy(F.desc("reviews"), name))
 
 
-def _overall(column: str) -> list[Column]:
+def _overall(reviews: DataFrame, column: str) -> list[Column]:
     """A value's reviews over all banks, and their share of all reviews."""
-    count = f"sum(reviews) OVER (PARTITION BY {column})"
-    return named({"overall_reviews": count, "overall_share": f"{count} / sum(reviews) OVER ()"})
+    count = F.sum("reviews").over(Window.partitionBy(column))
+    return [count.alias("overall_reviews"), (count / reviews.agg(F.count("*")).scalar()).alias("overall_share")]
 
 
 def _topics_per_bank(reviews: DataFrame, matcher: TopicMatcher, keywords: int) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerlens.functions.numbers import finite
 from ledgerlens.functions.times import parse_time, utc_date
 from ledgerlens.operators.joins import latest_per_key
 from ledgerlens.operators.lookup import Lookup
-from ledgerlens.schema import REVIEW_CONTENT
+from ledgerlens.schema import REVIEW_CONTENT, require_columns
 
 # A verdict with less confidence than this is neutral.
 NEUTRAL_BELOW = 0.70
@@ -25,6 +25,7 @@ class ReviewScreen:
     """Sorts collected reviews into those that can be loaded and those that cannot."""
 
     def __init__(self, banks: DataFrame):
+        require_columns(banks, ("app_id", "bank_id"), "bank")
         self._bank_of_app = Lookup(banks.groupBy(F.col("app_id").alias("key")).agg(F.min("bank_id").alias("value")))
 
     def clean(self, raw: DataFrame) -> DataFrame:

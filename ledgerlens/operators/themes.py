@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import with_column_once
 from ledgerlens.functions.text import plain_text, split_plain
 from ledgerlens.operators.lookup import Lookup
+from ledgerlens.schema import require_columns
 
 # The topics of reviews that match no keyword.
 GENERAL_THEME = "User Experience & General Satisfaction"
@@ -33,6 +34,7 @@ class TopicMatcher:
     """
 
     def __init__(self, lexicon: DataFrame, kind: str = "theme"):
+        require_columns(lexicon, ("keyword", "list_kind", "topic", "weight"), "lexicon")
         self.default_topic = _DEFAULT_TOPICS[kind]
         by_first_word = (
             lexicon.where(F.col("list_kind") == kind)

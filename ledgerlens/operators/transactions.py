@@ -1,6 +1,6 @@
 """Typing and checking a raw transaction feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import named, with_column_once
@@ -13,6 +13,7 @@ from ledgerlens.sources.tables import ROW_POSITION
 
 RAW_TIME = "transaction_start_time"
 TIME = "transaction_time"
+_ARRIVAL = f"struct(received_at, {ROW_POSITION})"
 
 
 def with_time(payments: DataFrame) -> DataFrame:
@@ -24,10 +25,6 @@ def with_time(payments: DataFrame) -> DataFrame:
     return with_column_once(as_text, TIME, parse_time(RAW_TIME))
 
 
-def _typed_columns() -> dict:
-    return {RAW_TIME: F.col(TIME), "amount": finite("amount"), "transaction_value": finite("transaction_value")}
-
-
 def as_typed(timed: DataFrame) -> DataFrame:
     """Give the result of ``with_time`` its stored form: the time as an instant, missing numbers as null."""
     return timed.withColumns(_typed_columns()).drop(TIME)
@@ -113,25 +110,26 @@ def with_outcome(payments: DataFrame) -> DataFrame:
         WHEN customer_id IS NULL THEN 'missing_customer' END"""
     rows = with_time(payments).selectExpr("*", f"{fault} AS _fault")
     rows = rows.selectExpr("*", "if(_fault IS NULL, transaction_id, NULL) AS _id")
+    checked = join_table(rows, _shared_ids(payments), ["_id"], "left", key_rows="_rows", spread_by=[ROW_POSITION])
+    outcome = f"""CASE WHEN _fault IS NOT NULL THEN _fault
+        WHEN _conflict THEN 'conflict'
+        WHEN _first != {_ARRIVAL} THEN 'repeat'
+        ELSE 'accepted' END"""
+    return checked.select(*payments.drop(ROW_POSITION).columns, TIME, F.expr(outcome).alias("outcome"))
 
-    typed = _typed_columns()
-    content = F.struct(*[typed.get(name, F.col(name)).alias(name) for name in TRANSACTION_COLUMNS[1:]])
-    arrival = F.struct("received_at", ROW_POSITION)
-    shared_ids = (
-        rows.where("_id IS NOT NULL")
-        .groupBy("_id")
-        .agg(
-            F.count("*").alias("_rows"),
-            (F.min(content) != F.max(content)).alias("_conflict"),
-            F.min(arrival).alias("_first"),
-        )
-        .where("_rows > 1")
-    )
-    checked = join_table(rows, materialize(shared_ids), ["_id"], "left", key_rows="_rows", spread_by=[ROW_POSITION])
-    outcome = (
-        F.when(F.col("_fault").isNotNull(), F.col("_fault"))
-        .when(F.col("_conflict"), "conflict")
-        .when(F.col("_first") != arrival, "repeat")
-        .otherwise("accepted")
-    )
-    return checked.select(*payments.drop(ROW_POSITION).columns, TIME, outcome.alias("outcome"))
+
+def _shared_ids(payments: DataFrame) -> DataFrame:
+    """Per repeated id: whether its usable rows disagree, and which of them arrived first.
+
+    Repeats are found on the id column alone, so only their own rows are parsed and compared.
+    """
+    counts = payments.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.count("*").alias("_rows"))
+    repeated = materialize(counts.where("_rows > 1"))
+    contested = join_table(payments, repeated, ["transaction_id"], key_rows="_rows", spread_by=[ROW_POSITION])
+    content = f"struct({', '.join(TRANSACTION_COLUMNS)})"
+    verdict = {"_rows": "count(*)", "_conflict": f"min({content}) != max({content})", "_first": f"min({_ARRIVAL})"}
+    return materialize(usable_payments(contested).groupBy(F.col("transaction_id").alias("_id")).agg(*named(verdict)))
+
+
+def _typed_columns() -> dict[str, Column]:
+    return {RAW_TIME: F.col(TIME), "amount": finite("amount"), "transaction_value": finite("transaction_value")}

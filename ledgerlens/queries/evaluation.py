@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.ml import scoring
-from ledgerlens.ml.models import LinearModels, load_model
+from ledgerlens.ml.models import load_model, load_models
 from ledgerlens.operators import metrics
 from ledgerlens.plans.training import compare_logged_models
 from ledgerlens.sources.scratch import scratch_folder
@@ -14,7 +14,7 @@ _MODEL = ["training_id", "model_family"]
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1 and AUC of every saved model on the labelled customers."""
-    models = LinearModels(read_table(spark, data_dir, "saved_models"))
+    models = load_models(spark, table_path(data_dir, "saved_models"))
     return scoring.measure_models(read_table(spark, data_dir, "past_profiles"), models)
 
 

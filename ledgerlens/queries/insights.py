@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import keywords
 from ledgerlens.operators import review_reports as reports
 from ledgerlens.operators.reviews import with_polarity
-from ledgerlens.operators.themes import TopicMatcher, with_theme
+from ledgerlens.operators.themes import TopicMatcher
 from ledgerlens.plans.reviews import publish_insights
 from ledgerlens.sources.scratch import scratch_folder
 from ledgerlens.sources.tables import over_all_cores, read_table
@@ -18,12 +18,12 @@ def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's count, share and mean polarity, per bank and overall."""
-    return reports.theme_shares(_themed(spark, data_dir))
+    return reports.theme_shares(_texts(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
 
 
 def leading_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's largest specific theme, which generic comments would otherwise hide."""
-    return reports.leading_issue(_themed(spark, data_dir))
+    return reports.leading_issue(_texts(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
 
 
 def rating_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,5 @@ def _negative(spark: SparkSession, data_dir: str) -> DataFrame:
     return _texts(spark, data_dir).where("sentiment_label = 'negative'")
 
 
-def _themed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_theme(_texts(spark, data_dir), TopicMatcher(_lexicon(spark, data_dir)))
-
-
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "review_lexicon")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.ml import scoring
-from ledgerlens.ml.models import CHAMPION, LinearModels, RiskModel, load_model
+from ledgerlens.ml.models import RiskModel, load_model, load_models
 from ledgerlens.ml.tuning import ONE_PER_FAMILY
 from ledgerlens.operators import requests
 from ledgerlens.operators.profiles import customer_profiles
@@ -44,13 +44,12 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in live requests that the champion never saw."""
-    champion = LinearModels(read_table(spark, data_dir, "saved_models"), [CHAMPION])
-    return scoring.unseen_categories(_requests(spark, data_dir), champion.evidence)
+    return scoring.unseen_categories(_requests(spark, data_dir), _champion(spark, data_dir))
 
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decisions on the valid requests each other saved model would change."""
-    models = LinearModels(read_table(spark, data_dir, "saved_models"))
+    models = load_models(spark, table_path(data_dir, "saved_models"))
     return scoring.compare_with_champion(_requests(spark, data_dir), models)
 
 

@@ -29,7 +29,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
+def over_tasks(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
     """Deal a modest table of ``count`` rows over the cores. A large one has enough splits as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if count > cores * _ROWS_PER_SPLIT:

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.ml.models import load_model
 from ledgerlens.operators import joins, lookup
+from ledgerlens.session import SETTINGS
 from ledgerlens.sources.tables import table_path
 from tests.odd_tables import write_odd_tables
 
@@ -14,12 +15,11 @@ def spark(tmp_path_factory):
     """A session in a zone far from UTC, since no result may depend on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

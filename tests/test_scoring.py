@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from ledgerlens.ml.models import LinearModels, RiskModel, UnusableModelError
+from ledgerlens.ml.models import RiskModel, UnusableModelError, linear_models
 from ledgerlens.ml.scoring import RESPONSE, answer_requests
 from ledgerlens.operators.requests import MEMBER_TYPES, decode_requests
 from ledgerlens.plans.scoring import export_requests, score_requests
@@ -99,7 +99,7 @@ def test_extreme_requests_still_get_a_probability(spark, champion):
 def test_absent_and_damaged_models_are_refused(spark, small_dir, damage):
     changes = {name: F.transform(name, how) if callable(how) else F.expr(how) for name, how in damage.items()}
     with pytest.raises(UnusableModelError, match="champion"):
-        LinearModels(read_table(spark, small_dir, "saved_models").withColumns(changes), ["champion"])
+        linear_models(read_table(spark, small_dir, "saved_models").withColumns(changes), ["champion"])
 
 
 def test_exported_requests_hold_the_profiles_and_predict_their_own_fate(spark, odd_dir, champion, tmp_path):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.ml.forest import Forest
 from ledgerlens.ml.logistic import Logistic
-from ledgerlens.ml.models import UnusableModelError, load_model
+from ledgerlens.ml.models import UnusableModelError, load_model, load_models
+from ledgerlens.ml.scoring import compare_with_champion
 from ledgerlens.plans import risk_chain
 from ledgerlens.plans.training import read_modelling_table, train_and_select, tune
 from ledgerlens.schema import PREDICTORS
@@ -14,7 +15,7 @@ from ledgerlens.sources.outputs import Output
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.tables import read_table
 from tests.brute_force import auc
-from tests.builders import modelling_table
+from tests.builders import modelling_table, request_body, table
 from tests.compare import assert_same, records
 
 CANDIDATES = (Logistic(0.1), Logistic(10), Forest(10, 4))
@@ -73,9 +74,11 @@ def test_test_rows_have_no_say_and_a_new_version_becomes_the_champion(spark, tra
     first, second = (tune(rows, str(tmp_path), CANDIDATES[:2]) for rows in (customers, spoiled))
     assert_same(first.read_csv("candidates"), second.read_csv("candidates"))
 
-    previous, champion = (load_model(spark, str(tmp_path), alias) for alias in ("previous", "champion"))
-    assert (previous.manifest["model_version"], champion.manifest["model_version"]) == (1, 2)
-    assert_same(previous.score(customers), champion.score(customers))
+    models = load_models(spark, str(tmp_path))
+    assert {alias: model.manifest["model_version"] for alias, model in models.items()} == {"champion": 2, "previous": 1}
+    assert_same(models["previous"].score(customers), models["champion"].score(customers))
+    (change,) = compare_with_champion(table(spark, "request_body string", [(request_body(),)]), models).collect()
+    assert (change.model_alias, change.largest_difference) == ("previous", pytest.approx(0, abs=1e-9))
     with pytest.raises(UnusableModelError):
         load_model(spark, str(tmp_path), "3")
 

@@ -1,7 +1,8 @@
 """The Spark session of the command line, and helpers for sizing and overlapping Spark jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,20 @@ def build_session(name: str = "ledgerlens") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width that the cluster is configured to shuffle at."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

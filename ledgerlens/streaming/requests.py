@@ -11,9 +11,11 @@ from ledgerlens.ml.models import RiskModel
 from ledgerlens.ml.scoring import answer_requests, as_logged
 from ledgerlens.operators.joins import latest_per_key
 from ledgerlens.schema import REQUEST_SCHEMA, TARGET
+from ledgerlens.session import setting
 from ledgerlens.sources.increments import IncrementalTable
 from ledgerlens.streaming.runner import start, start_batches
 
+_STATE_PARTITIONS = 2
 _ANSWER_SCHEMA = (
     f"{REQUEST_SCHEMA}, accepted boolean, violations array<struct<field_name string, problem string>>, "
     "customer_id string, risk_probability double, is_high_risk int, risk_label string, threshold double, "
@@ -63,7 +65,9 @@ class ScoringMonitor:
             .agg(*named(figures))
             .selectExpr("window.start AS hour_start", *figures)
         )
-        return start_batches(hours, self._store_changed_hours, self._output, every)
+        # A query keeps the settings that it starts with, and saves one state file per partition and batch.
+        with setting(requests.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+            return start_batches(hours, self._store_changed_hours, self._output, every)
 
     def read(self) -> DataFrame:
         return self._hours.read()

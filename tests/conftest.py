@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.ml.models import load_model
 from ledgerlens.operators import joins, lookup
-from ledgerlens.session import SETTINGS
+from ledgerlens.session import SETTINGS, setting
 from ledgerlens.sources.tables import table_path
 from tests.odd_tables import write_odd_tables
 
@@ -54,6 +54,5 @@ def large_tables(spark, monkeypatch):
     """Treat every side table as too large to inline or broadcast."""
     monkeypatch.setattr(lookup, "INLINE_BYTES", -1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield

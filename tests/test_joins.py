@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import join_table, latest_per_key
 from ledgerlens.operators.lookup import Lookup
+from ledgerlens.session import setting
 from ledgerlens.sources.scratch import materialize
 from tests.builders import table
 from tests.compare import assert_same, by_key
@@ -22,12 +23,9 @@ def test_salted_join_equals_a_plain_one(spark, large_tables, skewed, how):
 
 def test_hot_and_null_keys_are_spread_over_the_partitions(spark, large_tables, skewed):
     counts = materialize(skewed.where("key IS NOT NULL").groupBy("key").count())
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = join_table(skewed, counts, ["key"], "left", key_rows="count", spread_by=["id"])
         sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(sizes.values()) == 4000
     assert max(sizes.values()) < 1000
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerlens.operators.joins import sum_per_key
+from ledgerlens.session import setting
 from ledgerlens.sources.increments import IncrementalTable
 from ledgerlens.sources.outputs import Output, resolve
 from ledgerlens.sources.scratch import materialize, scratch_root
@@ -68,11 +69,8 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, count in (("long.txt", 400), ("short.txt", 3)):
         (tmp_path / name).write_text("".join(f"{number}\n" if number % 7 else "\n" for number in range(1, count + 1)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 200):
         lines = records(read_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 403
     assert all(line["line_text"] == (str(line["line_no"]) if line["line_no"] % 7 else "") for line in lines)
 

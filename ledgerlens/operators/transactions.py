@@ -13,6 +13,7 @@ from ledgerlens.sources.tables import ROW_POSITION
 
 RAW_TIME = "transaction_start_time"
 TIME = "transaction_time"
+_FAULTS = {"invalid_time": TIME, "missing_id": "transaction_id", "missing_customer": "customer_id"}
 _ARRIVAL = f"struct(received_at, {ROW_POSITION})"
 
 
@@ -25,6 +26,11 @@ def with_time(payments: DataFrame) -> DataFrame:
     return with_column_once(as_text, TIME, parse_time(RAW_TIME))
 
 
+def first_fault(*faults: str) -> Column:
+    """The first of the named faults that a row of ``with_time`` has, or null."""
+    return F.coalesce(*[F.when(F.col(_FAULTS[fault]).isNull(), fault) for fault in faults])
+
+
 def as_typed(timed: DataFrame) -> DataFrame:
     """Give the result of ``with_time`` its stored form: the time as an instant, missing numbers as null."""
     return timed.withColumns(_typed_columns()).drop(TIME)
@@ -52,8 +58,8 @@ def usable_payments(payments: DataFrame) -> DataFrame:
 
 def unusable_payments(payments: DataFrame) -> DataFrame:
     """The other payments, unchanged, with the ``reason``."""
-    reason = f"CASE WHEN {TIME} IS NULL THEN 'invalid_time' WHEN customer_id IS NULL THEN 'missing_customer' END"
-    return with_time(payments).withColumn("reason", F.expr(reason)).where("reason IS NOT NULL").drop(TIME)
+    reason = first_fault("invalid_time", "missing_customer")
+    return with_time(payments).withColumn("reason", reason).where("reason IS NOT NULL").drop(TIME)
 
 
 def invalid_times_by_provider(payments: DataFrame, strict: bool = False) -> DataFrame:
@@ -105,10 +111,7 @@ def with_outcome(payments: DataFrame) -> DataFrame:
     Rows that share an id are all in ``conflict`` if they disagree; otherwise the first to arrive is
     accepted and each other is a ``repeat``. ``row_position`` must tell exact copies apart.
     """
-    fault = f"""CASE WHEN {TIME} IS NULL THEN 'invalid_time'
-        WHEN transaction_id IS NULL THEN 'missing_id'
-        WHEN customer_id IS NULL THEN 'missing_customer' END"""
-    rows = with_time(payments).selectExpr("*", f"{fault} AS _fault")
+    rows = with_time(payments).withColumn("_fault", first_fault(*_FAULTS))
     rows = rows.selectExpr("*", "if(_fault IS NULL, transaction_id, NULL) AS _id")
     checked = join_table(rows, _shared_ids(payments), ["_id"], "left", key_rows="_rows", spread_by=[ROW_POSITION])
     outcome = f"""CASE WHEN _fault IS NOT NULL THEN _fault

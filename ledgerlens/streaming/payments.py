@@ -15,7 +15,7 @@ from ledgerlens.functions.times import utc_date
 from ledgerlens.ml.models import RiskModel
 from ledgerlens.ml.scoring import DECISION, with_decision
 from ledgerlens.operators.joins import sum_per_key
-from ledgerlens.operators.transactions import TIME, as_typed, with_time
+from ledgerlens.operators.transactions import TIME, as_typed, first_fault, with_time
 from ledgerlens.plans.profile_store import DELIVERY_COLUMNS, ProfileStore, latest_per_customer
 from ledgerlens.schema import CUSTOMER, TRANSACTION_COLUMNS
 from ledgerlens.session import in_parallel
@@ -37,8 +37,7 @@ class TransactionIngest:
         return start_batches(payments, self.apply, self._output, every)
 
     def apply(self, batch: str, payments: DataFrame) -> None:
-        reason = f"CASE WHEN {TIME} IS NULL THEN 'invalid_time' WHEN transaction_id IS NULL THEN 'missing_id' END"
-        checked = with_time(payments).withColumn("reason", F.expr(reason))
+        checked = with_time(payments).withColumn("reason", first_fault("invalid_time", "missing_id"))
         valid = as_typed(checked.where("reason IS NULL"))
         in_parallel(
             payments.sparkSession,

@@ -1,5 +1,6 @@
 """Slow and plain versions of what the library computes, for small inputs."""
 
+import json
 import math
 from collections import Counter
 
@@ -14,6 +15,36 @@ def auc(labels, scores) -> float:
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
 
 
+def request_findings(body: str) -> set[tuple[str, str]]:
+    """Everything that is wrong with a request, by Python's own JSON parser."""
+
+    def strictly(text: str):
+        try:
+            return json.loads(text, parse_constant=int, parse_int=float)
+        except ValueError:
+            return None
+
+    def problem(name: str, value) -> str | None:
+        if value is None:
+            return None if name == "customer_id" else "missing"
+        if name not in (*NUMERIC_PREDICTORS, "dominant_pricing_strategy"):
+            return None if isinstance(value, str) else "wrong_type"
+        number = strictly(value) if isinstance(value, str) and value == value.strip() else value
+        if not isinstance(number, float) or not math.isfinite(number):
+            return "wrong_type"
+        if name == "dominant_pricing_strategy":
+            return None if number.is_integer() and -(2**31) <= number < 2**31 else "wrong_type"
+        is_signed = name in ("average_signed_amount", "minimum_signed_amount", "maximum_signed_amount")
+        highest = 1 if name.endswith("_ratio") else 23 if name.endswith("_hour") else math.inf
+        return None if (is_signed or number >= 0) and number <= highest else "out_of_range"
+
+    members, names = strictly(body), ("customer_id", *NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS)
+    if not isinstance(members, dict):
+        return {("", "malformed")}
+    known = {(name, found) for name in names if (found := problem(name, members.get(name)))}
+    return known | {(name, "unknown") for name in members if name not in names}
+
+
 def model_inputs(taught: list[dict], rows: list[dict]) -> np.ndarray:
     """The 23 inputs of ``rows`` under preprocessing learned from ``taught``."""
     columns = []

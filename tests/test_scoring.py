@@ -1,5 +1,6 @@
 import json
 import math
+import random
 
 import pytest
 from pyspark.ml.feature import SQLTransformer
@@ -10,6 +11,7 @@ from ledgerlens.ml.scoring import RESPONSE, answer_requests
 from ledgerlens.operators.requests import MEMBER_TYPES, decode_requests
 from ledgerlens.plans.scoring import export_requests, score_requests
 from ledgerlens.sources.tables import read_request_lines, read_table
+from tests.brute_force import request_findings
 from tests.builders import request_body, table
 from tests.compare import by_key, records
 
@@ -57,6 +59,20 @@ def test_every_violation_is_found(spark):
     assert {body: set(violations) for body, violations in decoded} == FINDINGS
 
 
+def test_randomly_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
+    chance = random.Random(2)
+    scraps = [*'{}[]",:\\ \t\n\x00-+.e09é', "", "null", "[]", '"x":1,', "\\u0041", "/**/", "1e999", "9" * 50]
+    damaged = set()
+    for _ in range(5_000):
+        body = chance.choice([VALID, request_body(active_days="1.5", customer_id=["c"])])
+        for _ in range(chance.randint(1, 2)):
+            place = chance.choice([spot for spot, character in enumerate(body + " ") if not character.isalpha()])
+            body = body[:place] + chance.choice(scraps) + body[place + chance.randrange(3) :]
+        damaged.add(body)
+    for body, violations in decode_requests(bodies(spark, *damaged)).select("request_body", "violations").collect():
+        assert set(violations) == request_findings(body), body
+
+
 def test_members_are_converted_and_text_is_left_alone(spark):
     body = request_body(
         active_days="1.5", dominant_pricing_strategy=2.0, dominant_channel=' "É\n', debit_ratio=0.1 + 0.2
@@ -77,6 +93,13 @@ def test_the_class_follows_the_unrounded_probability(spark, probability, decisio
     assert set(rejected) == {None}
 
 
+def test_hostile_bodies_raise_no_error(spark):
+    values = ['{"a":1,"a":2}', "[" * 3000 + "]" * 3000, "9" * 5000, "1e99999999999", '"\\ud800"', "true"]
+    hostile = [VALID.replace(old, value) for value in values for old in ('"app"', "0.5")]
+    hostile.append(VALID[:-1] + ", " + VALID[1:])
+    assert len(decode_requests(bodies(spark, *hostile)).collect()) == len(hostile)
+
+
 def test_extreme_requests_still_get_a_probability(spark, champion):
     huge = dict.fromkeys(("unique_channels", "unique_providers", "active_days", "unique_products"), 1.7e308)
     assert 0 <= answer_requests(bodies(spark, request_body(**huge)), champion).first().risk_probability <= 1

@@ -10,6 +10,8 @@ from ledgerlens.ml.models import UnusableModelError, load_model, load_models
 from ledgerlens.ml.scoring import compare_with_champion
 from ledgerlens.plans import risk_chain
 from ledgerlens.plans.training import read_modelling_table, train_and_select, tune
+from ledgerlens.queries import modelling, scoring
+from ledgerlens.queries.customers import proxy_target_job
 from ledgerlens.schema import PREDICTORS
 from ledgerlens.sources.outputs import Output
 from ledgerlens.sources.scratch import materialize
@@ -107,3 +109,21 @@ def test_the_chain_resumes_at_the_first_unfinished_stage(spark, data_dir, tmp_pa
     assert len(test) == math.ceil(len(scores) / 5)
     assert auc([row["proxy_label"] for row in test], [row["risk_probability"] for row in test]) >= 0.9
     assert {row["model_family"] for row in scores} == {"random_forest"}
+
+
+def test_the_full_grid_gives_one_ranked_row_per_family(spark, odd_dir):
+    rows = records(modelling.train_and_select(spark, odd_dir))
+    sizes = modelling.training_summary(spark, odd_dir).drop("customers").first().asDict()
+    assert {row["model_family"] for row in rows} == {"logistic_regression", "random_forest"}
+    assert [row["model_rank"] for row in rows] == [1, 2]
+    for row in rows:
+        assert {name: row[name] for name in sizes} == sizes
+        assert min(row["cv_roc_auc"], row["roc_auc"]) > 0.7
+
+
+def test_a_model_trained_from_raw_payments_recovers_the_held_out_labels(spark, odd_dir):
+    scores = scoring.risk_end_to_end(spark, odd_dir)
+    labels = proxy_target_job(spark, odd_dir).withColumnRenamed("is_high_risk", "proxy_label")
+    assert_same(scores.select(scores.columns[:3]), labels.select(scores.columns[:3]))
+    test = records(scores.where("split_name = 'test'"))
+    assert auc([row["proxy_label"] for row in test], [row["risk_probability"] for row in test]) >= 0.9

@@ -13,6 +13,7 @@ from ledgerlens.ml.pretrained import onnx_model
 from ledgerlens.ml.segments import CLUSTERS
 from ledgerlens.ml.sentiment import SentimentModel, WordWeightModel
 from ledgerlens.ml.tuning import FULL_GRID, LOGISTIC_GRID, ONE_PER_FAMILY
+from ledgerlens.operators.metrics import usable_scores
 from ledgerlens.operators.profiles import customer_profiles
 from ledgerlens.plans import features, ingest, review_store, risk_chain, scoring, training
 from ledgerlens.plans import reviews as review_jobs
@@ -65,6 +66,7 @@ OPTIONS = {
     "requests": {"help": "the scoring requests"},
     "reviews": {"help": "Parquet table of reviews"},
     "run_name": {"help": "name of this run; give it again to resume"},
+    "scores": {"help": "Parquet table of test predictions, such as the holdout_scores of train"},
     "sentiment": {"help": "Parquet table of word weights, or an .onnx file with tokenizer.json beside it"},
     "source": {"help": "that command's output folder"},
     "strict": {"help": "fail if any file is rejected", "action": "store_true"},
@@ -109,6 +111,12 @@ def label_customers(spark, *, payments, output, clusters=CLUSTERS):
     return features.label_customers(profiles, output, clusters=clusters)
 
 
+@command
+def sweep_clusters(spark, *, payments, output):
+    """Compare two to eight RFM segments, and write every customer's segment for each count."""
+    return features.sweep_cluster_counts(read_parquet(spark, payments), output)
+
+
 @command
 def train(spark, *, table, output, grid="full", rank_by="roc_auc"):
     """Tune and compare the classifier families, and publish the best as the champion."""
@@ -116,6 +124,12 @@ def train(spark, *, table, output, grid="full", rank_by="roc_auc"):
     return training.train_and_select(rows, output, candidates=GRIDS[grid], rank_by=rank_by)
 
 
+@command
+def compare_models(spark, *, scores, output):
+    """Rank the model families of past trainings by their logged test predictions."""
+    return training.compare_logged_models(usable_scores(read_parquet(spark, scores)), output)
+
+
 @command
 def export_requests(spark, *, table, output):
     """Write every customer of the modelling table as a JSON scoring request."""
@@ -157,6 +171,12 @@ def analyse_reviews(spark, *, cleaned, sentiment, lexicon, output):
     return review_jobs.analyse_reviews(read_parquet(spark, cleaned), model, read_parquet(spark, lexicon), output)
 
 
+@command
+def preview_merge(spark, *, cleaned, reviews, output):
+    """Show what merging cleaned reviews into a review table would do to each row."""
+    return review_store.preview_merge(read_parquet(spark, cleaned), read_parquet(spark, reviews), output)
+
+
 @command
 def load_reviews(spark, *, analysed, banks, lexicon, output, initial=None):
     """Upsert banks and analysed reviews into the store, all or nothing."""

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables current as rows arrive."""
+"""Structured Streaming jobs that keep tables current as rows arrive.
+
+Each job is a class over its output folder. ``start`` runs it on a streaming DataFrame, from where it last
+stopped, and ``read`` returns the table as it stood when the job was opened or last wrote. Where there is an
+``apply``, it commits one named batch, and can also be called directly for a backfill.
+"""

@@ -19,6 +19,7 @@ from ledgerlens.queries import (
     transactions_sql,
 )
 from tests.compare import assert_same, run_sql
+from tests.odd_tables import write_odd_tables
 
 STATEMENTS = {
     transactions.load_transactions: transactions_sql.ACCEPTED_RECORDS,
@@ -99,10 +100,14 @@ WITH_SIDE_TABLES = (
 )
 
 
+@pytest.fixture(scope="module")
+def folder(data_dir, tmp_path_factory):
+    """The larger sample tables with the awkward rows added."""
+    return write_odd_tables(data_dir, tmp_path_factory.mktemp("tables"))
+
+
 @pytest.mark.parametrize("report", STATEMENTS)
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_report_equals_its_statement(spark, request, tables, report):
-    folder = request.getfixturevalue(tables)
+def test_report_equals_its_statement(spark, folder, report):
     assert_same(report(spark, folder), run_sql(STATEMENTS[report], folder))
 
 

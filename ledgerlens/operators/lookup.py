@@ -16,13 +16,14 @@ INLINE_ENTRY_BYTES = 4 << 10
 
 
 class Lookup:
-    """A table of ``key`` (a distinct, non-null string) and ``value``; an absent key gives null.
+    """A table of ``key`` (a distinct string) and ``value``; a null or absent key gives null.
 
     A table that measures small becomes part of the query plan, which also works inside array functions
     and on streams. A larger one is stored and joined.
     """
 
     def __init__(self, table: DataFrame):
+        table = table.where("key IS NOT NULL")
         self._value_type = dict(table.dtypes)["value"]
         self._spark = table.sparkSession
         self._stored = self._maps = None

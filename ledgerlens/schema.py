@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 CUSTOMER = "customer_id"
 BANK = "bank_id"
 TARGET = "is_high_risk"
+
+# The seed of every random choice, and the probability from which a customer is high risk.
 SEED = 42
 RISK_THRESHOLD = 0.5
 

@@ -5,6 +5,7 @@ take the newest marked folder, so a finished run overwrites the earlier result f
 stopped run changes nothing. An output has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from ledgerlens.sources import files
 
 SCHEMA_FILE = "_schema.json"
 _COMMITS = "_commits"
+_MARKER = re.compile(r"(\d+)-(.*)")
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -83,8 +85,8 @@ class Output:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        markers = (name.split("-", 1) for name in files.list_names(spark, f"{self.root}/{_COMMITS}"))
-        found = [Version(spark, self.root, int(number), unquote(label)) for number, label in markers]
+        markers = map(_MARKER.fullmatch, files.list_names(spark, f"{self.root}/{_COMMITS}"))
+        found = [Version(spark, self.root, int(marker[1]), unquote(marker[2])) for marker in markers if marker]
         self.versions = sorted(found, key=lambda version: version.number)
 
     def current(self) -> Version:

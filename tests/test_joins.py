@@ -34,7 +34,8 @@ def test_hot_and_null_keys_are_spread_over_the_partitions(spark, large_tables, s
 def test_lookup(spark, request, is_large):
     if is_large:
         request.getfixturevalue("large_tables")
-    lookup = Lookup(table(spark, "key string, value double", [("a", 0.1 + 0.2), ("", 2.0), ('ü"😡', 3.0), ("n", None)]))
+    entries = [("a", 0.1 + 0.2), ("", 2.0), ('ü"😡', 3.0), ("n", None), (None, 4.0)]
+    lookup = Lookup(table(spark, "key string, value double", entries))
     rows = table(
         spark,
         "id int, key string, keys array<string>",

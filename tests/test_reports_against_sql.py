@@ -1,5 +1,8 @@
 """Every report whose result SQL can state, compared with DuckDB."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.queries import (
@@ -114,3 +117,24 @@ def test_report_equals_its_statement(spark, folder, report):
 @pytest.mark.parametrize("report", WITH_SIDE_TABLES)
 def test_report_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, large_tables, report):
     assert_same(report(spark, odd_dir), run_sql(STATEMENTS[report], odd_dir))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        transactions.transaction_quarantine,
+        customers.build_features_job,
+        customers.feature_audit,
+        customers.rfm_snapshots,
+        modelling.binary_target_check,
+        evaluation.roc_curve,
+        scoring.score_batch,
+        reviews.review_integrity,
+        insights.review_insights_job,
+    ],
+)
+def test_report_copes_with_empty_tables(spark, small_dir, tmp_path, report):
+    for path in Path(small_dir).glob("*.parquet"):
+        rows = pq.read_table(path)
+        pq.write_table(rows if path.stem in ("banks", "saved_models") else rows.slice(0, 0), tmp_path / path.name)
+    assert_same(report(spark, str(tmp_path)), run_sql(STATEMENTS[report], str(tmp_path)))

@@ -60,6 +60,7 @@ def test_every_violation_is_found(spark):
 
 
 def test_randomly_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
+    # Made-up requests, corrupted on purpose.
     chance = random.Random(2)
     scraps = [*'{}[]",:\\ \t\n\x00-+.e09é', "", "null", "[]", '"x":1,', "\\u0041", "/**/", "1e999", "9" * 50]
     damaged = set()
@@ -94,6 +95,7 @@ def test_the_class_follows_the_unrounded_probability(spark, probability, decisio
 
 
 def test_hostile_bodies_raise_no_error(spark):
+    # Made-up requests that push the parser to its limits.
     values = ['{"a":1,"a":2}', "[" * 3000 + "]" * 3000, "9" * 5000, "1e99999999999", '"\\ud800"', "true"]
     hostile = [VALID.replace(old, value) for value in values for old in ('"app"', "0.5")]
     hostile.append(VALID[:-1] + ", " + VALID[1:])

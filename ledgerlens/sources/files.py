@@ -33,6 +33,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder and its parents, and return its URI."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return uri_of(spark, folder)
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, location = _locate(spark, folder)

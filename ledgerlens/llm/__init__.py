@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training a language model; see the README in this folder."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the code of this package with them, so executors need no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import ledgerlens
+
+# Tasks carry the library code that they run, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(ledgerlens)

@@ -13,21 +13,19 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.llm.arrays import merged_spans
 from ledgerlens.llm.batches import text_batches
-from ledgerlens.llm.frames import SPANS, side_table, store, text_bytes, texts_of
+from ledgerlens.llm.frames import SPAN_LIST, SPANS, side_table, store, text_bytes, texts_of
 from ledgerlens.llm.suffix_automaton import SuffixAutomaton
 from ledgerlens.llm.words import ALPHANUMERIC, Words, split_words
 
 AUTOMATON_BYTES = 2 << 20
-_SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_RESULT = (
-    "doc_id long, text_hash long, n_words long, n_hit long, longest_match long, item_ids array<string>, "
-    f"spans {SPANS}, text string"
-)
+_FINDINGS = f"n_words long, n_hit long, longest_match long, item_ids array<string>, spans {SPANS}, text string"
+_CONSUMED = ("text", "earlier")
 
 
 @dataclass
@@ -78,6 +76,7 @@ def decontaminate(
     benchmark: DataFrame,
     min_words: int = 10,
     item_coverage: float = 1.0,
+    carry: Column | None = None,
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """Remove every span that repeats ``min_words`` words of an item, or the share ``item_coverage`` of one.
@@ -87,19 +86,20 @@ def decontaminate(
     as half-open word positions, and the ``text`` that is left. Spans are judged on the input text.
 
     Null texts are empty, and texts of any length are read whole. Documents and items without an id, and items
-    without words, take no part. A repeated document gets a repeated result, a repeated item counts once, and
-    other columns are ignored.
+    without words, take no part. A repeated document gets a repeated result, and a repeated item counts once.
+    Other columns are ignored, but the expression ``carry`` over them comes back as ``carried``.
     """
     if min_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("min_words must be positive and item_coverage in (0, 1]")
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna().distinct()
     shards = max(1, math.ceil(text_bytes(items) / automaton_bytes))
-    texts = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
+    texts = texts_of(documents, carried=carry).withColumn("text_hash", F.xxhash64("text"))
 
     def search(rows: DataFrame, shard: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         matcher = _Matcher(own.toArrow(), min_words, item_coverage)
-        return rows.mapInArrow(lambda batches: _cleaned(batches, matcher), _RESULT)
+        schema = StructType([*rows.drop(*_CONSUMED).schema, *StructType.fromDDL(_FINDINGS)])
+        return rows.mapInArrow(lambda batches: _cleaned(batches, matcher), schema)
 
     earlier = [store(search(texts, shard).where("n_hit > 0").drop("text")) for shard in range(1, shards)]
     if earlier:
@@ -116,13 +116,12 @@ def _cleaned(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator[p
         spans = [merged_spans(found.spans) for found in findings]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "text_hash": batch["text_hash"],
+                **{name: batch[name] for name in batch.column_names if name not in _CONSUMED},
                 "n_words": words.counts,
                 "n_hit": [sum(end - start for start, end in own) for own in spans],
                 "longest_match": [found.longest_match for found in findings],
                 "item_ids": pa.array([sorted(found.item_ids) for found in findings], pa.list_(pa.string())),
-                "spans": pa.array(spans, _SPAN_TYPE),
+                "spans": pa.array(spans, SPAN_LIST),
                 "text": pa.array([words.without(row, own) for row, own in enumerate(spans)], pa.string()),
             }
         )

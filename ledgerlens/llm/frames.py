@@ -2,7 +2,8 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import require_columns
@@ -11,14 +12,17 @@ from ledgerlens.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 48
+# Half-open ranges of word positions, as a Spark and as an Arrow type.
 SPANS = "array<struct<start: bigint, end: bigint>>"
+SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` and nothing else. A null text is empty; a row without an id takes no part."""
+def texts_of(documents: DataFrame, **more: Column | None) -> DataFrame:
+    """Only ``doc_id``, ``text`` and any ``more``. A null text is empty; a row without an id takes no part."""
     require_columns(documents, ("doc_id", "text"), "documents")
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.where("doc_id IS NOT NULL")
+    columns = {"doc_id": F.col("doc_id").cast("long"), "text": F.coalesce("text", F.lit(""))}
+    columns |= {name: column for name, column in more.items() if column is not None}
+    return documents.select(*(column.alias(name) for name, column in columns.items())).where("doc_id IS NOT NULL")
 
 
 def text_bytes(texts: DataFrame) -> int:

@@ -1,52 +1,127 @@
-"""Shuffling arrays in compressed blocks, where a row per word would cost more than the work itself."""
+"""Shuffling records in compressed parcels, for jobs where a Spark row per word would cost more than the work.
 
-from collections.abc import Callable, Iterable, Iterator
+Records are columns of equal length. A sender cuts them into one parcel per address, Spark shuffles the parcels,
+and a handler gets all records of one target as columns again.
+"""
+
+import json
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from ledgerlens.llm.arrays import Arrays, pack, run_bounds, unpack
-
-PARCELS = "target long, sender long, content binary"
-Received = list[tuple[int, Arrays]]
-
-
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Deal hashes to shards by their leading bits, so that sorted hashes fall into ascending shards."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.min_scalar_type(shards))
-
-
-def shard_slices(sorted_shards: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each shard that occurs, with the slice that it takes up."""
-    bounds = run_bounds(sorted_shards).tolist()
-    return ((int(sorted_shards[start]), slice(start, end)) for start, end in zip(bounds, bounds[1:]))
-
-
-def send(sender: int, contents: Iterable[tuple[int, Arrays]]) -> pa.RecordBatch:
-    """Rows of ``PARCELS``, one for each ``(target, arrays)``."""
-    packed = {target: pack(arrays) for target, arrays in contents}
-    return pa.record_batch(
-        {
-            "target": pa.array(packed.keys(), pa.int64()),
-            "sender": np.full(len(packed), sender, np.int64),
-            "content": pa.array(packed.values(), pa.binary()),
-        }
-    )
-
-
-def deliver(parcels: DataFrame, handle: Callable[[int, Received], pa.RecordBatch], schema: str) -> DataFrame:
-    """Shuffle parcels by target and call ``handle(target, [(sender, arrays), ...])``, senders ascending."""
-
-    def open_parcels(group):
-        group = group.sort_by("sender")
-        contents = [unpack(content.as_py()) for content in group["content"]]
-        received = list(zip(group["sender"].to_pylist(), contents))
-        return pa.Table.from_batches([handle(group["target"][0].as_py(), received)])
-
-    return parcels.groupBy("target").applyInArrow(open_parcels, schema)
-
-
-def gathered(received: Received, name: str) -> np.ndarray:
-    """One array of all the parcels, end to end."""
-    return np.concatenate([arrays[name] for _, arrays in received])
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
+
+from ledgerlens.llm.arrays import mix, run_bounds
+from ledgerlens.session import shuffle_partitions
+
+Columns = Mapping[str, np.ndarray]
+PARCELS = "address long, content binary"
+FAN_OUT = 1024
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to targets numbered from 0 to ``targets - 1``.
+
+    No task cuts more than ``fan_out`` parcels, or they would shrink to single records as the corpus grows. More
+    targets than that are reached through relays, each of which serves a range of targets for a share of the senders.
+    """
+
+    targets: int
+    fan_out: int = FAN_OUT
+
+    def target_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Deal hashes by their leading bits, so that ascending hashes get ascending targets."""
+        return ((hashes >> np.uint64(32)) * np.uint64(self.targets) >> np.uint64(32)).astype(np.int32)
+
+    def send(self, sender: int, targets: np.ndarray, records: Columns) -> pa.RecordBatch:
+        """Rows of ``PARCELS`` that take each record to its target."""
+        lane = int(mix(np.array([sender]))[0])
+        return _cut({**records, "target": targets, "sender": np.full(len(targets), sender)}, lane, self._spans()[0])
+
+    def deliver(self, parcels: DataFrame, handle: Callable[[int, Columns], pa.RecordBatch], schema: str) -> DataFrame:
+        """Call ``handle(target, records)``. Records come by ascending ``sender``, and each one's in the order sent."""
+
+        def relay(span: int) -> Callable:
+            return lambda group: pa.table(_cut(_opened(group), group["address"][0].as_py(), span))
+
+        def receive(group):
+            return pa.table(handle(group["address"][0].as_py(), _opened(group)))
+
+        for span in self._spans()[1:]:
+            parcels = _by_address(parcels).applyInArrow(relay(span), PARCELS)
+        return _by_address(parcels).applyInArrow(receive, schema)
+
+    def _spans(self) -> list[int]:
+        """How many targets an address stands for, hop by hop."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.targets:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+def pack(columns: Columns) -> bytes:
+    """Compress named vectors of any lengths, keeping like bytes together. Hashes that repeat are stored once."""
+    layout, planes = [], []
+    compressor = zstandard.ZstdCompressor(level=1)
+    for name, is_codes, values in _dictionary_coded(columns):
+        ascending = values.dtype.kind in "iu" and len(values) and np.all(values[1:] >= values[:-1])
+        stored = np.diff(values, prepend=values[:1]) if ascending else np.ascontiguousarray(values)
+        used = (int(np.bitwise_or.reduce(stored.view(f"<u{values.itemsize}"))).bit_length() + 7) // 8
+        own = [compressor.compress(stored.view(np.uint8)[byte :: values.itemsize].copy()) for byte in range(used)]
+        first = int(values[0]) if ascending else None
+        layout.append((name, is_codes, values.dtype.str, len(values), first, [len(plane) for plane in own]))
+        planes += own
+    return b"".join([json.dumps(layout).encode(), b"\n", *planes])
+
+
+def unpack(packed: bytes) -> dict[str, np.ndarray]:
+    """The inverse of ``pack``."""
+    at = packed.index(b"\n") + 1
+    columns, decompressor = {}, zstandard.ZstdDecompressor()
+    for name, is_codes, dtype, length, first, sizes in json.loads(packed[:at]):
+        values = np.zeros(length, dtype)
+        for byte, size in enumerate(sizes):
+            plane = decompressor.decompress(packed[at : at + size])
+            values.view(np.uint8)[byte :: values.itemsize] = np.frombuffer(plane, np.uint8)
+            at += size
+        if first is not None:
+            values[0] = first
+            np.cumsum(values, dtype=dtype, out=values)
+        columns[name] = columns[name][values] if is_codes else values
+    return columns
+
+
+def _dictionary_coded(columns: Columns) -> Iterator[tuple[str, bool, np.ndarray]]:
+    for name, values in columns.items():
+        if values.dtype == np.uint64 and len(run_bounds(np.sort(values))) < 0.75 * len(values):
+            distinct, codes = np.unique(values, return_inverse=True)
+            yield from ((name, False, distinct), (name, True, codes.astype(np.int32)))
+        else:
+            yield name, False, values
+
+
+def _by_address(parcels: DataFrame) -> GroupedData:
+    """A stated width keeps Spark from merging partitions by their bytes, which understate a parcel's work."""
+    return parcels.repartition(shuffle_partitions(parcels.sparkSession), "address").groupBy("address")
+
+
+def _cut(records: Columns, lane: int, span: int) -> pa.RecordBatch:
+    ranges = records["target"] // span
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    bounds = run_bounds(ranges[order])
+    rows = (order[start:end] for start, end in zip(bounds, bounds[1:]))
+    contents = [pack({name: column[own] for name, column in records.items()}) for own in rows]
+    addresses = ranges[order[bounds[:-1]]].astype(np.int64) * span + lane % span
+    return pa.record_batch({"address": addresses, "content": pa.array(contents, pa.binary())})
+
+
+def _opened(parcels: pa.Table) -> Columns:
+    parts = sorted((unpack(content.as_py()) for content in parcels["content"]), key=lambda part: part["sender"][0])
+    records = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+    if np.any(records["sender"][1:] < records["sender"][:-1]):
+        order = np.argsort(records["sender"], kind="stable")
+        records = {name: column[order] for name, column in records.items()}
+    return records

@@ -1,6 +1,6 @@
 """Each corpus operator applied to a folder of Parquet tables, as a function of ``(spark, data_dir)``.
 
-These reports carry digests instead of texts and token ids, so that two runs are cheap to compare. Those that write
+Most reports carry digests instead of texts and token ids, so that two runs are cheap to compare. Those that write
 files put them in a scratch folder; call the operator itself to keep them.
 """
 
@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import decode_documents, encode_documents, load_ranks
 from ledgerlens.llm.decontamination import decontaminate
+from ledgerlens.llm.jaccard_join import near_duplicates
+from ledgerlens.llm.language_model import score_documents
+from ledgerlens.llm.line_dedup import deduplicate_lines
 from ledgerlens.llm.neighbours import build_index, nearest_neighbours
+from ledgerlens.llm.substring_dedup import deduplicate_substrings
 from ledgerlens.llm.token_store import write_token_store
 from ledgerlens.llm.toxicity import fit_to_flags, score_toxicity
-from ledgerlens.llm.vocabularies import tokenizer_path
+from ledgerlens.llm.vocabularies import BYTE_RANKS_FILE, WORD_TOKENIZER_FILE, tokenizer_path
 from ledgerlens.llm.warc import page_index, read_archives, write_archives
 from ledgerlens.sources.scratch import scratch_folder
 from ledgerlens.sources.tables import read_table
 
-BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 QUERY_EVERY = 100
+FOLDS, HELD_OUT_FOLD = 5, 1
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and its number of links."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line within two edits."""
+    return deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as wavelet-matrix shards, and report each document as it is read back from them."""
     documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
@@ -57,6 +70,12 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_index(read_archives(spark, folder))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of an earlier one, and a digest of the other words."""
+    cleaned = deduplicate_substrings(read_table(spark, data_dir, "documents"), keep_layout=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and digest both its ids and the bytes that come back."""
     ranks = load_ranks(tokenizer_path(BYTE_RANKS_FILE))
@@ -73,3 +92,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings for every hundredth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability and perplexity under a model learned from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)

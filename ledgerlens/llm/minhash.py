@@ -39,7 +39,8 @@ class Shingles:
     def overlaps(self) -> np.ndarray:
         """The number of distinct shingles that each two texts share, from the words themselves, not hashes."""
         texts = len(self.counts)
-        shingles, rows = np.divmod(np.unique_counts(self._numbers() * texts + run_numbers(self.bounds)).values, texts)
+        cells = np.sort(self._numbers() * texts + run_numbers(self.bounds))
+        shingles, rows = np.divmod(cells[run_bounds(cells)[:-1]], texts)
         holders = np.diff(run_bounds(shingles))
         sizes, rows = np.bincount(rows, minlength=texts), rows[np.repeat(holders > 1, holders)]
         bounds = bounds_of(holders[holders > 1])

@@ -1,12 +1,13 @@
 """Toxicity as expected severity, by ordinal regression on sparse word features.
 
-The features of a text are its lower-cased words and their stems, each valued ``log(1 + count)``. Weights are
-never negative, so harmless padding cannot dilute abuse. Spark counts and screens the features of a bounded
-sample of labelled documents; the model fitted on them then scores every document in one pass without a shuffle.
+The features of a text are its lower-cased words and their beginnings, which let inflected forms share a weight.
+Each is valued by the logarithm of its uses per thousand words. Weights are never negative, so no word excuses
+abuse. Spark counts and screens the features of a bounded sample of labelled documents; the model fitted on them
+then scores every document in one pass without a shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,9 @@ from ledgerlens.llm.frames import side_table, store, texts_of
 from ledgerlens.llm.ordinal import SparseRows, fit_cumulative_link, level_probabilities
 from ledgerlens.llm.words import ALPHANUMERIC, Words, split_words
 
-STEM_BYTES = 4
+STEM_BYTES = range(4, 9)
+# Added to every text's length, so that one word does not weigh without limit in a very short text.
+PRIOR_WORDS = 100
 _SCORES = "doc_id long, expected_severity double, grade int, toxic_probability double, toxic boolean"
 
 
@@ -137,15 +140,15 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            rows, hashes = _features(batch["text"])
+            rows, hashes = map(np.concatenate, zip(*_features(_words(batch["text"]))))
             features, columns = np.unique(hashes, return_inverse=True)
-            matrix = _counted(rows, columns, (batch.num_rows, len(features)))
-            toxic = batch["grade"].to_numpy()[matrix.rows] > 0
+            rows, columns, _ = _counted(rows, columns, len(features))
+            toxic = batch["grade"].to_numpy()[rows] > 0
             yield pa.record_batch(
                 {
                     "feature": features,
-                    "texts": np.bincount(matrix.columns, minlength=len(features)),
-                    "toxic": np.bincount(matrix.columns[toxic], minlength=len(features)),
+                    "texts": np.bincount(columns, minlength=len(features)),
+                    "toxic": np.bincount(columns[toxic], minlength=len(features)),
                 }
             )
 
@@ -156,21 +159,31 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     return telling.toArrow()["feature"].to_numpy()
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every occurrence of a word or a stem."""
-    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
-    stem_ends = np.minimum(words.ends, words.starts + STEM_BYTES)
-    stems = Words(words.data, words.starts, stem_ends, words.bounds, words.byte_bounds)
-    return np.tile(run_numbers(words.bounds), 2), np.concatenate((words.hashes(), mix(stems.hashes()))).view(np.int64)
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _feature_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    rows, hashes = _features(texts)
-    columns = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    known = columns >= 0
-    return _counted(rows[known], columns[known], (len(texts), len(features)))
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the hash of every word, and then of every stem of each length."""
+    rows = run_numbers(words.bounds)
+    yield rows, words.hashes().view(np.int64)
+    for size in STEM_BYTES:
+        long = np.flatnonzero(words.ends - words.starts >= size)
+        stems = replace(words, starts=words.starts[long], ends=words.starts[long] + size)
+        yield rows[long], mix(stems.hashes()).view(np.int64)
 
 
-def _counted(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> SparseRows:
-    cells, counts = np.unique(rows * shape[1] + columns, return_counts=True)
-    return SparseRows(*np.divmod(cells, max(shape[1], 1)), np.log1p(counts), shape)
+def _feature_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
+    words, found = _words(texts), []
+    for rows, hashes in _features(words):
+        columns = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
+        found.append((rows[columns >= 0], columns[columns >= 0]))
+    rows, columns, uses = _counted(*map(np.concatenate, zip(*found)), len(features))
+    rates = 1000 * uses / (words.counts[rows] + PRIOR_WORDS)
+    return SparseRows(rows, columns, np.log1p(rates), (len(texts), len(features)))
+
+
+def _counted(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct cells of a matrix in row order, and how often each is named."""
+    cells, uses = np.unique(rows * width + columns, return_counts=True)
+    return *np.divmod(cells, max(width, 1)), uses

@@ -41,7 +41,7 @@ def test_unseen_texts_get_their_grade_and_odd_ones_are_clean(spark):
         Training(max_rows=500),
     )
     wanted = [0, 1, 2, 3] * 10 + [3]
-    rows = with_odd_rows([*(graded_text(rng, grade) for grade in wanted[:-1]), f"{ODD_TEXTS[-1]} KRUNT, krunt!"])
+    rows = with_odd_rows([*(graded_text(rng, grade) for grade in wanted[:-1]), ODD_TEXTS[-1] + " KRUNT, krunt!" * 400])
     scored = score_toxicity(documents(spark, rows), model).orderBy("doc_id").collect()
     assert [row.doc_id for row in scored] == [doc_id for doc_id, _ in identified(rows)]
     assert [row.grade for row in scored] == [0, *wanted, *[0] * len(ODD_TEXTS)]

@@ -6,6 +6,7 @@ abuse. Spark counts and screens the features of a bounded sample of labelled doc
 then scores every document in one pass without a shuffle.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -24,6 +25,8 @@ from ledgerlens.llm.words import ALPHANUMERIC, Words, split_words
 STEM_BYTES = range(4, 9)
 # Added to every text's length, so that one word does not weigh without limit in a very short text.
 PRIOR_WORDS = 100
+# Among millions of features, many lean towards the toxic texts by less than this through chance alone.
+MIN_Z_SCORE = 4
 _SCORES = "doc_id long, expected_severity double, grade int, toxic_probability double, toxic boolean"
 
 
@@ -155,8 +158,8 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     rate = sample.agg(F.avg(F.signum("grade"))).first()[0] or 0.0
     counts = sample.mapInArrow(count, "feature long, texts long, toxic long").groupBy("feature")
     leaning = counts.agg(((F.sum("toxic") - rate * F.sum("texts")) / F.sqrt(F.sum("texts"))).alias("lean"))
-    telling = leaning.where("lean > 0").orderBy(F.desc("lean"), "feature").limit(limit)
-    return telling.toArrow()["feature"].to_numpy()
+    telling = leaning.where(F.col("lean") > MIN_Z_SCORE * math.sqrt(rate * (1 - rate)))
+    return telling.orderBy(F.desc("lean"), "feature").limit(limit).toArrow()["feature"].to_numpy()
 
 
 def _words(texts: pa.Array) -> Words:

@@ -11,11 +11,9 @@ from ledgerlens.functions.columns import named
 from ledgerlens.functions.numbers import parse_number, parse_whole
 from ledgerlens.functions.times import parse_time
 from ledgerlens.operators.joins import join_table
-from ledgerlens.schema import TRANSACTION_HEADERS
+from ledgerlens.schema import MISSING_TOKENS, TRANSACTION_HEADERS
 from ledgerlens.sources.scratch import materialize
 
-# Field contents that stand for no value.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 REPORT_COLUMNS = ("file_name", "record_count", "missing_columns", "invalid_times", "surplus_ids", "outcome")
 
 _KNOWN_HEADERS = {**TRANSACTION_HEADERS, "memo": "Memo"}

@@ -25,7 +25,8 @@ def join_table(
     """Join ``rows`` (inner or left) to a stored ``table`` that has one row per key.
 
     The table is broadcast if it measures small. Otherwise both sides are shuffled, and each key with more
-    rows than an average partition is salted over as many partitions as it needs.
+    rows than an average partition is salted over as many partitions as it needs. That takes counting, so a
+    stream is joined batch by batch.
 
     ``key_rows`` names a column of ``table`` that counts each key's rows, which saves counting them.
     ``spread_by`` names the columns that the salt is hashed from; by default all simple ones.
@@ -33,8 +34,6 @@ def join_table(
     keys = list(keys)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        return rows.join(table, keys, how)
 
     partitions = shuffle_partitions(rows.sparkSession)
     counts = table.select(*keys, key_rows) if key_rows else materialize(rows.groupBy(keys).count())

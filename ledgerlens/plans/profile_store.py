@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators.joins import latest_per_key
 from ledgerlens.operators.profiles import merge_tallies, merge_totals, payment_totals, profiles_from, value_tallies
 from ledgerlens.operators.transactions import usable_payments
-from ledgerlens.schema import CUSTOMER
+from ledgerlens.schema import CUSTOMER, PROFILE_TYPES, ddl
 from ledgerlens.session import in_parallel
-from ledgerlens.sources.increments import COMPACT_EVERY, IncrementalTable
+from ledgerlens.sources.increments import MERGE_FROM, IncrementalTable
 
 # After the 28 features: how many deliveries brought the customer a payment, and when the last one arrived.
 DELIVERY_COLUMNS = ("deliveries", "last_received")
+DELIVERY_SCHEMA = "deliveries bigint, last_received timestamp"
 
 latest_per_customer = partial(latest_per_key, keys=[CUSTOMER], order="deliveries")
 _merge_totals = partial(merge_totals, deliveries="sum(deliveries)", last_received="max(last_received)")
@@ -25,10 +26,13 @@ class ProfileStore:
     Late payments count under their own time, and the order of deliveries does not matter.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
-        self._totals = IncrementalTable(spark, f"{root}/totals", _merge_totals, compact_every)
-        self._tallies = IncrementalTable(spark, f"{root}/tallies", merge_tallies, compact_every)
-        self._profiles = IncrementalTable(spark, f"{root}/profiles", latest_per_customer, compact_every)
+    def __init__(self, spark: SparkSession, root: str, merge_from: int = MERGE_FROM):
+        by_customer = partial(IncrementalTable, spark, keys=[CUSTOMER], merge_from=merge_from)
+        self._totals = by_customer(f"{root}/totals", fold=_merge_totals)
+        self._tallies = by_customer(f"{root}/tallies", fold=merge_tallies)
+        self._profiles = by_customer(
+            f"{root}/profiles", f"{ddl(PROFILE_TYPES)}, {DELIVERY_SCHEMA}", fold=latest_per_customer
+        )
 
     def apply(self, delivery: str, payments: DataFrame) -> None:
         """Merge in a named delivery.
@@ -52,8 +56,8 @@ class ProfileStore:
             ],
         )
         touched = self._totals.increment(delivery).select(CUSTOMER)
-        totals = _merge_totals(self._totals.unfolded().join(touched, CUSTOMER, "left_semi"))
-        tallies = merge_tallies(self._tallies.unfolded().join(touched, CUSTOMER, "left_semi"))
+        totals = _merge_totals(self._totals.matching(touched))
+        tallies = merge_tallies(self._tallies.matching(touched))
         self._profiles.add(delivery, profiles_from(totals, tallies, DELIVERY_COLUMNS))
 
     def changed_by(self, delivery: str) -> DataFrame:

@@ -70,6 +70,26 @@ EXCLUDED_COLUMNS = (
     "total_transaction_value",
 )
 
+# A customer's profile, in the order of the feature file.
+PROFILE_TYPES = {
+    CUSTOMER: "string",
+    "transaction_count": "bigint",
+    **dict.fromkeys(("signed_total_amount", *NUMERIC_PREDICTORS[:4]), "double"),
+    **dict.fromkeys(("total_transaction_value", *NUMERIC_PREDICTORS[4:8]), "double"),
+    "debit_transaction_count": "bigint",
+    "debit_ratio": "double",
+    **dict.fromkeys(NUMERIC_PREDICTORS[10:15], "bigint"),
+    **dict.fromkeys(NUMERIC_PREDICTORS[16:], "double"),
+    "first_transaction": "timestamp",
+    "last_transaction": "timestamp",
+    **CATEGORY_TYPES,
+    "active_span_days": "double",
+}
+
+# Field contents of an outside CSV file that stand for no value.
+MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
+
+DECISION_SCHEMA = "risk_probability double, is_high_risk int, risk_label string"
 PAYMENT_SCHEMA = (
     "transaction_id string, customer_id string, product_id string, product_category string, "
     "channel_id string, provider_id string, amount double, transaction_value double, "

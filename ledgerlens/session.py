@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,6 +60,7 @@ def in_parallel(
     inherit = inheritable_thread_target(spark)
     pool = ThreadPoolExecutor(workers)
     try:
-        return [future.result() for future in [pool.submit(inherit(action)) for action in actions]]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,6 +1,7 @@
 """Small files and folder listings through Hadoop, so that paths mean what they mean to Spark."""
 
 import json
+from collections.abc import Callable
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -25,6 +26,12 @@ def is_smaller_than(stored: DataFrame, limit: int) -> bool:
     return all(total < limit for total in accumulate(sizes))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     system, location = _locate(spark, folder)
@@ -46,13 +53,14 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return uri_of(spark, folder)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a new folder that is removed when the application ends, or sooner by the function returned."""
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return lambda: system.delete(location, True) and system.cancelDeleteOnExit(location)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:

@@ -1,40 +1,52 @@
-"""Tables that grow by small, named increments, for incremental and streaming jobs."""
+"""Tables that grow by small, named increments, for incremental and streaming jobs.
 
-from collections.abc import Callable
+A batch writes only its own rows. Increments are merged only with others of like size, so a row is rewritten a
+logarithmic number of times. A large increment is partitioned by a hash of the key, so that looking up a batch's keys
+reads only their partitions, and the keys go to the history, not the history through a shuffle.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from ledgerlens.sources.outputs import Output
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-COMPACT_EVERY = 16
-_COMPACTED = "_compacted"
+from ledgerlens.functions.columns import small_table
+from ledgerlens.sources import files
+from ledgerlens.sources.outputs import Output, Version
+
+MERGE_FROM = 8
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 16
+BROADCAST_KEYS = 4_000_000
+# A merge is labelled with the oldest version that it replaces and with its number of buckets.
+_MERGED = re.compile(r"_merged-(\d+)-(\d+)")
+_BUCKET = "key_bucket"
 
 
 class IncrementalTable:
-    """A table whose rows are ``fold`` applied to all increments so far.
+    """A table whose rows are ``fold`` applied to all increments so far; before the first, an empty ``schema``.
 
-    A batch costs a write of its own rows, not of the table. ``fold`` keeps the columns and gives the same
-    result on partly folded input (a sum, or the latest row per key), so that increments can be compacted.
-    Without one the table is a plain log.
+    ``fold`` combines only rows with equal ``keys``, leaves a single increment as it is, and gives the same result on
+    partly folded input: a sum, say, or the latest row. Without one the table is a plain log.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
+        schema: str = "",
+        keys: Sequence[str] = (),
         fold: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = COMPACT_EVERY,
+        merge_from: int = MERGE_FROM,
     ):
-        self._output = Output(spark, root)
-        self._fold = fold
-        self._compact_every = compact_every
-
-    def is_empty(self) -> bool:
-        return not self._output.versions
+        self._spark, self._output, self._schema = spark, Output(spark, root), schema
+        self._keys, self._fold, self._merge_from = list(keys), fold, merge_from
 
     def names(self) -> set[str]:
         """The names of all committed increments."""
-        return {version.label for version in self._output.versions} - {_COMPACTED}
+        return {version.label for version in self._output.versions if not _MERGED.fullmatch(version.label)}
 
     def has(self, name: str) -> bool:
         return self._output.find(name) is not None
@@ -45,31 +57,91 @@ class IncrementalTable:
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Commit ``rows``, all or nothing. A name seen before changes nothing."""
-        if self.has(name):
-            return
-        with self._output.publish(name) as version:
-            version.write_table("rows", rows)
-        if self._fold and len(self._live_paths()) > self._compact_every:
-            self.compact()
+        if not self.has(name):
+            with self._output.publish(name) as version:
+                version.write_table("rows", rows)
+            self._merge_newest()
 
     def unfolded(self) -> DataFrame:
-        """The increments as stored, for callers that filter before they fold."""
-        schema = self._output.current().schema("rows")
-        return self._output.spark.read.schema(schema).parquet(*self._live_paths())
+        """The increments as stored."""
+        return self._scan(self._live())
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """All stored rows of the keys in ``wanted``, unfolded. A key with the same hash may come along, whole."""
+        live = self._live()
+        touched = None
+        if (buckets := max(map(_buckets, live), default=1)) > 1:
+            touched = [bucket for (bucket,) in wanted.select(self._bucket(buckets)).distinct().collect()]
+        return self._join(self._scan(live, touched), self._hashes(wanted), "left_semi")
 
     def read(self) -> DataFrame:
-        return self._fold(self.unfolded()) if self._fold else self.unfolded()
-
-    def compact(self) -> None:
-        """Store the folded table, so that readers need no earlier increment."""
-        folded = self.read()
-        with self._output.publish(_COMPACTED) as version:
-            version.write_table("rows", folded)
-
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for version in reversed(self._output.versions):
-            paths.append(version.path("rows"))
-            if version.label == _COMPACTED:
-                break
-        return paths
+        """The current rows. Of the oldest, largest increment, only keys that have come again are folded."""
+        live = self._live()
+        if not self._fold or len(live) < 2:
+            return self._scan(live)
+        if self._bytes(live[0]) <= sum(map(self._bytes, live[1:])):
+            return self._fold(self._scan(live))
+        oldest, newer = self._scan(live[:1]), self._scan(live[1:])
+        changed = self._hashes(newer)
+        folded = self._fold(self._join(oldest, changed, "left_semi").unionByName(newer))
+        return self._join(oldest, changed, "left_anti").unionByName(folded)
+
+    def _merge_newest(self) -> None:
+        """Merge the newest increments once enough are of like size, or partition one that is large on its own."""
+        live = self._live()
+        sizes = [self._bytes(version) for version in live]
+        # An increment is rewritten only when the newer ones outweigh it, so each rewrite at least doubles it.
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live))
+        if len(live) - first < self._merge_from:
+            if not self._keys or sizes[-1] < 2 * BUCKET_BYTES:
+                return
+            first = len(live) - 1
+        rows = self._fold(self._scan(live[first:])) if self._fold else self._scan(live[first:])
+        wanted = min(MAX_BUCKETS, sum(sizes[first:]) // BUCKET_BYTES) if self._keys else 1
+        buckets = 1 << max(wanted.bit_length() - 1, 0)
+        if buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).repartition(_BUCKET)
+            rows = rows.sortWithinPartitions(_BUCKET, *self._keys)
+        with self._output.publish(f"_merged-{live[first].number}-{buckets}") as version:
+            version.write_table("rows", rows, [_BUCKET] if buckets > 1 else [])
+
+    def _live(self) -> list[Version]:
+        """The increments that no merge has replaced, oldest first."""
+        live = []
+        for version in self._output.versions:
+            if merged := _MERGED.fullmatch(version.label):
+                live = [older for older in live if older.number < int(merged[1])]
+            live.append(version)
+        return live
+
+    def _scan(self, versions: Sequence[Version], touched: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some increments; of partitioned ones only the ``touched`` buckets, if those are given."""
+        scans = []
+        if plain := [version for version in versions if _buckets(version) == 1]:
+            paths = [version.path("rows") for version in plain]
+            scans.append(self._spark.read.schema(plain[-1].schema("rows")).parquet(*paths))
+        for version in (version for version in versions if version not in plain):
+            rows = version.read_table("rows")
+            if touched is not None:
+                own = ", ".join(map(str, {-1, *(bucket % _buckets(version) for bucket in touched)}))
+                rows = rows.where(f"{_BUCKET} IN ({own})")
+            scans.append(rows.drop(_BUCKET))
+        return reduce(DataFrame.unionByName, scans) if scans else small_table(self._spark, [], self._schema)
+
+    def _hashes(self, rows: DataFrame) -> DataFrame:
+        hashes = rows.select(F.xxhash64(*self._keys).alias("key_hash"))
+        return F.broadcast(hashes) if rows.count() <= BROADCAST_KEYS else hashes
+
+    def _join(self, rows: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+        return rows.join(hashes, F.xxhash64(*self._keys) == F.col("key_hash"), how)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(buckets))
+
+    def _bytes(self, version: Version) -> int:
+        return files.folder_bytes(self._spark, version.path("rows"))
+
+
+def _buckets(version: Version) -> int:
+    merged = _MERGED.fullmatch(version.label)
+    return int(merged[2]) if merged else 1

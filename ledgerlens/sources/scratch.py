@@ -1,39 +1,51 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-import threading
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources import files
 
-_ROOT_LOCK = threading.Lock()
+_REMOVALS: ContextVar[list[Callable]] = ContextVar("removals")
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single machine may leave it unset."""
     context = spark.sparkContext
-    with _ROOT_LOCK:
-        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if configured:
-            return configured
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
-        return context.getCheckpointDir()
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
+    """A new, empty folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
     folder = f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    _REMOVALS.get([]).append(files.make_temporary_folder(spark, folder))
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that were made within a block when it ends, so that an endless job leaves none."""
+    token = _REMOVALS.set(removals := [])
+    try:
+        yield
+    finally:
+        _REMOVALS.reset(token)
+        for remove in removals:
+            remove()
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return the stored result, for a table that several steps read."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

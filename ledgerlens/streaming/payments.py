@@ -16,22 +16,34 @@ from ledgerlens.ml.models import RiskModel
 from ledgerlens.ml.scoring import DECISION, with_decision
 from ledgerlens.operators.joins import sum_per_key
 from ledgerlens.operators.transactions import TIME, as_typed, first_fault, with_time
-from ledgerlens.plans.profile_store import DELIVERY_COLUMNS, ProfileStore, latest_per_customer
-from ledgerlens.schema import CUSTOMER, TRANSACTION_COLUMNS
+from ledgerlens.plans.profile_store import DELIVERY_COLUMNS, DELIVERY_SCHEMA, ProfileStore, latest_per_customer
+from ledgerlens.schema import CUSTOMER, DECISION_SCHEMA, PAYMENT_SCHEMA, TRANSACTION_COLUMNS
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.increments import IncrementalTable
+from ledgerlens.sources.scratch import materialize
 from ledgerlens.streaming.runner import start_batches
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+_TRANSACTIONS = (
+    "transaction_id string, customer_id string, product_id string, product_category string, channel_id string, "
+    "provider_id string, amount double, transaction_value double, transaction_start_time timestamp, "
+    "pricing_strategy int, received_at timestamp"
+)
+_DAYS = "received_date date, row_count long, invalid_times long, missing_customers long, late_rows long, ids long"
+_SEEN_IDS = "received_date date, transaction_id string"
+_SCORES = f"{CUSTOMER} string, {DECISION_SCHEMA}, {DELIVERY_SCHEMA}"
+
 
 class TransactionIngest:
     """A validated table with the first arrival of each transaction id, and a quarantine for invalid rows."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self._transactions = IncrementalTable(spark, f"{output}/transactions", _first_arrivals)
-        self._quarantine = IncrementalTable(spark, f"{output}/quarantine")
+        self._transactions = IncrementalTable(
+            spark, f"{output}/transactions", _TRANSACTIONS, ["transaction_id"], _first_arrivals
+        )
+        self._quarantine = IncrementalTable(spark, f"{output}/quarantine", f"{PAYMENT_SCHEMA}, reason string")
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(payments, self.apply, self._output, every)
@@ -66,15 +78,16 @@ class FeedQuality:
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self._days = IncrementalTable(spark, f"{output}/days", partial(sum_per_key, keys=["received_date"]))
-        self._seen = IncrementalTable(spark, f"{output}/seen_ids", lambda ids: ids.repartitionByRange(*ids.columns))
+        day = ["received_date"]
+        self._days = IncrementalTable(spark, f"{output}/days", _DAYS, day, partial(sum_per_key, keys=day))
+        self._seen = IncrementalTable(spark, f"{output}/seen_ids", _SEEN_IDS, [*day, "transaction_id"])
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(payments, self.apply, self._output, every)
 
     def apply(self, batch: str, payments: DataFrame) -> None:
         dated = payments.withColumn("received_date", utc_date("received_at"))
-        self._seen.add(batch, self._unseen(dated.select("received_date", "transaction_id")))
+        self._seen.add(batch, self._unseen(materialize(dated.select("received_date", "transaction_id").distinct())))
         new_ids = self._seen.increment(batch)
         counts = {
             "row_count": "count(*)",
@@ -102,12 +115,10 @@ class FeedQuality:
         )
 
     def _unseen(self, ids: DataFrame) -> DataFrame:
-        """The distinct ids that are new to their day. Stored ids of earlier days are skipped at the scan."""
-        if self._seen.is_empty():
-            return ids.distinct()
+        """The ids that are new to their day. Stored ids of earlier days are skipped at the scan."""
         first_day = ids.agg(F.min("received_date")).first()[0]
-        seen = self._seen.unfolded().where(F.col("received_date") >= F.lit(first_day).cast("date"))
-        return ids.distinct().subtract(seen)
+        seen = self._seen.matching(ids).where(F.col("received_date") >= F.lit(first_day).cast("date"))
+        return ids.subtract(seen)
 
 
 class LiveProfiles:
@@ -130,7 +141,7 @@ class LiveRisk:
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
         self._store = ProfileStore(spark, output)
-        self._scores = IncrementalTable(spark, f"{output}/scores", latest_per_customer)
+        self._scores = IncrementalTable(spark, f"{output}/scores", _SCORES, [CUSTOMER], latest_per_customer)
 
     def start(self, payments: DataFrame, model: RiskModel, every: str | None = None) -> StreamingQuery:
         return start_batches(payments, partial(self.apply, model=model), self._output, every)

@@ -1,4 +1,7 @@
-"""Scoring requests as they arrive, and watching that scoring."""
+"""Scoring requests as they arrive, and watching that scoring.
+
+Each batch is scored as a table, so a model whose evidence must be joined gets its hot categories split as usual.
+"""
 
 from functools import partial
 
@@ -9,72 +12,59 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.columns import named
 from ledgerlens.ml.models import RiskModel
 from ledgerlens.ml.scoring import answer_requests, as_logged
-from ledgerlens.operators.joins import latest_per_key
-from ledgerlens.schema import REQUEST_SCHEMA, TARGET
-from ledgerlens.session import setting
+from ledgerlens.operators.joins import sum_per_key
+from ledgerlens.schema import DECISION_SCHEMA, REQUEST_SCHEMA, TARGET
 from ledgerlens.sources.increments import IncrementalTable
-from ledgerlens.streaming.runner import start, start_batches
+from ledgerlens.streaming.runner import start_batches
 
-_STATE_PARTITIONS = 2
-_ANSWER_SCHEMA = (
+_ANSWERS = (
     f"{REQUEST_SCHEMA}, accepted boolean, violations array<struct<field_name string, problem string>>, "
-    "customer_id string, risk_probability double, is_high_risk int, risk_label string, threshold double, "
-    "model_name string, status string"
+    f"customer_id string, {DECISION_SCHEMA}, threshold double, model_name string, status string"
 )
+_HOURS = "hour_start timestamp, requests bigint, rejected bigint, high_risk bigint, probabilities double"
 
 
 class LiveScoring:
-    """Answers to requests, laid out like those of the batch job.
+    """A log with exactly one answer per request across restarts, in the columns of the batch job.
 
-    Responses and rejections are two partitions of one file sink, whose commit log shows each row exactly
-    once across restarts. The query keeps no state and shuffles nothing.
+    A request is any row with a ``request_body``, such as a line of a JSON lines file; its other columns are kept.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._spark, self._output = spark, output
+        self._output = output
+        self._answers = IncrementalTable(spark, f"{output}/answers", _ANSWERS)
 
     def start(self, requests: DataFrame, model: RiskModel, every: str | None = None) -> StreamingQuery:
-        writer = as_logged(answer_requests(requests, model)).writeStream.format("parquet").partitionBy("status")
-        return start(writer.option("path", f"{self._output}/answers"), self._output, every)
+        return start_batches(requests, partial(self.apply, model=model), self._output, every)
+
+    def apply(self, batch: str, requests: DataFrame, model: RiskModel) -> None:
+        self._answers.add(batch, as_logged(answer_requests(requests, model)))
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(_ANSWER_SCHEMA).parquet(f"{self._output}/answers")
+        return self._answers.read()
 
 
 class ScoringMonitor:
-    """Traffic, rejections and high-risk answers per UTC hour.
-
-    The state is one row per hour, small enough to keep for good, so a late request counts in its own hour.
-    """
+    """Traffic, rejections and high-risk answers per UTC hour. A late request counts in its own hour."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        fullest = partial(latest_per_key, keys=["hour_start"], order="requests")
-        self._hours = IncrementalTable(spark, f"{output}/hours", fullest)
+        hour = ["hour_start"]
+        self._hours = IncrementalTable(spark, f"{output}/hours", _HOURS, hour, partial(sum_per_key, keys=hour))
 
     def start(self, requests: DataFrame, model: RiskModel, every: str | None = None) -> StreamingQuery:
-        figures = {
+        return start_batches(requests, partial(self.apply, model=model), self._output, every)
+
+    def apply(self, batch: str, requests: DataFrame, model: RiskModel) -> None:
+        sums = {
             "requests": "count(*)",
             "rejected": "count_if(NOT accepted)",
             "high_risk": f"count_if({TARGET} = 1)",
-            "mean_probability": "avg(probability)",
+            "probabilities": "sum(probability)",
         }
-        hours = (
-            answer_requests(requests, model)
-            .groupBy(F.window("received_at", "1 hour"))
-            .agg(*named(figures))
-            .selectExpr("window.start AS hour_start", *figures)
-        )
-        # A query keeps the settings that it starts with, and saves one state file per partition and batch.
-        with setting(requests.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-            return start_batches(hours, self._store_changed_hours, self._output, every)
+        hours = answer_requests(requests, model).groupBy(F.window("received_at", "1 hour")).agg(*named(sums))
+        self._hours.add(batch, hours.selectExpr("window.start AS hour_start", *sums))
 
     def read(self) -> DataFrame:
-        return self._hours.read()
-
-    def _store_changed_hours(self, batch: str, hours: DataFrame) -> None:
-        if self._hours.has(batch):
-            # The rows are stored already, but Spark saves a batch's state only by computing them.
-            hours.count()
-        else:
-            self._hours.add(batch, hours)
+        mean = F.expr("try_divide(probabilities, requests - rejected)")
+        return self._hours.read().withColumn("mean_probability", mean).drop("probabilities")

@@ -11,12 +11,22 @@ from ledgerlens.ml.sentiment import SentimentModel
 from ledgerlens.operators.joins import latest_per_key, sum_per_key
 from ledgerlens.operators.review_reports import SENTIMENTS
 from ledgerlens.operators.reviews import ReviewScreen, with_polarity
-from ledgerlens.schema import REVIEW_CONTENT
+from ledgerlens.schema import RAW_REVIEW_SCHEMA, REVIEW_CONTENT
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.increments import IncrementalTable
+from ledgerlens.sources.scratch import materialize
 from ledgerlens.streaming.runner import start_batches
 
 _MONTH = ["bank_id", "month_start"]
+_REVIEWS = "review_id string, bank_id bigint, review_text string, rating int, review_date date, review_source string"
+_VERDICTS = (
+    "review_id string, collected_at timestamp, "
+    "verdict struct<bank_id bigint, month_start date, sentiment_label string, polarity decimal(18, 17)>"
+)
+_MONTHS = (
+    "bank_id bigint, month_start date, reviews bigint, "
+    "positive_reviews bigint, neutral_reviews bigint, negative_reviews bigint, polarity decimal(38, 17)"
+)
 
 
 class LiveReviews:
@@ -26,8 +36,8 @@ class LiveReviews:
         self._output = output
         # An initial row beats a collected one of the same age.
         newest = partial(latest_per_key, keys=["review_id"], order=F.struct("version_at", "is_initial"))
-        self._reviews = IncrementalTable(spark, f"{output}/reviews", newest)
-        self._quarantine = IncrementalTable(spark, f"{output}/quarantine")
+        self._reviews = IncrementalTable(spark, f"{output}/reviews", _REVIEWS, ["review_id"], newest)
+        self._quarantine = IncrementalTable(spark, f"{output}/quarantine", f"{RAW_REVIEW_SCHEMA}, reason string")
 
     def start(
         self, raw: DataFrame, banks: DataFrame, initial: DataFrame | None = None, every: str | None = None
@@ -67,8 +77,8 @@ class LiveSentiment:
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
         newest = partial(latest_per_key, keys=["review_id"], order="collected_at")
-        self._verdicts = IncrementalTable(spark, f"{output}/verdicts", newest)
-        self._months = IncrementalTable(spark, f"{output}/months", partial(sum_per_key, keys=_MONTH))
+        self._verdicts = IncrementalTable(spark, f"{output}/verdicts", _VERDICTS, ["review_id"], newest)
+        self._months = IncrementalTable(spark, f"{output}/months", _MONTHS, _MONTH, partial(sum_per_key, keys=_MONTH))
 
     def start(
         self, raw: DataFrame, banks: DataFrame, model: SentimentModel, every: str | None = None
@@ -82,7 +92,7 @@ class LiveSentiment:
         arrived = with_polarity(model.classify(screen.clean(raw))).selectExpr(
             "review_id", "collected_at", f"{verdict} AS verdict"
         )
-        self._verdicts.add(batch, self._superseding(arrived))
+        self._verdicts.add(batch, self._superseding(materialize(arrived)))
         changes = (
             self._verdicts.increment(batch)
             .selectExpr("stack(2, 1, verdict, -1, replaced) AS (sign, verdict)")
@@ -102,9 +112,7 @@ class LiveSentiment:
 
     def _superseding(self, arrived: DataFrame) -> DataFrame:
         """The arrivals that are newer than what is stored, with the ``replaced`` verdict if there is one."""
-        if self._verdicts.is_empty():
-            return arrived.selectExpr("*", "if(false, verdict, NULL) AS replaced")
-        earlier = self._verdicts.unfolded().selectExpr("review_id", "struct(collected_at, verdict) AS earlier")
+        earlier = self._verdicts.matching(arrived).selectExpr("review_id", "struct(collected_at, verdict) AS earlier")
         return (
             arrived.join(earlier, "review_id", "left")
             .groupBy(*arrived.columns)

@@ -3,34 +3,48 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgerlens.sources.outputs import resolve
+from ledgerlens.sources.scratch import scratch_scope
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, under a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(resolve(spark, folder))
+    return _watcher(spark, files_per_batch).schema(schema).parquet(resolve(spark, folder))
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as ``"1 minute"``; with None, stop once the inbox is drained.
-
-    Progress is saved in ``output``, beside the tables whose batches it numbers. Keep the two together.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+def read_request_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each line of the JSON lines files that arrive, as ``request_body``, with its file's name and time."""
+    return (
+        _watcher(spark, files_per_batch)
+        .text(resolve(spark, folder))
+        .selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_modification_time AS received_at",
+            "value AS request_body",
+        )
+    )
 
 
 def start_batches(
     stream: DataFrame, apply: Callable[[str, DataFrame], object], output: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``apply(name, rows)`` for each batch. A batch that is replayed after a failure keeps its name."""
+    """Call ``apply(name, rows)`` ``every`` interval, such as ``"1 minute"``; with None, until the inbox is drained.
+
+    A batch that is replayed after a failure keeps its name, and its scratch tables go when it ends. Progress is
+    saved in ``output``, beside the tables whose batches it numbers. Keep the two together.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        apply(f"batch-{number}", rows)
+        with scratch_scope():
+            apply(f"batch-{number}", rows)
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{output}/progress")
+    return writer.trigger(**trigger).start()
+
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(on_batch), output, every)
+def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -61,7 +61,7 @@ def test_deliveries_in_any_order_give_the_batch_profiles(spark, odd_dir, tmp_pat
     feed = read_table(spark, odd_dir, "payments")
     for part in (2, 0, 2, 1):
         delivery = feed.where(f"pmod(xxhash64(transaction_id), 3) = {part}")
-        ProfileStore(spark, str(tmp_path), compact_every=1).apply(f"part {part}", delivery)
+        ProfileStore(spark, str(tmp_path), merge_from=2).apply(f"part {part}", delivery)
     assert_same(ProfileStore(spark, str(tmp_path)).read().drop(*DELIVERY_COLUMNS), customer_profiles(feed))
 
 

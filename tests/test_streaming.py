@@ -1,27 +1,37 @@
-"""Each stream is stopped after every delivery, and made to replay its last batch when it restarts."""
+"""Each stream is stopped after every delivery, and made to replay its last batch when it restarts.
+
+Before that it drains an empty inbox, which must read as an empty table; and no batch may leave a scratch table.
+"""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
+from ledgerlens.ml.models import load_model
 from ledgerlens.ml.scoring import DECISION, answer_requests, as_logged, with_decision
 from ledgerlens.ml.sentiment import WordWeightModel
 from ledgerlens.operators.profiles import customer_profiles
 from ledgerlens.schema import REQUEST_SCHEMA
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, table_path
 from ledgerlens.streaming.payments import FeedQuality, LiveProfiles, LiveRisk, TransactionIngest
 from ledgerlens.streaming.requests import LiveScoring, ScoringMonitor
 from ledgerlens.streaming.reviews import LiveReviews, LiveSentiment
-from ledgerlens.streaming.runner import read_inbox
+from ledgerlens.streaming.runner import read_inbox, read_request_inbox
 from tests.builders import at, banks, payment, payments, request_body, review, reviews, table
 from tests.compare import assert_same, by_key
 
 
 @pytest.fixture
 def stream(spark, tmp_path):
-    def run(job, deliveries, *arguments):
+    def run(job, deliveries, *arguments, initial_rows=0):
         """Feed ``deliveries`` to a job one by one, and return the job reopened for reading."""
         output = tmp_path / "output"
+        (tmp_path / "inbox").mkdir()
+        nothing = read_inbox(spark, f"{tmp_path}/inbox", deliveries[0].schema)
+        job(spark, str(output)).start(nothing, *arguments).awaitTermination()
+        empty = job(spark, str(output)).read()
+        scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
         for number, rows in enumerate(deliveries):
             if number:
                 # As if the process had died after writing the batch but before recording that it had.
@@ -30,6 +40,8 @@ def stream(spark, tmp_path):
             rows.write.parquet(f"{tmp_path}/inbox/{number}")
             arriving = read_inbox(spark, f"{tmp_path}/inbox", rows.schema)
             job(spark, str(output)).start(arriving, *arguments).awaitTermination()
+        assert empty.count() == initial_rows and empty.dtypes == job(spark, str(output)).read().dtypes
+        assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch
         return job(spark, str(output))
 
     return run
@@ -79,6 +91,32 @@ def test_every_request_is_answered_exactly_once(spark, odd_dir, champion, stream
     assert_same(answers, as_logged(answer_requests(requests, champion)))
 
 
+@pytest.mark.parametrize("job", [LiveScoring, ScoringMonitor])
+def test_scoring_streams_equal_the_batch_when_the_evidence_is_joined(spark, small_dir, large_tables, stream, job):
+    requests = read_table(spark, small_dir, "score_requests")
+    model = load_model(spark, table_path(small_dir, "saved_models"))
+    streamed, answers = stream(job, [requests], model).read(), answer_requests(requests, model)
+    if job is LiveScoring:
+        assert_same(streamed, as_logged(answers))
+    else:
+        assert streamed.groupBy().sum("requests", "high_risk").first() == (
+            answers.selectExpr("count(*)", "sum(is_high_risk)").first()
+        )
+
+
+def test_json_lines_are_scored_as_they_arrive(spark, champion, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    # The broken lines are made up for the test.
+    files = [[request_body(), '{"cut'], ["", request_body(debit_ratio=2), request_body(customer_id="c2")]]
+    for number, lines in enumerate(files):
+        (tmp_path / "inbox" / f"{number}.jsonl").write_text("\n".join(lines) + "\n")
+        arriving = read_request_inbox(spark, f"{tmp_path}/inbox")
+        LiveScoring(spark, f"{tmp_path}/output").start(arriving, champion).awaitTermination()
+    requests = table(spark, "request_body string", [(line,) for lines in files for line in lines])
+    streamed = LiveScoring(spark, f"{tmp_path}/output").read().drop("file_name", "received_at")
+    assert_same(streamed, as_logged(answer_requests(requests, champion)))
+
+
 def test_the_monitor_counts_a_late_request_in_its_own_hour(spark, champion, stream):
     first = table(spark, REQUEST_SCHEMA, [(1, at(0.1), request_body()), (2, at(100), "broken")])
     second = table(spark, REQUEST_SCHEMA, [(3, at(0.9), request_body()), (4, at(0.5), None)])
@@ -96,7 +134,7 @@ def test_an_old_review_never_replaces_a_newer_one(spark, stream):
     )
     first = reviews(spark, review("same age", "collected", 5), review("edited", "newest", 7), review("new", "first", 1))
     second = reviews(spark, review("edited", "older", 6), review("new", "second", 2), review("new", "", 3))
-    job = stream(LiveReviews, [first, second], banks(spark), stored)
+    job = stream(LiveReviews, [first, second], banks(spark), stored, initial_rows=2)
     texts = dict(job.read().select("review_id", "review_text").collect())
     assert texts == {"same age": "stored", "edited": "newest", "new": "second"}
     assert [row.reason for row in job.quarantined().collect()] == ["empty_text"]

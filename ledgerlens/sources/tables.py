@@ -6,14 +6,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numbers import parse_whole
+from ledgerlens.functions.numbers import parse_number, parse_whole
 from ledgerlens.functions.times import parse_time
-from ledgerlens.schema import TRANSACTION_HEADERS, require_columns
+from ledgerlens.schema import MISSING_TOKENS, TRANSACTION_HEADERS, require_columns
 from ledgerlens.sources import files
 from ledgerlens.sources.outputs import CSV_READ_OPTIONS, SCHEMA_FILE, resolve
 from ledgerlens.sources.scratch import materialize
 
 ROW_POSITION = "row_position"
+QUOTE_BLOCK_LINES = 1 << 16
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -55,13 +56,17 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     """The given columns of a headered CSV table, bound by name. A value that does not parse is null.
 
     Header names of deliveries, such as ``CustomerId``, are understood too. Only a table that a job wrote may
-    have line breaks inside fields: it comes in many files, whereas another may be one that must be split.
+    have line breaks inside fields: it comes in many files, whereas another may be one that must be split. And
+    only in another do the ``MISSING_TOKENS``, such as ``NA``, mean null; a job's own tables lose no text.
     """
     path = resolve(spark, path)
     reader = spark.read.format("csv").options(**CSV_READ_OPTIONS, enforceSchema=False)
-    text = _load(spark, reader.option("multiLine", files.exists(spark, f"{path}/{SCHEMA_FILE}")), path)
+    is_own = files.exists(spark, f"{path}/{SCHEMA_FILE}")
+    text = _load(spark, reader.option("multiLine", is_own), path)
     text = text.withColumnsRenamed({header: name for name, header in TRANSACTION_HEADERS.items()})
     require_columns(text, types, "CSV")
+    if not is_own:
+        text = text.withColumns({name: F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name)) for name in types})
     return text.select(*[_typed(name, kind).alias(name) for name, kind in types.items()])
 
 
@@ -70,13 +75,14 @@ def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumnRenamed("line_text", "request_body")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """The text files at ``path`` as ``(file_name, line_no, line_text)``, lines counted from 1.
 
     Lines are numbered within each split of a file and then shifted by the lines of the earlier splits, so
-    a huge file is still read by many tasks. ``file_name`` is the file's full path.
+    a huge file is still read by many tasks. ``file_name`` is the file's full path. Lines end at
+    ``separator``, by default at any of the usual line ends.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(resolve(spark, path))
+    text = spark.read.option("recursiveFileLookup", True).text(resolve(spark, path), lineSep=separator)
     lines = materialize(
         text.selectExpr(
             "_metadata.file_path AS file_name",
@@ -96,6 +102,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_deliveries(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """CSV files as numbered lines of one record each. With ``multiline``, quoted fields may hold line breaks.
+
+    Spark's own reader would then give each file to one task. Here a line continues a record if an odd number of
+    quotes precede it, which is counted in blocks of lines. A record takes the number of its first line.
+    """
+    if not multiline:
+        return read_lines(spark, path)
+    lines = read_lines(spark, path, "\n").selectExpr(
+        "*", f"line_no DIV {QUOTE_BLOCK_LINES} AS block", """regexp_count(line_text, '"') % 2 AS flips"""
+    )
+    block = ["file_name", "block"]
+    earlier_blocks = F.sum("flips").over(Window.partitionBy("file_name").orderBy("block")) - F.col("flips")
+    shifts = lines.groupBy(block).agg(F.sum("flips").alias("flips")).select(*block, earlier_blocks.alias("shift"))
+    before = F.col("shift") + F.sum("flips").over(Window.partitionBy(block).orderBy("line_no")) - F.col("flips")
+    marked = lines.join(shifts, block).withColumn("before", before)
+    spanning = (
+        marked.where("before % 2 = 1 OR flips = 1")
+        .groupBy("file_name", F.expr("before DIV 2"))
+        .agg(F.expr("sort_array(collect_list(struct(line_no, line_text))) AS parts"))
+        .selectExpr("file_name", "parts[0].line_no AS line_no", r"array_join(parts.line_text, '\n') AS line_text")
+    )
+    records = marked.where("before % 2 = 0 AND flips = 0").select(spanning.columns).union(spanning)
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
 def _load(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
     try:
         return reader.load(resolve(spark, path))
@@ -108,4 +140,6 @@ def _load(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
 def _typed(name: str, kind: str) -> Column:
     if kind in ("int", "bigint"):
         return parse_whole(F.col(name), kind)
+    if kind == "double":
+        return parse_number(F.col(name))
     return parse_time(name) if kind == "timestamp" else F.expr(f"try_cast(`{name}` AS {kind})")

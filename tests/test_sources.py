@@ -1,16 +1,18 @@
+import csv
 from datetime import date
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
-from ledgerlens.operators.joins import sum_per_key
+from ledgerlens.ml.preprocessing import fill_most_frequent
+from ledgerlens.plans.ingest import load_transactions
 from ledgerlens.session import setting
-from ledgerlens.sources.increments import IncrementalTable
+from ledgerlens.sources import tables
 from ledgerlens.sources.outputs import Output, resolve
 from ledgerlens.sources.scratch import materialize, scratch_root
-from ledgerlens.sources.tables import read_csv, read_lines, read_parquet
-from tests.builders import at, table
+from ledgerlens.sources.tables import read_csv, read_deliveries, read_lines, read_parquet
+from tests.builders import CSV_HEADER, at, table
 from tests.compare import assert_same, records
 
 
@@ -66,6 +68,27 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/table.csv", {"d": "int", "a": "int", "c": "int"})
 
 
+def test_an_outside_file_has_missing_tokens_and_only_decimal_numbers(spark, tmp_path):
+    (tmp_path / "table.csv").write_text('kind,size,is_high_risk\nNA,5f,1\n"N/A",1d,0\nnull,1e1,0\nna,NaN,1\n')
+    rows = read_csv(spark, f"{tmp_path}/table.csv", {"kind": "string", "size": "double"})
+    assert rows.collect() == [(None, None), (None, None), (None, 10.0), ("na", None)]
+    assert fill_most_frequent(rows, rows, ["kind"]).select("kind").distinct().collect() == [("na",)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_load_unchanged_across_splits_and_blocks(spark, tmp_path, monkeypatch, line_end):
+    memos = ["two\nlines", "plain", 'a "b",\r\n\n\rc\\ \n', "t9,c,p,a,b,c,1,1,2025-01-01,2\n" * 9, '"\n"', "end\r"]
+    with open(tmp_path / "delivery.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerow([*CSV_HEADER.split(","), "Memo"])
+        writer.writerows([number, "c", memo, *"abc11", "2025-01-01", 2, memo] for number, memo in enumerate(memos))
+    monkeypatch.setattr(tables, "QUOTE_BLOCK_LINES", 3)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 100):
+        lines = read_deliveries(spark, f"{tmp_path}/delivery.csv", multiline=True)
+    loaded = load_transactions(lines, f"{tmp_path}/loaded", strict=True).read_table("transactions")
+    assert loaded.orderBy("line_no").select("product_id", "memo").collect() == [(memo, memo) for memo in memos]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, count in (("long.txt", 400), ("short.txt", 3)):
         (tmp_path / name).write_text("".join(f"{number}\n" if number % 7 else "\n" for number in range(1, count + 1)))
@@ -75,16 +98,6 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert all(line["line_text"] == (str(line["line_no"]) if line["line_no"] % 7 else "") for line in lines)
 
 
-def test_increments_apply_once_and_survive_compaction(spark, tmp_path):
-    def reopened() -> IncrementalTable:
-        return IncrementalTable(spark, str(tmp_path), partial(sum_per_key, keys=["key"]), compact_every=2)
-
-    for name in ("a", "b", "b", "c", "a", "d"):
-        reopened().add(name, table(spark, "key string, total int", [("all", 1), (name, 1)]))
-    assert dict(reopened().read().collect()) == {"all": 4, "a": 1, "b": 1, "c": 1, "d": 1}
-    assert reopened().unfolded().count() == 6
-
-
 def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 

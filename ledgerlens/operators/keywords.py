@@ -1,11 +1,8 @@
 """The words and two-word phrases that mark each bank's reviews."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import named
 from ledgerlens.functions.text import neighbour_pairs, words
 from ledgerlens.operators.joins import join_table
 from ledgerlens.operators.lookup import Lookup
@@ -14,8 +11,7 @@ from ledgerlens.sources.scratch import materialize
 
 TOP_TERMS = 20
 COMMON_SHARE = 0.02
-# Spark's limit on the entries of a frequent-items sketch.
-MAX_SKETCH_ITEMS = 1_000_000
+SKETCH_CELLS = 1 << 15
 
 
 def with_terms(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -32,7 +28,7 @@ def with_terms(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def top_terms(reviews: DataFrame, lexicon: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     """Each bank's ``top`` terms by mean TF-IDF, with smoothed IDF and each review scaled to unit length."""
-    texts = with_terms(reviews.select(BANK, "review_id", "review_text"), lexicon)
+    texts = materialize(with_terms(reviews.select(BANK, "review_id", "review_text"), lexicon).drop("review_text"))
     bank_key = F.col(BANK).cast("string")
     sizes = Lookup(reviews.groupBy(bank_key.alias("key")).agg(F.expr("count(*) AS value")))
 
@@ -59,23 +55,19 @@ def top_terms(reviews: DataFrame, lexicon: DataFrame, top: int = TOP_TERMS) -> D
 
 
 def common_terms(reviews: DataFrame, lexicon: DataFrame, share: float = COMMON_SHARE) -> DataFrame:
-    """Estimate the terms found in at least ``share`` of a bank's reviews, whatever the vocabulary's size.
+    """The terms found in at least ``share`` of a bank's reviews, without counting its whole vocabulary.
 
-    Every such term is reported and none below half that share. ``reviews`` is off by at most a quarter of
-    that share of ``bank_reviews``, which is exact.
+    A first pass counts into ``SKETCH_CELLS`` hashed cells per bank. No term is commoner than its cell, so the
+    second pass counts only the terms of common cells, and its figures are exact.
     """
-    texts = with_terms(reviews.select(BANK, "review_text"), lexicon)
-    figures = {"bank_reviews": "count(*)", "mean_terms": "avg(size(array_distinct(terms)))"}
-    sizes = materialize(texts.groupBy(BANK).agg(*named(figures)))
-    uses = texts.selectExpr(BANK, "explode(array_distinct(terms)) AS term")
-
-    # A frequent-items sketch of n entries is off by less than 4 / n of all that it was fed.
-    tolerance = share / 4
-    items = math.ceil(4 * max(sizes.agg(F.max("mean_terms")).first()[0] or 0, 1) / tolerance)
-    if items <= MAX_SKETCH_ITEMS:
-        sketches = uses.groupBy(BANK).agg(F.expr(f"approx_top_k(term, {items // 4}, {items}) AS found"))
-        counts = sketches.selectExpr(BANK, "inline(found) AS (term, reviews)")
-    else:
-        counts = uses.groupBy(BANK, "term").agg(F.expr("count(*) AS reviews"))
-    is_common = F.col("reviews") >= (share - tolerance) * F.col("bank_reviews")
-    return counts.join(sizes, BANK).where(is_common).select(BANK, "term", "reviews", "bank_reviews")
+    uses = with_terms(reviews.select(BANK, "review_id", "review_text"), lexicon)
+    uses = uses.selectExpr(BANK, "review_id", "explode(array_distinct(terms)) AS term")
+    uses = uses.withColumn("cell", F.pmod(F.hash("term"), F.lit(SKETCH_CELLS)))
+    bank_key = F.col(BANK).cast("string")
+    sizes = Lookup(reviews.groupBy(bank_key.alias("key")).agg(F.expr("count(*) AS value")))
+    cells = sizes.one(uses.groupBy(BANK, "cell").agg(F.expr("count(*) AS reviews")), {"bank_reviews": bank_key})
+    is_common = F.col("reviews") / F.col("bank_reviews") >= share
+    cells = materialize(cells.where(is_common))
+    candidates = join_table(uses, cells, [BANK, "cell"], key_rows="reviews", spread_by=["review_id"])
+    counts = candidates.groupBy(BANK, "term", "bank_reviews").agg(F.expr("count(*) AS reviews"))
+    return counts.where(is_common).select(BANK, "term", "reviews", "bank_reviews")

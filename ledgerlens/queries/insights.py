@@ -73,7 +73,7 @@ def negative_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms found in at least 2% of each bank's negative reviews, from a sketch."""
+    """The terms found in at least 2% of each bank's negative reviews, narrowed down by a sketch."""
     common = keywords.common_terms(_negative(spark, data_dir), _lexicon(spark, data_dir))
     return common.withColumnRenamed("bank_reviews", "negative_reviews")
 

@@ -91,10 +91,12 @@ def test_complaint_terms(spark, folder):
         assert abs(row["reviews"] - exact[key]["reviews"]) <= 0.01 * row["negative_reviews"]
 
 
-@pytest.mark.parametrize("sketch_items", [keywords.MAX_SKETCH_ITEMS, 0], ids=["sketched", "counted"])
-def test_common_terms_in_a_vocabulary_far_larger_than_the_sketch(spark, small_dir, monkeypatch, sketch_items):
-    monkeypatch.setattr(keywords, "MAX_SKETCH_ITEMS", sketch_items)
+@pytest.mark.parametrize("cells", [keywords.SKETCH_CELLS, 7])
+def test_common_terms_with_a_huge_vocabulary_and_one_very_long_review(spark, small_dir, monkeypatch, cells):
+    monkeypatch.setattr(keywords, "SKETCH_CELLS", cells)
     text = "concat('u', id, if(id % 50 = 0, ' common ', ' '), 'v', id, if(id % 101 = 0, ' rare', ''))"
-    rows = spark.range(20_000, numPartitions=6).selectExpr("1 AS bank_id", f"{text} AS review_text")
-    (found,) = keywords.common_terms(rows, read_table(spark, small_dir, "review_lexicon")).collect()
-    assert (found.term, found.reviews) == ("common", pytest.approx(400, abs=100))
+    rows = spark.range(20_000, numPartitions=6).selectExpr("1 AS bank_id", "id AS review_id", f"{text} AS review_text")
+    wordy = spark.range(1).selectExpr("2", "-1", "array_join(sequence(1, 3000), ' ')")
+    found = keywords.common_terms(rows.union(wordy), read_table(spark, small_dir, "review_lexicon")).collect()
+    assert [row for row in found if row.bank_id == 1] == [(1, "common", 400, 20_000)]
+    assert [row[2:] for row in found if row.bank_id == 2] == [(1, 1)] * (3000 + 2999)

@@ -21,7 +21,7 @@ from ledgerlens.functions.columns import row_per_variant
 from ledgerlens.functions.numbers import sigmoid
 from ledgerlens.ml.preprocessing import MODEL_INPUTS, SCOPE, per_scope, scope_of_row
 from ledgerlens.operators.targets import balanced_weights
-from ledgerlens.schema import TARGET
+from ledgerlens.schema import CUSTOMER, TARGET
 from ledgerlens.sources.scratch import materialize
 
 MAX_PASSES = 100
@@ -77,7 +77,7 @@ class Logistic:
             F.struct(F.lit(number).alias("candidate"), scorer.probability().alias("probability"))
             for number, scorer in zip(candidates, scorers)
         ]
-        return materialize(row_per_variant(design, scores).drop(*MODEL_INPUTS))
+        return materialize(row_per_variant(design, scores).drop(CUSTOMER, *MODEL_INPUTS))
 
 
 def fit_together(

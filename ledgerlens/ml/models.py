@@ -54,19 +54,22 @@ class RiskModel:
             "model_family": family,
             "parameters": parameters or {},
             "target": TARGET,
-            "threshold": threshold,
             "numeric_predictors": list(NUMERIC_PREDICTORS),
             "categorical_predictors": list(CATEGORICAL_PREDICTORS),
             "excluded_columns": list(EXCLUDED_COLUMNS),
             "input_schema": dict(PREDICTOR_TYPES),
             "output_schema": {"probability": "double"},
         }
-        return cls(stages, manifest)
+        return cls(stages, manifest).with_threshold(threshold)
 
     @classmethod
     def load(cls, version: Version) -> "RiskModel":
         return cls(PipelineModel.load(version.path("model")), version.read_json("manifest.json"))
 
+    def with_threshold(self, threshold: float) -> "RiskModel":
+        """The same model, deciding for high risk from another probability up."""
+        return RiskModel(self.stages, {**self.manifest, "threshold": checked_threshold(threshold)})
+
     def save(self, version: Version) -> None:
         """Store preprocessing, classifier and manifest; publishing the version makes them the champion."""
         self.stages.save(version.path("model"))
@@ -100,6 +103,13 @@ class RiskModel:
         return scored.withColumn(output, chance).selectExpr(*[f"`{name}`" for name in (*profiles.columns, output)])
 
 
+def checked_threshold(threshold: float) -> float:
+    """A decision threshold, which must be a probability."""
+    if not 0 <= threshold <= 1:
+        raise ValueError(f"A threshold must lie from 0 to 1, not at {threshold}.")
+    return float(threshold)
+
+
 def load_model(spark: SparkSession, location: str, alias: str = CHAMPION) -> RiskModel:
     """Load one of the models that ``load_models`` finds at ``location``."""
     return load_models(spark, location, [alias])[alias]

@@ -22,7 +22,7 @@ from ledgerlens.functions.numbers import finite_sql
 from ledgerlens.operators.lookup import Lookup
 from ledgerlens.operators.medians import exact_median
 from ledgerlens.operators.targets import check_target
-from ledgerlens.schema import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS, TARGET
+from ledgerlens.schema import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS, TARGET, require_columns
 from ledgerlens.session import in_parallel, over_tasks
 
 SCOPE = "scope"
@@ -51,9 +51,22 @@ def per_scope(values: Sequence[float]) -> str:
     return literals[0] if len(literals) == 1 else f"get(array({', '.join(literals)}), {SCOPE})"
 
 
-def fit_preprocessor(rows: DataFrame, scopes: int = 1) -> PipelineModel:
-    """Learn the stages that add ``MODEL_INPUTS``, from labelled rows."""
-    stages = [MedianScaler(scopes=scopes), EvidenceEncoder(fill_nulls=True, scopes=scopes)]
+def fit_preprocessor(
+    rows: DataFrame,
+    scopes: int = 1,
+    numeric: Sequence[str] = NUMERIC_PREDICTORS,
+    categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+) -> PipelineModel:
+    """Learn the stages that add ``scaled_<numeric>`` and ``woe_<categorical>``; by default ``MODEL_INPUTS``.
+
+    Fails if a listed column is absent, or unless the rows are all labelled and have both classes.
+    """
+    require_columns(rows, [*numeric, *categorical, TARGET], "modelling")
+    stages = [MedianScaler(numeric, scopes)] if numeric else []
+    if categorical:
+        stages.append(EvidenceEncoder(categorical, fill_nulls=True, scopes=scopes))
+    else:
+        check_target(rows, strict=True)
     return PipelineModel(in_parallel(rows.sparkSession, [partial(stage.fit, rows) for stage in stages]))
 
 

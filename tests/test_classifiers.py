@@ -2,9 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.ml import forest
 from ledgerlens.ml.forest import Forest
 from ledgerlens.ml.logistic import Logistic, fit_together
-from ledgerlens.ml.tuning import FULL_GRID, LOGISTIC_GRID, cross_validate
+from ledgerlens.ml.preprocessing import MODEL_INPUTS
+from ledgerlens.ml.tuning import FULL_GRID, LOGISTIC_GRID, cross_validate, fit_models
 from ledgerlens.operators.sampling import with_folds
 from ledgerlens.operators.targets import model_frame
 from ledgerlens.queries import modelling
@@ -13,7 +15,7 @@ from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.tables import read_table
 from tests.brute_force import auc, logistic_chances
 from tests.builders import modelling_table, table
-from tests.compare import by_key, records
+from tests.compare import assert_same, by_key, records
 
 
 def labels_of(rows: list[dict]) -> list[int]:
@@ -89,11 +91,25 @@ def test_forest_holds_up_on_held_out_customers(spark, data_dir):
     assert auc(labels_of(test), [row["probability"] for row in test]) >= max(0.78, linear - 0.04)
 
 
-def test_forest_size_is_bounded_however_large_the_table():
-    deep = Forest(max_depth=None)
-    assert deep.smallest_leaf(deep.max_leaves) == 1
-    assert 10**10 / deep.smallest_leaf(10**10) <= deep.max_leaves
-    assert Forest(max_depth=8, min_leaf=3).smallest_leaf(10**10) == 3
+def test_a_deep_forest_on_many_rows_has_the_requested_leaf(spark):
+    inputs = [f"double(hash(id, {place})) AS {name}" for place, name in enumerate(MODEL_INPUTS)]
+    design = spark.range(30_000).selectExpr("string(id) AS customer_id", "int(id % 10 = 0) AS is_high_risk", *inputs)
+    grown = Forest(1, None, min_leaf=1).fit(design).stages[-1]
+    assert grown.getMinInstancesPerNode() == 1
+    # A root has seen a bootstrap sample of the rows of its fit.
+    bounded = Forest(1, 2, max_rows=10_000).fit(design).stages[-1]
+    for model, class_rows in ((grown, [27_000, 3_000]), (bounded, [9_000, 1_000])):
+        assert list(model.trees[0]._java_obj.rootNode().impurityStats().stats()) == pytest.approx(class_rows, rel=0.1)
+
+
+def test_the_order_of_the_rows_does_not_change_a_forest(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_ROWS_PER_TASK", 50)
+    rows = materialize(model_frame(modelling_table(spark)))
+    (first,), (second,) = (
+        fit_models(layout, [Forest(10, max_rows=200)]) for layout in (rows, rows.orderBy("active_days").repartition(5))
+    )
+    assert first.manifest["parameters"]["max_rows"] == 200
+    assert_same(first.score(rows), second.score(rows))
 
 
 def test_the_full_grid_has_22_distinct_candidates():

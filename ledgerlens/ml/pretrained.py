@@ -1,6 +1,7 @@
 """Applying a pretrained language model to reviews. The caller supplies the model; none is bundled."""
 
 import posixpath
+from base64 import b64decode
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -9,21 +10,26 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import join_table
+from ledgerlens.schema import require_columns
+from ledgerlens.session import shuffle_partitions
 from ledgerlens.sources.outputs import resolve
+from ledgerlens.sources.scratch import materialize
 
 MAX_TOKENS = 512
 BATCH_SIZE = 32
 MAX_MODEL_BYTES = 1 << 30
+MODEL_COLUMNS = ("model_name", "max_tokens", "tokenizer_json", "network_base64")
 
 Predictor = Callable[[list[str]], Sequence[float]]
 
 
 @dataclass(frozen=True)
 class BatchedTextModel:
-    """A sentiment model that runs in Python on the executors, without a shuffle.
+    """A sentiment model that runs in Python on the executors, once per distinct text.
 
-    ``load`` is called once per task, and returns a function from a batch of texts to their chances of
-    being positive.
+    A network costs far more than a shuffle, and short reviews repeat a lot. ``load`` is called once per task, and
+    returns a function from a batch of texts to their chances of being positive.
     """
 
     name: str
@@ -38,39 +44,52 @@ class BatchedTextModel:
         def chance_of_praise(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
             predict = load()
             for chunk in chunks:
-                # Short reviews repeat a lot, and texts of like length waste little padding in a batch.
-                places, texts = pd.factorize(chunk.fillna(""))
-                by_length = np.argsort([len(text) for text in texts])
-                chances = np.empty(len(texts))
-                for start in range(0, len(texts), batch_size):
-                    batch = by_length[start : start + batch_size]
-                    chances[batch] = predict(list(texts[batch]))
-                yield pd.Series(chances[places])
+                batches = (chunk[start : start + batch_size].tolist() for start in range(0, len(chunk), batch_size))
+                yield pd.Series(np.concatenate([predict(texts) for texts in batches]))
 
         verdict = {
             "model_label": F.expr("if(_praise >= 0.5, 'POSITIVE', 'NEGATIVE')"),
             "sentiment_score": F.expr("greatest(_praise, 1 - _praise)"),
         }
-        return reviews.withColumn("_praise", chance_of_praise("review_text")).withColumns(verdict).drop("_praise")
+        keyed = reviews.withColumn("_text", F.coalesce("review_text", F.lit("")))
+        # The stated width spreads the inference, and texts of like length waste little padding in a batch.
+        texts = keyed.select("_text").distinct().repartition(shuffle_partitions(reviews.sparkSession))
+        chances = texts.sortWithinPartitions(F.length("_text")).select(
+            F.sha2("_text", 256).alias("_digest"), chance_of_praise("_text").alias("_praise")
+        )
+        joined = join_table(keyed.withColumn("_digest", F.sha2("_text", 256)), materialize(chances), ["_digest"])
+        return joined.select(*reviews.columns, "_praise").withColumns(verdict).drop("_praise")
 
 
-def onnx_model(
-    spark: SparkSession, path: str, max_tokens: int = MAX_TOKENS, batch_size: int = BATCH_SIZE
-) -> BatchedTextModel:
+def onnx_model(spark: SparkSession, path: str, max_tokens: int = MAX_TOKENS) -> BatchedTextModel:
     """A two-class sequence classifier exported to ONNX, with its ``tokenizer.json`` in the same folder.
 
     The network's first output is the logits of negative and positive. Texts are cut to ``max_tokens``, the
     longest input that it takes. The executors need ``onnxruntime`` and ``tokenizers``.
     """
-    tokenizer_path = posixpath.join(posixpath.dirname(path), "tokenizer.json")
-    model_files = spark.sparkContext.broadcast([_read_model_file(spark, each) for each in (path, tokenizer_path)])
+    tokenizer = _read_model_file(spark, posixpath.join(posixpath.dirname(path), "tokenizer.json"))
+    return _network(spark, posixpath.basename(path), _read_model_file(spark, path), tokenizer.decode(), max_tokens)
+
+
+def stored_model(table: DataFrame) -> BatchedTextModel:
+    """Like ``onnx_model``, from the row of a model table that has the smallest ``model_name``."""
+    require_columns(table, MODEL_COLUMNS, "language model")
+    fitting = table.where(F.length("network_base64") + F.length("tokenizer_json") <= MAX_MODEL_BYTES)
+    if (row := fitting.orderBy("model_name").first()) is None:
+        raise ValueError("The language model table has no model that is small enough to broadcast.")
+    network = b64decode(row.network_base64)
+    return _network(table.sparkSession, row.model_name, network, row.tokenizer_json, row.max_tokens)
+
+
+def _network(spark: SparkSession, name: str, onnx: bytes, tokenizer_json: str, max_tokens: int) -> BatchedTextModel:
+    model_files = spark.sparkContext.broadcast((onnx, tokenizer_json))
 
     def load() -> Predictor:
         import onnxruntime
         from tokenizers import Tokenizer
 
         network, vocabulary = model_files.value
-        tokenizer = Tokenizer.from_str(vocabulary.decode())
+        tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.enable_truncation(max_tokens)
         tokenizer.enable_padding(pad_id=(tokenizer.padding or {}).get("pad_id", 0))
         options = onnxruntime.SessionOptions()
@@ -89,7 +108,7 @@ def onnx_model(
 
         return predict
 
-    return BatchedTextModel(posixpath.basename(path), load, batch_size)
+    return BatchedTextModel(name, load)
 
 
 def _read_model_file(spark: SparkSession, path: str) -> bytes:

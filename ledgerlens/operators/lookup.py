@@ -18,8 +18,8 @@ INLINE_ENTRY_BYTES = 4 << 10
 class Lookup:
     """A table of ``key`` (a distinct string) and ``value``; a null or absent key gives null.
 
-    A table that measures small becomes part of the query plan, which also works inside array functions
-    and on streams. A larger one is stored and joined.
+    A table that measures small becomes part of the query plan, which also works inside array functions.
+    A larger one is stored and joined.
     """
 
     def __init__(self, table: DataFrame):
@@ -59,15 +59,15 @@ class Lookup:
         """Add the array of the values of an array of keys, position by position."""
         if self._maps is not None:
             return rows.withColumn(name, F.transform(keys, self._inline))
-        rows = rows.withColumn("_keys", keys).withColumn("_list", F.sha2(F.to_json("_keys"), 256))
-        lists = rows.select("_list", "_keys").distinct()
-        found = join_table(
-            lists.select("_list", F.posexplode("_keys").alias("position", "key")), self.table, ["key"], "left"
+        # Storing the rows computes their keys once, and fixes the numbers by which the values find them again.
+        numbered = materialize(rows.withColumns({"_keys": keys, "_row": F.monotonically_increasing_id()}))
+        uses = numbered.select("_row", F.posexplode("_keys").alias("position", "key"))
+        values = (
+            join_table(uses, self.table, ["key"], "left", spread_by=["_row", "position"])
+            .groupBy("_row")
+            .agg(F.expr("sort_array(collect_list(struct(position, value))).value").alias(name))
         )
-        values = found.groupBy("_list").agg(
-            F.expr("sort_array(collect_list(struct(position, value))).value").alias(name)
-        )
-        joined = join_table(rows.drop("_keys"), materialize(values), ["_list"], "left").drop("_list")
+        joined = numbered.drop("_keys").join(values, "_row", "left").drop("_row")
         return joined.withColumn(name, F.coalesce(name, constant([], f"array<{self._value_type}>")))
 
     def _inline(self, key: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.ml.pretrained import stored_model
 from ledgerlens.ml.sentiment import WordWeightModel, learn_word_weights
 from ledgerlens.operators.reviews import ReviewScreen, integrity_report, with_polarity
 from ledgerlens.operators.sampling import with_split
@@ -32,6 +33,12 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("review_id", "collected_at", "words_read", "model_label", "sentiment_score").distinct()
 
 
+def review_sentiment_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied language model's verdict on every collected version of a review."""
+    verdicts = stored_model(read_table(spark, data_dir, "language_model")).classify(_collected(spark, data_dir))
+    return verdicts.select("review_id", "collected_at", "model_label", "sentiment_score").distinct()
+
+
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model learned from four fifths of the stored verdicts, and its answer for each of them."""
     is_positive = F.expr("int(sentiment_label = 'positive')")

@@ -109,6 +109,7 @@ _ADDED = {
     "saved_models": [],
     "banks": [],
     "sentiment_weights": [],
+    "language_model": [],
 }
 
 

@@ -1,13 +1,20 @@
 import math
+from base64 import b64decode
 
+import numpy as np
 import pytest
+from onnxruntime import InferenceSession
+from tokenizers import Tokenizer
 
 from ledgerlens.ml.pretrained import BatchedTextModel
 from ledgerlens.ml.sentiment import WordWeightModel
+from ledgerlens.operators import lookup
 from ledgerlens.operators.reviews import ReviewScreen, upsert, with_polarity
 from ledgerlens.operators.themes import GENERAL_THEME, THEME_COLUMNS, TopicMatcher, with_theme
-from ledgerlens.queries.reviews import sentiment_classifier
+from ledgerlens.queries.reviews import review_sentiment_pretrained, sentiment_classifier
 from ledgerlens.queries.reviews_sql import STORED_POLARITY
+from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.tables import read_table
 from tests.builders import at, banks, review, reviews, table
 from tests.compare import assert_same, by_key, records, run_sql
 
@@ -97,3 +104,28 @@ def test_learned_sentiment_holds_up_on_held_out_reviews(spark, request, tables):
     test = [row for row in rows if row["split_name"] == "test"]
     assert len(test) == math.ceil(len(rows) / 5)
     assert sum(row["predicted_label"] == row["true_label"] for row in test) >= 0.8 * len(test)
+
+
+def test_the_language_model_answers_each_review_as_it_would_alone_and_follows_the_stars(spark, small_dir, odd_dir):
+    model = read_table(spark, small_dir, "language_model").first()
+    tokenizer, network = Tokenizer.from_str(model.tokenizer_json), InferenceSession(b64decode(model.network_base64))
+    found, agreements = by_key(review_sentiment_pretrained(spark, odd_dir), "review_id", "collected_at"), []
+    collected = by_key(read_table(spark, odd_dir, "app_reviews").distinct(), "review_id", "collected_at")
+    assert found.keys() == collected.keys()
+    for key, row in collected.items():
+        *ids, end_mark = tokenizer.encode(row["review_text"] or "").ids
+        ids = np.array([[*ids[: model.max_tokens - 1], end_mark]])
+        blame, praise = network.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0]
+        assert found[key]["model_label"] == ("POSITIVE" if praise >= blame else "NEGATIVE")
+        assert found[key]["sentiment_score"] == pytest.approx(1 / (1 + math.exp(-abs(praise - blame))), abs=1e-4)
+        agreements += [(praise > blame) == (row["rating"] == 5)] * (row["rating"] in (1, 5))
+    assert np.mean(agreements) > 0.75
+
+
+def test_a_large_vocabulary_is_joined_after_one_tokenising_pass(spark, large_tables, monkeypatch):
+    model, stored = WordWeightModel(table(spark, "word string, weight double", [("good", 1.0), ("bad", -3.0)])), []
+    monkeypatch.setattr(lookup, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    verdicts = model.classify(materialize(texts(spark, "Good, good BAD", "good", None)))
+    assert sorted(verdicts.select("words_read", "model_label").collect()) == [(0, "POSITIVE"), (1, "POSITIVE"), (3, "NEGATIVE")]
+    plans = [step._jdf.queryExecution().optimizedPlan().toString() for step in (*stored, verdicts)]
+    assert sum(plan.count("regexp_replace") for plan in plans) == 1

@@ -8,26 +8,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.ml.models import CHAMPION, load_model
-from ledgerlens.ml.pretrained import onnx_model
+from ledgerlens.ml.forest import MAX_ROWS
+from ledgerlens.ml.models import CHAMPION, load_model, load_models
+from ledgerlens.ml.pretrained import MODEL_COLUMNS, onnx_model, stored_model
 from ledgerlens.ml.segments import CLUSTERS
 from ledgerlens.ml.sentiment import SentimentModel, WordWeightModel
-from ledgerlens.ml.tuning import FULL_GRID, LOGISTIC_GRID, ONE_PER_FAMILY
+from ledgerlens.ml.tuning import FULL_GRID, LOGISTIC_GRID, ONE_PER_FAMILY, with_forest_rows
 from ledgerlens.operators.metrics import usable_scores
 from ledgerlens.operators.profiles import customer_profiles
 from ledgerlens.plans import features, ingest, review_store, risk_chain, scoring, training
 from ledgerlens.plans import reviews as review_jobs
 from ledgerlens.plans.profile_store import ProfileStore
 from ledgerlens.queries.catalogue import REPORTS
-from ledgerlens.schema import CUSTOMER, PAYMENT_SCHEMA, PREDICTOR_TYPES, RAW_REVIEW_SCHEMA, REQUEST_SCHEMA
+from ledgerlens.schema import (
+    CUSTOMER,
+    PAYMENT_SCHEMA,
+    PREDICTOR_TYPES,
+    RAW_REVIEW_SCHEMA,
+    REQUEST_SCHEMA,
+    RISK_THRESHOLD,
+)
 from ledgerlens.session import build_session
 from ledgerlens.sources.outputs import Output, Version
 from ledgerlens.sources.scratch import materialize
-from ledgerlens.sources.tables import read_csv, read_lines, read_parquet, read_request_lines, with_row_position
+from ledgerlens.sources.tables import read_csv, read_deliveries, read_parquet, read_request_lines, with_row_position
 from ledgerlens.streaming.payments import FeedQuality, LiveProfiles, LiveRisk, TransactionIngest
 from ledgerlens.streaming.requests import LiveScoring, ScoringMonitor
 from ledgerlens.streaming.reviews import LiveReviews, LiveSentiment
-from ledgerlens.streaming.runner import read_inbox
+from ledgerlens.streaming.runner import read_inbox, read_request_inbox
 
 SHOWN_ROWS = 50
 GRIDS = {"full": FULL_GRID, "logistic": LOGISTIC_GRID, "quick": ONE_PER_FAMILY}
@@ -52,13 +60,16 @@ OPTIONS = {
     "deliveries": {"help": "a transaction CSV file, or a folder of them"},
     "delivery": {"help": "name of this delivery; a name that was applied before changes nothing"},
     "every": {"help": "batch interval, such as '1 minute'; without it, drain the inbox and stop"},
+    "feature_file": {"help": "the customer_features of build-features, instead of --payments"},
+    "forest_rows": {"help": "the most labelled rows that a forest is fitted on", "type": int},
     "grid": {"help": "the candidates to tune", "choices": GRIDS},
-    "inbox": {"help": "folder in which Parquet files arrive"},
+    "inbox": {"help": "folder in which the files arrive"},
     "initial": {"help": "Parquet table of reviews that a new store starts from"},
     "input_format": {"help": "how the requests are stored", "choices": ("parquet", "jsonl")},
     "job": {"help": "the command that keeps the table", "choices": LIVE_TABLES},
     "lexicon": {"help": "Parquet table of theme, driver and stop keywords"},
     "model": {"help": "output folder of train, or a Parquet table of linear models"},
+    "multiline": {"help": "let quoted fields hold line breaks", "action": "store_true"},
     "name": {"help": "one of: %(choices)s", "choices": REPORTS, "metavar": "NAME"},
     "output": {"help": "folder to publish to"},
     "payments": {"help": "Parquet table of raw payments"},
@@ -67,10 +78,12 @@ OPTIONS = {
     "reviews": {"help": "Parquet table of reviews"},
     "run_name": {"help": "name of this run; give it again to resume"},
     "scores": {"help": "Parquet table of test predictions, such as the holdout_scores of train"},
-    "sentiment": {"help": "Parquet table of word weights, or an .onnx file with tokenizer.json beside it"},
+    "sentiment": {"help": "Parquet table of word weights or of a language model, or an .onnx file"},
     "source": {"help": "that command's output folder"},
     "strict": {"help": "fail if any file is rejected", "action": "store_true"},
     "table": {"help": "the modelling table, as headered CSV"},
+    "threshold": {"help": "the probability from which a customer is high risk", "type": float},
+    "thresholds": {"help": "new thresholds, as ALIAS=PROBABILITY", "nargs": "+"},
 }
 COMMANDS: dict[str, Callable] = {}
 
@@ -81,9 +94,9 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def load_transactions(spark, *, deliveries, output, strict=False):
+def load_transactions(spark, *, deliveries, output, strict=False, multiline=False):
     """Load transaction CSV files into a typed table, rejecting each invalid file whole."""
-    return ingest.load_transactions(read_lines(spark, deliveries), output, strict)
+    return ingest.load_transactions(read_deliveries(spark, deliveries, multiline), output, strict)
 
 
 @command
@@ -93,9 +106,9 @@ def quarantine_transactions(spark, *, payments, output):
 
 
 @command
-def build_features(spark, *, deliveries, output, strict=False):
+def build_features(spark, *, deliveries, output, strict=False, multiline=False):
     """Validate transaction CSV files, write a profile per customer and audit the result."""
-    return features.build_features(read_lines(spark, deliveries), output, strict)
+    return features.build_features(read_deliveries(spark, deliveries, multiline), output, strict)
 
 
 @command
@@ -105,10 +118,9 @@ def update_profiles(spark, *, payments, delivery, output):
 
 
 @command
-def label_customers(spark, *, payments, output, clusters=CLUSTERS):
+def label_customers(spark, *, output, payments=None, feature_file=None, clusters=CLUSTERS):
     """Build the modelling table, marking the least engaged RFM segment as high risk."""
-    profiles = materialize(customer_profiles(read_parquet(spark, payments)))
-    return features.label_customers(profiles, output, clusters=clusters)
+    return features.label_customers(_profiles(spark, payments, feature_file), output, clusters=clusters)
 
 
 @command
@@ -118,10 +130,18 @@ def sweep_clusters(spark, *, payments, output):
 
 
 @command
-def train(spark, *, table, output, grid="full", rank_by="roc_auc"):
+def train(spark, *, table, output, grid="full", rank_by="roc_auc", threshold=RISK_THRESHOLD, forest_rows=MAX_ROWS):
     """Tune and compare the classifier families, and publish the best as the champion."""
-    rows = training.read_modelling_table(spark, table)
-    return training.train_and_select(rows, output, candidates=GRIDS[grid], rank_by=rank_by)
+    rows, candidates = training.read_modelling_table(spark, table), with_forest_rows(GRIDS[grid], forest_rows)
+    return training.train_and_select(rows, output, candidates=candidates, rank_by=rank_by, threshold=threshold)
+
+
+@command
+def set_thresholds(spark, *, model, thresholds, table, requests, output):
+    """Copy the saved models with new thresholds, and evaluate and score with the copies."""
+    wanted = {alias: float(value) for alias, _, value in (entry.rpartition("=") for entry in thresholds)}
+    inputs = training.read_modelling_table(spark, table), read_parquet(spark, requests)
+    return scoring.apply_thresholds(load_models(spark, model), wanted, *inputs, output)
 
 
 @command
@@ -145,16 +165,17 @@ def score_requests(spark, *, requests, model, output, alias=CHAMPION, input_form
 
 
 @command
-def score_customers(spark, *, payments, model, output, alias=CHAMPION):
-    """Score every customer straight from raw payments."""
+def score_customers(spark, *, model, output, payments=None, feature_file=None, alias=CHAMPION):
+    """Score every customer, straight from raw payments or from a feature file."""
     loaded = load_model(spark, model, alias)
-    return scoring.score_customers(customer_profiles(read_parquet(spark, payments)), loaded, output)
+    return scoring.score_customers(_profiles(spark, payments, feature_file), loaded, output)
 
 
 @command
-def run_risk(spark, *, payments, output, run_name, grid="full"):
+def run_risk(spark, *, payments, output, run_name, grid="full", threshold=RISK_THRESHOLD, forest_rows=MAX_ROWS):
     """Run features, labels, training and scoring in order, resuming after a stop."""
-    return risk_chain.run_risk_jobs(read_parquet(spark, payments), output, run_name, GRIDS[grid])
+    candidates = with_forest_rows(GRIDS[grid], forest_rows)
+    return risk_chain.run_risk_jobs(read_parquet(spark, payments), output, run_name, candidates, threshold)
 
 
 @command
@@ -230,17 +251,17 @@ def stream_risk(spark, *, inbox, model, output, alias=CHAMPION, every=None):
 
 
 @command
-def stream_scoring(spark, *, inbox, model, output, alias=CHAMPION, every=None):
+def stream_scoring(spark, *, inbox, model, output, alias=CHAMPION, input_format="parquet", every=None):
     """Answer scoring requests as they arrive, each exactly once."""
     loaded = load_model(spark, model, alias)
-    return LiveScoring(spark, output).start(read_inbox(spark, inbox, REQUEST_SCHEMA), loaded, every)
+    return LiveScoring(spark, output).start(_arriving_requests(spark, inbox, input_format), loaded, every)
 
 
 @command
-def stream_monitor(spark, *, inbox, model, output, alias=CHAMPION, every=None):
+def stream_monitor(spark, *, inbox, model, output, alias=CHAMPION, input_format="parquet", every=None):
     """Watch scoring by the hour: traffic, rejections and high-risk answers."""
     loaded = load_model(spark, model, alias)
-    return ScoringMonitor(spark, output).start(read_inbox(spark, inbox, REQUEST_SCHEMA), loaded, every)
+    return ScoringMonitor(spark, output).start(_arriving_requests(spark, inbox, input_format), loaded, every)
 
 
 @command
@@ -282,7 +303,22 @@ def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 
 def _sentiment_model(spark: SparkSession, location: str) -> SentimentModel:
-    return onnx_model(spark, location) if location.endswith(".onnx") else WordWeightModel(read_parquet(spark, location))
+    if location.endswith(".onnx"):
+        return onnx_model(spark, location)
+    table = read_parquet(spark, location)
+    return stored_model(table) if set(MODEL_COLUMNS) <= set(table.columns) else WordWeightModel(table)
+
+
+def _profiles(spark: SparkSession, payments: str | None, feature_file: str | None) -> DataFrame:
+    if bool(payments) == bool(feature_file):
+        raise ValueError("Give either --payments or --feature-file.")
+    if feature_file:
+        return features.read_feature_file(spark, feature_file)
+    return materialize(customer_profiles(read_parquet(spark, payments)))
+
+
+def _arriving_requests(spark: SparkSession, inbox: str, input_format: str) -> DataFrame:
+    return read_request_inbox(spark, inbox) if input_format == "jsonl" else read_inbox(spark, inbox, REQUEST_SCHEMA)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import named, small_table, with_column_once
+from ledgerlens.functions.times import utc_date
 from ledgerlens.ml.logistic import LinearScorer
 from ledgerlens.ml.models import CHAMPION, RiskModel, UnusableModelError
 from ledgerlens.ml.preprocessing import NULL_CATEGORY, EvidenceModel, category_cells
-from ledgerlens.operators.metrics import CONFUSION, METRICS, classification_metrics
+from ledgerlens.operators.medians import exact_median
+from ledgerlens.operators.metrics import CONFUSION, METRICS, classification_metrics, decision_metrics
 from ledgerlens.operators.profiles import monthly_profiles
 from ledgerlens.operators.requests import accepted_requests, decode_requests
 from ledgerlens.operators.rfm import at_month_ends
@@ -19,6 +21,9 @@ from ledgerlens.sources.scratch import materialize
 
 DECISION = ("risk_probability", TARGET, "risk_label")
 RESPONSE = (CUSTOMER, *DECISION, "threshold", "model_name")
+# In spreads from the centre: where a value counts as an outlier, and where it stops pulling on a mean.
+OUTLIER_SPREADS = 3
+CLIPPED_SPREADS = 100
 
 
 def with_decision(profiles: DataFrame, model: RiskModel) -> DataFrame:
@@ -88,10 +93,37 @@ def score_history(payments: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
+def backtest(payments: DataFrame, model: RiskModel) -> DataFrame:
+    """Per month's end: how well the model's scores then foretold who would make no payment in the next month.
+
+    Only snapshots count whose next month the payments reach to its last day.
+    """
+    scores = with_decision(monthly_profiles(payments), model)
+    monthly = materialize(scores.select(CUSTOMER, "month", "risk_probability", TARGET, "last_transaction"))
+    next_paid = F.lead("month").over(Window.partitionBy(CUSTOMER).orderBy("month"))
+    outcomes = materialize(
+        at_month_ends(monthly.withColumn("next_paid", next_paid))
+        .where(F.last_day("snapshot_date") <= monthly.agg(utc_date(F.max("last_transaction"))).scalar())
+        .selectExpr(
+            "snapshot_date",
+            "risk_probability AS probability",
+            f"{TARGET} AS predicted",
+            f"int(NOT next_paid <=> snapshot_date) AS {TARGET}",
+        )
+    )
+    # The class follows the unrounded probability, so the rounded one can rank but not decide.
+    decisions = decision_metrics(outcomes, ["snapshot_date"], "predicted = 1")
+    ranking = classification_metrics(outcomes, ["snapshot_date"]).select("snapshot_date", "roc_auc")
+    return decisions.join(ranking, "snapshot_date").selectExpr(
+        "snapshot_date", "positives + negatives AS customers", "positives AS lapsed_customers", *CONFUSION, *METRICS
+    )
+
+
 def measure_models(table: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
-    """Confusion counts and metrics of every model on the labelled rows of a modelling table."""
-    scored = _with_scores(labelled(table), models).selectExpr(TARGET, "inline(scores)").drop("is_high")
-    measured = classification_metrics(materialize(scored), ["model_alias"]).select("model_alias", *CONFUSION, *METRICS)
+    """Confusion counts and metrics of every model, at its own threshold, on the labelled rows of a table."""
+    scored = materialize(_with_scores(labelled(table), models).selectExpr(TARGET, "inline(scores)"))
+    measured = classification_metrics(scored, ["model_alias", "threshold"], "threshold")
+    measured = measured.select("model_alias", *CONFUSION, *METRICS)
     return _for_every_alias(measured, models).fillna(0, [*CONFUSION, "precision", "recall", "f1_score"])
 
 
@@ -111,7 +143,8 @@ def compare_with_champion(requests: DataFrame, models: Mapping[str, RiskModel])
     replayed = (
         _with_scores(accepted_requests(requests), models)
         .selectExpr(f"scores[{list(models).index(CHAMPION)}] AS serving", "inline(scores)")
-        .selectExpr("*", "serving.is_high AS was_high", "probability - serving.probability AS difference")
+        .selectExpr("*", "probability >= threshold AS is_high", "serving.probability >= serving.threshold AS was_high")
+        .selectExpr("*", "probability - serving.probability AS difference")
     )
     counts = {
         "requests": "count(*)",
@@ -139,19 +172,34 @@ def unseen_categories(requests: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def predictor_drift(requests: DataFrame, model: RiskModel) -> DataFrame:
-    """The mean and deviation of each scaled number in the valid requests; in training they were 0 and 1."""
-    cells = ", ".join(f"struct('{name}' AS feature, scaled_{name} AS value)" for name in NUMERIC_PREDICTORS)
-    figures = {"requests": "count(*)", "mean_shift": "avg(value)", "spread_ratio": "stddev_pop(value)"}
-    scaled = model.stages.transform(accepted_requests(requests)).selectExpr(f"inline(array({cells}))")
-    return scaled.groupBy("feature").agg(*named(figures))
+    """How each scaled number of the valid requests lies; in training its mean was 0 and its deviation 1.
+
+    No single request can swamp a figure: values are clipped to ``CLIPPED_SPREADS``, and ``median_shift`` and
+    ``outlier_share``, the share beyond ``OUTLIER_SPREADS``, do not feel the size of an outlier at all.
+    """
+    values = ", ".join(f"scaled_{name}" for name in NUMERIC_PREDICTORS)
+    cells = materialize(
+        model.stages.transform(accepted_requests(requests))
+        .selectExpr(f"posexplode(array({values})) AS (slot, value)")
+        .withColumn("value", F.expr(f"greatest(-{CLIPPED_SPREADS}D, least({CLIPPED_SPREADS}D, value))"))
+    )
+    figures = {
+        "requests": "count(*)",
+        "mean_shift": "avg(value)",
+        "spread_ratio": "stddev_pop(value)",
+        "outlier_share": f"avg(int(abs(value) > {OUTLIER_SPREADS}))",
+    }
+    median = exact_median(cells, len(NUMERIC_PREDICTORS), cells.count() // len(NUMERIC_PREDICTORS))
+    drift = cells.groupBy("slot").agg(*named(figures), median.alias("median_shift"))
+    return drift.select(F.lit(list(NUMERIC_PREDICTORS))[F.col("slot")].alias("feature"), *figures, "median_shift")
 
 
 def _with_scores(profiles: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
-    """Add ``scores``, the array of every model's alias, probability and decision, in a single scan."""
+    """Add ``scores``, the array of every model's alias, probability and threshold, in a single scan."""
     scores = []
     for place, (alias, model) in enumerate(models.items()):
         profiles, chance = model.score(profiles, f"_chance_{place}"), F.col(f"_chance_{place}")
-        fields = {"model_alias": F.lit(alias), "probability": chance, "is_high": chance >= model.threshold}
+        fields = {"model_alias": F.lit(alias), "probability": chance, "threshold": F.lit(model.threshold)}
         scores.append(F.struct(*[value.alias(name) for name, value in fields.items()]))
     return with_column_once(profiles, "scores", F.array(*scores))
 

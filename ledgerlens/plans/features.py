@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.times import utc_date
@@ -21,10 +21,11 @@ from ledgerlens.operators.rfm import (
 from ledgerlens.operators.targets import check_target
 from ledgerlens.operators.transactions import unusable_payments
 from ledgerlens.plans.ingest import accept_deliveries
-from ledgerlens.schema import CUSTOMER, SEED, TRANSACTION_COLUMNS
+from ledgerlens.schema import CUSTOMER, PROFILE_TYPES, SEED, TRANSACTION_COLUMNS
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.outputs import Output, Version
 from ledgerlens.sources.scratch import materialize
+from ledgerlens.sources.tables import read_csv
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +65,11 @@ def profile_payments(payments: DataFrame, output: str, run_name: str = "") -> Ve
     return version
 
 
+def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
+    """The profiles of a headered CSV feature file. Fails if the file or one of its columns is absent."""
+    return materialize(read_csv(spark, path, PROFILE_TYPES))
+
+
 def label_customers(
     profiles: DataFrame, output: str, run_name: str = "", clusters: int = CLUSTERS, seed: int = SEED
 ) -> Version:

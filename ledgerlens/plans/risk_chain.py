@@ -10,29 +10,45 @@ from ledgerlens.ml.scoring import DECISION, with_decision
 from ledgerlens.ml.tuning import FULL_GRID, Candidate
 from ledgerlens.plans.features import label_customers, profile_payments
 from ledgerlens.plans.training import read_modelling_table, train_and_select
-from ledgerlens.schema import CUSTOMER, TARGET
+from ledgerlens.schema import CUSTOMER, RISK_THRESHOLD, TARGET
 from ledgerlens.sources.outputs import Output, Run, Version
 
+RFM_COLUMNS = ("recency", "frequency", "monetary_value", "rfm_cluster")
+
 
 def run_risk_jobs(
-    payments: DataFrame, output: str, run_name: str, candidates: Sequence[Candidate] = FULL_GRID
+    payments: DataFrame,
+    output: str,
+    run_name: str,
+    candidates: Sequence[Candidate] = FULL_GRID,
+    threshold: float = RISK_THRESHOLD,
 ) -> Version:
     """Publish ``features``, ``labels``, ``models`` and ``scores`` under ``output``, and return the last.
 
     Calling again with the same ``run_name`` resumes at the first unfinished stage.
     """
-    spark = payments.sparkSession
-    run = Run(spark, output, run_name)
+    run = Run(payments.sparkSession, output, run_name)
     features = run.stage("features", lambda folder: profile_payments(payments, folder, run_name))
-    labels = run.stage(
-        "labels", lambda folder: label_customers(features.read_table("customer_features"), folder, run_name)
-    )
-    training = run.stage(
-        "models",
-        lambda folder: train_and_select(
-            read_modelling_table(spark, labels.path("modelling_table")), folder, run_name, candidates
-        ),
-    )
+    return run_from_profiles(features.read_table("customer_features"), output, run_name, candidates, threshold)
+
+
+def run_from_profiles(
+    profiles: DataFrame,
+    output: str,
+    run_name: str,
+    candidates: Sequence[Candidate] = FULL_GRID,
+    threshold: float = RISK_THRESHOLD,
+) -> Version:
+    """The stages after ``features``, from stored profiles such as a feature file's. No payment is read."""
+    spark = profiles.sparkSession
+    run = Run(spark, output, run_name)
+    labels = run.stage("labels", lambda folder: label_customers(profiles, folder, run_name))
+
+    def train(folder: str) -> Version:
+        table = read_modelling_table(spark, labels.path("modelling_table"))
+        return train_and_select(table, folder, run_name, candidates, threshold=threshold)
+
+    training = run.stage("models", train)
     return run.stage("scores", lambda folder: _score_modelling_table(labels, training, folder, run_name))
 
 
@@ -42,7 +58,7 @@ def _score_modelling_table(labels: Version, training: Version, output: str, run_
     scores = (
         with_decision(profiles, model)
         .join(training.read_table("split"), CUSTOMER)
-        .select(CUSTOMER, "transaction_count", "proxy_label", "split_name", *DECISION)
+        .select(CUSTOMER, "transaction_count", *RFM_COLUMNS, "proxy_label", "split_name", *DECISION)
         .withColumn("model_family", F.lit(model.family))
     )
     with Output(labels.spark, output).publish(run_name) as version:

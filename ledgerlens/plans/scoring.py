@@ -1,11 +1,17 @@
 """Jobs that score requests and customers with a loaded model."""
 
+from collections.abc import Mapping
+from functools import partial
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 
-from ledgerlens.ml.models import RiskModel
-from ledgerlens.ml.scoring import DECISION, answer_requests, as_logged, with_decision
+from ledgerlens.functions.columns import small_table
+from ledgerlens.ml.models import RiskModel, UnusableModelError, load_model
+from ledgerlens.ml.scoring import DECISION, answer_requests, as_logged, measure_models, with_decision
 from ledgerlens.operators.requests import encode_requests
-from ledgerlens.schema import CUSTOMER
+from ledgerlens.schema import CUSTOMER, TARGET, ddl
+from ledgerlens.session import in_parallel
 from ledgerlens.sources.outputs import Output, Version
 
 
@@ -36,3 +42,38 @@ def export_requests(profiles: DataFrame, output: str) -> Version:
         index = version.write_table("index", encode_requests(profiles))
         index.select("request_body").write.text(version.path("requests"))
     return version
+
+
+def apply_thresholds(
+    models: Mapping[str, RiskModel], thresholds: Mapping[str, float], table: DataFrame, requests: DataFrame, output: str
+) -> Version:
+    """Save a copy of every model with its threshold, and evaluate and score with the reloaded copies alone.
+
+    A model that ``thresholds`` does not name keeps its own. Each alias gets a folder under ``output`` with its
+    ``model``, its ``customers`` scores for ``table`` and its answers to the ``requests``. Publishes their
+    ``comparison`` (CSV).
+    """
+    spark = table.sparkSession
+    if unknown := sorted(thresholds.keys() - models.keys()):
+        raise UnusableModelError(f"No model is saved as: {', '.join(unknown)}")
+    wanted = {alias: model.with_threshold(thresholds.get(alias, model.threshold)) for alias, model in models.items()}
+    counts = ("high_risk_customers", "accepted_requests", "high_risk_requests")
+
+    def deploy(alias: str) -> tuple[RiskModel, dict]:
+        folder = f"{output}/alias-{quote(alias, safe='')}"
+        with Output(spark, f"{folder}/model").publish() as version:
+            wanted[alias].save(version)
+        model = load_model(spark, f"{folder}/model")
+        scores = score_customers(table, model, f"{folder}/customers").read_table("scores")
+        answers = score_requests(requests, model, f"{folder}/requests").read_table("answers")
+        marked = f"count_if({TARGET} = 1)"
+        found = (*scores.selectExpr(marked).first(), *answers.selectExpr("count_if(accepted)", marked).first())
+        return model, {"model_alias": alias, "threshold": model.threshold, **dict(zip(counts, found))}
+
+    reloaded, records = zip(*in_parallel(spark, [partial(deploy, alias) for alias in wanted]))
+    usage = small_table(spark, records, f"model_alias string, threshold double, {ddl(dict.fromkeys(counts, 'bigint'))}")
+    measured = measure_models(table, dict(zip(wanted, reloaded)))
+    comparison = measured.join(usage, "model_alias").select("model_alias", "threshold", *measured.columns[1:], *counts)
+    with Output(spark, output).publish() as version:
+        version.write_csv("comparison", comparison)
+    return version

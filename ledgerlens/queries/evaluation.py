@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.ml import scoring
 from ledgerlens.ml.models import load_model, load_models
 from ledgerlens.operators import metrics
+from ledgerlens.plans.scoring import apply_thresholds
 from ledgerlens.plans.training import compare_logged_models
 from ledgerlens.sources.scratch import scratch_folder
 from ledgerlens.sources.tables import read_table, table_path
 
+TRIED_THRESHOLDS = {"champion": 0.8, "challenger": 0.3}
 _MODEL = ["training_id", "model_family"]
 
 
@@ -24,6 +26,21 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.measure_segments(read_table(spark, data_dir, "past_profiles"), champion)
 
 
+def risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the customers whom the champion marked at each month's end really stopped paying in the next."""
+    champion = load_model(spark, table_path(data_dir, "saved_models"))
+    return scoring.backtest(read_table(spark, data_dir, "payments"), champion)
+
+
+def decision_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model's metrics and decisions, with the champion's threshold raised and the challenger's lowered."""
+    models = load_models(spark, table_path(data_dir, "saved_models"))
+    thresholds = {alias: threshold for alias, threshold in TRIED_THRESHOLDS.items() if alias in models}
+    table, requests = (read_table(spark, data_dir, name) for name in ("past_profiles", "score_requests"))
+    version = apply_thresholds(models, thresholds, table, requests, scratch_folder(spark, "thresholds"))
+    return version.read_csv("comparison")
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of every logged model."""
     measured = metrics.classification_metrics(_logged_scores(spark, data_dir), _MODEL, drop_copies=True)

@@ -1,7 +1,8 @@
 """The model evaluation reports in DuckDB SQL. AUC is stated as a rank sum."""
 
+from ledgerlens.queries.customers_sql import USABLE_PAYMENTS
 from ledgerlens.queries.modelling_sql import MODEL_FRAME
-from ledgerlens.queries.scoring_sql import categories_of, scored
+from ledgerlens.queries.scoring_sql import SCORE_HISTORY, VALID_REQUESTS, categories_of, scored
 
 _MODEL = "training_id, model_family"
 _LOGGED = "FROM holdout_scores WHERE is_high_risk IN (0, 1) AND isfinite(probability)"
@@ -85,3 +86,30 @@ SELECT {_MODEL}, floor(least(greatest(probability * 10, 0), 9))::INT AS band, co
     avg(probability) AS mean_probability, avg(is_high_risk) AS observed_rate
 FROM ({_DISTINCT}) GROUP BY 1, 2, 3
 """
+
+_THRESHOLD = "CASE model_alias WHEN 'champion' THEN 0.8 WHEN 'challenger' THEN 0.3 ELSE 0.5 END::DOUBLE"
+_MARKED = f"count(*) FILTER (probability >= {_THRESHOLD})"
+DECISIONS_AT_OWN_THRESHOLDS = f"""
+SELECT model_alias, {_THRESHOLD} AS threshold, {_CONFUSION}, {_RATES}, roc_auc,
+    high_risk_customers, accepted_requests, high_risk_requests
+FROM ({_metrics_of(scored(MODEL_FRAME), "model_alias", _THRESHOLD)})
+JOIN (
+    SELECT model_alias, {_MARKED} AS high_risk_customers FROM ({scored("FROM past_profiles")}) GROUP BY 1
+) USING (model_alias)
+JOIN (
+    SELECT model_alias, count(*) AS accepted_requests, {_MARKED} AS high_risk_requests
+    FROM ({scored(VALID_REQUESTS)}) GROUP BY 1
+) USING (model_alias)
+"""
+
+_LAPSES = f"""
+WITH paid AS MATERIALIZED (SELECT customer_id, transaction_start_time::DATE AS day FROM ({USABLE_PAYMENTS}))
+SELECT snapshot_date, risk_probability AS probability, CASE is_high_risk WHEN 1 THEN 0 ELSE 2 END AS marked_from,
+    (NOT EXISTS (FROM paid WHERE customer_id = history.customer_id AND date_trunc('month', day) = snapshot_date))::INT
+        AS is_high_risk
+FROM ({SCORE_HISTORY}) history WHERE last_day(snapshot_date) <= (SELECT max(day) FROM paid)
+"""
+NEXT_MONTH_LAPSES = f"""
+SELECT snapshot_date, positives + negatives AS customers, positives AS lapsed_customers, {_CONFUSION}, {_RATES}, roc_auc
+FROM ({_metrics_of(_LAPSES, "snapshot_date", "marked_from")})
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.ml import preprocessing, tuning
 from ledgerlens.ml.forest import Forest
+from ledgerlens.ml.leakage import audit_leakage
 from ledgerlens.ml.logistic import Logistic
 from ledgerlens.ml.models import load_model
 from ledgerlens.operators import sampling, targets
@@ -81,6 +82,21 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocessing.fit_preprocessor(labelled(table)).transform(table).selectExpr(CUSTOMER, *_INPUTS)
 
 
+def preprocess_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same preprocessing for other columns than the risk model's: activity, spend, strategy and channel."""
+    table = read_table(spark, data_dir, "past_profiles")
+    numeric = ["transaction_count", "total_transaction_value", "debit_ratio"]
+    categorical = ["dominant_pricing_strategy", "dominant_channel"]
+    fitted = preprocessing.fit_preprocessor(labelled(table), numeric=numeric, categorical=categorical)
+    outputs = [*(f"scaled_{name} AS {name}" for name in numeric), *(f"woe_{name}" for name in categorical)]
+    return fitted.transform(table).selectExpr(CUSTOMER, *outputs)
+
+
+def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric column alone gives the label away, and how closely it follows the excluded ones."""
+    return audit_leakage(read_table(spark, data_dir, "past_profiles"))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fifth of the labelled customers held out for testing, with the class shares kept."""
     return sampling.with_split(read_table(spark, data_dir, "past_profiles").select(CUSTOMER, TARGET))

@@ -102,3 +102,32 @@ _SCALED = "({0} - (SELECT avg({0}) FROM filled_taught)) / (SELECT " + _SPREAD +
 MODEL_INPUTS = f"""{_FILLED}, evidence AS ({_evidence_of("filled_taught")})
 SELECT customer_id, {_each(_SCALED, NUMERIC_PREDICTORS)}, {_each(_WOE, CATEGORICAL_PREDICTORS)} FROM filled
 """
+
+_EXCLUDED = ("recency", "transaction_count", "total_transaction_value")
+_AUDITED = (*NUMERIC_PREDICTORS, *_EXCLUDED)
+_ALL_NUMBERS_FILLED = f"""
+WITH numbers AS (
+    SELECT customer_id, is_high_risk, {_each(finite("{0}::DOUBLE") + " AS {0}", _AUDITED)} FROM past_profiles
+), taught AS (FROM numbers WHERE is_high_risk IN (0, 1)), filled AS MATERIALIZED (
+    SELECT customer_id, is_high_risk, {_each(_MEDIAN, _AUDITED)} FROM numbers
+), filled_taught AS (FROM filled WHERE is_high_risk IN (0, 1))"""
+
+CHOSEN_INPUTS = f"""
+SELECT scaled.*, woe_dominant_pricing_strategy, woe_dominant_channel
+FROM ({_ALL_NUMBERS_FILLED} SELECT customer_id, {_each(_SCALED, (*_EXCLUDED[1:], "debit_ratio"))} FROM filled) scaled
+JOIN ({MODEL_INPUTS}) USING (customer_id)
+"""
+
+_MEAN_RANK = "rank() OVER (ORDER BY {0}) + (count(*) OVER (PARTITION BY {0}) - 1) / 2 AS {0}"
+LABEL_LEAKAGE = f"""{_ALL_NUMBERS_FILLED},
+ranked AS MATERIALIZED (SELECT is_high_risk AS y, {_each(_MEAN_RANK, _AUDITED)} FROM filled_taught)""" + _each(
+    f"""
+SELECT '{{0}}' AS column_name, '{{0}}' NOT IN {_EXCLUDED} AS is_predictor,
+    (sum(y * {{0}}) - sum(y) * (sum(y) + 1) / 2) / nullif(sum(y) * sum(1 - y), 0) AS roc_auc,
+    {finite("corr({0}, recency)")} AS recency_correlation,
+    {finite("corr({0}, transaction_count)")} AS frequency_correlation,
+    {finite("corr({0}, total_transaction_value)")} AS monetary_correlation
+FROM ranked""",
+    _AUDITED,
+    " UNION ALL",
+)

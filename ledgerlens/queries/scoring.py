@@ -8,7 +8,8 @@ from ledgerlens.ml.tuning import ONE_PER_FAMILY
 from ledgerlens.operators import requests
 from ledgerlens.operators.profiles import customer_profiles
 from ledgerlens.plans import scoring as jobs
-from ledgerlens.plans.risk_chain import run_risk_jobs
+from ledgerlens.plans.features import build_features, read_feature_file
+from ledgerlens.plans.risk_chain import RFM_COLUMNS, run_from_profiles, run_risk_jobs
 from ledgerlens.schema import REQUEST_SCHEMA
 from ledgerlens.sources.scratch import scratch_folder
 from ledgerlens.sources.tables import over_all_cores, read_table, table_path
@@ -85,7 +86,17 @@ def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's score under a model trained from the payments, with one candidate per family."""
     payments = read_table(spark, data_dir, "payments")
-    return run_risk_jobs(payments, scratch_folder(spark, "risk"), "report", ONE_PER_FAMILY).read_table("scores")
+    version = run_risk_jobs(payments, scratch_folder(spark, "risk"), "report", ONE_PER_FAMILY)
+    return version.read_table("scores").drop(*RFM_COLUMNS)
+
+
+def feature_file_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels, a trained model and a score per customer from the written feature file of the CSV deliveries alone."""
+    folder = scratch_folder(spark, "risk")
+    built = build_features(read_table(spark, data_dir, "payment_csv_lines"), f"{folder}/features")
+    profiles = read_feature_file(spark, built.path("customer_features"))
+    version = run_from_profiles(profiles, folder, "report", ONE_PER_FAMILY)
+    return version.read_table("scores").drop("transaction_count", "risk_label")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

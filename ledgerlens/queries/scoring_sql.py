@@ -152,7 +152,10 @@ FROM (
 """
 
 PREDICTOR_DRIFT = f"""
-SELECT term.feature, count(*) AS requests, avg(term.value) AS mean_shift, stddev_pop(term.value) AS spread_ratio
-FROM (SELECT unnest(terms) AS term FROM ({decided(VALID_REQUESTS)}))
-WHERE term.feature IN {NUMERIC_PREDICTORS} GROUP BY 1
+SELECT term.feature, count(*) AS requests, avg(clipped) AS mean_shift, stddev_pop(clipped) AS spread_ratio,
+    avg((abs(term.value) > 3)::INT) AS outlier_share, median(clipped) AS median_shift
+FROM (
+    SELECT term, greatest(-100, least(100, term.value)) AS clipped
+    FROM (SELECT unnest(terms) AS term FROM ({decided(VALID_REQUESTS)}))
+) WHERE term.feature IN {NUMERIC_PREDICTORS} GROUP BY 1
 """

@@ -49,6 +49,10 @@ STATEMENTS = {
     modelling.training_summary: modelling_sql.SPLIT_SIZES,
     modelling.woe_transform: modelling_sql.EVIDENCE_ENCODED,
     modelling.preprocess: modelling_sql.MODEL_INPUTS,
+    modelling.preprocess_chosen_columns: modelling_sql.CHOSEN_INPUTS,
+    modelling.leakage_audit: modelling_sql.LABEL_LEAKAGE,
+    evaluation.risk_backtest: evaluation_sql.NEXT_MONTH_LAPSES,
+    evaluation.decision_threshold_job: evaluation_sql.DECISIONS_AT_OWN_THRESHOLDS,
     evaluation.classifier_metrics: evaluation_sql.SAVED_MODEL_METRICS,
     evaluation.segment_metrics: evaluation_sql.SEGMENT_METRICS,
     evaluation.roc_auc: evaluation_sql.LOGGED_AUC,

@@ -8,17 +8,19 @@ from ledgerlens.ml.forest import Forest
 from ledgerlens.ml.logistic import Logistic
 from ledgerlens.ml.models import UnusableModelError, load_model, load_models
 from ledgerlens.ml.scoring import compare_with_champion
+from ledgerlens.ml.tuning import ONE_PER_FAMILY
 from ledgerlens.plans import risk_chain
 from ledgerlens.plans.training import read_modelling_table, train_and_select, tune
 from ledgerlens.queries import modelling, scoring
 from ledgerlens.queries.customers import proxy_target_job
+from ledgerlens.queries.customers_sql import DELIVERED_PROFILES
 from ledgerlens.schema import PREDICTORS
 from ledgerlens.sources.outputs import Output
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.tables import read_table
 from tests.brute_force import auc
 from tests.builders import modelling_table, request_body, table
-from tests.compare import assert_same, records
+from tests.compare import assert_same, by_key, records, run_sql
 
 CANDIDATES = (Logistic(0.1), Logistic(10), Forest(10, 4))
 
@@ -127,3 +129,21 @@ def test_a_model_trained_from_raw_payments_recovers_the_held_out_labels(spark, o
     assert_same(scores.select(scores.columns[:3]), labels.select(scores.columns[:3]))
     test = records(scores.where("split_name = 'test'"))
     assert auc([row["proxy_label"] for row in test], [row["risk_probability"] for row in test]) >= 0.9
+
+
+def test_both_families_reach_their_auc_on_a_thousand_labelled_customers(spark, data_dir, tmp_path):
+    version = train_and_select(read_table(spark, data_dir, "past_profiles"), str(tmp_path), candidates=ONE_PER_FAMILY)
+    for row in records(version.read_csv("comparison")):
+        assert row["training_rows"] >= 1_000 and min(row["cv_roc_auc"], row["roc_auc"]) >= 0.78
+
+
+def test_the_feature_file_alone_leads_to_labels_a_model_and_scores(spark, data_dir):
+    scores = by_key(scoring.feature_file_training_job(spark, data_dir), "customer_id")
+    profiles = by_key(run_sql(DELIVERED_PROFILES, data_dir), "customer_id")
+    latest = max(profile["last_transaction"] for profile in profiles.values()).date()
+    assert scores.keys() == profiles.keys()
+    for customer, row in scores.items():
+        assert None not in row.values() and row["frequency"] == profiles[customer]["transaction_count"]
+        assert row["recency"] == (latest - profiles[customer]["last_transaction"].date()).days + 1
+    test = [row for row in scores.values() if row["split_name"] == "test"]
+    assert auc([row["proxy_label"] for row in test], [row["risk_probability"] for row in test]) >= 0.9

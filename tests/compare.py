@@ -44,6 +44,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
         assert not differing, f"{differing} in {wanted}"
 
 
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """The table has exactly these rows, each given in column order."""
+    assert_same(actual, pa.Table.from_pylist([dict(zip(actual.columns, row, strict=True)) for row in expected]))
+
+
 def _naive(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -79,4 +79,5 @@ def test_profiles_stay_right_when_their_history_is_partitioned(spark, tmp_path,
     ProfileStore(spark, str(tmp_path)).apply("late", late)
 
     assert rows_on_disk(tmp_path) - before < 20 and list(tmp_path.glob("tallies/*/rows/key_bucket=1"))
-    assert_same(ProfileStore(spark, str(tmp_path)).read().drop(*DELIVERY_COLUMNS), customer_profiles(history.union(late)))
+    profiles = ProfileStore(spark, str(tmp_path)).read()
+    assert_same(profiles.drop(*DELIVERY_COLUMNS), customer_profiles(history.union(late)))

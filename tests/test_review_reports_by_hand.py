@@ -26,7 +26,12 @@ STORED = (
 )
 LEXICON = (
     "keyword string, list_kind string, topic string, weight int",
-    [("login", "theme", "Access", 1), ("slow", "theme", "Speed", 1), ("easy", "driver", "Ease", 1), ("the", "stop", "", 0)],
+    [
+        ("login", "theme", "Access", 1),
+        ("slow", "theme", "Speed", 1),
+        ("easy", "driver", "Ease", 1),
+        ("the", "stop", "stop", 0),
+    ],
 )
 
 

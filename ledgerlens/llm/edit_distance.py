@@ -1,6 +1,6 @@
 """The pieces of an edit-distance join, as expressions of built-in functions. Distances count characters."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column
@@ -10,28 +10,28 @@ from pyspark.sql import functions as F
 MAX_EDITS = 14
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
+def segment_keys(line: Column, length: Column, edits: int, scope: Column) -> Column:
     """The index keys of a line's ``edits + 1`` segments, followed by the keys that it probes.
 
-    So few edits leave one segment of a line whole. A key names a length, a segment number and that segment's text.
-    A line probes every length that is up to ``edits`` shorter, at the shifts that the edits left and right of the
-    segment can explain (the multi-match-aware selection of Li et al., "Pass-Join").
+    So few edits leave one segment of a line whole. A key names a length, a segment number and that segment's text,
+    and is shared only within a ``scope``. A line probes every length that is up to ``edits`` shorter, at the shifts
+    that the edits left and right of the segment can explain (the multi-match-aware selection of Li et al.,
+    "Pass-Join").
     """
+    return F.array_distinct(F.array(*(key for key, _, _ in _segments(line, length, edits, scope))))
 
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        size = length - shorter_by
-        start, end = (F.floor(size * (number / (edits + 1))) for number in (segment, segment + 1))
-        return F.xxhash64(size, F.lit(segment), F.substring(line, start + shift + 1, end - start))
 
-    own = [(0, segment, 0) for segment in range(edits + 1)]
-    probes = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(edits + 1)
-        for segment in range(edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= edits - segment
-    ]
-    return F.array_distinct(F.array(*(key(*choice) for choice in dict.fromkeys(own + probes))))
+def remainders(line: Column, key: Column, edits: int, scope: Column) -> Column:
+    """The line without the piece that gave it one of its ``segment_keys``, once for each piece that did."""
+    pieces = [F.struct(*piece) for piece in _segments(line, F.length(line), edits, scope)]
+    matching = F.filter(F.array(*pieces), lambda piece: piece.key == key)
+    return F.array_distinct(F.transform(matching, lambda piece: F.overlay(line, F.lit(""), piece.start, piece.size)))
+
+
+def common_prefix_length(texts: Column) -> Column:
+    """An aggregate: the number of characters that all texts start with, as do the least and the greatest."""
+    agree = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), lambda one, other: one.eqNullSafe(other))
+    return F.least(F.array_position(F.array_append(agree, False), False) - 1, F.length(F.min(texts)))
 
 
 def pair_sketch(line: Column) -> Column:
@@ -89,6 +89,23 @@ def banded_distance(pattern: Column, text: Column, edits: int) -> Column:
     return F.when(F.abs(longer_by) <= edits, distance).otherwise(edits + 1)
 
 
+def _segments(line: Column, length: Column, edits: int, scope: Column) -> Iterator[tuple[Column, Column, Column]]:
+    own = [(0, segment, 0) for segment in range(edits + 1)]
+    probes = [
+        (shorter_by, segment, shift)
+        for shorter_by in range(edits + 1)
+        for segment in range(edits + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= edits - segment
+    ]
+    for shorter_by, segment, shift in dict.fromkeys(own + probes):
+        probed = length - shorter_by
+        low, high = (F.floor(probed * (number / (edits + 1))) for number in (segment, segment + 1))
+        start, size = low + shift + 1, high - low
+        key = F.xxhash64(scope, probed, F.lit(segment), F.substring(line, start, size))
+        yield key.alias("key"), start.alias("start"), size.alias("size")
+
+
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once; Catalyst shares no subexpression inside a lambda."""
     return F.get(F.transform(F.array(value), use), 0)

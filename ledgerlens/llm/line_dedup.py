@@ -2,17 +2,29 @@
 
 Copies of a line collapse first, so a line on every page enters the edit join once. The distinct lines then
 shuffle only the hashes of their segments and probes. Those that share one are compared in a semi-join, which
-asks whether an earlier match exists and so emits no pairs. A crowded key is cut into blocks of bounded size.
+asks whether an earlier match exists and so emits no pairs. The lines of a crowded key, such as those of one
+template, are partitioned again by what is left of them; a key that stays crowded is cut into blocks of bounded size.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import with_column_once
-from ledgerlens.llm.edit_distance import MAX_EDITS, banded_distance, pair_sketch, segment_keys, sketches_allow
+from ledgerlens.llm.edit_distance import (
+    MAX_EDITS,
+    banded_distance,
+    common_prefix_length,
+    pair_sketch,
+    remainders,
+    segment_keys,
+    sketches_allow,
+)
 from ledgerlens.llm.frames import side_table, store, texts_of
 
 BLOCK_LINES = 2048
+_MAX_REFINEMENTS = 8
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest_high", "digest_low"]
 _WITHOUT_REMOVED_LINES = r"""
@@ -38,16 +50,17 @@ def deduplicate_lines(
     of one document and lose the same line numbers. Rows without an id are left out. Other columns are ignored,
     but the expression ``carry`` over them comes back as ``carried``.
     """
-    if not 0 <= max_edits <= MAX_EDITS or min_chars < 2 * (max_edits + 1):
-        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and min_chars at least 2 * (max_edits + 1)")
+    if not 0 <= max_edits <= MAX_EDITS:
+        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
     texts = texts_of(documents, carried=carry)
     lines = (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.trim("line"))
+        .withColumns({"line": F.trim("line"), "scope": F.lit(0).cast("long")})
         .where(r"ascii(line) > 32 OR line RLIKE '\\S'")
     )
     keyed = store(_keyed(lines, max_edits, min_chars))
-    near = _near_copies(_suspects(lines, keyed, max_edits, block_lines), max_edits)
+    suspects = _suspects(lines, keyed, max_edits, block_lines)
+    near = _near_copies(_thinned(suspects, max_edits, block_lines), max_edits)
     removals = keyed.where("is_copy").select(*_PLACE, "is_copy").union(near.withColumn("is_copy", F.lit(False)))
     removals = removals.groupBy("doc_id").agg(
         F.collect_set("line_no").alias("removed"),
@@ -69,24 +82,61 @@ def _keyed(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     marked = lines.join(side_table(repeated.where("copies > 1").drop("copies")), _DIGEST, "left").select(
         *_PLACE,
         "line",
+        "scope",
         F.length("line").alias("length"),
         F.coalesce(F.struct(_PLACE) > F.col("first"), F.lit(False)).alias("is_copy"),
     )
     takes_part = ~F.col("is_copy") & (F.col("length") >= min_chars)
-    keys = F.when(takes_part, segment_keys(F.col("line"), F.col("length"), max_edits))
+    keys = F.when(takes_part, segment_keys(F.col("line"), F.col("length"), max_edits, F.col("scope")))
     return marked.select(*_PLACE, "is_copy", keys.alias("keys"))
 
 
 def _suspects(lines: DataFrame, keyed: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    """A row with a line's text for each of its keys that some line indexes and another indexes or probes."""
+    """A row with a line's text for each key that it shares."""
     entries = keyed.select(*_PLACE, F.posexplode("keys").alias("number", "key"))
     entries = entries.withColumn("indexed", F.col("number") <= max_edits)
-    shared = entries.groupBy("key").agg(F.count("*").alias("lines"), F.max("indexed").alias("indexed"))
-    shared = shared.where("lines > 1 AND indexed").select("key", F.ceil(F.col("lines") / block_lines).alias("blocks"))
-    hits = entries.join(side_table(shared), "key").groupBy(_PLACE)
+    hits = _sharing(entries, block_lines).groupBy(_PLACE)
     hits = side_table(hits.agg(F.collect_set(F.struct("key", "indexed", "blocks")).alias("hits")), "40 * size(hits)")
     suspects = store(lines.join(hits, _PLACE).withColumn("sketch", pair_sketch(F.col("line"))))
-    return suspects.select(*_PLACE, "line", "sketch", F.inline("hits"))
+    return suspects.select(*_PLACE, "line", "sketch", "scope", F.col("line").alias("rest"), F.inline("hits"))
+
+
+def _sharing(entries: DataFrame, block_lines: int) -> DataFrame:
+    """The entries whose key one line indexes and another indexes or probes, with the ``blocks`` that it fills."""
+    shared = entries.groupBy("key").agg(F.count("*").alias("lines"), F.max("indexed").alias("indexed"))
+    shared = shared.where("lines > 1 AND indexed").select("key", F.ceil(F.col("lines") / block_lines).alias("blocks"))
+    return entries.join(side_table(shared), "key")
+
+
+def _thinned(suspects: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
+    """Replace crowded keys by finer ones for as long as that adds no comparisons. The same lines match either way."""
+
+    def crowding(rows: DataFrame) -> int:
+        return rows.where("blocks > 1").agg(F.sum("blocks")).first()[0] or 0
+
+    settled, before = [], crowding(suspects)
+    while before and len(settled) < _MAX_REFINEMENTS:
+        finer = store(_refined(suspects.where("blocks > 1"), max_edits, block_lines).select(suspects.columns))
+        if (after := crowding(finer)) > before:
+            break
+        settled.append(suspects.where("blocks = 1"))
+        suspects, before = finer, after
+    return reduce(DataFrame.union, settled, suspects)
+
+
+def _refined(crowded: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
+    """Key lines again without the segment, the beginning and the end that all of a key share, which hold no edit."""
+    rest, scope = F.col("rest"), F.col("scope")
+    cut = crowded.withColumn("rest", F.explode(remainders(rest, F.col("key"), max_edits, scope)))
+    head = common_prefix_length(rest)
+    tail = F.least(common_prefix_length(F.reverse(rest)), F.min(F.length(rest)) - head)
+    entries = (
+        cut.join(side_table(cut.groupBy("key").agg(head.alias("head"), tail.alias("tail"))), "key")
+        .withColumns({"rest": F.expr("substring(rest, head + 1, length(rest) - head - tail)"), "scope": F.col("key")})
+        .drop("key", "blocks")
+        .select("*", F.posexplode(segment_keys(rest, F.length(rest), max_edits, scope)).alias("number", "key"))
+    )
+    return _sharing(entries.withColumn("indexed", F.col("indexed") & (F.col("number") <= max_edits)), block_lines)
 
 
 def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import frames
+from ledgerlens.llm import frames, line_dedup
 from ledgerlens.llm.edit_distance import banded_distance, pair_sketch, segment_keys, sketches_allow
 from ledgerlens.llm.line_dedup import deduplicate_lines
 from tests.llm.corpora import documents, identified, sorted_rows, with_odd_rows
@@ -32,9 +32,12 @@ def brute_force(rows, edits, min_chars):
         kept, removed, near = [], 0, 0
         for raw in text.split("\n"):
             line = raw.strip(" ")
-            is_copy = bool(line.encode().strip()) and line in seen
-            is_near = not is_copy and any(min(len(line), len(old)) >= min_chars and within(line, old, edits) for old in seen)
-            kept, removed, near = kept + [raw] * (not is_copy and not is_near), removed + is_copy + is_near, near + is_near
+            if line.encode().strip() and line in seen:
+                removed += 1
+            elif any(min(len(line), len(old)) >= min_chars and within(line, old, edits) for old in seen):
+                removed, near = removed + 1, near + 1
+            else:
+                kept.append(raw)
             seen.append(line)
         results[doc_id] = (doc_id, removed, near, "\n".join(kept))
     return [results[doc_id] for doc_id, _ in identified(rows)]
@@ -43,15 +46,15 @@ def brute_force(rows, edits, min_chars):
 @pytest.mark.parametrize("edits", [0, 1, 2, 4])
 def test_distance_sketch_and_segments_agree_with_levenshtein(spark, edits):
     rng = random.Random(edits)
-    lines = ["".join(rng.choices(LETTERS, k=rng.randint(18, 90))) for _ in range(1500)]
-    pairs = [sorted((line, edited(rng, line, rng.randint(0, edits + 3))), key=len) for line in lines]
+    lines = ["".join(rng.choices(LETTERS, k=rng.choice([rng.randint(1, 9), rng.randint(10, 90)]))) for _ in range(1500)]
+    pairs = [sorted((line, edited(rng, line, rng.randint(0, edits + 3)) or "a"), key=len) for line in lines]
     short, long = F.col("short"), F.col("long")
-    indexed = F.slice(segment_keys(short, F.length(short), edits), 1, edits + 1)
+    indexed = F.slice(segment_keys(short, F.length(short), edits, F.lit(0)), 1, edits + 1)
     for row in spark.createDataFrame(pairs, "short string, long string").select(
         F.levenshtein(short, long).alias("truth"),
         F.array(banded_distance(short, long, edits), banded_distance(long, short, edits)).alias("banded"),
         sketches_allow(pair_sketch(short), pair_sketch(long), edits).alias("allowed"),
-        F.arrays_overlap(indexed, segment_keys(long, F.length(long), edits)).alias("probed"),
+        F.arrays_overlap(indexed, segment_keys(long, F.length(long), edits, F.lit(0))).alias("probed"),
     ).collect():
         if row.truth <= edits:
             assert row.banded == [row.truth] * 2 and row.allowed and row.probed
@@ -77,13 +80,26 @@ def test_removals_equal_brute_force_with_crowded_segments_and_no_python(spark, n
     plans, materialize = [], frames.materialize
     monkeypatch.setattr(frames, "materialize", lambda rows: plans.append(rows) or materialize(rows))
     rng = random.Random(5)
-    stems = ["a shared first third " + "".join(rng.choices(LETTERS, k=size)) for size in (5, 30, 30, 31)] + ["abéab" * 2]
+    stems = ["a shared first third " + "".join(rng.choices(LETTERS, k=size)) for size in (5, 30, 30, 31)]
+    stems.append("abéab" * 2)
     texts = ["\n".join(edited(rng, rng.choice(stems), rng.randint(0, 5)) for _ in range(5)) for _ in range(60)]
     rows = with_odd_rows([*texts, "x" * 10_000 + "y" + "x" * 10_000])
     cleaned = deduplicate_lines(documents(spark, rows), min_chars=10, block_lines=16)
     assert sorted_rows(cleaned, "*") == brute_force(rows, 2, 10)
     for step in (*plans, cleaned):
-        assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", step._jdf.queryExecution().sparkPlan().toString())
+        plan = step._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)
+
+
+def test_the_lines_of_a_template_are_told_apart_by_their_fields(spark, monkeypatch):
+    compared, near_copies = [], line_dedup._near_copies
+    monkeypatch.setattr(line_dedup, "_near_copies", lambda *given: compared.extend(given) or near_copies(*given))
+    rng = random.Random(13)
+    template = "This page was served to {} from {} by our network"
+    lines = [template.format(rng.randbytes(6).hex(), rng.randbytes(6).hex()) for _ in range(300)]
+    rows = list(enumerate(lines + [edited(rng, line, rng.randint(1, 3)) for line in lines[:60]]))
+    assert sorted_rows(deduplicate_lines(documents(spark, rows), block_lines=16), "*") == brute_force(rows, 2, 20)
+    assert compared[0].where("blocks > 1").isEmpty()
 
 
 def test_an_empty_table(spark):

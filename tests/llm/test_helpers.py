@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from ledgerlens.llm.batches import text_batches, whole_groups
 from ledgerlens.llm.components import connected_components, local_roots
+from ledgerlens.llm.frames import texts_of
 from ledgerlens.llm.parcels import PARCELS, Route, pack, unpack
 from ledgerlens.llm.words import ALPHANUMERIC, NOT_SPACE, split_words
 
@@ -73,3 +74,8 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     expected = {node: 0 for node in range(1, 40)} | {node: 50 for node in range(51, 100)}
     assert dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect()) == expected
     assert local_roots(100, *np.array(edges).T).tolist() == [expected.get(node, node) for node in range(100)]
+
+
+def test_broken_utf8_becomes_the_replacement_character(spark):
+    # The broken text is made up for the test.
+    assert texts_of(spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")).collect() == [(1, "a\ufffdb")]

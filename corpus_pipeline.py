@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import encode_documents, load_ranks
 from ledgerlens.llm.decontamination import decontaminate
-from ledgerlens.llm.frames import side_table, store
+from ledgerlens.llm.frames import releasing_shuffles, side_table
 from ledgerlens.llm.jaccard_join import near_duplicates
 from ledgerlens.llm.line_dedup import deduplicate_lines
 from ledgerlens.llm.toxicity import fit_to_flags, score_toxicity
 from ledgerlens.llm.vocabularies import BYTE_RANKS_FILE, tokenizer_path
+from ledgerlens.sources.scratch import scratch_folder, scratch_scope
 from ledgerlens.sources.tables import read_table
 
 MAX_BENCHMARK_SHARE = 0.5
@@ -61,8 +62,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/documents"
+        with scratch_scope(), releasing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 

@@ -5,6 +5,7 @@ Similarity Search".
 """
 
 import math
+from bisect import bisect_left
 from itertools import accumulate
 
 import numpy as np
@@ -98,7 +99,7 @@ class BayesianFilter:
         # Different minima still have the same byte once in 256 times.
         rate = threshold + (1 - threshold) / 256
         self.fewest_matches = {
-            seen: next(matches for matches, chance in enumerate(_chances_of_reaching(rate, seen)) if chance >= tolerance)
+            seen: bisect_left(_chances_of_reaching(rate, seen), tolerance)
             for seen in range(_VALUES_PER_STEP, SIGNATURE_VALUES + 1, _VALUES_PER_STEP)
         }
 

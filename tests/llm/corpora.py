@@ -11,7 +11,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "Tabs\tand\x0bfeeds\x0c and\r\nbreaks  twice \n\n end ",
-    "İstanbul ΣΊΣΥΦΟΣ naïve é 漢字　かな   x\u0085 y  🙂🙂 it's they'll 12345 \x00 \x1c z",
+    "İstanbul ΣΊΣΥΦΟΣ naïve e\u0301 漢字\u3000かな \u00a0 x\u0085 y\u2003 🙂🙂 it's they'll 12345 \x00 \x1c z",
     "x" * 20_000,
     " ".join(f"long{number % 9973}" for number in range(40_000)),
 ]

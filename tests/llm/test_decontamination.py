@@ -47,7 +47,8 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, stream):
     items = [(str(name), tokens, min(limit, len(tokens))) for name, (tokens, limit) in enumerate(items)]
     automaton, expected = SuffixAutomaton(items), set()
     for end in range(1, len(stream) + 1):
-        shared = {name: max(n for n in range(end + 1) if bytes(stream[end - n : end]) in bytes(own)) for name, own, _ in items}
+        suffixes = [bytes(stream[start:end]) for start in range(end + 1)]
+        shared = {name: max(len(suffix) for suffix in suffixes if suffix in bytes(own)) for name, own, _ in items}
         expected |= {(end, max(shared.values()), name) for name, _, limit in items if shared[name] >= limit}
     found = automaton.matches(stream)
     assert {(end, length, name) for end, length, window in found for name in automaton.items_with(window)} == expected
@@ -68,7 +69,8 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, no_broadcas
     items = [(number, " ".join(prose(rng, rng.randint(3, 14), 5))) for number in range(14)]
     items += [items[0], (3, "one"), (None, "tabs"), (20, None), (21, "?!"), (22, "long9972 long0")]
     rows = with_odd_rows(" ".join(prose(rng, rng.randint(0, 120), 6)) for _ in range(60))
-    cleaned = decontaminate(documents(spark, rows), benchmark(spark, items), 5, coverage, automaton_bytes=automaton_bytes)
+    tables = documents(spark, rows), benchmark(spark, items)
+    cleaned = decontaminate(*tables, 5, coverage, automaton_bytes=automaton_bytes)
     assert sorted_rows(cleaned, "doc_id", "n_words", "n_hit", "item_ids") == list(brute_force(rows, items, 5, coverage))
 
 

@@ -43,7 +43,8 @@ def test_classes_and_links_equal_brute_force_when_groups_span_many_tiles(spark,
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     at, below = [f"a{n}" for n in range(104)], [f"b{n}" for n in range(104)]
     docs = documents(spark, enumerate(map(" ".join, (at, at[:84], below, below[:83]))))
-    assert sorted_rows(near_duplicates(docs), "doc_id", "class_id", "n_links") == [(0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 0)]
+    found = sorted_rows(near_duplicates(docs), "doc_id", "class_id", "n_links")
+    assert found == [(0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 0)]
 
 
 @pytest.mark.parametrize("kept_words, survive", [(84, 300), (54, 0)])

@@ -70,7 +70,8 @@ def test_a_grammar_is_learned_across_shards_and_probabilities_add_up(spark, orde
     every_text = [" ".join(words) for size in range(5) for words in product("abcdefz", repeat=size)]
     docs = documents(spark, [*enumerate(every_text), *((-1, text) for text in training)])
     sampling = Sampling(order, PitmanYor(0.3, 1.0), **BRIEF)
-    scores = dict(score_documents(docs, F.col("doc_id") >= 0, sampling, 9000, fan_out).select("doc_id", "score").collect())
+    scored = score_documents(docs, F.col("doc_id") >= 0, sampling, 9000, fan_out)
+    scores = dict(scored.select("doc_id", "score").collect())
     chances = {text: 10 ** scores[number] for number, text in enumerate(every_text)}
     assert 0.995 < sum(chances.values()) <= 1
     assert chances["a c e"] == pytest.approx(1 / 8 if order == 2 else 1 / 4, rel=0.15)

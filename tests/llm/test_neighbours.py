@@ -18,7 +18,8 @@ def embeddings(spark, rows):
 def brute_force(vectors, query_ids, k=10):
     for query_id in query_ids:
         query = vectors[query_id]
-        others = [(math.dist(query, own), key) for key, own in vectors.items() if key != query_id and len(own) == len(query)]
+        comparable = [key for key, own in vectors.items() if key != query_id and len(own) == len(query)]
+        others = [(math.dist(query, vectors[key]), key) for key in comparable]
         for rank, (distance, vec_id) in enumerate(sorted(others)[:k], 1):
             yield query_id, rank, vec_id, distance
 
@@ -52,7 +53,8 @@ def test_factor_one_is_exact_with_ties_copies_and_odd_rows(spark, no_broadcasts)
 
 def test_empty_tables(spark):
     some, none = embeddings(spark, [(1, [1.0]), (2, [2.0])]), embeddings(spark, [])
-    assert nearest_neighbours(build_index(none), some).count() == nearest_neighbours(build_index(some), none).count() == 0
+    assert nearest_neighbours(build_index(none), some).count() == 0
+    assert nearest_neighbours(build_index(some), none).count() == 0
 
 
 def test_the_report_reaches_its_recall(spark, large_dir):

@@ -20,7 +20,8 @@ def folder(spark, tmp_path):
     documents(spark, labelled).write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(n, int(n % 4 == 0)) for n in range(200)]
     table(spark, {"doc_id": pa.int64(), "toxic": pa.int32()}, labels).write.parquet(f"{tmp_path}/labels.parquet")
-    table(spark, {"item_id": pa.int64(), "text": pa.string()}, [(1, ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = table(spark, {"item_id": pa.int64(), "text": pa.string()}, [(1, ITEM)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

@@ -54,7 +54,8 @@ def test_removals_equal_brute_force_across_many_blocks_and_shards(spark, no_broa
 
 def test_different_texts_under_one_id_lose_the_same_positions(spark):
     docs = documents(spark, [(1, "a b c"), (2, "x a b c"), (2, "p q"), (2, None)])
-    assert sorted_rows(deduplicate_substrings(docs, 3, False), "doc_id", "text") == [(1, "a b c"), (2, ""), (2, "p"), (2, "x")]
+    kept = sorted_rows(deduplicate_substrings(docs, 3, False), "doc_id", "text")
+    assert kept == [(1, "a b c"), (2, ""), (2, "p"), (2, "x")]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])

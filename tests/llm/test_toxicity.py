@@ -51,9 +51,10 @@ def test_unseen_texts_get_their_grade_and_odd_ones_are_clean(spark):
 def test_flags_give_graded_severity_and_held_out_accuracy(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     model = fit_to_flags(docs, labels.where("doc_id % 4 != 0"))
-    tested = score_toxicity(docs, model).join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
-    recall, false_alarms = tested.selectExpr("avg(if(truth, int(toxic), NULL))", "avg(if(truth, NULL, int(toxic)))").first()
-    assert recall >= 0.95 and false_alarms <= 0.005
+    truth = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS truth")
+    tested = score_toxicity(docs, model).join(truth, "doc_id").selectExpr("truth", "int(toxic) AS rejected")
+    rejected_share = dict(tested.groupBy("truth").avg("rejected").collect())
+    assert rejected_share[1] >= 0.95 and rejected_share[0] <= 0.005
     assert model.grades.tolist() == [0, 1, 2, 3] and np.all(np.diff(model.thresholds) > 0)
 
 

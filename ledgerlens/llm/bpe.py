@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding of a corpus, by a file of merge ranks. Neither shuffles."""
 
 import base64
-import struct
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from ledgerlens.llm.arrays import binary_column, bounds_of, flat_bytes, list_col
 from ledgerlens.llm.batches import text_batches
 from ledgerlens.llm.frames import texts_of
 from ledgerlens.llm.rank_queue import RankQueue, merge_pairs
-from ledgerlens.llm.vocabularies import TOKEN_ID, PieceCache
+from ledgerlens.llm.vocabularies import CACHE_BYTES, TOKEN_ID, Encoded, PieceCache, once_per_worker, packed_ids
 from ledgerlens.llm.words import NOT_SPACE
 
 # The split into pre-tokens that byte-level rank files are made for.
@@ -42,15 +42,12 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int], packed: b
     have no tokens, and texts and pre-tokens of any length are encoded whole. Repeated rows are each encoded,
     rows without an id are left out, and other columns are ignored.
     """
+    encoder = once_per_worker(documents.sparkSession, lambda: _Encoder(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(ranks)
         for batch in text_batches(batches):
-            ids, bounds = encoder.encode(batch["text"])
-            if packed:
-                column = binary_column(ids, bounds * TOKEN_ID.itemsize).cast(pa.binary())
-            else:
-                column = list_column(ids.view(np.int32), bounds)
+            ids, bounds = encoder().encode(batch["text"])
+            column = packed_ids(ids, bounds) if packed else list_column(ids.view(np.int32), bounds)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "token_ids": column})
 
     ids_type = "binary" if packed else "array<int>"
@@ -62,7 +59,7 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
 
     Null ids decode to no bytes. An id that is not in the vocabulary decodes to U+FFFD.
     """
-    spellings = ["�".encode()] * (max(ranks.values()) + 2)
+    spellings = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)
     for token, rank in ranks.items():
         spellings[rank] = token
 
@@ -83,10 +80,11 @@ class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
         self._queue = RankQueue(max(ranks.values()) + 1)
-        self._pre_tokens = regex.compile(PRE_TOKEN).findall
-        self._cache = PieceCache(self._encode_pieces)
+        self._split = regex.compile(PRE_TOKEN).findall
+        self._pieces = PieceCache(self._encode_pieces, CACHE_BYTES // 4)
+        self._pre_tokens = PieceCache(self._encode_pre_tokens)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts end to end, and the bounds of each text's.
 
         A pre-token always starts at white space that follows another kind of character. Texts are cut at such
@@ -99,20 +97,21 @@ class _Encoder:
         is_cut[spaces] = ~np.isin(np.frombuffer(data, np.uint8)[spaces - 2], _WIDE_SPACE_BYTES)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        return self._cache.token_ids(binary_column(data, cuts), np.searchsorted(cuts, text_bounds))
+        return self._pieces.token_ids(binary_column(data, cuts), np.searchsorted(cuts, text_bounds))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        return [b"".join(map(self._encode_pre_token, self._pre_tokens(piece.decode()))) for piece in pieces]
+    def _encode_pieces(self, pieces: pa.Array) -> Encoded:
+        split = list(map(self._split, pieces.cast(pa.string()).to_numpy(zero_copy_only=False)))
+        return self._pre_tokens.token_ids(pa.array(chain.from_iterable(split)), bounds_of(list(map(len, split))))
 
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        piece = pre_token.encode()
-        if (packed := self._cache.known.get(piece)) is None:
-            ids = merge_pairs(piece, self._ranks, self._queue)
-            packed = self._cache.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> Encoded:
+        ids, bounds = [], [0]
+        for pre_token in pre_tokens.to_numpy(zero_copy_only=False):
+            ids += merge_pairs(pre_token, self._ranks, self._queue)
+            bounds.append(len(ids))
+        return np.array(ids, TOKEN_ID), np.array(bounds)
 
 
-def _flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flat_ids(column: pa.Array) -> Encoded:
     if pa.types.is_list(column.type):
         ids = column.flatten().fill_null(-1).to_numpy().astype(TOKEN_ID)
         return ids, bounds_of(pc.list_value_length(column).fill_null(0).to_numpy())

@@ -9,6 +9,7 @@ The manifest is committed last, so a store without one is unfinished. A shard fi
 Numbers are little-endian. Frames carry checksums, so a damaged file fails to load.
 """
 
+import os
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,11 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.arrays import binary_column, bounds_of
+from ledgerlens.llm.arrays import bounds_of
 from ledgerlens.llm.batches import text_batches
 from ledgerlens.llm.frames import store, texts_of
 from ledgerlens.llm.shared_files import new_folder, read_file, write_file
-from ledgerlens.llm.vocabularies import TOKEN_ID, PieceCache
+from ledgerlens.llm.vocabularies import TOKEN_ID, Encoded, PieceCache, once_per_worker, packed_ids
 from ledgerlens.llm.wavelet import BitPlane, WaveletMatrix
 from ledgerlens.llm.words import NOT_SPACE, split_words
 from ledgerlens.session import shuffle_partitions
@@ -36,6 +37,8 @@ SHARD_TOKENS = 4 << 20
 _MAGIC = b"WMTX0001"
 _HEADER = "<8sQQ"
 _WORDS_PER_CALL = 256
+# No word holds white space, so a token for it parts the ids of words that are encoded in one call.
+_BETWEEN_WORDS = "\n"
 
 
 @dataclass(frozen=True)
@@ -79,12 +82,11 @@ class TokenStore:
 
         def read(shard: Shard, entry: dict) -> dict:
             bounds = bounds_of(shard.lengths)
-            ids = binary_column(shard.tokens.values().astype(TOKEN_ID), bounds * TOKEN_ID.itemsize)
             return {
                 "doc_id": shard.doc_ids,
                 "start": entry["start"] + bounds[:-1],
                 "n_tokens": shard.lengths,
-                "token_ids": ids.cast(pa.binary()),
+                "token_ids": packed_ids(shard.tokens.values(), bounds),
             }
 
         return self._each_shard(self.manifest, read, "doc_id long, start long, n_tokens long, token_ids binary")
@@ -140,7 +142,7 @@ def write_token_store(
 ) -> TokenStore:
     """Tokenise every document, append ``end_id``, and write shards of about ``shard_tokens`` to a new folder.
 
-    ``tokenizer_file`` is a ``tokenizer.json``. With ``by_word`` each distinct word is tokenised once per task,
+    ``tokenizer_file`` is a ``tokenizer.json``. With ``by_word`` each distinct word is tokenised once per worker,
     which is much faster and gives the same ids for a tokenizer that splits at white space and drops it.
 
     A null or empty text is just the end id; a long one is never cut, so its shard may be larger. Repeated ids
@@ -148,10 +150,11 @@ def write_token_store(
     """
     spark = documents.sparkSession
     folder, definition = new_folder(spark, path), Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = once_per_worker(spark, lambda: _Encoder(definition, end_id, by_word))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), _Encoder(definition, end_id, by_word)
-        for number, shard in enumerate(_shards(batches, encoder, shard_tokens)):
+        part = TaskContext.get().partitionId()
+        for number, shard in enumerate(_shards(batches, encoder(), shard_tokens)):
             name = f"shard-{part:06d}-{number:05d}.wm"
             write_file(f"{folder}/{name}", shard.to_bytes())
             entry = {"part": part, "file": name, "n_documents": len(shard.doc_ids), "n_tokens": len(shard.tokens)}
@@ -165,11 +168,15 @@ def write_token_store(
 
 class _Encoder:
     def __init__(self, definition: str, end_id: int, by_word: bool):
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._cache = PieceCache(self._encode_words) if by_word else None
+        if by_word:
+            self._tokenizer.add_special_tokens([_BETWEEN_WORDS])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all of them end to end."""
@@ -181,15 +188,14 @@ class _Encoder:
             ids, bounds = np.concatenate(each).astype(TOKEN_ID), bounds_of([len(own) for own in each])
         return np.diff(bounds) + 1, np.insert(ids, bounds[1:], self._end_id)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        packed = []
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        words, ids = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN_ID.itemsize).tolist()
-            packed += [ids[start:end] for start, end in zip(bounds, bounds[1:])]
-        return packed
+            joined = _BETWEEN_WORDS.join([*words[first : first + _WORDS_PER_CALL], ""])
+            ids += self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        ids = np.array(ids, TOKEN_ID)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_BETWEEN_WORDS))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], encoder: _Encoder, shard_tokens: int) -> Iterator[Shard]:

@@ -1,18 +1,25 @@
-"""Tokenizer files, and a cache that lets a task tokenise each distinct piece of text only once."""
+"""Tokenizer files, and a cache that lets a worker tokenise each distinct piece of text only once."""
 
 import os
 from collections.abc import Callable
-from itertools import islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from ledgerlens.llm.arrays import flat_bytes
+from ledgerlens.llm.arrays import binary_column, flat_bytes
+from ledgerlens.llm.words import Words
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
-CACHED_PIECES = 600_000
+CACHE_BYTES = 64 << 20
+
+T = TypeVar("T")
+# The token ids of some texts end to end, and the bounds of each text's.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -20,22 +27,67 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Let the tasks that follow each other in a Python worker share one object, and so the caches in it.
+
+    It lives in the worker's copy of an empty broadcast, which Spark drops when the worker turns to other work.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def shared() -> T:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return shared
+
+
 class PieceCache:
-    """Packed token ids by piece of text. When full it keeps its older half, which holds the frequent pieces."""
+    """Token ids by piece of text, in flat arrays. When full it keeps its older half, which has the frequent pieces."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = CACHED_PIECES):
+    def __init__(self, encode: Callable[[pa.Array], Encoded], capacity_bytes: int = CACHE_BYTES):
         self._encode = encode
-        self._capacity = capacity
-        self.known: dict[bytes, bytes] = {}
+        self._capacity_bytes = capacity_bytes
+        # The empty piece has the greatest hash, so that every search ends at some row.
+        self._pieces = self._ids = pa.array([b""])
+        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
 
-    def token_ids(self, pieces: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``pieces`` end to end, and where the groups of pieces at ``bounds`` lie in them."""
-        if len(self.known) > self._capacity:
-            self.known = dict(islice(self.known.items(), self._capacity // 2))
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._pieces, self._ids, self._hashes, self._rows))
+
+    def token_ids(self, pieces: pa.Array, bounds: np.ndarray) -> Encoded:
+        """Encode the texts that consist of the pieces from each bound to the next."""
+        if self.nbytes > self._capacity_bytes:
+            self._keep_first((len(self._pieces) + 1) // 2)
         numbered = pieces.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [piece for piece in distinct if piece not in self.known]
-        self.known.update(zip(new, self._encode(new)))
-        packed = pa.array([self.known[piece] for piece in distinct], pa.large_binary())
-        data, byte_bounds = flat_bytes(packed.take(numbered.indices))
+        rows = self._rows_of(numbered.dictionary.cast(pa.binary()))
+        data, byte_bounds = flat_bytes(self._ids.take(rows).cast(pa.large_binary()).take(numbered.indices))
         return np.frombuffer(data, TOKEN_ID), byte_bounds[bounds] // TOKEN_ID.itemsize
+
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Find pieces by their hash, confirm them by their bytes, and encode and add those that are new."""
+        data, bounds = flat_bytes(distinct)
+        hashes = Words(data, bounds[:-1], bounds[1:], np.arange(len(bounds)), bounds).hashes()
+        order = np.argsort(hashes)
+        places, rows = np.searchsorted(self._hashes, hashes[order]), np.empty(len(order), np.int32)
+        rows[order] = self._rows[places]
+        is_new = pc.not_equal(self._pieces.take(rows), distinct).to_numpy(zero_copy_only=False)[order]
+        if len(new := order[is_new]):
+            pieces = distinct.take(new)
+            ids, bounds = self._encode(pieces)
+            rows[new] = len(self._pieces) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._rows = np.insert(self._rows, places[is_new], rows[new])
+            self._pieces = pa.concat_arrays([self._pieces, pieces])
+            self._ids = pa.concat_arrays([self._ids, packed_ids(ids, bounds)])
+        return rows
+
+    def _keep_first(self, count: int) -> None:
+        self._pieces, self._ids, kept = self._pieces[:count], self._ids[:count], self._rows < count
+        self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+
+
+def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's ids as one binary value of little-endian 32-bit integers."""
+    return binary_column(ids.astype(TOKEN_ID, copy=False), bounds * TOKEN_ID.itemsize).cast(pa.binary())

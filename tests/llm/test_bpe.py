@@ -44,8 +44,9 @@ def test_very_long_pre_tokens_merge_like_the_library(ranks, library):
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, ranks, library, packed):
     rng = random.Random(9)
-    alphabet = [*"    \n\n\t\r\x0b\x1c\x85\xa0    　''stdl1٣.é漢🙂、…", "re", "ll"]
-    rows = with_odd_rows(["<|endoftext|>", *("".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(2000))])
+    alphabet = [*"    \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000''stdl1٣.é漢🙂、…", "re", "ll"]
+    jumbles = ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(2000)]
+    rows = with_odd_rows(["<|endoftext|>", *jumbles])
     decoded = decode_documents(encode_documents(documents(spark, rows), ranks, packed), ranks)
     encoded = [(doc_id, library(text), text.encode()) for doc_id, text in identified(rows)]
     assert sorted_rows(decoded, "*") == [
@@ -56,15 +57,22 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, ranks
 def test_null_and_unknown_ids_and_an_empty_table(spark, ranks):
     rows = [(1, None, "clash"), (2, [ranks[b"a"], -1, None, 10**6], "clash")]
     decoded = decode_documents(spark.createDataFrame(rows, "doc_id long, token_ids array<int>, decoded string"), ranks)
-    assert sorted_rows(decoded, "doc_id", "decoded") == [(1, b""), (2, "a���".encode())]
+    assert sorted_rows(decoded, "doc_id", "decoded") == [(1, b""), (2, "a\ufffd\ufffd\ufffd".encode())]
     assert decode_documents(encode_documents(documents(spark, []), ranks), ranks).count() == 0
 
 
 def test_a_full_cache_stays_bounded_and_right():
-    cache = PieceCache(lambda pieces: [np.uint32(int(piece)).tobytes() for piece in pieces], capacity=10)
-    for first in range(0, 100, 4):
-        ids, _ = cache.token_ids(pa.array([b"%d" % n for n in range(first, first + 8)]), np.array([0, 8]))
-        assert ids.tolist() == list(range(first, first + 8)) and len(cache.known) <= 18
+    encoded = []
+
+    def encode(pieces):
+        encoded.extend(map(int, pieces.to_pylist()))
+        return np.array(encoded[-len(pieces) :]), np.arange(len(pieces) + 1)
+
+    cache = PieceCache(encode, capacity_bytes=400)
+    for numbers in ([0, *range(first, first + 8)] for first in range(0, 100, 4)):
+        ids, _ = cache.token_ids(pa.array([b"%d" % number for number in numbers]), np.array([0, 9]))
+        assert ids.tolist() == numbers and cache.nbytes < 650
+    assert encoded.count(0) == 1
 
 
 def test_the_report_equals_the_library(spark, data_dir, library):

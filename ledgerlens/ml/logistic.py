@@ -87,9 +87,17 @@ def fit_together(
     rows = design.selectExpr(
         f"{scope_of_row(scopes)} AS {SCOPE}", TARGET, *[f"`{name}`" for name in inputs], "1D AS intercept"
     )
-    costs = _row_costs(rows, candidates, scopes)
-    size = len(inputs) + 1
-    weights = np.zeros((scopes, len(candidates), size))
+    rows.persist()
+    try:
+        weights = _minimise(rows, _row_costs(rows, candidates, scopes), len(inputs) + 1)
+    finally:
+        rows.unpersist()
+    return [LinearScorer(weights[:, place], inputs) for place in range(len(candidates))]
+
+
+def _minimise(rows: DataFrame, costs: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` weights of every scope and candidate, by Newton steps that are halved when they overshoot."""
+    weights = np.zeros((*costs.shape[:2], size))
     steps = np.zeros_like(weights)
     losses = np.full(weights.shape[:2], np.inf)
     unsettled = list(np.ndindex(*losses.shape))
@@ -109,7 +117,7 @@ def fit_together(
             if -gradient @ step < max(_SMALL_GAIN, _ROUNDING * loss):
                 unsettled.remove(fit)
         if not unsettled:
-            return [LinearScorer((weights + steps)[:, place], inputs) for place in range(len(candidates))]
+            return weights + steps
     raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
 
 

@@ -126,6 +126,6 @@ def test_a_large_vocabulary_is_joined_after_one_tokenising_pass(spark, large_tab
     model, stored = WordWeightModel(table(spark, "word string, weight double", [("good", 1.0), ("bad", -3.0)])), []
     monkeypatch.setattr(lookup, "materialize", lambda rows: stored.append(rows) or materialize(rows))
     verdicts = model.classify(materialize(texts(spark, "Good, good BAD", "good", None)))
-    assert sorted(verdicts.select("words_read", "model_label").collect()) == [(0, "POSITIVE"), (1, "POSITIVE"), (3, "NEGATIVE")]
+    assert dict(verdicts.select("words_read", "model_label").collect()) == {0: "POSITIVE", 1: "POSITIVE", 3: "NEGATIVE"}
     plans = [step._jdf.queryExecution().optimizedPlan().toString() for step in (*stored, verdicts)]
     assert sum(plan.count("regexp_replace") for plan in plans) == 1

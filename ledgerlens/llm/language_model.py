@@ -106,7 +106,8 @@ def score_documents(
 
 
 def _from_each(ledgers: DataFrame, offer: Callable[[int], pa.RecordBatch]) -> DataFrame:
-    shards = ledgers.select("shard").repartition(shuffle_partitions(ledgers.sparkSession), "shard")
+    shards = ledgers.select(F.col("shard").cast("int"))
+    shards = shards.repartitionById(shuffle_partitions(ledgers.sparkSession), "shard")
     return shards.groupBy("shard").applyInArrow(lambda row: pa.table(offer(row["shard"][0].as_py())), PARCELS)
 
 

@@ -17,7 +17,7 @@ from ledgerlens.llm.arrays import mix, run_bounds
 from ledgerlens.session import shuffle_partitions
 
 Columns = Mapping[str, np.ndarray]
-PARCELS = "address long, content binary"
+PARCELS = "address int, content binary"
 FAN_OUT = 1024
 
 
@@ -104,8 +104,8 @@ def _dictionary_coded(columns: Columns) -> Iterator[tuple[str, bool, np.ndarray]
 
 
 def _by_address(parcels: DataFrame) -> GroupedData:
-    """A stated width keeps Spark from merging partitions by their bytes, which understate a parcel's work."""
-    return parcels.repartition(shuffle_partitions(parcels.sparkSession), "address").groupBy("address")
+    """Deal the addresses to the tasks in turn. Hashing so few would leave some tasks with several and some idle."""
+    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "address").groupBy("address")
 
 
 def _cut(records: Columns, lane: int, span: int) -> pa.RecordBatch:
@@ -114,7 +114,7 @@ def _cut(records: Columns, lane: int, span: int) -> pa.RecordBatch:
     bounds = run_bounds(ranges[order])
     rows = (order[start:end] for start, end in zip(bounds, bounds[1:]))
     contents = [pack({name: column[own] for name, column in records.items()}) for own in rows]
-    addresses = ranges[order[bounds[:-1]]].astype(np.int64) * span + lane % span
+    addresses = ranges[order[bounds[:-1]]].astype(np.int32) * span + lane % span
     return pa.record_batch({"address": addresses, "content": pa.array(contents, pa.binary())})
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import merged_spans, mix, run_bounds
+from ledgerlens.llm.arrays import bounds_of, merged_spans, mix, run_bounds
 from ledgerlens.llm.batches import text_batches
 from ledgerlens.llm.frames import SPAN_LIST, SPANS, side_table, store, text_bytes, texts_of
 from ledgerlens.llm.parcels import PARCELS, Columns, Route
@@ -25,7 +25,7 @@ from ledgerlens.llm.words import NOT_SPACE, split_words, window_hashes
 
 BLOCK_WINDOWS = 128
 INDEX_SHARD_BYTES = 8 << 20
-_PAIR = ("doc_id", "block", "source_id", "source_block")
+_PAIR = ("doc_id", "block", "back", "source_block")
 
 
 def deduplicate_substrings(
@@ -48,17 +48,7 @@ def deduplicate_substrings(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = texts_of(documents)
-    index = Route(max(1, math.ceil(text_bytes(texts) / shard_bytes)))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, shard_bytes):
-            windows = _settled(_windows(batch, min_words, block_windows))
-            # A window with a source only passes through the index, so it need not crowd its fingerprint's shard.
-            hashes = np.where(windows["back"] == 0, windows["fingerprint"], mix(windows["doc_id"]))
-            yield index.send(batch["doc_id"][0].as_py(), index.target_of(hashes), windows)
-
-    pair_schema = ", ".join(f"{name} long" for name in _PAIR)
-    pairs = store(index.deliver(texts.mapInArrow(post, PARCELS), _block_pairs, pair_schema).distinct())
+    pairs = store(_block_pairs(texts, min_words, block_windows, shard_bytes))
     wanted = pairs.selectExpr("stack(2, doc_id, block, source_id, source_block) AS (doc_id, block)")
     wanted = side_table(wanted.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")), "8 * size(blocks)")
     blocks = store(
@@ -80,6 +70,34 @@ def deduplicate_substrings(
     )
 
 
+def _block_pairs(texts: DataFrame, min_words: int, block_windows: int, shard_bytes: int) -> DataFrame:
+    """Each block with earlier blocks that between them hold all of its repeated windows."""
+    index = Route(max(1, math.ceil(text_bytes(texts) / shard_bytes)))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, shard_bytes):
+            windows = _settled(_windows(batch, min_words, block_windows))
+            # A window with a source only passes through the index, so it need not crowd its fingerprint's shard.
+            hashes = np.where(windows["back"] == 0, windows["fingerprint"], mix(windows["doc_id"]))
+            yield index.send(batch["doc_id"][0].as_py(), index.target_of(hashes), windows)
+
+    def look_up(shard: int, windows: Columns) -> pa.RecordBatch:
+        windows = _settled(windows)
+        found = {name: windows[name][windows["back"] != 0] for name in _PAIR}
+        return index.send(shard, index.target_of(mix(found["doc_id"])), found)
+
+    def distinct(_: int, found: Columns) -> pa.RecordBatch:
+        """A block's windows lie in many shards, so many report the same pair."""
+        rows = _one_of_each([found[name] for name in _PAIR])
+        doc_ids, blocks, back, source_blocks = (found[name][rows].astype(np.int64) for name in _PAIR)
+        return pa.record_batch(
+            {"doc_id": doc_ids, "block": blocks, "source_id": doc_ids - back, "source_block": source_blocks}
+        )
+
+    reports = index.deliver(texts.mapInArrow(post, PARCELS), look_up, PARCELS)
+    return index.deliver(reports, distinct, "doc_id long, block long, source_id long, source_block long")
+
+
 def _windows(batch: pa.RecordBatch, min_words: int, block_windows: int) -> Columns:
     """Each window's fingerprint and block. ``back`` is how far below ``doc_id`` its source lies: 0 if unknown."""
     words = split_words(batch["text"], NOT_SPACE)
@@ -95,32 +113,28 @@ def _windows(batch: pa.RecordBatch, min_words: int, block_windows: int) -> Colum
 
 def _settled(windows: Columns) -> Columns:
     """Give windows their earliest block among these as a source, and keep one window per block and source."""
-    order = np.lexsort((windows["block"], windows["doc_id"]))
-    fingerprints, doc_ids, blocks, back, source_blocks = (
-        windows[name][order] for name in ("fingerprint", "doc_id", "block", "back", "source_block")
-    )
-    by_fingerprint = np.argsort(fingerprints)
-    bounds = run_bounds(fingerprints[by_fingerprint])
-    earliest = np.empty_like(order)
-    earliest[by_fingerprint] = np.repeat(np.minimum.reduceat(by_fingerprint, bounds[:-1]), np.diff(bounds))
-
-    repeats = np.flatnonzero((earliest != np.arange(len(order))) | (back != 0))
-    found = repeats[(doc_ids[earliest[repeats]] < doc_ids[repeats]) & (back[repeats] == 0)]
-    back[found], source_blocks[found] = doc_ids[found] - doc_ids[earliest[found]], blocks[earliest[found]]
-    # A window that repeats only within its document has no source yet, and must stay once for each of its blocks.
-    identity = [column[repeats] for column in (np.where(back == 0, earliest, 0), source_blocks, back, blocks, doc_ids)]
-    alike = np.lexsort(identity)
-    keep = np.ones(len(order), bool)
-    keep[repeats] = False
-    keep[repeats[alike[run_bounds(*(column[alike] for column in identity))[:-1]]]] = True
-    columns = {"fingerprint": fingerprints, "doc_id": doc_ids, "block": blocks, "back": back}
-    return {name: column[keep] for name, column in (columns | {"source_block": source_blocks}).items()}
-
-
-def _block_pairs(_: int, windows: Columns) -> pa.RecordBatch:
-    windows = _settled(windows)
-    columns = (windows["doc_id"], windows["block"], windows["doc_id"] - windows["back"], windows["source_block"])
-    return pa.record_batch([column[windows["back"] != 0].astype(np.int64) for column in columns], _PAIR)
+    fingerprints, (doc_ids, blocks, back, source_blocks) = windows["fingerprint"], (windows[name] for name in _PAIR)
+    order = np.argsort(fingerprints)
+    holders = np.diff(run_bounds(fingerprints[order]))
+    repeated, holders = order[np.repeat(holders > 1, holders)], holders[holders > 1]
+    repeated = repeated[np.lexsort((blocks[repeated], doc_ids[repeated], fingerprints[repeated]))]
+    earliest = np.repeat(repeated[bounds_of(holders)[:-1]], holders)
+    is_copy = (doc_ids[earliest] < doc_ids[repeated]) & (back[repeated] == 0)
+    copies, sources = repeated[is_copy], earliest[is_copy]
+    back[copies], source_blocks[copies] = doc_ids[copies] - doc_ids[sources], blocks[sources]
+
+    # A window without a source may yet get one from another batch, so it stays once for each of its blocks.
+    unsettled = np.where(back[repeated] == 0, fingerprints[repeated], 0)
+    keep = np.ones(len(fingerprints), bool)
+    keep[repeated] = False
+    keep[repeated[_one_of_each([unsettled, *(windows[name][repeated] for name in _PAIR)])]] = True
+    return {name: windows[name][keep] for name in ("fingerprint", *_PAIR)}
+
+
+def _one_of_each(columns: list[np.ndarray]) -> np.ndarray:
+    """The position of one row for each distinct combination of values."""
+    order = np.lexsort(columns)
+    return order[run_bounds(*(column[order] for column in columns))[:-1]]
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], min_words: int, block_windows: int) -> Iterator[pa.RecordBatch]:

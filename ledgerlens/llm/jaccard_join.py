@@ -17,18 +17,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import binary_column, flat_bytes, list_column, ranges, run_numbers, slabs
+from ledgerlens.llm.arrays import binary_column, flat_bytes, ranges, run_numbers, slabs
 from ledgerlens.llm.batches import text_batches, whole_groups
 from ledgerlens.llm.components import connected_components, local_roots
 from ledgerlens.llm.frames import side_table, store, texts_of
-from ledgerlens.llm.minhash import SIGNATURE_VALUES, BayesianFilter, Shingles, band_keys, signatures_of
+from ledgerlens.llm.minhash import SIGNATURE_VALUES, BayesianFilter, Shingles, band_width, signatures_of
+from ledgerlens.session import shuffle_partitions
 
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 512
+# A group too small to fill this many blocks gets blocks down to a quarter of the size, and so more tasks.
+_WANTED_BLOCKS = 16
 # A text counts as one more document for so many shingles, which bounds the bytes of a block too.
 _SHINGLES_PER_DOCUMENT = 2048
 # Small enough for a batch's shingles to stay in the processor's cache through all permutations.
 _SKETCH_BYTES = 512 << 10
-_SKETCHES = "doc_id long, text_hash long, content binary, n_shingles long, signature binary, bands array<long>"
+_SKETCHES = "doc_id long, text_hash long, content binary, n_shingles long, signature binary"
 _LINKS = "doc_id long, root long, links long"
 _PAIRS_PER_SLAB = 1 << 18
 _TILE = ("group", "low", "high")
@@ -56,14 +59,15 @@ def near_duplicates(
         raise ValueError("threshold must be in (0, 1] and shingle_words positive")
     pruning = BayesianFilter(threshold, tolerance)
     texts = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
-    sketches = texts.mapInArrow(lambda batches: _sketch(batches, shingle_words, threshold), _SKETCHES)
+    sketches = texts.mapInArrow(lambda batches: _sketch(batches, shingle_words), _SKETCHES)
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash"))
     sketches = store(sketches.withColumn("repeat", repeat).where("repeat = 1").drop("repeat"))
     contents = sketches.where("n_shingles > 0").groupBy("content")
     contents = store(contents.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     originals = store(sketches.drop("content").join(contents.drop("content"), "doc_id"))
 
-    tiles = _text_tiles(texts, originals, _neighbourhoods(originals, pruning, block_documents), block_documents)
+    neighbourhoods = _neighbourhoods(originals, band_width(threshold), pruning, block_documents)
+    tiles = _text_tiles(texts, originals, neighbourhoods, block_documents)
     verified = store(tiles.mapInArrow(lambda batches: _verify(batches, pruning, shingle_words, threshold), _LINKS))
     outcomes = (
         contents.join(connected_components(verified.select("doc_id", "root")), "doc_id", "left")
@@ -78,9 +82,10 @@ def near_duplicates(
     )
 
 
-def _neighbourhoods(originals: DataFrame, pruning: BayesianFilter, block_documents: int) -> DataFrame:
+def _neighbourhoods(originals: DataFrame, width: int, pruning: BayesianFilter, block_documents: int) -> DataFrame:
     """``(doc_id, group)`` for the documents that are in some pair which survives pruning."""
-    buckets = originals.select("doc_id", F.explode("bands").alias("group"))
+    bands = originals.withColumn("start", F.expr(f"explode(sequence(1, {SIGNATURE_VALUES - width + 1}, {width}))"))
+    buckets = bands.select("doc_id", F.xxhash64("start", F.substring("signature", "start", width)).alias("group"))
     members = _with_blocks(buckets, F.lit(1), block_documents).join(originals.select("doc_id", "signature"), "doc_id")
     forest = _tiled(members).mapInArrow(lambda batches: _connect(batches, pruning), "doc_id long, root long")
     roots = connected_components(forest)
@@ -89,7 +94,7 @@ def _neighbourhoods(originals: DataFrame, pruning: BayesianFilter, block_documen
 
 def _text_tiles(texts: DataFrame, originals: DataFrame, neighbourhoods: DataFrame, block_documents: int) -> DataFrame:
     """The tiles of the neighbourhoods, with each member's text, signature and number of copies."""
-    members = store(originals.drop("bands").join(neighbourhoods, "doc_id"))
+    members = store(originals.join(neighbourhoods, "doc_id"))
     members = _with_blocks(members, 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT), block_documents)
     with_texts = texts.join(side_table(members, "length(signature)"), ["doc_id", "text_hash"])
     return _tiled(with_texts.dropDuplicates(["doc_id"]))
@@ -97,28 +102,30 @@ def _text_tiles(texts: DataFrame, originals: DataFrame, neighbourhoods: DataFram
 
 def _with_blocks(members: DataFrame, weight: Column, capacity: int) -> DataFrame:
     """The members of groups of two or more, with the number of ``blocks`` that their group needs."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(weight) / capacity).alias("blocks"))
+    full_blocks = F.sum(weight) / capacity
+    blocks = F.ceil(F.greatest(full_blocks, F.least(4 * full_blocks, F.lit(_WANTED_BLOCKS))))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks"))
     return members.join(side_table(sizes.where("size > 1").drop("size")), "group")
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Send each member to the tiles of its own ``block`` with every block, so that any two share a tile."""
+    """Send each member to the tiles of its own ``block`` with every block. A group's tiles go to tasks in turn."""
+    tasks = shuffle_partitions(members.sparkSession)
     return (
         members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("blocks", "other")
-        .repartition(*_TILE)
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(group) + high * (high + 1) DIV 2 + low, {tasks}))"))
         .sortWithinPartitions(*_TILE, "doc_id")
     )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, _SKETCH_BYTES):
         shingles, steps = Shingles(batch["text"], shingle_words), np.arange(batch.num_rows + 1)
         hashes = shingles.hashes()
         signatures = signatures_of(hashes, shingles.bounds)
-        bands = band_keys(signatures, threshold)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -126,7 +133,6 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: fl
                 "content": [xxhash.xxh3_128_digest(own) for own in np.split(hashes, shingles.bounds[1:-1])],
                 "n_shingles": shingles.counts,
                 "signature": binary_column(signatures, steps * SIGNATURE_VALUES).cast(pa.binary()),
-                "bands": list_column(bands.ravel(), steps * bands.shape[1]),
             }
         )
 

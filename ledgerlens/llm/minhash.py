@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerlens.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, run_numbers
+from ledgerlens.llm.arrays import bounds_of, mix, ranges, run_bounds, run_numbers
 from ledgerlens.llm.words import NOT_SPACE, split_words, window_hashes
 
 SIGNATURE_VALUES = 256
@@ -76,16 +76,11 @@ def signatures_of(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(mix(minima).T, np.uint8)
 
 
-def band_keys(signatures: np.ndarray, threshold: float) -> np.ndarray:
-    """A bucket per band. Bands are as wide as still lets a pair at the threshold all but surely share one."""
+def band_width(threshold: float) -> int:
+    """The most signature values per band with which a pair at the threshold all but surely shares a band."""
     widths = range(1, _VALUES_PER_STEP + 1)
     safe = [width for width in widths if (1 - threshold**width) ** (SIGNATURE_VALUES // width) <= _BAND_MISS_CHANCE]
-    width = max(safe, default=1)
-    bands = SIGNATURE_VALUES // width
-    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(signatures), 1))
-    for step in range(width):
-        keys = mix(keys * GOLDEN + signatures[:, step * bands : (step + 1) * bands])
-    return keys.view(np.int64)
+    return max(safe, default=1)
 
 
 class BayesianFilter:

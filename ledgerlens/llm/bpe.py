@@ -16,13 +16,14 @@ from ledgerlens.llm.arrays import binary_column, bounds_of, flat_bytes, list_col
 from ledgerlens.llm.batches import text_batches
 from ledgerlens.llm.frames import texts_of
 from ledgerlens.llm.rank_queue import RankQueue, merge_pairs
-from ledgerlens.llm.vocabularies import CACHE_BYTES, TOKEN_ID, Encoded, PieceCache, once_per_worker, packed_ids
+from ledgerlens.llm.vocabularies import TOKEN_ID, Encoded, PieceCache, once_per_worker, packed_ids, unpacked_ids
 from ledgerlens.llm.words import NOT_SPACE
 
 # The split into pre-tokens that byte-level rank files are made for.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_PIECE_CACHE_BYTES = 16 << 20
 _DECODED_ROWS = 512
 
 
@@ -81,7 +82,7 @@ class _Encoder:
         self._ranks = ranks
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._split = regex.compile(PRE_TOKEN).findall
-        self._pieces = PieceCache(self._encode_pieces, CACHE_BYTES // 4)
+        self._pieces = PieceCache(self._encode_pieces, _PIECE_CACHE_BYTES)
         self._pre_tokens = PieceCache(self._encode_pre_tokens)
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -115,5 +116,4 @@ def _flat_ids(column: pa.Array) -> Encoded:
     if pa.types.is_list(column.type):
         ids = column.flatten().fill_null(-1).to_numpy().astype(TOKEN_ID)
         return ids, bounds_of(pc.list_value_length(column).fill_null(0).to_numpy())
-    data, bounds = flat_bytes(column)
-    return np.frombuffer(data, TOKEN_ID), bounds // TOKEN_ID.itemsize
+    return unpacked_ids(column)

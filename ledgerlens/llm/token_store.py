@@ -9,7 +9,6 @@ The manifest is committed last, so a store without one is unfinished. A shard fi
 Numbers are little-endian. Frames carry checksums, so a damaged file fails to load.
 """
 
-import os
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,24 +20,20 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerlens.llm.arrays import bounds_of
-from ledgerlens.llm.batches import text_batches
+from ledgerlens.llm.batches import TEXT_BYTES, text_batches
+from ledgerlens.llm.document_encoder import DocumentEncoder
 from ledgerlens.llm.frames import store, texts_of
 from ledgerlens.llm.shared_files import new_folder, read_file, write_file
-from ledgerlens.llm.vocabularies import TOKEN_ID, Encoded, PieceCache, once_per_worker, packed_ids
+from ledgerlens.llm.vocabularies import once_per_worker, packed_ids
 from ledgerlens.llm.wavelet import BitPlane, WaveletMatrix
-from ledgerlens.llm.words import NOT_SPACE, split_words
 from ledgerlens.session import shuffle_partitions
 from ledgerlens.sources import files
 
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS = 2 << 20
 _MAGIC = b"WMTX0001"
 _HEADER = "<8sQQ"
-_WORDS_PER_CALL = 256
-# No word holds white space, so a token for it parts the ids of words that are encoded in one call.
-_BETWEEN_WORDS = "\n"
 
 
 @dataclass(frozen=True)
@@ -52,7 +47,7 @@ class Shard:
     def to_bytes(self) -> bytes:
         sections = [column.astype("<i8").tobytes() for column in (self.doc_ids, self.lengths)]
         sections += [plane.packed for plane in self.tokens.planes]
-        frames = map(zstandard.ZstdCompressor(write_checksum=True).compress, sections)
+        frames = map(zstandard.ZstdCompressor(level=1, write_checksum=True).compress, sections)
         header = struct.pack(_HEADER, _MAGIC, len(self.doc_ids), len(self.tokens))
         return header + b"".join(struct.pack("<Q", len(frame)) + frame for frame in frames)
 
@@ -150,7 +145,7 @@ def write_token_store(
     """
     spark = documents.sparkSession
     folder, definition = new_folder(spark, path), Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = once_per_worker(spark, lambda: _Encoder(definition, end_id, by_word))
+    encoder = once_per_worker(spark, lambda: DocumentEncoder(definition, end_id, by_word))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -166,45 +161,13 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
-class _Encoder:
-    def __init__(self, definition: str, end_id: int, by_word: bool):
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._cache = PieceCache(self._encode_words) if by_word else None
-        if by_word:
-            self._tokenizer.add_special_tokens([_BETWEEN_WORDS])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of ids of each text, and all of them end to end."""
-        if self._cache:
-            words = split_words(texts, NOT_SPACE)
-            ids, bounds = self._cache.token_ids(words.strings(), words.bounds)
-        else:
-            each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            ids, bounds = np.concatenate(each).astype(TOKEN_ID), bounds_of([len(own) for own in each])
-        return np.diff(bounds) + 1, np.insert(ids, bounds[1:], self._end_id)
-
-    def _encode_words(self, words: pa.Array) -> Encoded:
-        words, ids = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            joined = _BETWEEN_WORDS.join([*words[first : first + _WORDS_PER_CALL], ""])
-            ids += self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
-        ids = np.array(ids, TOKEN_ID)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_BETWEEN_WORDS))
-        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
-
-
-def _shards(batches: Iterator[pa.RecordBatch], encoder: _Encoder, shard_tokens: int) -> Iterator[Shard]:
+def _shards(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, shard_tokens: int) -> Iterator[Shard]:
     def joined(parts: list[tuple[np.ndarray, ...]]) -> Shard:
         doc_ids, lengths, ids = map(np.concatenate, zip(*parts))
         return Shard(doc_ids, lengths, WaveletMatrix.of(ids))
 
     waiting = []
-    for batch in text_batches(batches, max(1, shard_tokens // 2)):
+    for batch in text_batches(batches, min(shard_tokens, TEXT_BYTES)):
         waiting.append((batch["doc_id"].to_numpy(), *encoder.encode(batch["text"])))
         if sum(len(ids) for _, _, ids in waiting) >= shard_tokens:
             yield joined(waiting)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from ledgerlens.llm.arrays import binary_column, flat_bytes
+from ledgerlens.llm.arrays import binary_column, bounds_of, flat_bytes, ranges
 from ledgerlens.llm.words import Words
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -60,10 +60,10 @@ class PieceCache:
         """Encode the texts that consist of the pieces from each bound to the next."""
         if self.nbytes > self._capacity_bytes:
             self._keep_first((len(self._pieces) + 1) // 2)
-        numbered = pieces.dictionary_encode()
-        rows = self._rows_of(numbered.dictionary.cast(pa.binary()))
-        data, byte_bounds = flat_bytes(self._ids.take(rows).cast(pa.large_binary()).take(numbered.indices))
-        return np.frombuffer(data, TOKEN_ID), byte_bounds[bounds] // TOKEN_ID.itemsize
+        numbered = pieces.cast(pa.binary()).dictionary_encode()
+        rows = self._rows_of(numbered.dictionary)
+        ids, piece_bounds = picked(unpacked_ids(self._ids.take(rows)), numbered.indices.to_numpy())
+        return ids, piece_bounds[bounds]
 
     def _rows_of(self, distinct: pa.Array) -> np.ndarray:
         """Find pieces by their hash, confirm them by their bytes, and encode and add those that are new."""
@@ -91,3 +91,16 @@ class PieceCache:
 def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each text's ids as one binary value of little-endian 32-bit integers."""
     return binary_column(ids.astype(TOKEN_ID, copy=False), bounds * TOKEN_ID.itemsize).cast(pa.binary())
+
+
+def unpacked_ids(column: pa.Array) -> Encoded:
+    """The inverse of ``packed_ids``; null is no ids."""
+    data, bounds = flat_bytes(column)
+    return np.frombuffer(data, TOKEN_ID), bounds // TOKEN_ID.itemsize
+
+
+def picked(encoded: Encoded, texts: np.ndarray) -> Encoded:
+    """The texts with these numbers, in this order."""
+    ids, bounds = encoded
+    lengths = np.diff(bounds).take(texts)
+    return ids.take(ranges(bounds.take(texts), lengths)), bounds_of(lengths)

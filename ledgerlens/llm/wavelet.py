@@ -73,7 +73,8 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             bits = (values & 1 << shift) > 0
             planes.append(BitPlane(np.packbits(bits, bitorder="little").tobytes(), len(values)))
-            values = np.concatenate((values.compress(~bits), values.compress(bits)))
+            if shift:
+                values = np.concatenate((values.compress(~bits), values.compress(bits)))
         return cls(planes)
 
     def __len__(self) -> int:
@@ -81,8 +82,8 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts from the last plane up."""
-        values = np.zeros(len(self), np.min_scalar_type((1 << len(self.planes)) - 1))
-        for shift, plane in enumerate(reversed(self.planes)):
+        values = self.planes[-1].bits().astype(np.min_scalar_type((1 << len(self.planes)) - 1))
+        for shift, plane in enumerate(reversed(self.planes[:-1]), 1):
             bits, unsorted = plane.bits(), np.empty_like(values)
             unsorted[np.flatnonzero(~bits)] = values[: plane.zeros]
             unsorted[np.flatnonzero(bits)] = values[plane.zeros :] | 1 << shift

@@ -1,12 +1,16 @@
 import random
+import string
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.document_encoder import DocumentEncoder
 from ledgerlens.llm.queries import token_store_round_trip
 from ledgerlens.llm.token_store import Shard, TokenStore, write_token_store
 from ledgerlens.llm.vocabularies import WORD_TOKENIZER_FILE, tokenizer_path
@@ -32,6 +36,17 @@ def test_access_count_and_occurrences_agree_with_the_plain_sequence(size, larges
         assert matrix.count(value, size // 3, size) == np.sum(values[size // 3 :] == value)
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    rng = random.Random(14)
+    alphabet = [*"   \n\x1c\xa0aA''sté1İΣ漢\u0301\u0338", *string.punctuation, "<|endoftext|>", "re"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 30))) for _ in range(3000)]
+    texts += ["".join(rng.choices("abcdé ", k=3000)), "".join(rng.choices("abİ ", k=3000))]
+    encoder = DocumentEncoder(Path(tokenizer_path(WORD_TOKENIZER_FILE)).read_text(), 1, by_word=True)
+    for some in (texts[-2:-1], texts):
+        (lengths, ids), expected = encoder.encode(pa.array(some)), [own for _, _, own in tokenised(enumerate(some))]
+        assert lengths.tolist() == list(map(len, expected)) and ids.tolist() == np.concatenate(expected).tolist()
+
+
 def test_a_damaged_shard_does_not_load():
     content = bytearray(Shard(np.array([7]), np.array([900]), WaveletMatrix.of(np.arange(900))).to_bytes())
     # The damage is made up for the test.

@@ -7,7 +7,6 @@ reads only their partitions, and the keys go to the history, not the history thr
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +57,7 @@ class IncrementalTable:
     def add(self, name: str, rows: DataFrame) -> None:
         """Commit ``rows``, all or nothing. A name seen before changes nothing."""
         if not self.has(name):
-            with self._output.publish(name) as version:
-                version.write_table("rows", rows)
+            self._publish(name, rows)
             self._merge_newest()
 
     def unfolded(self) -> DataFrame:
@@ -102,8 +100,7 @@ class IncrementalTable:
         if buckets > 1:
             rows = rows.withColumn(_BUCKET, self._bucket(buckets)).repartition(_BUCKET)
             rows = rows.sortWithinPartitions(_BUCKET, *self._keys)
-        with self._output.publish(f"_merged-{live[first].number}-{buckets}") as version:
-            version.write_table("rows", rows, [_BUCKET] if buckets > 1 else [])
+        self._publish(f"_merged-{live[first].number}-{buckets}", rows, [_BUCKET] if buckets > 1 else [])
 
     def _live(self) -> list[Version]:
         """The increments that no merge has replaced, oldest first."""
@@ -116,17 +113,18 @@ class IncrementalTable:
 
     def _scan(self, versions: Sequence[Version], touched: Sequence[int] | None = None) -> DataFrame:
         """The rows of some increments; of partitioned ones only the ``touched`` buckets, if those are given."""
-        scans = []
-        if plain := [version for version in versions if _buckets(version) == 1]:
-            paths = [version.path("rows") for version in plain]
-            scans.append(self._spark.read.schema(plain[-1].schema("rows")).parquet(*paths))
-        for version in (version for version in versions if version not in plain):
-            rows = version.read_table("rows")
-            if touched is not None:
-                own = ", ".join(map(str, {-1, *(bucket % _buckets(version) for bucket in touched)}))
-                rows = rows.where(f"{_BUCKET} IN ({own})")
-            scans.append(rows.drop(_BUCKET))
-        return reduce(DataFrame.unionByName, scans) if scans else small_table(self._spark, [], self._schema)
+        if not versions:
+            return small_table(self._spark, [], self._schema)
+        paths = []
+        for version in versions:
+            if (buckets := _buckets(version)) == 1:
+                paths.append(version.path("rows"))
+                continue
+            wanted = {f"{_BUCKET}={bucket % buckets}" for bucket in (range(buckets) if touched is None else touched)}
+            present = files.list_names(self._spark, version.path("rows"))
+            paths += [version.path(f"rows/{name}") for name in present if name in wanted]
+        reader = self._spark.read.schema(versions[-1].schema("rows")).option("recursiveFileLookup", True)
+        return reader.parquet(*paths).drop(_BUCKET)
 
     def _hashes(self, rows: DataFrame) -> DataFrame:
         hashes = rows.select(F.xxhash64(*self._keys).alias("key_hash"))
@@ -139,7 +137,12 @@ class IncrementalTable:
         return F.pmod(F.xxhash64(*self._keys), F.lit(buckets))
 
     def _bytes(self, version: Version) -> int:
-        return files.folder_bytes(self._spark, version.path("rows"))
+        return version.read_json("size.json")["bytes"]
+
+    def _publish(self, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        with self._output.publish(label) as version:
+            version.write_table("rows", rows, partition_by)
+            version.write_json("size.json", {"bytes": files.folder_bytes(self._spark, version.path("rows"))})
 
 
 def _buckets(version: Version) -> int:

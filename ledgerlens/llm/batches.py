@@ -8,21 +8,30 @@ import pyarrow.compute as pc
 
 from ledgerlens.llm.arrays import run_bounds, slabs
 
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 _ROW_BYTES = 16
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches of close to ``limit`` bytes of ``text``. A longer text is a batch of its own, never cut."""
-    rest = None
+    waiting, room = [], limit
     for batch in batches:
-        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        release_memory()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
-        parts = [batch[rows] for rows in slabs(sizes, limit)]
-        rest = parts.pop() if parts else None
-        yield from parts
-    if rest is not None:
-        yield rest
+        for rows in slabs(sizes, limit):
+            if waiting and sizes[rows].sum() > room:
+                yield pa.concat_batches(waiting)
+                waiting, room = [], limit
+            waiting.append(batch[rows])
+            room -= sizes[rows].sum()
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and NumPy each keep their own, and a worker outlives many tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_groups(

@@ -82,8 +82,8 @@ class _Encoder:
         self._ranks = ranks
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._split = regex.compile(PRE_TOKEN).findall
-        self._pieces = PieceCache(self._encode_pieces, _PIECE_CACHE_BYTES)
-        self._pre_tokens = PieceCache(self._encode_pre_tokens)
+        self._pieces = PieceCache(_PIECE_CACHE_BYTES)
+        self._pre_tokens = PieceCache()
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts end to end, and the bounds of each text's.
@@ -98,11 +98,13 @@ class _Encoder:
         is_cut[spaces] = ~np.isin(np.frombuffer(data, np.uint8)[spaces - 2], _WIDE_SPACE_BYTES)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        return self._pieces.token_ids(binary_column(data, cuts), np.searchsorted(cuts, text_bounds))
+        pieces = binary_column(data, cuts)
+        return self._pieces.token_ids(pieces, np.searchsorted(cuts, text_bounds), self._encode_pieces)
 
     def _encode_pieces(self, pieces: pa.Array) -> Encoded:
         split = list(map(self._split, pieces.cast(pa.string()).to_numpy(zero_copy_only=False)))
-        return self._pre_tokens.token_ids(pa.array(chain.from_iterable(split)), bounds_of(list(map(len, split))))
+        pre_tokens = pa.array(chain.from_iterable(split))
+        return self._pre_tokens.token_ids(pre_tokens, bounds_of(list(map(len, split))), self._encode_pre_tokens)
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> Encoded:
         ids, bounds = [], [0]

@@ -28,7 +28,7 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache = PieceCache(self._encode_words) if by_word else None
+        self._cache = PieceCache() if by_word else None
         if by_word:
             self._tokenizer.add_special_tokens([_BETWEEN_WORDS])
             vocabulary, mark = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
@@ -41,7 +41,7 @@ class DocumentEncoder:
         """The number of ids of each text, and all of them end to end."""
         if self._cache:
             words = self._without_tails(split_words(texts, NOT_SPACE))
-            ids, bounds = self._cache.token_ids(words.strings(), words.bounds)
+            ids, bounds = self._cache.token_ids(words.strings(), words.bounds, self._encode_words)
         else:
             each = list(map(self._ids, texts.to_pylist()))
             ids, bounds = np.concatenate(each), bounds_of(list(map(len, each)))

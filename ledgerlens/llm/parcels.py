@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from ledgerlens.llm.arrays import mix, run_bounds
+from ledgerlens.llm.batches import release_memory
 from ledgerlens.session import shuffle_partitions
 
 Columns = Mapping[str, np.ndarray]
@@ -119,6 +120,7 @@ def _cut(records: Columns, lane: int, span: int) -> pa.RecordBatch:
 
 
 def _opened(parcels: pa.Table) -> Columns:
+    release_memory()
     parts = sorted((unpack(content.as_py()) for content in parcels["content"]), key=lambda part: part["sender"][0])
     records = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
     if np.any(records["sender"][1:] < records["sender"][:-1]):

@@ -1,6 +1,7 @@
 """Tokenizer files, and a cache that lets a worker tokenise each distinct piece of text only once."""
 
 import os
+from array import array
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -42,31 +43,52 @@ def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[],
     return shared
 
 
+class _GrowingColumn:
+    """Binary values in buffers that grow in place. The first value is empty."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("q", [0, 0])
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds) * self._bounds.itemsize
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        return binary_column(self._data, np.frombuffer(self._bounds, np.int64)).take(rows)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = flat_bytes(values)
+        self._bounds.frombytes((bounds[1:] + len(self._data)).tobytes())
+        self._data += data
+
+    def keep_first(self, count: int) -> None:
+        del self._data[self._bounds[count] :], self._bounds[count + 1 :]
+
+
 class PieceCache:
     """Token ids by piece of text, in flat arrays. When full it keeps its older half, which has the frequent pieces."""
 
-    def __init__(self, encode: Callable[[pa.Array], Encoded], capacity_bytes: int = CACHE_BYTES):
-        self._encode = encode
+    def __init__(self, capacity_bytes: int = CACHE_BYTES):
         self._capacity_bytes = capacity_bytes
+        self._pieces, self._ids = _GrowingColumn(), _GrowingColumn()
         # The empty piece has the greatest hash, so that every search ends at some row.
-        self._pieces = self._ids = pa.array([b""])
         self._hashes, self._rows = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
 
     @property
     def nbytes(self) -> int:
         return sum(part.nbytes for part in (self._pieces, self._ids, self._hashes, self._rows))
 
-    def token_ids(self, pieces: pa.Array, bounds: np.ndarray) -> Encoded:
-        """Encode the texts that consist of the pieces from each bound to the next."""
+    def token_ids(self, pieces: pa.Array, bounds: np.ndarray, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+        """The texts that consist of the pieces from each bound to the next; only new pieces go to ``encode``."""
         if self.nbytes > self._capacity_bytes:
-            self._keep_first((len(self._pieces) + 1) // 2)
+            self._keep_first((len(self._rows) + 1) // 2)
         numbered = pieces.cast(pa.binary()).dictionary_encode()
-        rows = self._rows_of(numbered.dictionary)
+        rows = self._rows_of(numbered.dictionary, encode)
         ids, piece_bounds = picked(unpacked_ids(self._ids.take(rows)), numbered.indices.to_numpy())
         return ids, piece_bounds[bounds]
 
-    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
-        """Find pieces by their hash, confirm them by their bytes, and encode and add those that are new."""
+    def _rows_of(self, distinct: pa.Array, encode: Callable[[pa.Array], Encoded]) -> np.ndarray:
+        """Find pieces by their hash, confirm them by their bytes, and add those that are new."""
         data, bounds = flat_bytes(distinct)
         hashes = Words(data, bounds[:-1], bounds[1:], np.arange(len(bounds)), bounds).hashes()
         order = np.argsort(hashes)
@@ -74,17 +96,17 @@ class PieceCache:
         rows[order] = self._rows[places]
         is_new = pc.not_equal(self._pieces.take(rows), distinct).to_numpy(zero_copy_only=False)[order]
         if len(new := order[is_new]):
-            pieces = distinct.take(new)
-            ids, bounds = self._encode(pieces)
-            rows[new] = len(self._pieces) + np.arange(len(new))
+            self._ids.extend(packed_ids(*encode(distinct.take(new))))
+            self._pieces.extend(distinct.take(new))
+            rows[new] = len(self._rows) + np.arange(len(new))
             self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
             self._rows = np.insert(self._rows, places[is_new], rows[new])
-            self._pieces = pa.concat_arrays([self._pieces, pieces])
-            self._ids = pa.concat_arrays([self._ids, packed_ids(ids, bounds)])
         return rows
 
     def _keep_first(self, count: int) -> None:
-        self._pieces, self._ids, kept = self._pieces[:count], self._ids[:count], self._rows < count
+        self._pieces.keep_first(count)
+        self._ids.keep_first(count)
+        kept = self._rows < count
         self._hashes, self._rows = self._hashes[kept], self._rows[kept]
 
 

@@ -68,9 +68,9 @@ def test_a_full_cache_stays_bounded_and_right():
         encoded.extend(map(int, pieces.to_pylist()))
         return np.array(encoded[-len(pieces) :]), np.arange(len(pieces) + 1)
 
-    cache = PieceCache(encode, capacity_bytes=400)
+    cache = PieceCache(capacity_bytes=400)
     for numbers in ([0, *range(first, first + 8)] for first in range(0, 100, 4)):
-        ids, _ = cache.token_ids(pa.array([b"%d" % number for number in numbers]), np.array([0, 9]))
+        ids, _ = cache.token_ids(pa.array([b"%d" % number for number in numbers]), np.array([0, 9]), encode)
         assert ids.tolist() == numbers and cache.nbytes < 650
     assert encoded.count(0) == 1
 

@@ -56,9 +56,37 @@ def sketches_allow(one: Column, other: Column, edits: int) -> Column:
 def banded_distance(pattern: Column, text: Column, edits: int) -> Column:
     """The edit distance of two non-empty strings if it is ``edits`` at most, and otherwise some larger number.
 
-    This is Hyyrö's diagonal form of Myers' bit-parallel algorithm. Bit ``b`` of column ``j`` stands for row
-    ``j - edits + b`` of the distance matrix; ``up`` and ``down`` mark the cells that are one more or one less than
-    the cell above. The distance is followed along the diagonal that ends in the last cell.
+    A common beginning and end hold no edit, so only what lies between them is aligned, backwards.
+    """
+    middles = _turned(_turned(F.struct(pattern.alias("pattern"), text.alias("text"))))
+    return _given(middles, lambda pair: _bit_parallel(pair.pattern, pair.text, edits))
+
+
+def _turned(strings: Column) -> Column:
+    """Two strings reversed and without their common beginning, which is found by halving. Neither is emptied."""
+
+    def turn(pair: Column) -> Column:
+        shorter = F.least(F.length(pair.pattern), F.length(pair.text))
+
+        def extend(shared: Column, power: Column) -> Column:
+            longer = shared + F.call_function("shiftleft", F.lit(1), power)
+            holds = (longer < shorter) & pair.text.startswith(F.left(pair.pattern, longer))
+            return F.when(holds, longer).otherwise(shared)
+
+        def cut(shared: Column) -> Column:
+            return F.struct(*(F.reverse(F.substr(pair[name], shared + 1)).alias(name) for name in ("pattern", "text")))
+
+        return _given(F.aggregate(F.sequence(F.log2(shorter).cast("int"), F.lit(0)), F.lit(0), extend), cut)
+
+    return _given(strings, turn)
+
+
+def _bit_parallel(pattern: Column, text: Column, edits: int) -> Column:
+    """Hyyrö's diagonal form of Myers' algorithm.
+
+    Bit ``b`` of column ``j`` stands for row ``j - edits + b`` of the distance matrix; ``up`` and ``down`` mark the
+    cells that are one more or one less than the cell above. The distance is followed along the diagonal that ends in
+    the last cell.
     """
     band, lead = (1 << 2 * edits + 1) - 1, (1 << edits) - 1
     longer_by = F.length(pattern) - F.length(text)

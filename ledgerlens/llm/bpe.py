@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ledgerlens.llm.arrays import binary_column, bounds_of, flat_bytes, list_column
-from ledgerlens.llm.batches import text_batches
+from ledgerlens.llm.batches import release_memory, text_batches
 from ledgerlens.llm.frames import texts_of
 from ledgerlens.llm.rank_queue import RankQueue, merge_pairs
 from ledgerlens.llm.vocabularies import TOKEN_ID, Encoded, PieceCache, once_per_worker, packed_ids, unpacked_ids
@@ -23,7 +23,8 @@ from ledgerlens.llm.words import NOT_SPACE
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_PIECE_CACHE_BYTES = 16 << 20
+_PIECE_CACHE_BYTES = 8 << 20
+_PRE_TOKEN_CACHE_BYTES = 40 << 20
 _DECODED_ROWS = 512
 
 
@@ -67,6 +68,7 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pa.array(spellings, pa.large_binary())
         for batch in batches:
+            release_memory()
             for start in range(0, batch.num_rows, _DECODED_ROWS):
                 rows = batch.slice(start, _DECODED_ROWS)
                 ids, bounds = _flat_ids(rows["token_ids"])
@@ -83,7 +85,7 @@ class _Encoder:
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._split = regex.compile(PRE_TOKEN).findall
         self._pieces = PieceCache(_PIECE_CACHE_BYTES)
-        self._pre_tokens = PieceCache()
+        self._pre_tokens = PieceCache(_PRE_TOKEN_CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts end to end, and the bounds of each text's.

@@ -6,6 +6,9 @@ go in the first stage, and of rows with the same id one outlasts the third. A nu
 ends with no tokens; a document goes if a stage removes all the text that it had.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,26 @@ from ledgerlens.sources.scratch import scratch_folder, scratch_scope
 from ledgerlens.sources.tables import read_table
 
 MAX_BENCHMARK_SHARE = 0.5
+ARROW_BATCH_BYTES = 2 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Callable) -> Callable:
+    """Unless the session has chosen a size, hand texts to Python in small batches; both sides hold several.
+
+    The setting stays, because a stage's result is computed after the stage has returned.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+            spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a severity model, learned from the labelled documents, rejects."""
     model = fit_to_flags(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
@@ -34,17 +55,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _with_cleaned_texts(cleaned.where(r"n_removed = 0 OR text RLIKE '\\S'"))
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every class of near duplicates."""
     return _without(docs, near_duplicates(docs).where("is_duplicate")).dropDuplicates(["doc_id"])
 
 
+@_in_small_batches
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of benchmark items, and drop the documents that consist mostly of them."""
     cleaned = decontaminate(docs, read_table(spark, sf_dir, "benchmark"), carry=_other_columns())
     return _with_cleaned_texts(cleaned.where(F.col("n_hit") <= MAX_BENCHMARK_SHARE * F.col("n_words")))
 
 
+@_in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the byte-level BPE ``token_ids`` of every document."""
     return encode_documents(docs, load_ranks(tokenizer_path(BYTE_RANKS_FILE)))

@@ -29,8 +29,9 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES) ->
 
 
 def release_memory() -> None:
-    """Return freed memory to the system. Arrow and NumPy each keep their own, and a worker outlives many tasks."""
+    """Return a worker's freed memory to the system, and let Arrow share NumPy's heap instead of keeping its own."""
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 

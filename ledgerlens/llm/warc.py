@@ -30,6 +30,8 @@ _ENTRIES = pa.schema(
         "offset": pa.int64(),
         "length": pa.int64(),
         "damage": pa.string(),
+        "inflated_offset": pa.int64(),
+        "inflated_length": pa.int64(),
         "fields": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
     }
@@ -81,8 +83,9 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RE
     """A row for every sound record and every damaged stretch of the ``.warc`` and ``.warc.gz`` files at ``path``.
 
     ``file``, ``offset`` and ``length`` place a row. A record has null ``damage``, its header ``fields`` by
-    lower-case name, and its ``payload``. A gap names the failed check in ``damage``; so does a record or gzip
-    member beyond ``max_record_bytes``. Files are streamed, each by one task.
+    lower-case name, and its ``payload``. A gap names the failed check in ``damage``; so does a record beyond
+    ``max_record_bytes``. Rows from a gzip member have the member's place, and ``inflated_offset`` and
+    ``inflated_length`` place a gap within its content. Files are streamed, each by one task.
     """
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
 
@@ -98,7 +101,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RE
 
 def quarantine_log(entries: DataFrame) -> DataFrame:
     """The byte gaps among the rows of ``read_archives``, each with the check that failed."""
-    return entries.where("damage IS NOT NULL").select("file", "offset", "length", "damage")
+    return entries.where("damage IS NOT NULL").drop("fields", "payload")
 
 
 def page_index(entries: DataFrame) -> DataFrame:
@@ -157,6 +160,8 @@ def _entry(uri: str, found: Record | Gap) -> tuple[dict, int]:
     """A row of ``read_archives`` and roughly its size."""
     place = {"file": uri, "offset": found.start, "length": found.end - found.start}
     if isinstance(found, Gap):
+        if found.inflated is not None:
+            place |= {"inflated_offset": found.inflated.start, "inflated_length": len(found.inflated)}
         return place | {"damage": found.reason}, len(uri)
     size = len(found.payload) + sum(map(len, found.fields.values()))
     return place | {"fields": found.fields, "payload": found.payload}, size

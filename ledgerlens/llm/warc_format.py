@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,11 +37,15 @@ class Record:
 
 @dataclass(frozen=True)
 class Gap:
-    """Bytes that belong to no sound record, with the first check that failed on them."""
+    """Bytes that belong to no sound record, with the first check that failed on them.
+
+    Inside a gzip member, ``start`` and ``end`` enclose the member and ``inflated`` is the range of its content.
+    """
 
     start: int
     end: int
     reason: str
+    inflated: range | None = None
 
 
 class _Damaged(Exception):
@@ -58,63 +63,132 @@ def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> It
     """The records and gaps of a plain or gzipped archive in order; together they cover every byte.
 
     After a failed check, reading goes on at the next gzip member or version line that starts a sound record.
+    A member of many records is streamed and salvaged alike, also if the file ends within it. Nothing is taken
+    from a member that fails to inflate or fails its checksum.
     """
-    source, at, damage = _Source(file), 0, None
+    return _scan(_File(file), max_record_bytes)
+
+
+class _Source(ABC):
+    """Bytes that are read from front to back, with looks ahead."""
+
+    size: int
+
+    @abstractmethod
+    def read(self, at: int, count: int) -> bytes:
+        """Up to ``count`` bytes from a position that is not yet forgotten."""
+
+    def forget(self, before: int) -> None:
+        """Promise to read nothing before this position again."""
+
+    def next_start(self, at: int) -> int:
+        for step in range(at, self.size, _STEP_BYTES):
+            self.forget(step)
+            if found := _RECORD_START.search(self.read(step, _STEP_BYTES + _VERSION_LINE_BYTES)):
+                return step + found.start()
+        return self.size
+
+
+class _File(_Source):
+    """A file behind a buffer."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._start, self._buffer = file, 0, b""
+        self.size = file.size()
+
+    def read(self, at: int, count: int) -> bytes:
+        count = max(0, min(count, self.size - at))
+        if count and not self._start <= at <= self._start + len(self._buffer) - count:
+            self._start, self._buffer = at, self._file.read_at(min(max(count, _BUFFER_BYTES), self.size - at), at)
+        return self._buffer[at - self._start : at - self._start + count]
+
+
+class _Inflated(_Source):
+    """The content of a gzip member, of which only the part between the forgotten and the unread is held."""
+
+    def __init__(self, pieces: Iterable[bytes], size: int):
+        self._pieces, self._start, self._buffer = iter(pieces), 0, bytearray()
+        self.size = size
+
+    def read(self, at: int, count: int) -> bytes:
+        end = min(at + count, self.size) - self._start
+        while len(self._buffer) < end:
+            self._buffer += next(self._pieces)
+        return bytes(memoryview(self._buffer)[at - self._start : end])
+
+    def forget(self, before: int) -> None:
+        passed = min(before - self._start, len(self._buffer))
+        del self._buffer[:passed]
+        self._start += passed
+
+
+def _scan(source: _Source, limit: int) -> Iterator[Record | Gap]:
+    at, damage = 0, None
     while at < source.size:
+        source.forget(at)
         try:
-            if source.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                records = _member_at(source, at, max_record_bytes)
+            if isinstance(source, _File) and source.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+                found, end = _member_at(source, at, limit)
             else:
-                records = [_record_at(source, at, max_record_bytes)]
+                record = _record_at(source, at, limit)
+                found, end = [record], record.end
         except _Damaged as failure:
             damage = damage or (at, str(failure))
             at = source.next_start(at + 1)
             continue
         if damage:
             yield Gap(damage[0], at, damage[1])
-        yield from records
-        at, damage = records[-1].end, None
+        yield from found
+        at, damage = end, None
     if damage:
         yield Gap(damage[0], source.size, damage[1])
 
 
-class _Source:
-    """Reads at any position of a file, through a buffer."""
-
-    def __init__(self, file: pa.NativeFile):
-        self._file, self._start, self._buffer = file, 0, b""
-        self.size = file.size()
+def _member_at(file: _File, start: int, limit: int) -> tuple[Iterator[Record | Gap], int]:
+    """What a gzip member holds, and its end. It is checked first, and inflated again if it was too large to keep."""
+    kept, size, end = [], 0, None
+    for piece, end in _inflate(file, start):
+        size += len(piece)
+        if size <= _BUFFER_BYTES:
+            kept.append(piece)
+    content = _Inflated(kept if size <= _BUFFER_BYTES else (piece for piece, _ in _inflate(file, start)), size)
+    is_cut, end = end is None, end or file.size
+    # A member of one record that seems cut off may have lost its middle and swallowed the members after it.
+    if is_cut and not _has_second_record(content, limit):
+        raise _Damaged("truncated_member")
+    if not size:
+        raise _Damaged("no_version_line")
 
-    def read(self, at: int, count: int) -> bytes:
-        count = max(0, min(count, self.size - at))
-        if count and not self._start <= at <= self._start + len(self._buffer) - count:
-            self._start, self._buffer = at, self._file.read_at(min(max(count, _BUFFER_BYTES), self.size - at), at)
-        return self._buffer[at - self._start : at - self._start + count]
+    def placed() -> Iterator[Record | Gap]:
+        for found in _scan(content, limit):
+            if isinstance(found, Gap):
+                yield Gap(start, end, found.reason, range(found.start, found.end))
+            else:
+                yield Record(start, end, found.fields, found.payload)
+        if is_cut:
+            yield Gap(start, end, "truncated_member", range(size, size))
 
-    def next_start(self, at: int) -> int:
-        for step in range(at, self.size, _STEP_BYTES):
-            if found := _RECORD_START.search(self.read(step, _STEP_BYTES + _VERSION_LINE_BYTES)):
-                return step + found.start()
-        return self.size
+    return placed(), end
 
 
-def _member_at(source: _Source, start: int, limit: int) -> list[Record]:
-    inflater, at, content = zlib.decompressobj(_GZIP_WINDOW), start, bytearray()
-    while not inflater.eof:
-        if not (chunk := source.read(at, _STEP_BYTES)):
-            raise _Damaged("truncated_member")
+def _inflate(file: _File, at: int) -> Iterator[tuple[bytes, int | None]]:
+    """A member's content in pieces. The last one comes with the member's end, unless the file ends first."""
+    inflater = zlib.decompressobj(_GZIP_WINDOW)
+    while not inflater.eof and (chunk := file.read(at, _STEP_BYTES)):
+        at += len(chunk)
         try:
-            content += inflater.decompress(chunk)
+            piece = inflater.decompress(chunk)
         except zlib.error as error:
             raise _Damaged("corrupt_member") from error
-        if len(content) > limit:
-            raise _Damaged("oversized")
-        at += len(chunk)
-    inner = _Source(pa.BufferReader(content))
-    records = [_record_at(inner, 0, limit)]
-    while records[-1].end < inner.size:
-        records.append(_record_at(inner, records[-1].end, limit))
-    return [Record(start, at - len(inflater.unused_data), record.fields, record.payload) for record in records]
+        yield piece, at - len(inflater.unused_data) if inflater.eof else None
+
+
+def _has_second_record(content: _Source, limit: int) -> bool:
+    try:
+        first = _record_at(content, 0, limit)
+    except _Damaged:
+        return False
+    return bool(_VERSION_LINE.match(content.read(first.end, _VERSION_LINE_BYTES)))
 
 
 def _record_at(source: _Source, start: int, limit: int) -> Record:

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import tracemalloc
 from itertools import accumulate
 
 import pyarrow as pa
@@ -78,6 +79,34 @@ def test_nested_records_whole_file_gzip_and_limits():
     assert salvaged(b"") == []
 
 
+def test_a_bad_record_in_a_member_of_many_costs_only_itself(spark, tmp_path):
+    first, second, third = (gzip.decompress(member(payload)) for payload in (b"first", b"second", b"third"))
+    archive = gzip.compress(first + second.replace(b"second", b"sekond") + third)
+    assert salvaged(archive + member(b"fourth")) == [b"first", "wrong_block_digest", b"third", b"fourth"]
+    assert salvaged(gzip.compress(b"") + member(b"ok")) == ["no_version_line", b"ok"]
+    (tmp_path / "whole.warc.gz").write_bytes(archive)
+    gaps = quarantine_log(read_archives(spark, str(tmp_path))).drop("file")
+    assert sorted_rows(gaps, "*") == [(0, len(archive), "wrong_block_digest", len(first), len(second))]
+
+
+def test_an_interrupted_download_of_one_member_keeps_the_records_before_the_cut():
+    rng = random.Random(8)
+    payloads = [rng.randbytes(3000).hex().encode() for _ in range(20)]
+    archive = gzip.compress(b"".join(gzip.decompress(member(payload)) for payload in payloads))
+    assert salvaged(archive[: len(archive) * 21 // 40]) == [*payloads[:10], "truncated_record", "truncated_member"]
+    assert salvaged(archive[:-4]) == [*payloads, "truncated_member"]
+
+
+def test_a_large_member_is_streamed_through_records_and_gaps():
+    record = gzip.decompress(member(random.Random(9).randbytes(1000) * 50))
+    archive = gzip.compress(record * 600 + record.replace(b"WARC/", b"junk/") * 600 + record, 1)
+    tracemalloc.start()
+    kinds = [type(found) for found in salvage(pa.BufferReader(archive), max_record_bytes=100_000)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [*[Record] * 600, Gap, Record] and peak < 300 * len(record)
+
+
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, no_broadcasts):
     htmls = [*ODD_TEXTS, *ODD_TEXTS, *["é" * 50, "a" * 99, "\r\n\r\nWARC/1.1\r\n" * 9] * 3]
     urls = [None, "", "http://example.com/a b\r\nContent-Length: 1", "http://example.com/ü"]

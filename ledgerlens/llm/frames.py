@@ -17,13 +17,15 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def texts_of(documents: DataFrame, **more: Column | None) -> DataFrame:
-    """Only ``doc_id``, ``text`` and any ``more``.
+def valid_text(text: Column | str) -> Column:
+    """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
-    A null text is empty, bytes that are not UTF-8 become U+FFFD, and a row without an id takes no part.
-    """
+
+def texts_of(documents: DataFrame, **more: Column | None) -> DataFrame:
+    """Only ``doc_id``, the valid ``text`` and any ``more``. A row without an id takes no part."""
     require_columns(documents, ("doc_id", "text"), "documents")
-    columns = {"doc_id": F.col("doc_id").cast("long"), "text": F.make_valid_utf8(F.coalesce("text", F.lit("")))}
+    columns = {"doc_id": F.col("doc_id").cast("long"), "text": valid_text("text")}
     columns |= {name: column for name, column in more.items() if column is not None}
     return documents.select(*(column.alias(name) for name, column in columns.items())).where("doc_id IS NOT NULL")
 

@@ -13,12 +13,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import list_column, mix, run_numbers
 from ledgerlens.llm.batches import text_batches
-from ledgerlens.llm.frames import side_table, store, texts_of
+from ledgerlens.llm.frames import side_table, store, texts_of, valid_text
 from ledgerlens.llm.ordinal import SparseRows, fit_cumulative_link, level_probabilities
 from ledgerlens.llm.words import ALPHANUMERIC, Words, split_words
 
@@ -27,7 +27,7 @@ STEM_BYTES = range(4, 9)
 PRIOR_WORDS = 100
 # Among millions of features, many lean towards the toxic texts by less than this through chance alone.
 MIN_Z_SCORE = 4
-_SCORES = "doc_id long, expected_severity double, grade int, toxic_probability double, toxic boolean"
+_SCORES = "expected_severity double, grade int, toxic_probability double, toxic boolean"
 
 
 @dataclass(frozen=True)
@@ -84,23 +84,29 @@ def score_toxicity(documents: DataFrame, model: SeverityModel, reject_from: floa
     whole; null and empty ones have no features and get the lowest score. Repeated rows are each scored, rows
     without an id are left out, and other columns are ignored.
     """
+    scored = texts_of(documents).select("doc_id", severity_of("text", model, reject_from).alias("severity"))
+    return scored.select("doc_id", "severity.*")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+
+def severity_of(text: Column | str, model: SeverityModel, reject_from: float = 0.5) -> Column:
+    """The scores of ``score_toxicity`` as a struct, by which any table can be filtered as it is read."""
+
+    @F.arrow_udf(_SCORES)
+    def severity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in text_batches(pa.record_batch({"text": column}) for column in columns):
             scores = _feature_matrix(batch["text"], model.features).times(model.weights)
             chances = level_probabilities(scores, model.thresholds)
             toxic = chances[:, model.grades > 0].sum(axis=1)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
                     "expected_severity": chances @ model.grades,
                     "grade": model.grades[chances.argmax(axis=1)].astype(np.int32),
                     "toxic_probability": toxic,
                     "toxic": toxic >= reject_from,
                 }
-            )
+            ).to_struct_array()
 
-    return texts_of(documents).mapInArrow(score, _SCORES)
+    return severity(valid_text(text))
 
 
 def _fit(features: np.ndarray, matrix: SparseRows, grades: np.ndarray, training: Training) -> SeverityModel:

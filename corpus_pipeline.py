@@ -17,7 +17,7 @@ from ledgerlens.llm.decontamination import decontaminate
 from ledgerlens.llm.frames import releasing_shuffles, side_table
 from ledgerlens.llm.jaccard_join import near_duplicates
 from ledgerlens.llm.line_dedup import deduplicate_lines
-from ledgerlens.llm.toxicity import fit_to_flags, score_toxicity
+from ledgerlens.llm.toxicity import fit_to_flags, severity_of
 from ledgerlens.llm.vocabularies import BYTE_RANKS_FILE, tokenizer_path
 from ledgerlens.sources.scratch import scratch_folder, scratch_scope
 from ledgerlens.sources.tables import read_table
@@ -46,7 +46,7 @@ def _in_small_batches(stage: Callable) -> Callable:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a severity model, learned from the labelled documents, rejects."""
     model = fit_to_flags(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).where("toxic"))
+    return docs.where("doc_id IS NOT NULL").where(~severity_of("text", model)["toxic"])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

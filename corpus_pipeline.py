@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import encode_documents, load_ranks
 from ledgerlens.llm.decontamination import decontaminate
-from ledgerlens.llm.frames import releasing_shuffles, side_table
+from ledgerlens.llm.frames import releasing_shuffles, side_table, valid_text
 from ledgerlens.llm.jaccard_join import near_duplicates
 from ledgerlens.llm.line_dedup import deduplicate_lines
 from ledgerlens.llm.toxicity import fit_to_flags, severity_of
@@ -58,7 +58,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 @_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every class of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("is_duplicate")).dropDuplicates(["doc_id"])
+    duplicates = side_table(near_duplicates(docs).where("is_duplicate").select("doc_id"))
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    return _once_per_id(rows).join(duplicates, "doc_id", "left_anti").select("row.*")
 
 
 @_in_small_batches
@@ -94,9 +96,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    kept = docs.where("doc_id IS NOT NULL").join(side_table(rejected.select("doc_id")), "doc_id", "left_anti")
-    return kept.to(docs.schema)
+def _once_per_id(rows: DataFrame) -> DataFrame:
+    """Of rows with the same id, the one whose text the Jaccard join judged. If no id repeats, no text is shuffled."""
+    repeated = side_table(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return rows
+    judged = F.min_by("row", F.xxhash64(valid_text("row.text"))).alias("row")
+    chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(judged)
+    return rows.join(repeated, "doc_id", "left_anti").union(chosen)
 
 
 def _other_columns() -> Column:

@@ -54,6 +54,28 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert sorted_rows(decoded, "doc_id", "decoded") == [(doc_id, (text or "").encode()) for doc_id, text in kept]
 
 
+def test_toxic_documents_go_in_one_pass_at_any_size(spark, folder, no_broadcasts):
+    kept = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert sorted_rows(kept, "doc_id") == [(n,) for n in range(200) if n % 4]
+
+
+def test_distinct_ids_are_not_shuffled_to_find_repeats(spark, folder):
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and kept.count() == 200
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_repeated_id_keeps_the_text_that_was_judged(spark, folder, no_broadcasts, step):
+    rng = random.Random(13)
+    original, *others = (" ".join(prose(rng, 40)) for _ in range(21))
+    rows = [(0, original), *enumerate(others, 1), *((n, f"{original} {n}") for n in range(1, 21))]
+    kept = sorted_rows(corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows[::step]), folder), "*")
+    assert len(kept) > 1 and {row[:2] for row in kept} < set(rows[:21])
+
+
 def test_an_empty_table_passes_through_every_stage(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), folder).count() == 0

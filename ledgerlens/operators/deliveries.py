@@ -14,8 +14,6 @@ from ledgerlens.operators.joins import join_table
 from ledgerlens.schema import MISSING_TOKENS, TRANSACTION_HEADERS
 from ledgerlens.sources.scratch import materialize
 
-REPORT_COLUMNS = ("file_name", "record_count", "missing_columns", "invalid_times", "surplus_ids", "outcome")
-
 _KNOWN_HEADERS = {**TRANSACTION_HEADERS, "memo": "Memo"}
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -32,20 +30,38 @@ def split_fields(line: Column) -> Column:
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
-    """One row per file: ``REPORT_COLUMNS``, and the header that ``accepted_records`` needs.
+    """Per ``file_name``: ``record_count``, ``missing_columns``, ``invalid_times``, ``surplus_ids`` and ``outcome``.
 
     Columns are checked first, then times, then repeated ids; the first failure is the ``outcome``.
     """
     headers = materialize(_headers(lines))
+    return _outcomes(headers, _records(lines, headers))
+
+
+def screen_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report of ``validate_files``, and the typed records of the files that it accepts. Lines are parsed once.
+
+    Columns other than the required ones and the memo are kept in the map ``extra_columns``.
+    """
+    headers = materialize(_headers(lines))
+    records = materialize(_records(lines, headers))
+    report = materialize(_outcomes(headers, records))
+    accepted = report.where("outcome = 'accepted'").select("file_name", "record_count")
+    kept = join_table(records, accepted, ["file_name"], key_rows="record_count", spread_by=["line_no"])
+    return report, kept.drop("record_count")
+
+
+def _outcomes(headers: DataFrame, records: DataFrame) -> DataFrame:
     faults = (
-        _records(lines, headers.where("missing_columns = ''"))
-        .groupBy("file_name", "transaction_id")
+        records.groupBy("file_name", "transaction_id")
         .agg(*named({"records": "count(*)", "timed": "count(transaction_start_time)"}))
         .groupBy("file_name")
         .agg(*named({"untimed": "sum(records - timed)", "surplus": "sum(records - 1)"}))
     )
     return headers.join(faults, "file_name", "left").selectExpr(
-        *headers.columns,
+        "file_name",
+        "record_count",
+        "missing_columns",
         "if(missing_columns = '', coalesce(untimed, 0), NULL) AS invalid_times",
         "if(missing_columns = '', coalesce(surplus, 0), NULL) AS surplus_ids",
         """CASE WHEN missing_columns != '' THEN 'missing_columns'
@@ -55,14 +71,6 @@ def validate_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    """The typed records of the files that a stored result of ``validate_files`` accepts.
-
-    Columns other than the required ones and the memo are kept in the map ``extra_columns``.
-    """
-    return _records(lines, checked.where("outcome = 'accepted'"))
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     filled_line = F.when(F.col("line_text") != "", F.col("line_no"))
     files = lines.groupBy("file_name").agg(
@@ -83,7 +91,7 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     def field(place: str) -> str:
         return f"if(get(fields, {place}) IN ({tokens}), NULL, get(fields, {place}))"
 
-    layouts = files.selectExpr(
+    layouts = files.where("missing_columns = ''").selectExpr(
         "file_name",
         "record_count",
         "header_line",

@@ -5,11 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgerlens.operators.deliveries import REPORT_COLUMNS, accepted_records, validate_files
+from ledgerlens.operators.deliveries import screen_files
 from ledgerlens.operators.transactions import TIME, as_typed, with_outcome
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.outputs import Output, Version
-from ledgerlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,14 +26,14 @@ def load_transactions(lines: DataFrame, output: str, strict: bool = False) -> Ve
 
 def accept_deliveries(lines: DataFrame, version: Version, strict: bool) -> DataFrame:
     """Write ``rejected_files`` with each file's reason, and return the records of the other files."""
-    checked = materialize(validate_files(lines))
-    rejected = checked.where("outcome != 'accepted'").select(*REPORT_COLUMNS)
+    report, records = screen_files(lines)
+    rejected = report.where("outcome != 'accepted'")
     if count := version.write_csv("rejected_files", rejected).count():
         message = f"{count} of the files failed validation; the reasons are in {version.path('rejected_files')}"
         if strict:
             raise ValueError(message)
         log.warning(message)
-    return accepted_records(lines, checked)
+    return records
 
 
 def quarantine_transactions(payments: DataFrame, output: str) -> Version:

@@ -17,8 +17,7 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the loader takes each delivered CSV file, and why not."""
-    lines = read_table(spark, data_dir, "payment_csv_lines")
-    return deliveries.validate_files(lines).select(*deliveries.REPORT_COLUMNS)
+    return deliveries.validate_files(read_table(spark, data_dir, "payment_csv_lines"))
 
 
 def invalid_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,14 @@ class TopicMatcher:
         )
 
 
-def with_theme(reviews: DataFrame, themes: TopicMatcher) -> DataFrame:
+def with_theme(reviews: DataFrame, themes: TopicMatcher, text: Column | str = "review_text") -> DataFrame:
     """Add ``THEME_COLUMNS``, with the matched keywords as one text."""
     values = (F.col("topic"), F.col("topic_score"), F.array_join("keywords", ", "))
-    return themes.match(reviews).withColumns(dict(zip(THEME_COLUMNS, values))).drop("topic", "topic_score", "keywords")
+    matched = themes.match(reviews, text)
+    return matched.withColumns(dict(zip(THEME_COLUMNS, values))).drop("topic", "topic_score", "keywords")
+
+
+def theme_fingerprint(lexicon: DataFrame) -> str:
+    """A value that changes with the lexicon's theme entries, but not with their order or repeats."""
+    entries = lexicon.where("list_kind = 'theme'").selectExpr("to_json(struct(keyword, topic, weight)) AS entry")
+    return str(entries.distinct().selectExpr("sum(CAST(xxhash64(entry) AS decimal(38, 0)))").first()[0] or 0)

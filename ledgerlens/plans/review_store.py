@@ -8,7 +8,7 @@ from ledgerlens.operators.joins import join_table
 from ledgerlens.operators.lookup import Lookup
 from ledgerlens.operators.review_reports import sentiment_shares, theme_shares
 from ledgerlens.operators.reviews import VALID_RATING, upsert, with_polarity
-from ledgerlens.operators.themes import TopicMatcher, with_theme
+from ledgerlens.operators.themes import TopicMatcher, theme_fingerprint, with_theme
 from ledgerlens.schema import REVIEW_CONTENT
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.outputs import Output, Version
@@ -19,6 +19,8 @@ ANALYSIS_COLUMNS = (*VERDICT_COLUMNS, "sentiment_label", "sentiment_polarity", "
 STORED_COLUMNS = ("review_id", *REVIEW_CONTENT, *ANALYSIS_COLUMNS, "created_at", "updated_at")
 BANK_COLUMNS = ("bank_id", "bank_name", "app_name", "app_id", "created_at", "updated_at")
 
+_THEME = ("identified_theme", "theme_keywords")
+
 
 class LoadError(RuntimeError):
     """A load failed its verification and was not committed."""
@@ -34,27 +36,30 @@ def load_reviews(
 ) -> Version:
     """Upsert banks and then reviews; both tables are committed together, and only once verified.
 
-    A store that does not exist yet is created, from the ``initial`` reviews if given. Sentiment and theme
-    are derived anew for every row, so they always follow the current lexicon. ``analysed`` is read more
-    than once and should be stored.
+    A store that does not exist yet is created, from the ``initial`` reviews if given. Themes always follow
+    the current lexicon: they are matched for new and updated reviews, and for all reviews when the lexicon's
+    themes have changed since the last load. ``analysed`` is read more than once and should be stored.
 
     Publishes ``banks``, ``reviews`` (with this load's ``merge_action``), ``rejected`` and
     ``verification.json``, and registers the views of ``create_views``.
     """
     spark = analysed.sparkSession
-    output = Output(spark, store)
+    output, themes, fingerprint = Output(spark, store), TopicMatcher(lexicon), theme_fingerprint(lexicon)
     if output.versions:
-        old_banks, old_reviews = output.current().read_table("banks"), output.current().read_table("reviews")
+        last = output.current()
+        old_banks, old_reviews = last.read_table("banks"), last.read_table("reviews")
+        if last.read_json("verification.json").get("theme_fingerprint") != fingerprint:
+            old_reviews = _unthemed(old_reviews)
     else:
         nothing = analysed.limit(0).selectExpr("*", "collected_at AS created_at", "collected_at AS updated_at")
-        old_banks, old_reviews = banks.limit(0), nothing if initial is None else initial
+        old_banks, old_reviews = banks.limit(0), _unthemed(nothing if initial is None else initial)
 
     with output.publish(run_name) as version:
         new_banks = version.write_table("banks", _upsert_banks(old_banks, banks))
         screened = _with_broken_constraint(analysed, banks, new_banks)
-        incoming = screened.where("reason IS NULL")
-        merged = upsert(old_reviews, incoming, "review_id", REVIEW_CONTENT, "collected_at", VERDICT_COLUMNS)
-        complete = with_theme(with_polarity(merged), TopicMatcher(lexicon)).select(*STORED_COLUMNS, "merge_action")
+        incoming = _unthemed(screened.where("reason IS NULL"))
+        merged = upsert(old_reviews, incoming, "review_id", REVIEW_CONTENT, "collected_at", VERDICT_COLUMNS + _THEME)
+        complete = _with_missing_themes(with_polarity(merged), themes).select(*STORED_COLUMNS, "merge_action")
         new_reviews, rejected, stored_before, offered = in_parallel(
             spark,
             [
@@ -65,7 +70,7 @@ def load_reviews(
             ],
         )
         figures = _verify(new_reviews, new_banks, stored_before, offered - rejected)
-        version.write_json("verification.json", {**figures, "rejected": rejected})
+        version.write_json("verification.json", {**figures, "rejected": rejected, "theme_fingerprint": fingerprint})
     create_views(version)
     return version
 
@@ -84,6 +89,17 @@ def create_views(version: Version) -> None:
         report(reviews).join(names, "bank_id", "left").createOrReplaceTempView(view)
 
 
+def _unthemed(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumns(dict.fromkeys(_THEME, F.lit(None).cast("string")))
+
+
+def _with_missing_themes(reviews: DataFrame, themes: TopicMatcher) -> DataFrame:
+    """Match the reviews that have no theme. The others pass in the same scan, with their texts unread."""
+    marked = reviews.withColumn("known", F.when(F.col("identified_theme").isNotNull(), F.struct(*_THEME)))
+    matched = with_theme(marked, themes, F.when(F.col("known").isNull(), F.col("review_text")))
+    return matched.withColumns({name: F.coalesce(f"known.{name}", name) for name in _THEME})
+
+
 def _upsert_banks(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Merge by ``app_id``. A known app keeps its ``bank_id``, which stored reviews refer to."""
     known_ids = stored.selectExpr("app_id", "bank_id AS known_id")

@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.ml.sentiment import WordWeightModel
 from ledgerlens.operators.reviews import ReviewScreen
+from ledgerlens.operators.themes import GENERAL_THEME, TopicMatcher
+from ledgerlens.plans import review_store
 from ledgerlens.plans import reviews as jobs
 from ledgerlens.plans.review_store import STORED_COLUMNS, LoadError, load_reviews
 from ledgerlens.queries import insights_sql
@@ -38,6 +40,29 @@ def test_a_first_load_creates_the_store_and_a_second_changes_nothing(spark, anal
         assert dict(spark.sql(f"SELECT bank_name, reviews FROM {view}").collect()) == {"One": 1, "Two": 1}
 
 
+def test_themes_are_matched_again_only_for_changed_reviews_or_lexicons(spark, analysed, tmp_path, monkeypatch):
+    def lexicon_of(*entries):
+        rows = [(keyword, "theme", topic, 1) for keyword, topic in entries]
+        return table(spark, "keyword string, list_kind string, topic string, weight int", rows)
+
+    def themes_after_loading(offered, lexicon):
+        stored = load_reviews(offered, banks(spark), lexicon, str(tmp_path)).read_table("reviews")
+        return [(row.identified_theme, row.theme_keywords) for row in stored.orderBy("review_id").collect()]
+
+    entries = [("best", "Praise"), ("transfer", "Transfers")]
+    assert themes_after_loading(analysed, lexicon_of(*entries)) == [("Praise", "best"), ("Transfers", "transfer")]
+
+    edit = {"review_text": F.lit("best again"), "collected_at": F.expr("collected_at + INTERVAL 1 DAY")}
+    edited = analysed.where("review_id = 'r2'").withColumns(edit)
+    with monkeypatch.context() as patch:
+        # A matcher that disagrees with the lexicon shows which reviews reach it.
+        patch.setattr(review_store, "TopicMatcher", lambda _: TopicMatcher(lexicon_of(("best", "Matched"))))
+        reordered = lexicon_of(*entries[::-1], *entries)
+        assert themes_after_loading(edited, reordered) == [("Praise", "best"), ("Matched", "best")]
+
+    assert themes_after_loading(edited, lexicon_of(("app", "Apps"))) == [("Apps", "app"), (GENERAL_THEME, "")]
+
+
 def test_rows_that_break_a_constraint_are_kept_out(spark, analysed, lexicon, tmp_path):
     one = analysed.where("review_id = 'r1'")
     faults = [

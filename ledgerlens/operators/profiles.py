@@ -5,8 +5,8 @@ A profile is derived from two summaries that every task reduces before the shuff
 * *totals*: a fixed-size row of counts, sums and extremes per customer;
 * *tallies*: a row count per customer, attribute and value, for exact distinct counts and dominant values.
 
-No task ever holds one customer's values together, however busy the account. Both summaries can be merged,
-so incremental, streaming and month-end profiles need no second look at earlier payments.
+No task ever holds one customer's payments or products together, however busy the account. Both summaries can be
+merged, so incremental, streaming and month-end profiles need no second look at earlier payments.
 """
 
 from collections.abc import Sequence
@@ -36,6 +36,7 @@ _DOMINANT = {
     "dominant_pricing_strategy": "pricing_strategy",
 }
 _MEASURES = ("amount", "transaction_value")
+_HAS_VALUE = "number IS NOT NULL OR text IS NOT NULL"
 
 # Each total as (aggregate over payments, function that merges partial totals).
 _TOTALS = {
@@ -90,14 +91,17 @@ def merge_totals(totals: DataFrame, **extra: str) -> DataFrame:
     return totals.selectExpr("*", *origins).groupBy(CUSTOMER).agg(*named({**_merged_totals(), **extra}))
 
 
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """Merge partial tallies."""
-    return tallies.groupBy(CUSTOMER, "attribute", "number", "text").agg(F.sum("uses").alias("uses"))
+def merge_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge partial tallies per customer and ``by``."""
+    return tallies.groupBy(CUSTOMER, *by, "attribute", "number", "text").agg(F.sum("uses").alias("uses"))
 
 
-def profiles_from(totals: DataFrame, tallies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Profiles from fully merged summaries, followed by the ``keep`` columns of the totals."""
-    variety = _variety(tallies.withColumn("is_new", F.lit(True)), [CUSTOMER])
+def profiles_from(totals: DataFrame, tallies: DataFrame, keep: Sequence[str] = (), merged: bool = True) -> DataFrame:
+    """The profiles of the customers in fully merged ``totals``, followed by the ``keep`` columns of those.
+
+    With ``merged=False``, the tallies are stored partial ones, such as those of several deliveries.
+    """
+    variety = _variety(tallies.withColumn("is_new", F.lit(True)), [CUSTOMER]) if merged else _variety_of_parts(tallies)
     return _features(totals.join(variety, CUSTOMER), keep)
 
 
@@ -194,10 +198,33 @@ def _variety(tallies: DataFrame, keys: list[str]) -> DataFrame:
         name: f"min(struct(-uses AS lead, number, text)) FILTER (WHERE attribute = {ATTRIBUTES.index(attribute)})"
         for name, attribute in _DOMINANT.items()
     }
-    filled = tallies.where("number IS NOT NULL OR text IS NOT NULL")
+    filled = tallies.where(_HAS_VALUE)
     return filled.groupBy(keys).agg(*named({**distinct, **dominant}))
 
 
+def _variety_of_parts(tallies: DataFrame) -> DataFrame:
+    """Each customer's ``_variety`` from partial tallies, which are read twice.
+
+    Picking a dominant text takes a sort. Most tallies are of products and days, which are only counted, so they go
+    by hash aggregation alone: a bit per value, and 64 neighbouring days to a row.
+    """
+    counted = {name: ATTRIBUTES.index(each) for name, each in _DISTINCT.items() if each not in _DOMINANT.values()}
+    is_counted = F.col("attribute").isin(*counted.values())
+    sums = {name: f"sum(if(attribute = {place}, bit_count(seen), 0))" for name, place in counted.items()}
+    counts = (
+        tallies.where(is_counted & F.expr(_HAS_VALUE))
+        .groupBy(CUSTOMER, "attribute", F.shiftright("number", 6), "text")
+        .agg(F.expr("bit_or(shiftleft(1L, coalesce(number, 0) & 63)) AS seen"))
+        .groupBy(CUSTOMER)
+        .agg(*named(sums))
+    )
+    # One shuffle serves both the merge and the pick. Ids often begin alike, so the sort is led by their hash.
+    ranked = tallies.where(~is_counted).withColumn("_hash", F.xxhash64(CUSTOMER)).repartition("_hash")
+    ranked = merge_tallies(ranked, ["_hash"]).withColumn("is_new", F.lit(True))
+    picks = _variety(ranked, ["_hash", CUSTOMER]).drop("_hash", *counted)
+    return counts.join(picks, CUSTOMER, "left").fillna(0, list(_DISTINCT))
+
+
 def _statistics(measure: str, total: str, suffix: str) -> dict[str, str]:
     deviation = f"sqrt({measure}_squares / ({measure}_count - 1))"
     return {

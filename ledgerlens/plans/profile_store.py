@@ -57,8 +57,8 @@ class ProfileStore:
         )
         touched = self._totals.increment(delivery).select(CUSTOMER)
         totals = _merge_totals(self._totals.matching(touched))
-        tallies = merge_tallies(self._tallies.matching(touched))
-        self._profiles.add(delivery, profiles_from(totals, tallies, DELIVERY_COLUMNS))
+        tallies = self._tallies.matching(touched)
+        self._profiles.add(delivery, profiles_from(totals, tallies, DELIVERY_COLUMNS, merged=False))
 
     def changed_by(self, delivery: str) -> DataFrame:
         """The profiles that an applied delivery touched, as it left them."""

@@ -98,8 +98,10 @@ class IncrementalTable:
         wanted = min(MAX_BUCKETS, sum(sizes[first:]) // BUCKET_BYTES) if self._keys else 1
         buckets = 1 << max(wanted.bit_length() - 1, 0)
         if buckets > 1:
-            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).repartition(_BUCKET)
-            rows = rows.sortWithinPartitions(_BUCKET, *self._keys)
+            # A task writes to one bucket, but a few buckets are shared among all cores.
+            tasks = buckets * -(-self._spark.sparkContext.defaultParallelism // buckets)
+            rows = rows.repartitionById(tasks, self._bucket(tasks).cast("int"))
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).sortWithinPartitions(_BUCKET, *self._keys)
         self._publish(f"_merged-{live[first].number}-{buckets}", rows, [_BUCKET] if buckets > 1 else [])
 
     def _live(self) -> list[Version]:

@@ -35,3 +35,12 @@ def test_unmerged_tallies_give_the_batch_profiles(spark):
     tallies = value_tallies(usable_payments(first)).union(value_tallies(usable_payments(second)))
     profiles = profiles_from(payment_totals(usable_payments(first.union(second))), tallies, merged=False)
     assert_same(profiles, customer_profiles(first.union(second)))
+
+
+def test_an_increment_of_two_buckets_is_partitioned_by_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "BUCKET_BYTES", 450_000)
+    history = spark.range(40_000).selectExpr("md5(string(id)) AS key", "1L AS total")
+    totals(spark, tmp_path).add("history", history)
+    written = list(tmp_path.glob("*/rows/key_bucket=*/part-*"))
+    assert len({path.parent for path in written}) == 2 and len(written) >= spark.sparkContext.defaultParallelism
+    assert_same(totals(spark, tmp_path).matching(history.where("key < '01'")), history.where("key < '01'"))

@@ -57,7 +57,7 @@ class ProfileStore:
         )
         touched = self._totals.increment(delivery).select(CUSTOMER)
         totals = _merge_totals(self._totals.matching(touched))
-        tallies = self._tallies.matching(touched)
+        tallies = self._tallies.matching(touched, exact=False)
         self._profiles.add(delivery, profiles_from(totals, tallies, DELIVERY_COLUMNS, merged=False))
 
     def changed_by(self, delivery: str) -> DataFrame:

@@ -64,12 +64,18 @@ class IncrementalTable:
         """The increments as stored."""
         return self._scan(self._live())
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """All stored rows of the keys in ``wanted``, unfolded. A key with the same hash may come along, whole."""
+    def matching(self, wanted: DataFrame, exact: bool = True) -> DataFrame:
+        """All stored rows of the keys in ``wanted``, unfolded. A key with the same hash may come along, whole.
+
+        A caller that drops other keys later can pass ``exact=False``: if the keys are too many to broadcast, any other
+        rows then come along, which spares the history a shuffle and a sort.
+        """
         live = self._live()
         touched = None
         if (buckets := max(map(_buckets, live), default=1)) > 1:
             touched = [bucket for (bucket,) in wanted.select(self._bucket(buckets)).distinct().collect()]
+        if not exact and wanted.count() > BROADCAST_KEYS:
+            return self._scan(live, touched)
         return self._join(self._scan(live, touched), self._hashes(wanted), "left_semi")
 
     def read(self) -> DataFrame:

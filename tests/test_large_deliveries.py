@@ -44,3 +44,12 @@ def test_an_increment_of_two_buckets_is_partitioned_by_all_cores(spark, tmp_path
     written = list(tmp_path.glob("*/rows/key_bucket=*/part-*"))
     assert len({path.parent for path in written}) == 2 and len(written) >= spark.sparkContext.defaultParallelism
     assert_same(totals(spark, tmp_path).matching(history.where("key < '01'")), history.where("key < '01'"))
+
+
+def test_keys_too_many_to_broadcast_need_not_shuffle_the_history(spark, tmp_path, monkeypatch, large_tables):
+    monkeypatch.setattr(increments, "BROADCAST_KEYS", 10)
+    history = spark.range(1_000).selectExpr("string(id) AS key", "id AS total")
+    totals(spark, tmp_path).add("history", history)
+    many, few = (totals(spark, tmp_path).matching(history.where(f"total < {keys}"), exact=False) for keys in (500, 5))
+    assert scanned_and_shuffled(spark, many) == (1_000, 0)
+    assert many.where("total < 500").count() == 500 and few.count() == 5

@@ -29,6 +29,8 @@ class IncrementalTable:
 
     ``fold`` combines only rows with equal ``keys``, leaves a single increment as it is, and gives the same result on
     partly folded input: a sum, say, or the latest row. Without one the table is a plain log.
+
+    Partitioning serves only ``matching``; a table that is always read whole saves it with ``partitioned=False``.
     """
 
     def __init__(
@@ -39,9 +41,11 @@ class IncrementalTable:
         keys: Sequence[str] = (),
         fold: Callable[[DataFrame], DataFrame] | None = None,
         merge_from: int = MERGE_FROM,
+        partitioned: bool = True,
     ):
         self._spark, self._output, self._schema = spark, Output(spark, root), schema
         self._keys, self._fold, self._merge_from = list(keys), fold, merge_from
+        self._partitioned = partitioned and bool(keys)
 
     def names(self) -> set[str]:
         """The names of all committed increments."""
@@ -97,11 +101,11 @@ class IncrementalTable:
         # An increment is rewritten only when the newer ones outweigh it, so each rewrite at least doubles it.
         first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live))
         if len(live) - first < self._merge_from:
-            if not self._keys or sizes[-1] < 2 * BUCKET_BYTES:
+            if not self._partitioned or sizes[-1] < 2 * BUCKET_BYTES:
                 return
             first = len(live) - 1
         rows = self._fold(self._scan(live[first:])) if self._fold else self._scan(live[first:])
-        wanted = min(MAX_BUCKETS, sum(sizes[first:]) // BUCKET_BYTES) if self._keys else 1
+        wanted = min(MAX_BUCKETS, sum(sizes[first:]) // BUCKET_BYTES) if self._partitioned else 1
         buckets = 1 << max(wanted.bit_length() - 1, 0)
         if buckets > 1:
             # A task writes to one bucket, but a few buckets are shared among all cores.
@@ -153,6 +157,24 @@ class IncrementalTable:
             version.write_json("size.json", {"bytes": files.folder_bytes(self._spark, version.path("rows"))})
 
 
+def fold_repeats(
+    rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], among: DataFrame | None = None
+) -> DataFrame:
+    """``fold(rows)`` for keys that seldom repeat. Only hashes and the rows of repeated keys are shuffled.
+
+    ``fold`` must leave a key's only row as it is. ``among`` is a cheaper table to find the repeats in, which has
+    each key at least as often.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = (rows if among is None else among).groupBy(key_hash.alias("key_hash")).count()
+    repeated = counts.where("count > 1").select("key_hash")
+    if repeated.count() > BROADCAST_KEYS:
+        return fold(rows)
+    single, shared = (rows.join(F.broadcast(repeated), key_hash == F.col("key_hash"), how) for how in ("anti", "semi"))
+    folded = fold(shared)
+    return single.select(folded.columns).union(folded)
+
+
 def _buckets(version: Version) -> int:
     merged = _MERGED.fullmatch(version.label)
     return int(merged[2]) if merged else 1

@@ -19,7 +19,7 @@ from ledgerlens.operators.transactions import TIME, as_typed, first_fault, with_
 from ledgerlens.plans.profile_store import DELIVERY_COLUMNS, DELIVERY_SCHEMA, ProfileStore, latest_per_customer
 from ledgerlens.schema import CUSTOMER, DECISION_SCHEMA, PAYMENT_SCHEMA, TRANSACTION_COLUMNS
 from ledgerlens.session import in_parallel
-from ledgerlens.sources.increments import IncrementalTable
+from ledgerlens.sources.increments import IncrementalTable, fold_repeats
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.streaming.runner import start_batches
 
@@ -41,7 +41,7 @@ class TransactionIngest:
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
         self._transactions = IncrementalTable(
-            spark, f"{output}/transactions", _TRANSACTIONS, ["transaction_id"], _first_arrivals
+            spark, f"{output}/transactions", _TRANSACTIONS, ["transaction_id"], _first_arrivals, partitioned=False
         )
         self._quarantine = IncrementalTable(spark, f"{output}/quarantine", f"{PAYMENT_SCHEMA}, reason string")
 
@@ -54,7 +54,7 @@ class TransactionIngest:
         in_parallel(
             payments.sparkSession,
             [
-                partial(self._transactions.add, batch, _first_arrivals(valid)),
+                partial(self._transactions.add, batch, _first_arrivals(valid, payments)),
                 partial(self._quarantine.add, batch, checked.where("reason IS NOT NULL").drop(TIME)),
             ],
         )
@@ -66,7 +66,12 @@ class TransactionIngest:
         return self._quarantine.read()
 
 
-def _first_arrivals(transactions: DataFrame) -> DataFrame:
+def _first_arrivals(transactions: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """One row per id. Nearly all ids come once, and their rows pass without a shuffle."""
+    return fold_repeats(transactions, ["transaction_id"], _earliest, among)
+
+
+def _earliest(transactions: DataFrame) -> DataFrame:
     """Each id's earliest row. Among equally early ones the smallest wins, so batch borders do not matter."""
     others = TRANSACTION_COLUMNS[1:]
     first = transactions.groupBy("transaction_id").agg(F.min(F.struct("received_at", *others)).alias("first"))

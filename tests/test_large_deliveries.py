@@ -53,3 +53,17 @@ def test_keys_too_many_to_broadcast_need_not_shuffle_the_history(spark, tmp_path
     many, few = (totals(spark, tmp_path).matching(history.where(f"total < {keys}"), exact=False) for keys in (500, 5))
     assert scanned_and_shuffled(spark, many) == (1_000, 0)
     assert many.where("total < 500").count() == 500 and few.count() == 5
+
+
+@pytest.mark.parametrize("broadcast_keys", [increments.BROADCAST_KEYS, 0])
+def test_ingest_writes_a_row_once_and_shuffles_only_repeated_ids(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(increments, "BUCKET_BYTES", 2_000)
+    monkeypatch.setattr(increments, "BROADCAST_KEYS", broadcast_keys)
+    job = TransactionIngest(spark, str(tmp_path))
+    for batch in range(3):
+        repeats = [payment("again", amount=float(hour), received_at=at(hour)) for hour in (9 - batch, 9)]
+        job.apply(str(batch), payments(spark, *[payment(f"{batch}-{number}") for number in range(300)], *repeats))
+    assert rows_on_disk(tmp_path) == 903
+    current = job.read()
+    assert (shuffled_with(spark, current, "transaction_id") <= 3) == bool(broadcast_keys)
+    assert dict(current.groupBy("amount").count().collect()) == {10.0: 900, 7.0: 1}

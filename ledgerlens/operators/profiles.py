@@ -87,7 +87,9 @@ def value_tallies(usable: DataFrame, by: Sequence[str] = (), attributes: Sequenc
 
 def merge_totals(totals: DataFrame, **extra: str) -> DataFrame:
     """Merge each customer's partial totals; ``extra`` holds the SQL aggregates of further columns."""
-    origins = [f"min({m}_min) OVER (PARTITION BY {CUSTOMER}) AS {m}_origin" for m in _MEASURES]
+    # Ids often begin alike, so the window's sort is led by their hash.
+    totals = totals.repartition(CUSTOMER).withColumn("_hash", F.xxhash64(CUSTOMER))
+    origins = [f"min({m}_min) OVER (PARTITION BY _hash, {CUSTOMER}) AS {m}_origin" for m in _MEASURES]
     return totals.selectExpr("*", *origins).groupBy(CUSTOMER).agg(*named({**_merged_totals(), **extra}))
 
 

@@ -1,8 +1,9 @@
 """Tables that grow by small, named increments, for incremental and streaming jobs.
 
 A batch writes only its own rows. Increments are merged only with others of like size, so a row is rewritten a
-logarithmic number of times. A large increment is partitioned by a hash of the key, so that looking up a batch's keys
-reads only their partitions, and the keys go to the history, not the history through a shuffle.
+logarithmic number of times. A large history is partitioned by a hash of the key, so that looking up a batch's keys
+reads only their partitions, and the keys go to the history, not the history through a shuffle. Large batches touch
+every partition, so after the first load they stay as written until a batch comes that could skip some.
 """
 
 import re
@@ -95,18 +96,19 @@ class IncrementalTable:
         return self._join(oldest, changed, "left_anti").unionByName(folded)
 
     def _merge_newest(self) -> None:
-        """Merge the newest increments once enough are of like size, or partition one that is large on its own."""
+        """Merge the newest increments once enough are of like size, or to partition the large ones among them."""
         live = self._live()
         sizes = [self._bytes(version) for version in live]
         # An increment is rewritten only when the newer ones outweigh it, so each rewrite at least doubles it.
         first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live))
         if len(live) - first < self._merge_from:
-            if not self._partitioned or sizes[-1] < 2 * BUCKET_BYTES:
+            first = self._first_to_partition(live, sizes)
+            if first is None:
                 return
-            first = len(live) - 1
-        rows = self._fold(self._scan(live[first:])) if self._fold else self._scan(live[first:])
-        wanted = min(MAX_BUCKETS, sum(sizes[first:]) // BUCKET_BYTES) if self._partitioned else 1
-        buckets = 1 << max(wanted.bit_length() - 1, 0)
+        rows = self._scan(live[first:])
+        if self._fold and len(live) - first > 1:
+            rows = self._fold(rows)
+        buckets = self._buckets_for(sum(sizes[first:]))
         if buckets > 1:
             # A task writes to one bucket, but a few buckets are shared among all cores.
             tasks = buckets * -(-self._spark.sparkContext.defaultParallelism // buckets)
@@ -114,6 +116,23 @@ class IncrementalTable:
             rows = rows.withColumn(_BUCKET, self._bucket(buckets)).sortWithinPartitions(_BUCKET, *self._keys)
         self._publish(f"_merged-{live[first].number}-{buckets}", rows, [_BUCKET] if buckets > 1 else [])
 
+    def _first_to_partition(self, live: Sequence[Version], sizes: Sequence[int]) -> int | None:
+        """The place of the oldest large increment without partitions, if batches like the newest would gain by them."""
+        large = [at for at, size in enumerate(sizes) if _buckets(live[at]) == 1 and self._buckets_for(size) > 1]
+        if not large:
+            return None
+        if len(live) == 1:
+            return 0
+        if large[-1] == len(live) - 1:
+            return None
+        buckets = self._buckets_for(sum(sizes[large[0] :]))
+        touched = self._scan(live[-1:]).select(self._bucket(buckets)).distinct().count()
+        return large[0] if 0 < touched <= buckets // 2 else None
+
+    def _buckets_for(self, size: int) -> int:
+        wanted = min(MAX_BUCKETS, size // BUCKET_BYTES) if self._partitioned else 1
+        return 1 << max(wanted.bit_length() - 1, 0)
+
     def _live(self) -> list[Version]:
         """The increments that no merge has replaced, oldest first."""
         live = []

@@ -81,3 +81,20 @@ def test_profiles_stay_right_when_their_history_is_partitioned(spark, tmp_path,
     assert rows_on_disk(tmp_path) - before < 20 and list(tmp_path.glob("tallies/*/rows/key_bucket=1"))
     profiles = ProfileStore(spark, str(tmp_path)).read()
     assert_same(profiles.drop(*DELIVERY_COLUMNS), customer_profiles(history.union(late)))
+
+
+def test_large_batches_are_written_once_until_a_batch_of_few_keys_comes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "BUCKET_BYTES", 80_000)
+    batch = spark.range(10_000).selectExpr("md5(string(id)) AS key", "1L AS total")
+    totals(spark, tmp_path).add("history", batch)
+    before, (key, _) = rows_on_disk(tmp_path), batch.first()
+    for name, rows in {"second": batch, "third": batch, "empty": batch.limit(0), "many keys": batch.limit(200)}.items():
+        totals(spark, tmp_path).add(name, rows)
+    assert rows_on_disk(tmp_path) - before == 20_200
+
+    expected = dict(totals(spark, tmp_path).read().collect())
+    totals(spark, tmp_path).add("one key", table(spark, SCHEMA, [(key, 5)]))
+    stored = totals(spark, tmp_path)
+    assert sum(expected.values()) == 30_200 and dict(stored.read().collect()) == expected | {key: expected[key] + 5}
+    scanned, shuffled = scanned_and_shuffled(spark, stored.matching(table(spark, SCHEMA, [(key, 0)])))
+    assert scanned < 10_000 and shuffled == 0

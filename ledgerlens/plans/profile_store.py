@@ -31,7 +31,7 @@ class ProfileStore:
         self._totals = by_customer(f"{root}/totals", fold=_merge_totals)
         self._tallies = by_customer(f"{root}/tallies", fold=merge_tallies)
         self._profiles = by_customer(
-            f"{root}/profiles", f"{ddl(PROFILE_TYPES)}, {DELIVERY_SCHEMA}", fold=latest_per_customer
+            f"{root}/profiles", f"{ddl(PROFILE_TYPES)}, {DELIVERY_SCHEMA}", fold=latest_per_customer, partitioned=False
         )
 
     def apply(self, delivery: str, payments: DataFrame) -> None:

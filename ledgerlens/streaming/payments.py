@@ -146,7 +146,9 @@ class LiveRisk:
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
         self._store = ProfileStore(spark, output)
-        self._scores = IncrementalTable(spark, f"{output}/scores", _SCORES, [CUSTOMER], latest_per_customer)
+        self._scores = IncrementalTable(
+            spark, f"{output}/scores", _SCORES, [CUSTOMER], latest_per_customer, partitioned=False
+        )
 
     def start(self, payments: DataFrame, model: RiskModel, every: str | None = None) -> StreamingQuery:
         return start_batches(payments, partial(self.apply, model=model), self._output, every)

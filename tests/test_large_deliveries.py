@@ -6,9 +6,10 @@ import pytest
 
 from ledgerlens.operators.profiles import customer_profiles, payment_totals, profiles_from, value_tallies
 from ledgerlens.operators.transactions import usable_payments
+from ledgerlens.plans.profile_store import DELIVERY_COLUMNS, ProfileStore
 from ledgerlens.session import setting
 from ledgerlens.sources import increments
-from ledgerlens.streaming.payments import TransactionIngest
+from ledgerlens.streaming.payments import LiveRisk, TransactionIngest
 from tests.builders import at, payment, payments
 from tests.compare import assert_same
 from tests.test_increments import rows_on_disk, scanned_and_shuffled, totals
@@ -67,3 +68,19 @@ def test_ingest_writes_a_row_once_and_shuffles_only_repeated_ids(spark, tmp_path
     current = job.read()
     assert (shuffled_with(spark, current, "transaction_id") <= 3) == bool(broadcast_keys)
     assert dict(current.groupBy("amount").count().collect()) == {10.0: 900, 7.0: 1}
+
+
+def test_a_large_delivery_writes_each_profile_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "BUCKET_BYTES", 2_000)
+    delivery = payments(spark, *[payment("t", f"c{number}") for number in range(300)])
+    store = ProfileStore(spark, str(tmp_path))
+    store.apply("first", delivery)
+    assert rows_on_disk(tmp_path / "profiles") == 300
+    assert_same(store.read().drop(*DELIVERY_COLUMNS), customer_profiles(delivery))
+
+
+def test_a_large_batch_writes_each_score_once(spark, tmp_path, monkeypatch, champion):
+    monkeypatch.setattr(increments, "BUCKET_BYTES", 1_000)
+    job = LiveRisk(spark, str(tmp_path))
+    job.apply("first", payments(spark, *[payment("t", f"c{number}") for number in range(300)]), champion)
+    assert rows_on_disk(tmp_path / "scores") == job.read().count() == 300
